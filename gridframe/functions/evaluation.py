@@ -1,0 +1,14 @@
+"""Keeping costly expressions from being evaluated more than once per row."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def evaluated_once(value: Column) -> Column:
+    """`value`, in a form that later filters cannot be pushed beneath.
+
+    Catalyst pushes a filter down by copying the expressions it refers to, so a filter on a parsed
+    value would repeat the parse for every mention. A one-element `explode` is never copied. Use it
+    as a whole column of a `select` or `withColumn`.
+    """
+    return F.explode(F.array(value))

@@ -1,0 +1,193 @@
+"""Load models learned from history, each trained before an instant and tested after it.
+
+Every model is a table. It is saved, and the predictions come from the table as read back. No model
+sees a held-out load, or `system_total` at all.
+"""
+
+import logging
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gridframe.functions.calendar import with_calendar
+from gridframe.functions.clock import require_instant
+from gridframe.models.features import (
+    MODEL_FEATURES,
+    SEQUENCE_LENGTH,
+    TARGET,
+    conform,
+    fit_scaler,
+)
+from gridframe.models.ridge import fit_per_series, fit_shared, weighted_sum
+from gridframe.operators.blocks import with_position
+from gridframe.operators.joins import lookup
+from gridframe.operators.sequences import map_sequences
+from gridframe.schemas import SERIES, SERIES_HOUR
+from gridframe.session import concurrently, materialize
+from gridframe.sources.table import save
+
+logger = logging.getLogger(__name__)
+
+# Degrees Fahrenheit above and below the temperature at which buildings need no cooling or heating.
+_DEGREES = {"cooling": "if(temp < 65, 0, temp - 65)", "heating": "if(temp > 65, 0, 65 - temp)"}
+# The weather, price, wind and solar features, as opposed to the calendar.
+_MEASURED = MODEL_FEATURES[: MODEL_FEATURES.index("year")]
+
+REGRESSION_INPUTS = (*(f"int(hour = {hour})" for hour in range(24)), "is_weekend", *_DEGREES)
+
+
+def series_regression(
+    history: DataFrame, holdout: datetime, folder: str, min_rows: int = 120, penalty: float = 0.01
+) -> DataFrame:
+    """One explainable model per series, from hour of day, weekend and temperature.
+
+    `<folder>/weights` holds each series' weights in the order of `REGRESSION_INPUTS`.
+    """
+    rows = _with_degrees(with_calendar(history.dropna(subset=[TARGET, "temp"])))
+    training, held_out = _split(rows, holdout)
+    fitted = fit_per_series(training, REGRESSION_INPUTS, TARGET, penalty)
+    weights = save(fitted.where(F.col("n_train") >= min_rows), f"{folder}/weights")
+    return lookup(held_out, weights, SERIES).select(
+        *SERIES_HOUR, TARGET, weighted_sum(REGRESSION_INPUTS).alias("predicted_coast"), "n_train"
+    )
+
+
+def pooled_model(
+    history: DataFrame, holdout: datetime, folder: str, min_rows: int = 120
+) -> DataFrame:
+    """One model for all series, which moves a series' usual load for the hour up or down.
+
+    `<folder>/profiles` holds each series' usual load and usual features by hour of day, and
+    `<folder>/weights` the shared effect of each feature's departure from usual. Loads are relative
+    to the series' mean, so small and large zones count alike. A missing feature counts as usual.
+    """
+    linear = ("is_weekend", *_DEGREES)
+    hour_keys = [*SERIES, "hour"]
+    rows = _with_degrees(conform(history.dropna(subset=[TARGET]), keep=[TARGET]))
+    training, held_out = _split(rows, holdout)
+    profiles = save(_usual_hours(training, linear), f"{folder}/profiles")
+
+    # Degrees act in proportion. The others are measured in standard deviations and capped, since a
+    # price spike a hundred deviations high says little about load.
+    departures = [
+        *(f"{name} - usual_{name}" for name in linear),
+        *(f"tanh(try_divide({name} - usual_{name}, 3 * spread_{name}))" for name in _MEASURED),
+    ]
+    inputs = [f"usual_share * coalesce(nanvl({departure}, NULL), 0)" for departure in departures]
+    surplus = "coalesce(try_divide(coast, baseline_coast) - usual_share, 0)"
+    fitted = fit_shared(lookup(training, profiles, hour_keys), inputs, surplus, penalty=1.0)
+    # A single row, so safe to fetch and to place in the plan.
+    shared = save(fitted, f"{folder}/weights").first()
+    weights = F.lit(shared.weights if shared else [0.0] * len(inputs))
+
+    share = F.col("usual_share") + weighted_sum(inputs)
+    return (
+        lookup(held_out, profiles.where(F.col("n_train") >= min_rows), hour_keys)
+        .withColumn("weights", weights)
+        .withColumn("predicted_coast", F.col("baseline_coast") * share)
+        .select(*SERIES_HOUR, TARGET, "baseline_coast", "predicted_coast")
+    )
+
+
+def sequence_model(
+    history: DataFrame, holdout: datetime, folder: str, min_sequences: int = 72
+) -> DataFrame:
+    """A model per series from 24 rows of the 22 features to the load of the last row.
+
+    A sequence is summed up by its last row and its mean, which carries the heat that buildings have
+    stored; ridge regression on those and on daily harmonics gives the load relative to the series'
+    mean. `<folder>` gets the `scaler`, the `weights` and the held-out errors, `metrics`.
+    """
+    averaged = (*_MEASURED, *_DEGREES)
+    summaries = map_sequences(
+        with_position(_with_degrees(conform(history, keep=[TARGET])), SERIES),
+        SERIES,
+        averaged,
+        SEQUENCE_LENGTH,
+        lambda sequences: sequences.mean(axis=1),
+        outputs=[f"mean_{name}" for name in averaged],
+        keep=[*SERIES_HOUR, TARGET, "hour", "is_weekend", *averaged],
+    )
+    sequences, scaler = concurrently(
+        history.sparkSession,
+        lambda: materialize(summaries.dropna()),
+        lambda: save(fit_scaler(_split(history, holdout)[0]), f"{folder}/scaler"),
+    )
+    training, held_out = _split(sequences, holdout)
+    baselines = training.groupBy(*SERIES).agg(F.avg(TARGET).alias("baseline_coast"))
+    per_series = scaler.join(baselines, list(SERIES))
+
+    inputs = _sequence_inputs()
+    surplus = "coast - baseline_coast"
+    fitted = fit_per_series(lookup(training, per_series, SERIES), inputs, surplus, penalty=0.1)
+    model = fitted.where(F.col("n_train") >= min_sequences).join(baselines, list(SERIES))
+    reloaded = save(model, f"{folder}/weights").join(scaler, list(SERIES))
+    predictions = materialize(
+        lookup(held_out, reloaded, SERIES)
+        .withColumn("predicted_coast", F.col("baseline_coast") + weighted_sum(inputs))
+        .select(*SERIES_HOUR, TARGET, "baseline_coast", "predicted_coast")
+    )
+    metrics = save(held_out_errors(predictions), f"{folder}/metrics").first()
+    logger.info("sequence model on held-out data: %s", metrics.asDict())
+    return predictions
+
+
+def held_out_errors(predictions: DataFrame) -> DataFrame:
+    """One row with the mean squared and absolute error, and the absolute error of the baseline."""
+    return predictions.selectExpr(
+        "count(*) AS n_rows",
+        "avg(pow(predicted_coast - coast, 2)) AS mse",
+        "avg(abs(predicted_coast - coast)) AS mae",
+        "avg(abs(baseline_coast - coast)) AS baseline_mae",
+    )
+
+
+def _split(rows: DataFrame, holdout: datetime) -> tuple[DataFrame, DataFrame]:
+    is_training = F.col("date") < require_instant(holdout)
+    return rows.where(is_training), rows.where(~is_training)
+
+
+def _with_degrees(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", *(f"{degrees} AS {name}" for name, degrees in _DEGREES.items()))
+
+
+def _usual_hours(training: DataFrame, linear: tuple[str, ...]) -> DataFrame:
+    """All 24 hours of each series, with the usual load as a share of `baseline_coast`.
+
+    An hour never seen in training has a share of 1 and no usual features.
+    """
+    usual = [
+        *(f"avg({name}) AS usual_{name}" for name in (TARGET, *linear, *_MEASURED)),
+        *(f"stddev_pop({name}) AS spread_{name}" for name in _MEASURED),
+    ]
+    seen = training.groupBy(*SERIES, "hour").agg(F.count("*").alias("n"), *map(F.expr, usual))
+    statistics = ", ".join(seen.drop(*SERIES, "hour", "n").columns)
+    return (
+        seen.groupBy(*SERIES)
+        .agg(
+            F.expr("sum(n) AS n_train"),
+            F.expr("sum(n * usual_coast) / sum(n) AS baseline_coast"),
+            F.expr(f"map_from_entries(collect_list(struct(hour, struct({statistics})))) AS seen"),
+        )
+        .selectExpr("*", "explode(sequence(0, 23)) AS hour")
+        .selectExpr(*SERIES, "hour", "n_train", "baseline_coast", "seen[hour] AS usual")
+        .selectExpr(
+            "* EXCEPT (usual)",
+            "usual.*",
+            "coalesce(try_divide(usual.usual_coast, baseline_coast), 1) AS usual_share",
+        )
+    )
+
+
+def _sequence_inputs() -> list[str]:
+    """The terms of the sequence model. Their factors say how freely the penalty lets each act."""
+    waves = [f"{wave}({n} * pi() * hour / 12)" for n in range(1, 6) for wave in ("sin", "cos")]
+    degrees = [f"{prefix}{name} / 10" for prefix in ("", "mean_") for name in _DEGREES]
+    measured = [
+        f"tanh(({prefix}{name} - {name}_min) / {name}_range - 0.5) / 10"
+        for prefix in ("", "mean_")
+        for name in _MEASURED
+    ]
+    weekend = ["is_weekend", *(f"is_weekend * {wave} / 3" for wave in waves[:4])]
+    return ["1D", *waves, *weekend, *degrees, *measured]
