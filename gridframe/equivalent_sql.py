@@ -2,8 +2,8 @@
 
 Each package keeps its statements in `sql/<name>.sql`. They use whole-series windows and all-pairs
 joins, which are simple to trust and would not scale. A statement builds on others by naming them
-in a line such as `-- uses: load_feed, price_feed`. `$weather` stands for the weather measures and
-`$calendar` for the calendar features of `date`. Instants appear as UTC wall clocks.
+in a line such as `-- uses: load_feed, price_feed`. Names such as `$weather` stand for the shared
+fragments below. Instants appear as UTC wall clocks.
 """
 
 import re
@@ -13,7 +13,7 @@ from string import Template
 
 from gridframe.schemas import WEATHER_MEASURES
 
-CALENDAR_SQL = """
+_CALENDAR = """
     year({clock})::INT AS year, month({clock})::INT AS month, day({clock})::INT AS day,
     (isodow({clock}) - 1)::INT AS dayofweek, hour({clock})::INT AS hour,
     (isodow({clock}) >= 6)::INT AS is_weekend,
@@ -21,8 +21,10 @@ CALENDAR_SQL = """
 
 _FRAGMENTS = {
     "weather": ", ".join(WEATHER_MEASURES),
-    "calendar": CALENDAR_SQL.format(clock="date - INTERVAL 5 HOUR"),
-    "calendar_of_clock": CALENDAR_SQL.format(clock="clock"),
+    "calendar": _CALENDAR.format(clock="date - INTERVAL 5 HOUR"),
+    "calendar_of_clock": _CALENDAR.format(clock="clock"),
+    # DuckDB can fold `isnan` to false from Parquet statistics, which leave NaN out.
+    "is_nan": "::VARCHAR LIKE '%nan'",
 }
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
@@ -40,7 +42,8 @@ def statement(name: str) -> str:
 
 def _in_order_of_use(name: str) -> list[str]:
     used = [part for line in _USES.findall(_texts()[name]) for part in line.split(", ")]
-    return list(dict.fromkeys([*(found for part in used for found in _in_order_of_use(part)), name]))
+    earlier = [found for part in used for found in _in_order_of_use(part)]
+    return list(dict.fromkeys([*earlier, name]))
 
 
 @cache

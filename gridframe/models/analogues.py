@@ -70,7 +70,8 @@ def similar_days(
         return pa.array(nearest_centre(to_matrix(curves, HOURS), centres.value))
 
     past, coming = concurrently(
-        spark, *(partial(materialize, df.withColumn("cell", own_cell("curve"))) for df in (past, coming))
+        spark,
+        *(partial(materialize, df.withColumn("cell", own_cell("curve"))) for df in (past, coming)),
     )
     near = materialize(top_rows(_search(coming, past, k), _FORECAST_DAY, _NEAREST_FIRST, k))
     radii = near.where(F.col("position") == k).select(*_FORECAST_DAY, "distance")
@@ -135,12 +136,13 @@ def _search(probes: DataFrame, past: DataFrame, k: int) -> DataFrame:
         )
 
     tiling = materialize(parts(probes, "n_lanes").join(parts(past, "n_shards"), "cell"))
-    tiles = tiled(probes, "forecast_day", "lane", "shard").cogroup(tiled(past, "day", "shard", "lane"))
+    probe_tiles = tiled(probes, "forecast_day", "lane", "shard")
+    tiles = probe_tiles.cogroup(tiled(past, "day", "shard", "lane"))
     return tiles.applyInArrow(lambda left, right: _best_in_tile(left, right, k), _MATCH_SCHEMA)
 
 
 def _best_in_tile(probes: pa.Table, past: pa.Table, k: int) -> pa.Table:
-    """Each probe's `k` nearest earlier days: shortlisted by matrix product, then measured exactly."""
+    """Each probe's `k` nearest earlier days, shortlisted by matrix product and then measured."""
     past = past.sort_by([("series_id", "ascending"), ("day", "ascending")])
     curves, others = (to_matrix(side["curve"].combine_chunks(), HOURS) for side in (probes, past))
     days, other_days = probes["forecast_day"].to_numpy(), past["day"].to_numpy()

@@ -4,12 +4,13 @@ A *scaler* is a table with one row per series and, for each feature and for the
 `<name>_n`, `<name>_min`, `<name>_max` and `<name>_range`.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridframe.functions.calendar import with_calendar
+from gridframe.operators.dedupe import stack
 from gridframe.operators.joins import lookup
 from gridframe.operators.profile import row_per_column
 from gridframe.schemas import SERIES, SERIES_HOUR, SchemaError
@@ -71,14 +72,12 @@ def conform(
 
 def fit_scaler(history: DataFrame) -> DataFrame:
     """The scaler for hourly history, in one pass. A constant column gets a range of 1."""
-    statistics = (
-        "count({0}) AS {0}_n",
-        "double(min({0})) AS {0}_min",
-        "double(max({0})) AS {0}_max",
-        "if(min({0}) = max({0}), 1D, max({0}) - min({0})) AS {0}_range",
-    )
-    aggregates = [F.expr(statistic.format(name)) for name in _SCALED for statistic in statistics]
-    return conform(history, keep=[TARGET]).groupBy(*SERIES).agg(*aggregates)
+    return _scaler(conform(history, keep=[TARGET]), "count({0})", "min({0})", "max({0})")
+
+
+def merge_scalers(scalers: Iterable[DataFrame]) -> DataFrame:
+    """The scaler for several parts of a history together, from those of the parts."""
+    return _scaler(stack(scalers), "sum({0}_n)", "min({0}_min)", "max({0}_max)")
 
 
 def describe_scaler(scaler: DataFrame) -> DataFrame:
@@ -113,18 +112,42 @@ def range_drift(conformed: DataFrame, scaler: DataFrame) -> DataFrame:
 
     `worst_excess` is the greatest distance outside, in units of the range.
     """
-    fields = {"below": "{}_min - {}", "above": "{} - {}_max", "scale_range": "{}_range"}
-    rows = lookup(conformed, scaler, SERIES, "left")
+
+    def in_order(pattern: str) -> str:
+        return f"array({', '.join(map(pattern.format, MODEL_FEATURES))})"
+
+    rows = conformed.selectExpr(*SERIES, f"{in_order('{}')} AS features")
+    bounds = scaler.selectExpr(
+        *SERIES, *(f"{in_order('{}_' + part)} AS {part}s" for part in ("min", "max", "range"))
+    )
+    excess = "greatest(mins[pos] - x, x - maxs[pos], 0D) / ranges[pos]"
     return (
-        row_per_column(rows, SERIES, "feature", MODEL_FEATURES, fields)
-        .groupBy(*SERIES, "feature")
+        lookup(rows, bounds, SERIES, "left")
+        .selectExpr("*", "posexplode(features) AS (pos, x)")
+        .groupBy(*SERIES, "pos")
         .agg(
             F.expr("count(*) AS n_hours"),
-            F.expr("count_if(below IS NULL) AS n_unscalable"),
-            F.expr("count_if(below > 0) AS n_below"),
-            F.expr("count_if(above > 0) AS n_above"),
-            F.expr(
-                "max(greatest(below, above, 0D) / scale_range) FILTER (WHERE below IS NOT NULL)"
-            ).alias("worst_excess"),
+            F.expr("count_if(x IS NULL OR mins[pos] IS NULL) AS n_unscalable"),
+            F.expr("count_if(x < mins[pos]) AS n_below"),
+            F.expr("count_if(x > maxs[pos]) AS n_above"),
+            F.expr(f"max({excess}) FILTER (WHERE x IS NOT NULL) AS worst_excess"),
         )
+        .withColumn("pos", F.get(F.lit(list(MODEL_FEATURES)), "pos"))
+        .withColumnRenamed("pos", "feature")
     )
+
+
+def _scaler(rows: DataFrame, count: str, least: str, greatest: str) -> DataFrame:
+    """Aggregate a scaler from three SQL patterns, in which `{0}` stands for a feature's name."""
+    statistics = {
+        "n": count,
+        "min": f"double({least})",
+        "max": f"double({greatest})",
+        "range": f"if({least} = {greatest}, 1D, {greatest} - {least})",
+    }
+    aggregates = [
+        F.expr(f"{pattern.format(name)} AS {name}_{part}")
+        for name in _SCALED
+        for part, pattern in statistics.items()
+    ]
+    return rows.groupBy(*SERIES).agg(*aggregates)

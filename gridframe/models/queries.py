@@ -16,9 +16,8 @@ from gridframe.models.lstm import read_lstm
 from gridframe.models.scoring import Predictor
 from gridframe.models.smoothing import smoothed_forecast
 from gridframe.models.wind_correction import correct_wind
-from gridframe.plans.features import RUN_INPUTS
-from gridframe.plans.queries import adopted_store
-from gridframe.plans.refresh import refresh
+from gridframe.plans.refresh import REFRESH_INPUTS, refresh
+from gridframe.plans.store import Store
 from gridframe.session import scratch_folder
 from gridframe.sources.inputs import read_inputs
 from gridframe.sources.stored import read_forecast, read_history
@@ -63,8 +62,8 @@ def predict_load(
 ) -> DataFrame:
     """Refresh the stored tables, then predict load for the new forecast and save it."""
     predictor = predictor or read_lstm(spark, data_dir)
-    store = adopted_store(spark, data_dir, out)
-    refresh(read_inputs(spark, data_dir, RUN_INPUTS), store, as_of)
+    store = Store.at(spark, _folder(spark, out))
+    refresh(read_inputs(spark, data_dir, REFRESH_INPUTS), store, as_of)
     scoring.predict_run(store, as_of, predictor)
     return store.predictions.read().drop("utc_day")
 

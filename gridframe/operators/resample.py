@@ -34,6 +34,44 @@ def hourly_mean(
     )
 
 
+def hour_spine(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every hour (`date`) from each series' `first_date` to its `last_date`, both included.
+
+    A span is cut into blocks, which are spread over the tasks before they become hours.
+    """
+    hours = f"""explode(sequence(greatest(_first, _block * {BLOCK_HOURS}),
+        least(_last, (_block + 1) * {BLOCK_HOURS} - 1))) AS _hour"""
+    return (
+        spans.select(
+            *keys,
+            time_slot("first_date", HOUR).alias("_first"),
+            time_slot("last_date", HOUR).alias("_last"),
+            F.explode(F.sequence(block_of("first_date"), block_of("last_date"))).alias("_block"),
+        )
+        .repartition(*keys, "_block")
+        .selectExpr(*keys, hours)
+        .select(*keys, slot_start(F.col("_hour"), HOUR).alias("date"))
+    )
+
+
+def reindex_hourly(
+    df: DataFrame, keys: Sequence[str], span: tuple[datetime, datetime] | None = None
+) -> DataFrame:
+    """Give each series every hour, from its first to its last or over `span`; gaps stay null.
+
+    Rows that are not on that grid are dropped, and an hour held twice fails the job.
+    """
+    first, last = (F.min("date"), F.max("date")) if span is None else map(F.lit, span)
+    spans = df.groupBy(*keys).agg(first.alias("first_date"), last.alias("last_date"))
+    values = ", ".join(name for name in df.columns if name not in (*keys, "date"))
+    repeated = f"raise_error(concat_ws(' ', 'repeated hour:', {', '.join(keys)}, date))"
+    single = df.groupBy(*keys, "date").agg(
+        F.expr(f"if(count(*) = 1, first(struct({values})), {repeated}) AS _row")
+    )
+    grid = hour_spine(spans, keys).join(single, [*keys, "date"], "left")
+    return grid.select(*keys, "date", "_row.*")
+
+
 def fill_hourly(
     df: DataFrame,
     keys: Sequence[str],

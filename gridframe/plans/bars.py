@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridframe.functions.clock import FEATURE_ZONE, as_utc, floor_hour, format_instant
-from gridframe.functions.evaluation import evaluated_once
 from gridframe.functions.time_text import parse_instant, parse_wall_clock
 from gridframe.operators.dedupe import stack
+from gridframe.operators.evaluation import with_computed
 from gridframe.operators.resample import fill_hourly
 from gridframe.session import materialize
 
@@ -55,7 +55,7 @@ def regular_price_series(
     first, last = (moment.replace(tzinfo=timezone.utc) for moment in (start, end))
     time = F.col("time")
     hours = materialize(
-        bars.withColumn("time", evaluated_once(as_utc(parse_wall_clock(F.col("bar_time")))))
+        bars.transform(with_computed, "time", as_utc(parse_wall_clock(F.col("bar_time"))))
         .where(time.isNull() | ((time >= first) & (time < last)))
         .groupBy("ticker", floor_hour(time).alias("date"))
         .agg(

@@ -40,7 +40,8 @@ def split_at(df: DataFrame, as_of: datetime, sides: Sequence[str] = BOTH_SIDES)
     if len(sides) == 1:
         on_side = is_past if sides[0] == PAST else ~is_past
         return df.where(on_side).withColumn("side", F.lit(sides[0]))
-    return df.where("date IS NOT NULL").withColumn("side", F.when(is_past, PAST).otherwise(FORECAST))
+    side = F.when(is_past, PAST).otherwise(FORECAST)
+    return df.where("date IS NOT NULL").withColumn("side", side)
 
 
 def hourly_feeds(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridframe.functions.clock import DAY, FEATURE_ZONE, require_instant, today
+from gridframe.operators.dedupe import stack
 from gridframe.operators.joins import lookup
 from gridframe.operators.resample import on_the_hour
 from gridframe.schemas import DAY_AHEAD, REAL_TIME, SERIES, TRADING_HUB
@@ -108,7 +109,13 @@ def price_feed(
         WHEN bool_or({IS_REAL_TIME}) THEN avg(spp) FILTER (WHERE {IS_REAL_TIME})
         WHEN bool_or({is_today}) THEN min_by(spp, row_id) FILTER (WHERE {is_today})
         ELSE min_by(spp, row_id) END AS lmp"""
-    hubs = _hubs(grid_series).join(_latest_auctions(prices, as_of), list(SERIES), "left")
+    # Stacked rather than joined, so that Spark's size estimate for it stays realistic.
+    hubs = (
+        stack([_hubs(grid_series), _latest_auctions(prices, as_of)])
+        .groupBy(*SERIES)
+        .agg(F.expr("max(location) AS location"), F.expr("max(latest_day) AS latest_day"))
+        .where("location IS NOT NULL")
+    )
     candidates = at_hubs(prices, as_of).where(f"({is_recent}) OR {IS_DAY_AHEAD}")
     return (
         lookup(on_the_hour(candidates, "price_time"), hubs, HUB)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridframe.defaults import AS_OF, BARS_END, BARS_START, DAY_AFTER, NIGHT_BEFORE
 from gridframe.functions.calendar import with_calendars
 from gridframe.functions.clock import LOCAL_ZONE
-from gridframe.operators.resample import fill_hourly, on_the_hour
+from gridframe.operators.resample import fill_hourly, on_the_hour, reindex_hourly
 from gridframe.plans import backtest, bars, history, load, prices, recovery, renewables, weather
 from gridframe.plans.features import (
     FORECAST,
@@ -23,6 +23,8 @@ from gridframe.plans.features import (
     split_at,
 )
 from gridframe.plans.refresh import (
+    REFRESH_INPUTS,
+    Batch,
     catch_up,
     forecast_changes,
     history_changes,
@@ -37,9 +39,9 @@ from gridframe.schemas import (
     SERIES_HOUR,
     WEATHER_MEASURES,
 )
-from gridframe.session import scratch_folder
-from gridframe.sources.inputs import read_input, read_inputs
-from gridframe.sources.stored import read_forecast, read_history
+from gridframe.session import concurrently, scratch_folder
+from gridframe.sources.inputs import Inputs, read_input, read_inputs
+from gridframe.sources.stored import read_history
 from gridframe.sources.table import save
 
 
@@ -162,8 +164,8 @@ def refresh_tables(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, out: str | None = None
 ) -> DataFrame:
     """Make one run over the stored tables, and return both as they are afterwards."""
-    store = adopted_store(spark, data_dir, out)
-    refresh(read_inputs(spark, data_dir, RUN_INPUTS), store, as_of)
+    store = _store(spark, out)
+    refresh(read_inputs(spark, data_dir, REFRESH_INPUTS), store, as_of)
     return store.read().drop("written_as_of")
 
 
@@ -172,8 +174,8 @@ def append_history(
 ) -> DataFrame:
     """Add a run's unseen hours to the stored history, and show what happened to each hour."""
     store = _store(spark, out)
-    store.adopt(history=read_history(spark, data_dir))
-    batch = prepare_batches(read_inputs(spark, data_dir, PAST_INPUTS), as_of, [PAST])[PAST]
+    inputs = read_inputs(spark, data_dir, [*PAST_INPUTS, "stored_history"])
+    batch = _adopt_and_prepare(store, inputs, as_of, PAST)
     append_unseen(store.history, batch.rows, batch.days)
     return history_changes(store.history.read(), batch)
 
@@ -183,9 +185,8 @@ def replace_forecast(
 ) -> DataFrame:
     """Replace the stored forecast from a run's first hour, and show what happened to each hour."""
     store = _store(spark, out)
-    store.adopt(forecast=read_forecast(spark, data_dir))
-    inputs = read_inputs(spark, data_dir, FORECAST_INPUTS)
-    batch = prepare_batches(inputs, as_of, [FORECAST])[FORECAST]
+    inputs = read_inputs(spark, data_dir, [*FORECAST_INPUTS, "stored_forecast"])
+    batch = _adopt_and_prepare(store, inputs, as_of, FORECAST)
     before = store.forecast.read()
     replace_from_start(store.forecast, batch.rows, batch.days)
     return forecast_changes(before, store.forecast.read())
@@ -210,8 +211,8 @@ def refresh_audit_log(
     out: str | None = None,
 ) -> DataFrame:
     """Make several runs over the stored tables, and return the log that they leave."""
-    store = adopted_store(spark, data_dir, out)
-    catch_up(read_inputs(spark, data_dir, RUN_INPUTS), store, instants)
+    store = _store(spark, out)
+    catch_up(read_inputs(spark, data_dir, REFRESH_INPUTS), store, instants)
     return store.log.read()
 
 
@@ -220,8 +221,8 @@ def resume_stopped_refresh(
 ) -> DataFrame:
     """Stop a run between its writes, restart it, repeat it, and return checksums of the store."""
     out = out or scratch_folder(spark, "store")
-    inputs = read_inputs(spark, data_dir, RUN_INPUTS)
-    recovery.stop_during_forecast_write(inputs, adopted_store(spark, data_dir, out), as_of)
+    inputs = read_inputs(spark, data_dir, REFRESH_INPUTS)
+    recovery.stop_during_forecast_write(inputs, Store.at(spark, out), as_of)
     reopened = Store.at(spark, out)
     catch_up(inputs, reopened, [as_of, as_of])
     return recovery.store_checksums(reopened, as_of)
@@ -246,18 +247,30 @@ def fill_history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_hourly(read_history(spark, data_dir), SERIES, HISTORY_MEASURES)
 
 
+def forward_fill_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History on a complete hourly grid, filled only forward, so that no hour sees a later one."""
+    return fill_hourly(read_history(spark, data_dir), SERIES, HISTORY_MEASURES, backward=False)
+
+
+def reindex_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History on a complete hourly grid with its gaps left null, for tools that need every hour."""
+    return reindex_hourly(read_history(spark, data_dir), SERIES)
+
+
 def history_forecast_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """History and forecast as one numbered timeline per series."""
     stored = read_inputs(spark, data_dir, ["stored_history", "stored_forecast"])
     return history.timeline(stored["stored_history"], stored["stored_forecast"])
 
 
-def adopted_store(spark: SparkSession, data_dir: str, out: str | None = None) -> Store:
-    """A store that starts from the input tables `stored_history` and `stored_forecast`."""
-    store = _store(spark, out)
-    store.adopt(read_history(spark, data_dir), read_forecast(spark, data_dir))
-    return store
-
-
 def _store(spark: SparkSession, out: str | None) -> Store:
     return Store.at(spark, out or scratch_folder(spark, "store"))
+
+
+def _adopt_and_prepare(store: Store, inputs: Inputs, as_of: datetime, side: str) -> Batch:
+    _, batches = concurrently(
+        store.history.spark,
+        lambda: store.adopt(inputs),
+        lambda: prepare_batches(inputs, as_of, [side]),
+    )
+    return batches[side]

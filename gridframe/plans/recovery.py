@@ -25,6 +25,7 @@ class _StoppingTable(Table):
 
 def stop_during_forecast_write(inputs: Inputs, store: Store, as_of: datetime) -> None:
     """Start a run and stop it with history written, the forecast unfinished and nothing logged."""
+    store.adopt(inputs)
     before = store.forecast.version()
     table = store.forecast
     stopping = _StoppingTable(table.spark, table.path, table.schema, table.partition, table.order)

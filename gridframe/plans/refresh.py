@@ -4,14 +4,21 @@ import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridframe.functions.calendar import CALENDAR_TYPES
 from gridframe.operators.dedupe import stack_labelled
-from gridframe.plans.features import BOTH_SIDES, FORECAST, PAST, SIDE_VALUES, run_batch
-from gridframe.plans.store import Store, append_unseen, as_stored, replace_from_start
+from gridframe.plans.features import BOTH_SIDES, FORECAST, PAST, RUN_INPUTS, SIDE_VALUES, run_batch
+from gridframe.plans.store import (
+    STARTING_INPUTS,
+    Store,
+    append_unseen,
+    as_stored,
+    replace_from_start,
+)
 from gridframe.schemas import FORECAST_VALUES, HISTORY_VALUES, SERIES_HOUR
 from gridframe.session import concurrently, materialize
 from gridframe.sources.days import with_utc_day
@@ -19,6 +26,10 @@ from gridframe.sources.inputs import Inputs
 
 logger = logging.getLogger(__name__)
 
+REFRESH_INPUTS = (*RUN_INPUTS, *STARTING_INPUTS)
+
+_RUNS_PREPARED_AT_ONCE = 4
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -46,16 +57,34 @@ def prepare_batches(
 def refresh(inputs: Inputs, store: Store, as_of: datetime) -> bool:
     """Add the run's new hours to history, replace the forecast from its new start, and log it.
 
-    Each of the three writes is all or nothing and safe to repeat, and the log comes last. So a run
-    that stopped anywhere is finished by starting it again. A run that is not later than the last
+    A table that the store lacks is created, from `stored_history` or `stored_forecast` if `inputs`
+    has it. Each write is all or nothing and safe to repeat, and the log comes last, so a run that
+    stopped anywhere is finished by starting it again. A run that is not later than the last
     complete one would put an older forecast over a newer one; it does nothing and returns `False`.
     """
+    return bool(catch_up(inputs, store, [as_of]))
+
+
+def catch_up(inputs: Inputs, store: Store, instants: Iterable[datetime]) -> list[datetime]:
+    """Make, in time order, those runs of a schedule that are still due, and return their instants.
+
+    Each run sees only what was published by its instant. What a run offers does not depend on the
+    store, so the batches of a few runs are prepared side by side.
+    """
     last_run = store.log.last_run()
-    if last_run is not None and as_of <= last_run:
-        logger.info("nothing to do for %s: the store is current as of %s", as_of, last_run)
-        return False
-    batches = prepare_batches(inputs, as_of)
-    past, coming = batches[PAST], batches[FORECAST]
+    due = [as_of for as_of in sorted(set(instants)) if last_run is None or as_of > last_run]
+    if not due:
+        logger.info("nothing to do: the store is current as of %s", last_run)
+    for first in range(0, len(due), _RUNS_PREPARED_AT_ONCE):
+        runs = due[first : first + _RUNS_PREPARED_AT_ONCE]
+        preparations = [partial(prepare_batches, inputs, as_of) for as_of in runs]
+        _, *prepared = concurrently(store.history.spark, lambda: store.adopt(inputs), *preparations)
+        for as_of, batches in zip(runs, prepared):
+            _apply(store, batches[PAST], batches[FORECAST], as_of)
+    return due
+
+
+def _apply(store: Store, past: Batch, coming: Batch, as_of: datetime) -> None:
     concurrently(
         store.history.spark,
         lambda: append_unseen(store.history, past.rows, past.days),
@@ -64,13 +93,6 @@ def refresh(inputs: Inputs, store: Store, as_of: datetime) -> bool:
     offered = stack_labelled({"history": past.rows, "forecast": coming.rows}, "table_name")
     store.log.record_refresh(as_of, offered, store.history, store.forecast)
     logger.info("refreshed as of %s: history %s, forecast %s", as_of, past.days, coming.days)
-    return True
-
-
-def catch_up(inputs: Inputs, store: Store, instants: Iterable[datetime]) -> None:
-    """Make the runs of a schedule in time order, each seeing only what was published by then."""
-    for as_of in sorted(instants):
-        refresh(inputs, store, as_of)
 
 
 def history_changes(history: DataFrame, batch: Batch) -> DataFrame:

@@ -1,17 +1,6 @@
--- uses: hourly_history
-WITH grid AS (
-    SELECT series_id, unnest(generate_series(min(date), max(date), INTERVAL 1 HOUR)) AS date
-    FROM hourly_history GROUP BY series_id),
-cells AS (
-    FROM (SELECT * EXCLUDE (location), hourly_history.date IS NULL AS is_added
-          FROM grid LEFT JOIN hourly_history USING (series_id, date))
-    UNPIVOT INCLUDE NULLS (value FOR measure IN (COLUMNS(* EXCLUDE (series_id, date, is_added))))),
-filled AS (
-    SELECT *, coalesce(last_value(value IGNORE NULLS) OVER (line ORDER BY date),
-                       last_value(value IGNORE NULLS) OVER (line ORDER BY date DESC)) AS result
-    FROM cells WINDOW line AS (PARTITION BY series_id, measure))
-FROM (SELECT series_id, date, is_added,
-             (count(result) OVER hour - count(value) OVER hour)::INT AS n_filled, measure, result
-      FROM filled WINDOW hour AS (PARTITION BY series_id, date))
+-- uses: history_grid_neighbours
+FROM (SELECT series_id, date, is_added, measure, coalesce(earlier, later) AS result,
+             (count(result) OVER hour - count(value) OVER hour)::INT AS n_filled
+      FROM history_grid_neighbours WINDOW hour AS (PARTITION BY series_id, date))
 PIVOT (first(result)
        FOR measure IN (coast, system_total, lmp, actual_wind_mw, actual_solar_mw, $weather))

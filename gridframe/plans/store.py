@@ -1,9 +1,8 @@
 """The store: a history table where old rows win, a forecast table where new rows win, a run log."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,13 +27,18 @@ from gridframe.schemas import (
 )
 from gridframe.session import concurrently
 from gridframe.sources.days import days_from, with_utc_day
+from gridframe.sources.inputs import Inputs
+from gridframe.sources.stored import clean_forecast, clean_history
 from gridframe.sources.table import Table
 
+STARTING_INPUTS = ("stored_history", "stored_forecast")
+
 
 @dataclass(frozen=True)
 class Store:
     """The tables that runs maintain under one folder. A table is created by its first write."""
 
+    folder: str
     history: Table
     forecast: Table
     predictions: Table
@@ -49,20 +53,28 @@ class Store:
 
         predictions = struct(series_id=BIGINT, date=TIMESTAMP, **value_types(["predicted_coast"]))
         return cls(
+            folder=str(folder),
             history=daily("history", _stored_schema(HISTORY_VALUES)),
             forecast=daily("forecast", _stored_schema(FORECAST_VALUES)),
             predictions=daily("predictions", predictions.add("utc_day", DATE)),
             log=RunLog(spark, f"{folder}/run_log"),
         )
 
-    def adopt(self, history: DataFrame | None = None, forecast: DataFrame | None = None) -> None:
-        """Start from hourly tables kept elsewhere. A table that already exists is left alone."""
-        starts = [
-            partial(table.append, as_stored(rows))
-            for table, rows in ((self.history, history), (self.forecast, forecast))
-            if rows is not None and not table.exists()
-        ]
-        concurrently(self.history.spark, *starts)
+    def adopt(self, inputs: Inputs) -> None:
+        """Start from `stored_history` and `stored_forecast`, if `inputs` has them.
+
+        A table that already exists is left alone.
+        """
+
+        def start(table: Table, name: str, clean: Callable[[DataFrame], DataFrame]) -> None:
+            if name in inputs and not table.exists():
+                table.append(as_stored(clean(inputs[name])))
+
+        concurrently(
+            self.history.spark,
+            lambda: start(self.history, "stored_history", clean_history),
+            lambda: start(self.forecast, "stored_forecast", clean_forecast),
+        )
 
     def read(self) -> DataFrame:
         """History and forecast in one frame, by `table_name`, sharing `wind_mw` and `solar_mw`."""

@@ -1,15 +1,16 @@
 """What a run's feeds cover, what joining them loses, and what the stored history ignores."""
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridframe.functions.clock import LOCAL_ZONE, day_window
+from gridframe.functions.clock import HOUR, LOCAL_ZONE, day_window, require_instant, whole_periods
 from gridframe.operators.dedupe import stack_labelled
 from gridframe.operators.profile import row_per_column, time_coverage
-from gridframe.plans.features import PAST, hourly_feeds, run_batch
-from gridframe.schemas import HISTORY_MEASURES, SERIES_HOUR
+from gridframe.plans.features import BOTH_SIDES, FORECAST, PAST, hourly_feeds, run_batch
+from gridframe.schemas import HISTORY_MEASURES, PUBLICATION_TIMES, RAW_FEEDS, SERIES, SERIES_HOUR
 from gridframe.sources.inputs import Inputs
 from gridframe.sources.stored import clean_history
 
@@ -17,14 +18,14 @@ _FEEDS = ("load", "price", "renewables", "weather")
 _SIDE_HOUR = ("series_id", "side", "date")
 
 
-def rows_per_hour(inputs: Inputs, as_of: datetime) -> DataFrame:
+def rows_per_hour(inputs: Inputs, as_of: datetime, sides: Sequence[str] = BOTH_SIDES) -> DataFrame:
     """For each series, side and hour: every feed's rows (`n_<feed>`) and their product, `n_joined`.
 
     The product is the number of rows that the join gives, found without running it.
     """
-    feeds = {name: feed.select(*_SIDE_HOUR) for name, feed in hourly_feeds(inputs, as_of).items()}
+    feeds = hourly_feeds(inputs, as_of, sides)
     return (
-        stack_labelled(feeds, "feed")
+        stack_labelled({name: feeds[name].select(*_SIDE_HOUR) for name in _FEEDS}, "feed")
         .groupBy(*_SIDE_HOUR)
         .agg(*(F.expr(f"count_if(feed = '{name}') AS n_{name}") for name in _FEEDS))
         .withColumn("n_joined", F.expr(" * ".join(f"n_{name}" for name in _FEEDS)))
@@ -47,6 +48,44 @@ def alignment_losses(inputs: Inputs, as_of: datetime) -> DataFrame:
     )
 
 
+def horizon_limits(inputs: Inputs, as_of: datetime) -> DataFrame:
+    """Per series, the feed whose forecast ends first, and so ends the joined forecast.
+
+    `last_date` is that feed's last hour, null if it has none. `hours_to_gain` is how much further
+    the next-shortest feed reaches, which is what extending the limiting feed would add.
+    """
+    end = "struct(max(date) FILTER (WHERE n_{0} > 0) AS date, '{0}' AS feed)"
+    return (
+        rows_per_hour(inputs, as_of, [FORECAST])
+        .groupBy(*SERIES)
+        .agg(F.expr(f"sort_array(array({', '.join(map(end.format, _FEEDS))})) AS ends"))
+        .selectExpr("*", "ends[0].feed AS limiting_feed", "ends[0].date AS last_date")
+        .withColumn("hours_to_gain", whole_periods("last_date", F.expr("ends[1].date"), HOUR))
+        .drop("ends")
+    )
+
+
+def feed_freshness(inputs: Inputs, as_of: datetime) -> DataFrame:
+    """For every listed series and raw feed, its newest publication at `as_of` and that one's age.
+
+    Both are null for a feed that has sent the series nothing, the worst case of all.
+    """
+    times = {
+        feed: inputs[feed].selectExpr(*SERIES, f"{PUBLICATION_TIMES[feed]} AS published")
+        for feed in RAW_FEEDS
+    }
+    newest = (
+        stack_labelled(times, "feed")
+        .where(F.col("published") <= require_instant(as_of))
+        .groupBy(*SERIES, "feed")
+        .agg(F.expr("max(published) AS last_published"))
+    )
+    every_feed = F.explode(F.lit(list(RAW_FEEDS))).alias("feed")
+    expected = inputs["grid_series"].select(*SERIES, every_feed)
+    age = whole_periods("last_published", F.lit(as_of), timedelta(minutes=1))
+    return expected.join(newest, [*SERIES, "feed"], "left").withColumn("age_minutes", age)
+
+
 def ignored_revisions(
     inputs: Inputs, stored_history: DataFrame, as_of: datetime, tolerance: float = 1e-6
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridframe.defaults import AS_OF
 from gridframe.operators.profile import null_counts
-from gridframe.plans.features import PAST_INPUTS, RUN_INPUTS
+from gridframe.plans.features import FORECAST_INPUTS, PAST_INPUTS, RUN_INPUTS
 from gridframe.reports import (
     alignment,
     forecast_error,
@@ -50,6 +50,18 @@ def alignment_loss_report(spark: SparkSession, data_dir: str, as_of: datetime =
     return alignment.alignment_losses(read_inputs(spark, data_dir, RUN_INPUTS), as_of)
 
 
+def forecast_horizon_limits(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
+    """The feed that ends each series' forecast, and the hours that extending it would gain."""
+    return alignment.horizon_limits(read_inputs(spark, data_dir, FORECAST_INPUTS), as_of)
+
+
+def feed_freshness(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """How old each series' newest publication in every feed is, to spot stalled feeds."""
+    return alignment.feed_freshness(read_inputs(spark, data_dir, RUN_INPUTS), as_of)
+
+
 def ignored_history_revisions(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 ) -> DataFrame:

@@ -19,7 +19,7 @@ from gridframe.schemas import (
 )
 from gridframe.session import concurrently, materialize
 from gridframe.sources.inputs import Inputs
-from gridframe.sources.table import save
+from gridframe.sources.table import Table, save
 from gridframe.sources.weather import distinct_responses, hour_elements, parse_responses
 
 ACCEPTED = "accepted"
@@ -49,6 +49,7 @@ def classify_rows(rows: DataFrame, feed: str, grid_series: DataFrame) -> DataFra
     last_issues = rows.groupBy(*issue).agg(F.expr("max(row_id) AS row_id"))
     listed = grid_series.selectExpr("series_id", "true AS _listed")
     incomplete = " OR ".join(f"{item.name} IS NULL" for item in schema if item.dataType == DOUBLE)
+    one_copy = [F.expr(f"first({name}) AS {name}") for name in [*schema.names[1:], "_listed"]]
     status = f"""CASE
         WHEN {time} IS NULL OR publish_time IS NULL THEN 'no_time'
         WHEN _listed IS NULL THEN 'unlisted'
@@ -57,8 +58,8 @@ def classify_rows(rows: DataFrame, feed: str, grid_series: DataFrame) -> DataFra
         ELSE 'ok' END"""
     return (
         lookup(rows, listed, SERIES, "left")
-        .groupBy(*schema.names, "_listed")
-        .agg(F.expr("count(*) - 1 AS _repeats"))
+        .groupBy("row_id")
+        .agg(F.expr("count(*) - 1 AS _repeats"), *one_copy)
         .join(last_issues.selectExpr("row_id", "true AS _last"), "row_id", "left")
         .selectExpr(
             *schema.names, f"stack(2, {status}, 1L, 'repeat', _repeats) AS (status, n_rows)"
@@ -78,8 +79,9 @@ def validate_feeds(inputs: Inputs, folder: str) -> DataFrame:
         rows = classify_rows(inputs[feed], feed, inputs["grid_series"]).selectExpr(
             "*", f"if(status = 'ok', '{ACCEPTED}', '{QUARANTINED}') AS verdict"
         )
-        written = save(rows, f"{folder}/{feed}", partition="verdict")
-        return written.selectExpr(*SERIES, "status", "n_rows", f"{FEED_TIMES[feed]} AS time")
+        table = Table.like(rows, f"{folder}/{feed}", partition="verdict")
+        table.replace(rows, [ACCEPTED, QUARANTINED])
+        return table.read().selectExpr(*SERIES, "status", "n_rows", f"{FEED_TIMES[feed]} AS time")
 
     spark = inputs["grid_series"].sparkSession
     checked = concurrently(spark, *(partial(check, feed) for feed in FLAT_FEEDS))

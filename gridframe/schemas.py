@@ -158,3 +158,5 @@ FEED_TIMES = {
 }
 RAW_FEEDS = tuple(FEED_TIMES)
 FLAT_FEEDS = tuple(name for name in RAW_FEEDS if name != "weather_responses")
+# For each raw feed, the column that says when a row became known.
+PUBLICATION_TIMES = {**dict.fromkeys(FLAT_FEEDS, "publish_time"), "weather_responses": "fetched_at"}

@@ -2,27 +2,30 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridframe.functions.calendar import CALENDAR_TYPES, with_calendar
 from gridframe.functions.clock import FEATURE_ZONE, floor_hour, format_instant
-from gridframe.functions.evaluation import evaluated_once
 from gridframe.functions.time_text import parse_instant
 from gridframe.operators.blocks import block_of
+from gridframe.operators.evaluation import with_computed
 from gridframe.schemas import (
     DOUBLE,
     HISTORY_VALUES,
     LOAD_MEASURES,
     SERIES_HOUR,
+    STRING,
     TIMESTAMP,
     struct,
     value_types,
 )
 from gridframe.session import concurrently, materialize
 from gridframe.sources.days import daily_table, with_utc_day
-from gridframe.sources.table import Table, save
+from gridframe.sources.files import Folder
+from gridframe.sources.inputs import nan_as_null
+from gridframe.sources.table import Table, no_rows, save
 
 _FEATURE_ZONE_OFFSET = "-05:00"
 
@@ -66,13 +69,14 @@ def parse_lines(lines: DataFrame, values: Sequence[str] = HISTORY_VALUES) -> Dat
     def typed(name: str) -> str:
         field = f"get(_fields, {schema.names.index(name)})"
         is_measure = schema[name].dataType == DOUBLE
-        value = f"nanvl(try_cast({field} AS double), NULL)" if is_measure else f"nullif({field}, '')"
+        number = f"nanvl(try_cast({field} AS double), NULL)"
+        value = number if is_measure else f"nullif({field}, '')"
         return f"if(status = 'ok', {value}, NULL) AS {name}"
 
     return (
-        lines.withColumn("_fields", evaluated_once(fields))
-        .withColumn("_date", evaluated_once(date))
-        .withColumn("status", evaluated_once(status))
+        lines.transform(with_computed, "_fields", fields)
+        .transform(with_computed, "_date", date)
+        .transform(with_computed, "status", status)
         .selectExpr(
             *lines.columns, "status", "if(status = 'ok', _date, NULL) AS date", *map(typed, values)
         )
@@ -123,3 +127,27 @@ def read_export(table: Table) -> DataFrame:
     """The rows of an export, with `date` as an instant and `date_text` as it was written."""
     written = F.col("date")
     return table.read().withColumns({"date": parse_instant(written), "date_text": written})
+
+
+def read_series_csv(
+    spark: SparkSession, path: str, series_id: int, values: Sequence[str] = HISTORY_VALUES
+) -> DataFrame:
+    """One series' CSV file, in the form of `stored_history` or `stored_forecast`.
+
+    The file has a header and the 25 columns of an export without `series_id`. An unreadable date
+    becomes null, any other bad value fails the job, and a missing file gives no rows.
+    """
+    fields = {field.name: field.dataType for field in csv_schema(values)}
+    schema = struct(**{**fields, "date": STRING}, **CALENDAR_TYPES)
+    if Folder(spark, path).has(""):
+        layout = {"header": True, "enforceSchema": False, "escape": '"', "multiLine": True}
+        rows = spark.read.csv(str(path), schema, mode="FAILFAST", **layout)
+    else:
+        rows = no_rows(spark, schema)
+    # A multi-line CSV file is never split, so these ids follow its lines even if a task is retried.
+    return nan_as_null(rows).select(
+        F.monotonically_increasing_id().alias("row_id"),
+        F.lit(series_id).cast("bigint").alias("series_id"),
+        parse_instant(F.col("date")).alias("date"),
+        *values,
+    )

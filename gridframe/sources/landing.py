@@ -67,32 +67,27 @@ class Landing:
 
     def manifest(self, feeds: Iterable[str] = RAW_FEEDS) -> DataFrame:
         """What the files hold, per feed and day: rows, distinct ids and series, and a check sum."""
-        rows = {
-            feed: self.read(feed).selectExpr(
-                "utc_day",
-                "series_id",
-                f"{INPUT_SCHEMAS[feed].names[0]} AS id",
-                f"{_CHECKED_VALUES[feed]} AS value",
-            )
-            for feed in feeds
-        }
-        # An id belongs to one series, so counts of ids per series add up.
-        return (
-            stack_labelled(rows, "feed")
-            .groupBy("feed", "utc_day", "series_id")
-            .agg(
-                F.expr("count(*) AS n_rows"),
-                F.expr("count(DISTINCT id) AS n_ids"),
-                F.expr("sum(value) AS check_sum"),
-            )
-            .groupBy("feed", "utc_day")
-            .agg(
-                F.expr("sum(n_rows) AS n_rows"),
-                F.expr("sum(n_ids) AS n_ids"),
-                F.expr("count(*) AS n_series"),
-                F.expr("coalesce(sum(check_sum), 0D) AS check_sum"),
-            )
+        days = {feed: _summarize_days(self.read(feed), feed) for feed in feeds}
+        return stack_labelled(days, "feed").selectExpr("feed", "* EXCEPT (feed)")
+
+
+def _summarize_days(rows: DataFrame, feed: str) -> DataFrame:
+    # An id belongs to one series, so counts of ids per series add up.
+    return (
+        rows.groupBy("utc_day", "series_id")
+        .agg(
+            F.expr("count(*) AS n_rows"),
+            F.expr(f"count(DISTINCT {INPUT_SCHEMAS[feed].names[0]}) AS n_ids"),
+            F.expr(f"sum({_CHECKED_VALUES[feed]}) AS check_sum"),
         )
+        .groupBy("utc_day")
+        .agg(
+            F.expr("sum(n_rows) AS n_rows"),
+            F.expr("sum(n_ids) AS n_ids"),
+            F.expr("count(*) AS n_series"),
+            F.expr("coalesce(sum(check_sum), 0D) AS check_sum"),
+        )
+    )
 
 
 def _by_day(rows: DataFrame, feed: str) -> DataFrame:

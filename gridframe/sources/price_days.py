@@ -16,6 +16,7 @@ from gridframe.schemas import INPUT_SCHEMAS, TRADING_HUB
 from gridframe.session import concurrently, materialize
 from gridframe.sources.files import Folder
 from gridframe.sources.inputs import nan_as_null
+from gridframe.sources.table import no_rows
 
 logger = logging.getLogger(__name__)
 
@@ -49,7 +50,7 @@ def scan_price_days(spark: SparkSession, folder: str, today: date, days_back: in
         logger.warning("skipped the real-time prices of %s: %s", day, reason)
     frames = [outcome for day, outcome in by_day.items() if day not in skipped]
     if not frames:
-        frames = [_hourly(spark.createDataFrame([], INPUT_SCHEMAS["hub_prices"]))]
+        frames = [_hourly(no_rows(spark, INPUT_SCHEMAS["hub_prices"]))]
     return PriceDays(stack(frames), skipped)
 
 

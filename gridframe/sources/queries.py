@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridframe.functions.calendar import CALENDAR_TYPES
 from gridframe.operators.blocks import with_position
-from gridframe.schemas import HISTORY_VALUES, RAW_FEEDS, SERIES, SERIES_HOUR
+from gridframe.schemas import FORECAST_VALUES, HISTORY_VALUES, RAW_FEEDS, SERIES, SERIES_HOUR
 from gridframe.session import scratch_folder
 from gridframe.sources import history_csv, weather
 from gridframe.sources.inputs import read_input, read_inputs
 from gridframe.sources.landing import Landing
-from gridframe.sources.stored import read_history
+from gridframe.sources.stored import read_forecast, read_history
 
 
 def flatten_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +36,15 @@ def export_history_csv(spark: SparkSession, data_dir: str, out: str | None = Non
     )
 
 
+def export_forecast_csv(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Export the forecast as CSV, and return what the files hold."""
+    path = f"{out or scratch_folder(spark, 'export')}/forecast_csv"
+    export = history_csv.export_csv(read_forecast(spark, data_dir), path, FORECAST_VALUES)
+    return history_csv.read_export(export).selectExpr(
+        *SERIES_HOUR, "date_text", *FORECAST_VALUES, *CALENDAR_TYPES
+    )
+
+
 def land_feeds(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Land the raw feeds as daily CSV and JSON files, and return a manifest of what reads back."""
     landing = Landing(spark, out or scratch_folder(spark, "landing"))

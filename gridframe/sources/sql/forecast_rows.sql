@@ -2,6 +2,6 @@ SELECT row_id, series_id, date, coast, system_total, lmp, location, wind_forecas
        solar_forecast_mw,
        $weather
 FROM (SELECT row_id, series_id, timezone('UTC', date) AS date, location,
-             if(isnan(COLUMNS(* EXCLUDE (row_id, series_id, date, location))), NULL,
+             if(COLUMNS(* EXCLUDE (row_id, series_id, date, location)) $is_nan, NULL,
                 COLUMNS(* EXCLUDE (row_id, series_id, date, location)))
       FROM stored_forecast)

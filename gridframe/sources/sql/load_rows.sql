@@ -1,5 +1,5 @@
 SELECT row_id, series_id, timezone('UTC', interval_start_utc) AS time,
        timezone('UTC', publish_time) AS published,
-       if(isnan(coast), NULL, coast) AS coast,
-       if(isnan(system_total), NULL, system_total) AS system_total
+       if(coast $is_nan, NULL, coast) AS coast,
+       if(system_total $is_nan, NULL, system_total) AS system_total
 FROM load_forecasts

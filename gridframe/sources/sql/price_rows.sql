@@ -1,4 +1,4 @@
 SELECT row_id, series_id, timezone('UTC', price_time) AS time,
        timezone('UTC', publish_time) AS published, location, location_type, market, market_day,
-       if(isnan(spp), NULL, spp) AS spp
+       if(spp $is_nan, NULL, spp) AS spp
 FROM hub_prices

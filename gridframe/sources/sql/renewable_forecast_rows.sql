@@ -1,5 +1,5 @@
 SELECT row_id, series_id, timezone('UTC', interval_start_utc) AS time,
        timezone('UTC', publish_time) AS published,
-       if(isnan(wind_forecast_mw), NULL, wind_forecast_mw) AS wind,
-       if(isnan(solar_forecast_mw), NULL, solar_forecast_mw) AS solar
+       if(wind_forecast_mw $is_nan, NULL, wind_forecast_mw) AS wind,
+       if(solar_forecast_mw $is_nan, NULL, solar_forecast_mw) AS solar
 FROM wind_solar_forecasts

@@ -14,12 +14,12 @@ from gridframe.sources.inputs import read_input
 
 def clean_history(stored: DataFrame) -> DataFrame:
     """One row per series and hour, the first written; rows without a date are dropped."""
-    return keep_first(on_the_hour(stored), SERIES_HOUR, ["row_id"]).drop("row_id")
+    return keep_first(_keyed(stored), SERIES_HOUR, ["row_id"]).drop("row_id")
 
 
 def clean_forecast(stored: DataFrame) -> DataFrame:
     """One row per series and hour, the last written; rows without a date are dropped."""
-    return keep_last(on_the_hour(stored), SERIES_HOUR, ["row_id"]).drop("row_id")
+    return keep_last(_keyed(stored), SERIES_HOUR, ["row_id"]).drop("row_id")
 
 
 def read_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,3 +30,8 @@ def read_history(spark: SparkSession, folder: str) -> DataFrame:
 def read_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The input table `stored_forecast`, cleaned."""
     return clean_forecast(read_input(spark, folder, "stored_forecast"))
+
+
+def _keyed(stored: DataFrame) -> DataFrame:
+    # Spark adds this filter to some branches of a plan. With it on all, they can share one shuffle.
+    return on_the_hour(stored.where("series_id IS NOT NULL"))

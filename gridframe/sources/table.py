@@ -42,6 +42,10 @@ FORMAT_OPTIONS = {
 }
 
 
+# Up to this many partitions, every task writes its own file in each rather than shuffle its rows.
+_FEW_PARTITIONS = 8
+
+
 class Step(NamedTuple):
     """A numbered update by one job, such as a stream's batch. A table takes each step once."""
 
@@ -81,6 +85,7 @@ class Table:
         self.order = list(order)
         self.file_format = file_format
         self._folder = Folder(spark, path)
+        self._last_scan: tuple[list[str], DataFrame] | None = None
 
     @classmethod
     def like(cls, df: DataFrame, path: str, **layout) -> "Table":
@@ -111,10 +116,6 @@ class Table:
         """Whether anything, even no rows, has ever been written."""
         return self.version().number > 0
 
-    def has_taken(self, step: Step) -> bool:
-        """Whether this step, or a later one of the same job, is already in the table."""
-        return _has_taken(self.version(), step)
-
     def partitions(self) -> list[str]:
         """The sorted values of the partition column."""
         return sorted({_partition_of(folder) for folder in self.version().folders})
@@ -147,23 +148,39 @@ class Table:
 
     def append(self, df: DataFrame, *steps: Step) -> None:
         """Add rows, creating the table if need be."""
-        self._update(df, (), steps)
+        if base := self._base_for(steps):
+            self._publish(base, base.folders + self._write(df), steps)
 
     def replace(self, df: DataFrame, partitions: Collection[str] = (), *steps: Step) -> None:
         """Replace the partitions that `df` has rows for, and empty any others in `partitions`."""
-        self._update(df, partitions, steps, replace_written=True)
+        if base := self._base_for(steps):
+            added = self._write(df, gather=not 0 < len(partitions) <= _FEW_PARTITIONS)
+            replaced = {*partitions, *map(_partition_of, added)}
+            kept = [folder for folder in base.folders if _partition_of(folder) not in replaced]
+            self._publish(base, kept + added, steps)
 
     def overwrite(self, df: DataFrame, *steps: Step) -> None:
         """Replace all rows."""
-        self._update(df, self.partitions(), steps)
+        if base := self._base_for(steps):
+            self._publish(base, self._write(df), steps)
+
+    def commit(self, version: Version) -> None:
+        """Make a version the one that readers see."""
+        self._folder.publish_text(_version_file(version.number), json.dumps(asdict(version)))
+
+    def _base_for(self, steps: Sequence[Step]) -> Version | None:
+        """The version that an update builds on, or `None` if the table has taken its steps."""
+        base = self.version()
+        taken = [job in base.steps and base.steps[job] >= number for job, number in steps]
+        return None if taken and all(taken) else base
 
-    def stage(self, df: DataFrame) -> list[str]:
-        """Write rows to new folders, which readers do not see until they are committed."""
+    def _write(self, df: DataFrame, gather: bool = True) -> list[str]:
+        """Write rows to new folders, after bringing each partition's rows together if `gather`."""
         require_schema(df.schema, self.schema, f"rows for {self.path}")
         write = f"write=w{uuid.uuid4().hex}"
         partition = [self.partition] if self.partition else []
         rows = df.selectExpr(*(f"`{name}`" for name in self.schema.names))
-        if partition:
+        if partition and gather:
             # Unlike a repartition, a rebalance splits a large partition over several tasks.
             rows = rows.hint("rebalance", *partition)
         if self.order:
@@ -172,30 +189,14 @@ class Table:
         writer.partitionBy(*partition).save(f"{self.path}/_data/{write}")
         return self._folders_of(write)
 
-    def commit(self, version: Version) -> None:
-        """Make a version the one that readers see."""
-        self._folder.publish_text(_version_file(version.number), json.dumps(asdict(version)))
-
-    def _update(
-        self,
-        df: DataFrame,
-        dropped: Collection[str],
-        steps: Sequence[Step],
-        replace_written: bool = False,
-    ) -> None:
-        base = self.version()
-        if steps and all(_has_taken(base, step) for step in steps):
-            return
-        added = self.stage(df)
-        dropped = {*dropped, *(map(_partition_of, added) if replace_written else ())}
-        kept = [folder for folder in base.folders if _partition_of(folder) not in dropped]
+    def _publish(self, base: Version, folders: list[str], steps: Sequence[Step]) -> None:
         layout = {
             "schema": self.schema.jsonValue(),
             "partition": self.partition,
             "order": self.order,
             "file_format": self.file_format,
         }
-        self.commit(Version(base.number + 1, kept + added, {**base.steps, **dict(steps)}, layout))
+        self.commit(Version(base.number + 1, folders, {**base.steps, **dict(steps)}, layout))
 
     def _folders_of(self, write: str) -> list[str]:
         if self.partition is None:
@@ -206,13 +207,18 @@ class Table:
     def _paths(self, folders: Sequence[str]) -> list[str]:
         return [f"{self.path}/_data/{folder}" for folder in folders]
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, folders: list[str]) -> DataFrame:
+        """The rows in some folders. They never change, so asking twice lists their files once."""
         if not folders:
-            return _no_rows(self.spark, self.schema)
-        reader = self.spark.read.format(self.file_format).schema(self.schema)
-        reader = reader.options(**FORMAT_OPTIONS[self.file_format])
-        rows = reader.load(self._paths(folders), basePath=f"{self.path}/_data", mode="FAILFAST")
-        return rows.selectExpr(*(f"`{name}`" for name in self.schema.names))
+            return no_rows(self.spark, self.schema)
+        scan = self._last_scan
+        if scan is None or scan[0] != folders:
+            reader = self.spark.read.format(self.file_format).schema(self.schema)
+            reader = reader.options(**FORMAT_OPTIONS[self.file_format], mode="FAILFAST")
+            rows = reader.load(self._paths(folders), basePath=f"{self.path}/_data")
+            scan = folders, rows.selectExpr(*(f"`{name}`" for name in self.schema.names))
+            self._last_scan = scan
+        return scan[1]
 
 
 def save(df: DataFrame, path: str, **layout) -> DataFrame:
@@ -222,7 +228,7 @@ def save(df: DataFrame, path: str, **layout) -> DataFrame:
     return table.read()
 
 
-def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so that joins with it fall away."""
     nulls = (f"CAST(NULL AS {item.dataType.simpleString()}) AS `{item.name}`" for item in schema)
     return spark.range(0).selectExpr(*nulls).limit(0)
@@ -232,10 +238,6 @@ def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
-def _has_taken(version: Version, step: Step) -> bool:
-    return step.job in version.steps and version.steps[step.job] >= step.number
-
-
 def _version_file(number: int) -> str:
     return f"_versions/{number:010d}.json"
 

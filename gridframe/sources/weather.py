@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StructType
 
 from gridframe.functions.clock import LOCAL_ZONE, localize
-from gridframe.functions.evaluation import evaluated_once
 from gridframe.functions.time_text import compose_wall_clock
 from gridframe.operators.dedupe import keep_first
+from gridframe.operators.evaluation import with_computed
 from gridframe.schemas import STRING, WEATHER_MEASURES, struct, value_types
 
 # The two kinds of request: one observed day, and today with the seven days after it.
@@ -16,8 +16,8 @@ FORECAST_KIND = "next7days"
 
 HOUR_SCHEMA = struct(datetime=STRING, **value_types(WEATHER_MEASURES))
 BODY_SCHEMA = struct(days=ArrayType(struct(datetime=STRING, hours=ArrayType(HOUR_SCHEMA))))
+RESPONSE_COLUMNS = ("response_id", "series_id", "request_kind", "fetched_at")
 
-_RESPONSE_COLUMNS = ("response_id", "series_id", "request_kind", "fetched_at")
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -47,8 +47,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     fits = F.expr("_typed.closed AND _typed.mismatch IS NULL")
     document = F.when(fits, F.col("_typed.body")).when(is_object, _level_by_level(body))
     return (
-        responses.withColumn("_typed", evaluated_once(typed))
-        .withColumn("document", evaluated_once(document))
+        responses.transform(with_computed, "_typed", typed)
+        .transform(with_computed, "document", document)
         .drop("_typed")
     )
 
@@ -65,7 +65,7 @@ def hour_elements(parsed: DataFrame, keep: tuple[str, ...], outer: bool = False)
         parsed.selectExpr(*keep, f"{explode}(document.days) AS (day_pos, _day)")
         .selectExpr(*keep, "day_pos", "_day.datetime AS _day_text", "_day.hours AS _hours")
         .selectExpr(*keep, "day_pos", "_day_text", f"{explode}(_hours) AS (hour_pos, _hour)")
-        .withColumn("wall_clock", evaluated_once(wall_clock))
+        .transform(with_computed, "wall_clock", wall_clock)
         .selectExpr(
             *keep,
             "day_pos",
@@ -81,23 +81,24 @@ def flatten(parsed: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 
     `date` is null where the time is missing, invalid or ambiguous; those rows stay.
     """
-    return (
-        hour_elements(parsed, _RESPONSE_COLUMNS)
-        .withColumn("date", evaluated_once(localize(F.col("wall_clock"), zone)))
-        .selectExpr(
-            "response_id",
-            "day_pos",
-            "hour_pos",
-            "series_id",
-            "request_kind",
-            "fetched_at",
-            "wall_clock",
-            "date",
-            *WEATHER_MEASURES,
-        )
+    return with_instant(hour_elements(parsed, RESPONSE_COLUMNS), zone).selectExpr(
+        "response_id",
+        "day_pos",
+        "hour_pos",
+        "series_id",
+        "request_kind",
+        "fetched_at",
+        "wall_clock",
+        "date",
+        *WEATHER_MEASURES,
     )
 
 
+def with_instant(elements: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Add `date`, the instant at which `zone`'s clock shows an element's `wall_clock`."""
+    return with_computed(elements, "date", localize(F.col("wall_clock"), zone))
+
+
 def flatten_weather(responses: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """The hourly rows of all raw responses, each response counting once."""
     return flatten(parse_responses(distinct_responses(responses)), zone)

@@ -1,7 +1,6 @@
 """Streaming jobs that keep a single feed's hourly table, or a pair of feeds, current."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridframe.operators.dedupe import latest_vintage, opening_vintage, published, stack_labelled
 from gridframe.operators.joins import align
@@ -24,11 +23,10 @@ from gridframe.schemas import (
     WEATHER_MEASURES,
     value_types,
 )
-from gridframe.session import concurrently
 from gridframe.sources.days import with_utc_day
 from gridframe.sources.inputs import Inputs
 from gridframe.sources.table import Step, Table
-from gridframe.sources.weather import flatten, parse_responses
+from gridframe.sources.weather import RESPONSE_COLUMNS, hour_elements, parse_responses, with_instant
 from gridframe.streaming.job import StreamJob, cached, fold_into
 
 
@@ -118,16 +116,19 @@ class WeatherHours(StreamJob):
         self.quarantine = Table(spark, f"{folder}/quarantine", INPUT_SCHEMAS["weather_responses"])
 
     def select(self, streams: Inputs) -> DataFrame:
-        parsed = parse_responses(streams["weather_responses"])
-        return parsed.withColumn("body", F.expr("if(document IS NULL, body, NULL)"))
+        parsed = parse_responses(streams["weather_responses"]).selectExpr(
+            *RESPONSE_COLUMNS,
+            "document",
+            "document IS NULL AS is_malformed",
+            "if(document IS NULL, body, NULL) AS body",
+        )
+        keep = (*RESPONSE_COLUMNS, "is_malformed", "body")
+        return with_instant(hour_elements(parsed, keep, outer=True))
 
     def merge(self, batch: DataFrame, step: Step) -> None:
         with cached(batch):
-            concurrently(
-                self.spark,
-                lambda: fold_into(self.hours, on_the_hour(flatten(batch)), newest_weather, step),
-                lambda: self.quarantine.append(batch.where("document IS NULL"), step),
-            )
+            fold_into(self.hours, on_the_hour(batch), newest_weather, step)
+            self.quarantine.append(batch.where("is_malformed"), step)
 
     def result(self) -> DataFrame:
         return self.hours.read().drop("fetched_at", "day_pos", "hour_pos", "utc_day")

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from gridframe.defaults import AS_OF, DAY_AFTER, DELIVERIES
 from gridframe.models.features import fit_scaler
 from gridframe.models.lstm import read_lstm
+from gridframe.plans.store import STARTING_INPUTS
 from gridframe.session import scratch_folder
-from gridframe.sources.inputs import read_input, read_raw
-from gridframe.sources.stored import read_forecast, read_history
+from gridframe.sources.inputs import read_input, read_inputs, read_raw
+from gridframe.sources.stored import read_history
 from gridframe.sources.table import save
 from gridframe.streaming.feeds import AlignedForecasts, HourlyRenewables, PriceCurve, WeatherHours
 from gridframe.streaming.job import StreamJob
@@ -100,9 +101,9 @@ def stream_refresh_tables(
     The deliveries hold what was published up to each of `ends`, and then the rest.
     """
     job = ContinuousRefresh(spark, _folder(spark, out), read_input(spark, data_dir, "grid_series"))
-    job.store.adopt(read_history(spark, data_dir), read_forecast(spark, data_dir))
-    tables = {name: by_publication(read_raw(spark, data_dir, name), ends) for name in job.inputs}
-    return replay(job, tables)
+    job.store.adopt(read_inputs(spark, data_dir, STARTING_INPUTS))
+    tables = {feed: read_raw(spark, data_dir, feed) for feed in job.inputs}
+    return replay(job, {feed: by_publication(table, feed, ends) for feed, table in tables.items()})
 
 
 def _replay(job: StreamJob, data_dir: str, deliveries: int) -> DataFrame:

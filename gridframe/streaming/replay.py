@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridframe.schemas import PUBLICATION_TIMES
 from gridframe.session import concurrently
 from gridframe.sources.files import Folder
 from gridframe.streaming.job import StreamJob
@@ -20,10 +21,9 @@ def by_arrival(table: DataFrame, n_deliveries: int) -> DataFrame:
     return _with_delivery(table, arrival, ends)
 
 
-def by_publication(table: DataFrame, ends: Sequence[datetime]) -> DataFrame:
+def by_publication(table: DataFrame, feed: str, ends: Sequence[datetime]) -> DataFrame:
     """Number each row's `delivery` by when it was published: up to each of `ends`, and after."""
-    published = "fetched_at" if "fetched_at" in table.columns else "publish_time"
-    return _with_delivery(table, F.col(published), ends)
+    return _with_delivery(table, F.col(PUBLICATION_TIMES[feed]), ends)
 
 
 def replay(job: StreamJob, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -38,7 +38,8 @@ def replay(job: StreamJob, tables: Mapping[str, DataFrame]) -> DataFrame:
         folder.make(f"inbox/{name}")
         return [entry for entry in folder.names(f"pending/{name}") if entry.startswith("delivery=")]
 
-    pending = dict(zip(tables, concurrently(job.spark, *(partial(prepare, name) for name in tables))))
+    prepared = concurrently(job.spark, *(partial(prepare, name) for name in tables))
+    pending = dict(zip(tables, prepared))
     deliveries = {delivery for of_table in pending.values() for delivery in of_table}
     for delivery in sorted(deliveries, key=lambda entry: int(entry.partition("=")[2])):
         for name in tables:

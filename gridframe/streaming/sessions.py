@@ -46,7 +46,8 @@ class ReportingSessions(StreamJob):
         )
         earliest_end = datetime.fromisoformat(days[0]) - self.gap
         reachable = days_from(self.sessions, earliest_end.date().isoformat())
-        spans = [as_spans(unseen, "interval_start_utc"), cut_at_blocks(self.sessions.read(reachable))]
+        open_spans = cut_at_blocks(self.sessions.read(reachable))
+        spans = [as_spans(unseen, "interval_start_utc"), open_spans]
         sessions = chain_spans(stack(spans), SERIES, self.gap)
         # The times are recorded last, so that a repeated batch still finds them unseen.
         self.sessions.replace(with_utc_day(sessions, "last_time"), reachable, step)

@@ -57,10 +57,10 @@ class AppendHistory(StreamJob):
     def merge(self, batch: DataFrame, step: Step) -> None:
         with cached(batch):
             usable = with_utc_day(batch.where("status = 'ok'"))
-            hours = keep_first(usable, SERIES_HOUR, ["line_id"])
+            hours, days = keep_first(usable, SERIES_HOUR, ["line_id"]), days_of(usable)
             concurrently(
                 self.spark,
-                lambda: append_unseen(self.history, hours, days_of(usable)),
+                lambda: append_unseen(self.history, hours, days),
                 lambda: self.quarantine.append(bad_lines(batch), step),
             )
 
