@@ -1,9 +1,11 @@
 """Helpers for building small tables and comparing results."""
 
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -17,6 +19,7 @@ from pyspark.sql.types import StructType
 from gridframe.functions.clock import HOUR
 from gridframe.schemas import INPUT_SCHEMAS
 from gridframe.sources.inputs import nan_as_null
+from gridframe.sources.table import Table, Version
 
 
 def sample_folder(name: str) -> str:
@@ -70,6 +73,26 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
+class Stopped(Exception):
+    """A test has stopped the job."""
+
+
+@contextmanager
+def stopping_at(table_name: str, after: bool = False) -> Iterator[None]:
+    """Stop any job just before, or just `after`, it publishes an update of the named table."""
+    commit = Table.commit
+
+    def commit_or_stop(table: Table, version: Version) -> None:
+        stops = Path(table.path).name == table_name
+        if after or not stops:
+            commit(table, version)
+        if stops:
+            raise Stopped
+
+    with patch.object(Table, "commit", commit_or_stop):
+        yield
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     """Run a DuckDB statement over the input tables in `folder`."""
     with duckdb.connect() as connection:
@@ -101,8 +124,8 @@ def assert_same_table(found: pa.Table, expected: pa.Table, tolerance: float = 1e
 def _comparable(table: pa.Table) -> pa.Table:
     """The table with instants as UTC wall clocks, sorted by its exact columns first."""
     fields = [
-        pa.field(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type)
-        for field in table.schema
+        pa.field(name, pa.timestamp("us") if pa.types.is_timestamp(kind) else kind)
+        for name, kind in zip(table.schema.names, table.schema.types)
     ]
     flat = [field for field in fields if not pa.types.is_list(field.type)]
     order = sorted(flat, key=lambda field: pa.types.is_floating(field.type))
