@@ -19,7 +19,7 @@ from gridframe.session import build_session
 from gridframe.sources.history_csv import export_csv
 from gridframe.sources.inputs import read_input, read_inputs
 from gridframe.sources.table import Table
-from gridframe.streaming.stored import ContinuousRefresh
+from gridframe.streaming.refresh import ContinuousRefresh
 
 _EXPORTED_VALUES = {"history": HISTORY_VALUES, "forecast": FORECAST_VALUES}
 _FOLDERS = {

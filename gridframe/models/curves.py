@@ -28,8 +28,9 @@ def whole_days(hourly: DataFrame, measure: str) -> DataFrame:
 
 
 def sample_curves(days: DataFrame, size: int) -> np.ndarray:
-    """At most `size` distinct curves, chosen by hash so that the choice is repeatable."""
-    chosen = days.select("curve").distinct().orderBy(F.xxhash64("curve")).limit(size)
+    """At most `size` curves that differ by more than rounding, chosen repeatably by their hash."""
+    rounded = days.selectExpr("transform(curve, value -> rint(value * 1e9) / 1e9) AS curve")
+    chosen = rounded.distinct().orderBy(F.xxhash64("curve")).limit(size)
     return to_matrix(chosen.toArrow()["curve"].combine_chunks(), HOURS)
 
 

@@ -114,5 +114,5 @@ def _match(centres: np.ndarray, means: np.ndarray) -> Column:
 
 
 def _distances(curves: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Exact distances, which tell apart even shapes that differ only by rounding."""
+    """Exact distances, which tell apart even shapes that are very close."""
     return np.column_stack([np.linalg.norm(curves - centre, axis=1) for centre in centres])

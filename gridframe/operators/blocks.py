@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridframe.functions.clock import HOUR, time_slot
+from gridframe.operators.evaluation import with_computed
 
 BLOCK_HOURS = 1024
 BLOCK = BLOCK_HOURS * HOUR
@@ -32,7 +33,7 @@ def with_position(
     shuffling the rows for a join of their own.
     """
     block = [*keys, "_block"]
-    rows = df.withColumn("_block", block_of("date"))
+    rows = with_computed(df, "_block", block_of("date"))
     so_far = F.sum("count").over(Window.partitionBy(*keys).orderBy("_block"))
     summaries = rows.groupBy(*block).count().withColumn("_before", so_far - F.col("count"))
     if per_series is not None:
@@ -58,7 +59,7 @@ def with_later_minimum(
         return F.min(column).over(latest_first.rowsBetween(Window.unboundedPreceding, -1))
 
     block = [*keys, "_block"]
-    rows = df.withColumn("_block", time_slot(time, width))
+    rows = with_computed(df, "_block", time_slot(time, width))
     summaries = (
         rows.groupBy(*block)
         .agg(F.min(value).alias("_least"))

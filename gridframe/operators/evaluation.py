@@ -1,13 +1,14 @@
-"""Keeping costly expressions from being evaluated more than once per row."""
+"""Keeping filters from being pushed down where that would repeat work."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def with_computed(df: DataFrame, name: str, value: Column) -> DataFrame:
-    """`withColumn`, for a costly `value` that later filters refer to.
+    """`withColumn`, except that later filters on the new column stay above it.
 
-    Catalyst pushes a filter down by copying the expressions behind its columns, which would repeat
-    a parse for every mention. No such filter can pass the one-element `explode` added here.
+    Catalyst pushes a filter down by copying the expressions behind its columns. That repeats a
+    costly parse for every mention, and it makes two branches of a plan differ that could have
+    shared a shuffle. No such filter can pass the one-element `explode` added here.
     """
     return df.withColumn(name, value).withColumn(name, F.expr(f"explode(array({name}))"))

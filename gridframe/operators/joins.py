@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridframe.functions.clock import shift
+from gridframe.operators.evaluation import with_computed
 
 
 def align(frames: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
@@ -27,8 +28,8 @@ def with_earlier(
     Rows without such an hour are dropped. This is a join on series and hour, because `lag` over a
     window would count rows rather than hours, and would need a whole series in one task.
     """
-    moved = source.select(*keys, shift("date", lag).alias("date"), F.col(value).alias(name))
-    return align([df, moved], keys)
+    moved = with_computed(source, "date", shift("date", lag))
+    return align([df, moved.selectExpr(*keys, "date", f"{value} AS {name}")], keys)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -5,11 +5,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridframe.functions.clock import LOCAL_ZONE, require_instant
+from gridframe.functions.clock import LOCAL_ZONE, require_instant, to_micros
 from gridframe.operators.dedupe import keep_first, keep_last
 from gridframe.schemas import SERIES_HOUR
 from gridframe.session import materialize
-from gridframe.sources.table import Table
+from gridframe.sources.table import Step, Table
 from gridframe.sources.weather import (
     FORECAST_KIND,
     OBSERVED_KIND,
@@ -42,13 +42,13 @@ def weather_feed(
     """The hourly rows of the newest responses; rows that share a `date` all stay.
 
     A malformed response gives no rows, and no older one stands in for it. With `quarantine_path`,
-    such responses are added to the table there.
+    such responses are added to the table there, once per run.
     """
     parsed = parse_responses(newest_responses(responses, as_of))
     if quarantine_path is not None:
         parsed = materialize(parsed.withColumn("body", F.expr("if(document IS NULL, body, NULL)")))
         malformed = parsed.where("document IS NULL").drop("document")
-        Table.like(malformed, quarantine_path).append(malformed)
+        Table.like(malformed, quarantine_path).append(malformed, Step("feed", to_micros(as_of)))
     return flatten(parsed, zone).where("date IS NOT NULL")
 
 

@@ -33,5 +33,5 @@ def read_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _keyed(stored: DataFrame) -> DataFrame:
-    # Spark adds this filter to some branches of a plan. With it on all, they can share one shuffle.
-    return on_the_hour(stored.where("series_id IS NOT NULL"))
+    # Spark adds these filters below joins. With them on every branch, all can share one shuffle.
+    return on_the_hour(stored).where("series_id IS NOT NULL AND date IS NOT NULL")

@@ -19,10 +19,11 @@ from gridframe.sources.stored import read_history
 from gridframe.sources.table import save
 from gridframe.streaming.feeds import AlignedForecasts, HourlyRenewables, PriceCurve, WeatherHours
 from gridframe.streaming.job import StreamJob
+from gridframe.streaming.refresh import ContinuousRefresh
 from gridframe.streaming.replay import by_arrival, by_publication, replay
 from gridframe.streaming.scoring import PredictLoad
 from gridframe.streaming.sessions import ReportingSessions
-from gridframe.streaming.stored import AppendHistory, ContinuousRefresh, ReplaceForecast
+from gridframe.streaming.stored import AppendHistory, ReplaceForecast
 
 
 def stream_hourly_renewables(

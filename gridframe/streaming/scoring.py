@@ -1,5 +1,8 @@
 """Load predictions that follow a stream of forecast rows."""
 
+from datetime import date, timedelta
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from gridframe.sources.table import Step
 from gridframe.streaming.job import StreamJob, fold_into
 
 _SERIES_DAY = [*SERIES, "utc_day"]
+_USUAL_LEAD_IN = timedelta(days=7)
 
 
 class PredictLoad(StreamJob):
@@ -37,8 +41,11 @@ class PredictLoad(StreamJob):
         return with_utc_day(on_the_hour(streams["stored_forecast"]))
 
     def merge(self, batch: DataFrame, step: Step) -> None:
-        fold_into(self.rows, batch, lambda rows: keep_last(rows, SERIES_HOUR, ["row_id"]), step)
-        needed = materialize(_days_to_score(self.rows.read(), batch))
+        last_written = partial(keep_last, keys=SERIES_HOUR, order=["row_id"])
+        changed_days = fold_into(self.rows, batch, last_written, step)
+        if not changed_days:
+            return
+        needed = self._needed_days(batch, date.fromisoformat(changed_days[0]))
         days, stale = days_of(needed), needed.where("is_stale")
         rows = self.rows.read(days).join(needed, _SERIES_DAY, "left_semi")
         scored = with_utc_day(predict(rows, self.scaler, self.predictor))
@@ -49,6 +56,15 @@ class PredictLoad(StreamJob):
     def result(self) -> DataFrame:
         return self.predictions.read().drop("utc_day")
 
+    def _needed_days(self, batch: DataFrame, first_changed: date) -> DataFrame:
+        """`_days_to_score`, counting older days only if some series finds no lead-in nearby."""
+        nearby = days_from(self.rows, (first_changed - _USUAL_LEAD_IN).isoformat())
+        needed = materialize(_days_to_score(self.rows.read(nearby), batch))
+        short = needed.where(f"is_stale AND rows_before < {SEQUENCE_LENGTH - 1}")
+        if nearby == self.rows.partitions() or short.isEmpty():
+            return needed
+        return materialize(_days_to_score(self.rows.read(), batch))
+
 
 def _days_to_score(rows: DataFrame, batch: DataFrame) -> DataFrame:
     """Each series' days whose predictions may change (`is_stale`), and the days that lead in."""
@@ -69,5 +85,5 @@ def _days_to_score(rows: DataFrame, batch: DataFrame) -> DataFrame:
         .withColumn("is_stale", F.col("rows_before") - last_change < SEQUENCE_LENGTH - 1)
         .withColumn("is_needed", next_stale - F.col("rows_through") < SEQUENCE_LENGTH - 1)
         .where("is_needed")
-        .select(*_SERIES_DAY, "is_stale")
+        .select(*_SERIES_DAY, "is_stale", "rows_before")
     )

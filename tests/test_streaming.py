@@ -18,9 +18,10 @@ from gridframe.sources.inputs import read_inputs
 from gridframe.sources.stored import clean_forecast
 from gridframe.streaming import queries
 from gridframe.streaming.feeds import AlignedForecasts, HourlyRenewables, PriceCurve, WeatherHours
+from gridframe.streaming.refresh import ContinuousRefresh
 from gridframe.streaming.scoring import PredictLoad
 from gridframe.streaming.sessions import ReportingSessions
-from gridframe.streaming.stored import AppendHistory, ContinuousRefresh, ReplaceForecast
+from gridframe.streaming.stored import AppendHistory, ReplaceForecast
 from tests.support import assert_same_table, hour, input_frame, stopping_at, tuples, write_input
 
 
