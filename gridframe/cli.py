@@ -7,12 +7,12 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from gridframe.catalog import QUERIES
-from gridframe.functions.clock import require_instant
+from gridframe.functions.clock import DAY, require_instant
 from gridframe.models.lstm import read_lstm
 from gridframe.models.scoring import predict_run
 from gridframe.plans.features import PAST_INPUTS, RUN_INPUTS
 from gridframe.plans.history import backfill
-from gridframe.plans.refresh import REFRESH_INPUTS, catch_up
+from gridframe.plans.refresh import REFRESH_INPUTS, catch_up, published_since
 from gridframe.plans.store import Store
 from gridframe.schemas import FORECAST_VALUES, HISTORY_VALUES
 from gridframe.session import build_session
@@ -48,6 +48,8 @@ def _refresh(arguments: argparse.Namespace) -> None:
     """Update history, forecast and run log from the feeds."""
     spark = build_session()
     inputs = read_inputs(spark, arguments.data, REFRESH_INPUTS if arguments.adopt else RUN_INPUTS)
+    if arguments.look_back is not None:
+        inputs = published_since(inputs, min(arguments.as_of) - arguments.look_back * DAY)
     catch_up(inputs, Store.at(spark, arguments.store), arguments.as_of)
 
 
@@ -83,6 +85,11 @@ def _export(arguments: argparse.Namespace) -> None:
     print(*export.data_folders(), sep="\n")
 
 
+def _consolidate(arguments: argparse.Namespace) -> None:
+    """Merge the many small appends to a table's days."""
+    Table.open(build_session(), arguments.table).consolidate()
+
+
 def _unused(arguments: argparse.Namespace) -> None:
     """Print the folders that a table no longer uses."""
     for folder in Table.open(build_session(), arguments.table).unused_folders():
@@ -126,11 +133,13 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument(
         "--adopt", action="store_true", help="start from stored_history and stored_forecast"
     )
+    refresh.add_argument("--look-back", type=int, metavar="DAYS", help="ignore older publications")
     command(_predict, "data", "store")
     command(_backfill, "data", "store")
     stream = command(_stream, "data", "store", "inbox")
     stream.add_argument("--every", help='such as "15 minutes"; without it, stop when caught up')
     command(_export, "store", "to").add_argument("which", choices=_EXPORTED_VALUES)
+    command(_consolidate, "table")
     command(_unused, "table")
     command(_list)
     query = command(_query, "data")

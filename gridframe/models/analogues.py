@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridframe.models.arrays import to_matrix
+from gridframe.arrays import to_matrix
 from gridframe.models.curves import (
     HOURS,
     nearest_centre,

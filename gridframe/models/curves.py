@@ -4,8 +4,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridframe.arrays import to_matrix
 from gridframe.functions.clock import FEATURE_ZONE, hour_of_day, local_day
-from gridframe.models.arrays import to_matrix
 from gridframe.schemas import SERIES
 
 HOURS = 24
@@ -17,10 +17,12 @@ _DISTANCES_AT_ONCE = 1 << 22
 def whole_days(hourly: DataFrame, measure: str) -> DataFrame:
     """Each series' UTC-5 days (`day`) on which `measure` is known in all hours, as a `curve`."""
     by_hour = ", ".join(f"max(if(hour = {hour}, {measure}, NULL))" for hour in range(HOURS))
+    # Shuffled as single values, since a partial aggregate would pad each of them to a whole day.
     return (
         hourly.where(f"abs({measure}) < double('infinity')")
-        .withColumn("hour", hour_of_day("date"))
-        .groupBy(*SERIES, local_day("date", FEATURE_ZONE).alias("day"))
+        .withColumns({"day": local_day("date", FEATURE_ZONE), "hour": hour_of_day("date")})
+        .repartition(*SERIES, "day")
+        .groupBy(*SERIES, "day")
         .agg(F.expr(f"array({by_hour}) AS curve"), F.expr("count(*) AS n_hours"))
         .where(f"n_hours = {HOURS}")
         .drop("n_hours")

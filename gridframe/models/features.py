@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridframe.functions.calendar import with_calendar
+from gridframe.operators.blocks import with_position
 from gridframe.operators.dedupe import stack
 from gridframe.operators.joins import lookup
 from gridframe.operators.profile import row_per_column
@@ -91,9 +92,20 @@ def describe_scaler(scaler: DataFrame) -> DataFrame:
     return row_per_column(scaler, SERIES, "feature", _SCALED, fields)
 
 
+def in_order_with_scaler(hourly: DataFrame, scaler: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """`conform`, with each row's `position` in its series and the series' scaler columns."""
+    numbered = with_position(hourly, SERIES, per_series=scaler)
+    return conform(numbered, ["position", *keep, *scaler.drop(*SERIES).columns])
+
+
+def scaled_feature(name: str) -> str:
+    """SQL for a feature's scaled value, on a row that carries its series' scaler columns."""
+    return f"({name} - {name}_min) / {name}_range"
+
+
 def scale_attached(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The `keep` columns and scaled features of rows that carry their series' scaler columns."""
-    scaled = (f"({name} - {name}_min) / {name}_range AS {name}" for name in MODEL_FEATURES)
+    scaled = (f"{scaled_feature(name)} AS {name}" for name in MODEL_FEATURES)
     return rows.selectExpr(*keep, *scaled)
 
 

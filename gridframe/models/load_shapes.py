@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from gridframe.models.arrays import to_matrix
+from gridframe.arrays import to_matrix
 from gridframe.models.curves import (
     HOURS,
     sample_curves,

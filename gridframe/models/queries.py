@@ -5,20 +5,27 @@ that score use the model in `model_tensors` unless they are given another `predi
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridframe.defaults import AS_OF, LOAD_HOLDOUT_START, WIND_HOLDOUT_START
-from gridframe.models import features, load_models, scoring
+from gridframe.models import features, scoring
 from gridframe.models.analogues import similar_days
+from gridframe.models.load_model import rank_models
 from gridframe.models.load_shapes import cluster_shapes
 from gridframe.models.lstm import read_lstm
+from gridframe.models.pooled_model import PooledModel
 from gridframe.models.scoring import Predictor
+from gridframe.models.sequence_model import SequenceModel
+from gridframe.models.series_regression import SeriesRegression
 from gridframe.models.smoothing import smoothed_forecast
 from gridframe.models.wind_correction import correct_wind
+from gridframe.operators.blocks import by_block
 from gridframe.plans.refresh import REFRESH_INPUTS, refresh
 from gridframe.plans.store import Store
-from gridframe.session import scratch_folder
+from gridframe.schemas import SERIES
+from gridframe.session import concurrently, materialize, scratch_folder
 from gridframe.sources.inputs import read_inputs
 from gridframe.sources.stored import read_forecast, read_history
 from gridframe.sources.table import save
@@ -127,8 +134,8 @@ def train_series_regression(
     out: str | None = None,
 ) -> DataFrame:
     """Fit a small, explainable load model per series, and predict the held-out days."""
-    folder = f"{_folder(spark, out)}/series_regression"
-    return load_models.series_regression(read_history(spark, data_dir), holdout, folder)
+    model = SeriesRegression(spark, f"{_folder(spark, out)}/series_regression")
+    return model.hold_out(read_history(spark, data_dir), holdout)
 
 
 def train_pooled_load_model(
@@ -138,8 +145,8 @@ def train_pooled_load_model(
     out: str | None = None,
 ) -> DataFrame:
     """Train one load model over all series, and predict the held-out days."""
-    folder = f"{_folder(spark, out)}/pooled_model"
-    return load_models.pooled_model(read_history(spark, data_dir), holdout, folder)
+    model = PooledModel(spark, f"{_folder(spark, out)}/pooled_model")
+    return model.hold_out(read_history(spark, data_dir), holdout)
 
 
 def train_sequence_model(
@@ -149,8 +156,24 @@ def train_sequence_model(
     out: str | None = None,
 ) -> DataFrame:
     """Train a model from feature sequences to load, and predict the held-out days."""
-    folder = f"{_folder(spark, out)}/sequence_model"
-    return load_models.sequence_model(read_history(spark, data_dir), holdout, folder)
+    model = SequenceModel(spark, f"{_folder(spark, out)}/sequence_model")
+    return model.report(model.hold_out(read_history(spark, data_dir), holdout))
+
+
+def compare_load_models(
+    spark: SparkSession,
+    data_dir: str,
+    holdout: datetime = LOAD_HOLDOUT_START,
+    out: str | None = None,
+) -> DataFrame:
+    """Rank the supplied model and the three trained ones on each series' held-out hours."""
+    folder, history = _folder(spark, out), materialize(read_history(spark, data_dir))
+    kinds = {"regression": SeriesRegression, "pooled": PooledModel, "sequence": SequenceModel}
+    models = [kind(spark, f"{folder}/{name}") for name, kind in kinds.items()]
+    trained = concurrently(spark, *(partial(model.hold_out, history, holdout) for model in models))
+    scaler = features.fit_scaler(by_block(history.where(history.date < holdout), SERIES))
+    supplied = scoring.predict(history, scaler, read_lstm(spark, data_dir), keep=[features.TARGET])
+    return rank_models({**dict(zip(kinds, trained)), "supplied": supplied})
 
 
 def correct_wind_forecast(
@@ -162,7 +185,7 @@ def correct_wind_forecast(
 
 
 def _scaler(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.fit_scaler(read_history(spark, data_dir))
+    return features.fit_scaler(by_block(read_history(spark, data_dir), SERIES))
 
 
 def _folder(spark: SparkSession, out: str | None) -> str:

@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridframe.arrays import to_lists, to_matrix
 from gridframe.functions.clock import HOUR, hour_of_day, slot_start, time_slot
-from gridframe.models.arrays import to_lists, to_matrix
 from gridframe.schemas import SERIES
 
 # Just under a year: long enough for its matrix to be far smaller than its rows.

@@ -23,6 +23,16 @@ def block_of(instant: Column | str) -> Column:
     return time_slot(instant, BLOCK)
 
 
+def by_block(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring the hourly rows of each series and block together, numbering the block in `_block`.
+
+    Do this before a wide aggregation per series. Rows that were shuffled by hour are scattered over
+    all tasks, where a partial aggregate would enlarge each of them rather than combine them.
+    """
+    numbered = with_computed(df, "_block", block_of("date")).where("_block IS NOT NULL")
+    return numbered.repartition(*keys, "_block")
+
+
 def with_position(
     df: DataFrame, keys: Sequence[str], per_series: DataFrame | None = None
 ) -> DataFrame:
@@ -33,7 +43,7 @@ def with_position(
     shuffling the rows for a join of their own.
     """
     block = [*keys, "_block"]
-    rows = with_computed(df, "_block", block_of("date"))
+    rows = by_block(df, keys)
     so_far = F.sum("count").over(Window.partitionBy(*keys).orderBy("_block"))
     summaries = rows.groupBy(*block).count().withColumn("_before", so_far - F.col("count"))
     if per_series is not None:

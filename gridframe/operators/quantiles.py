@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from gridframe.operators.joins import lookup
 
 _SKETCH_ACCURACY = 10_000
-# Twice the rank error that the sketch guarantees.
-_MARGIN = 2 / _SKETCH_ACCURACY
+# Well beyond the rank error that the sketch guarantees, even after rounding to whole ranks.
+_MARGIN = 4 / _SKETCH_ACCURACY
 
 
 def exact_quantile(df: DataFrame, keys: Sequence[str], value: str, share: Fraction) -> DataFrame:

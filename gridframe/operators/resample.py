@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridframe.functions.clock import HOUR, floor_hour, require_instant, slot_start, time_slot
-from gridframe.operators.blocks import BLOCK_HOURS, block_of
-from gridframe.operators.dedupe import stack
+from gridframe.operators.blocks import BLOCK_HOURS, block_of, by_block
 
 
 def on_the_hour(df: DataFrame, time: str = "date") -> DataFrame:
@@ -86,37 +85,45 @@ def fill_hourly(
     `backward`, the hours before a measure's first known value take that value. `is_added` marks
     the hours that `df` lacks, and `n_filled` counts the values that a row gained.
 
-    Every block of the grid opens with a seed row holding the values carried into it. Each row then
-    repeats itself up to the next one, so the grid is never built separately and joined.
+    Within a block each row repeats itself up to the next one, so the grid is never built hour by
+    hour and joined. Where a block has no value yet, the one carried into it stands in.
     """
     if span is not None:
         df = df.where(F.col("date").between(*map(require_instant, span)))
+    block = [*keys, "_block"]
+    rows = by_block(df, keys).select(*block, *measures, time_slot("date", HOUR).alias("_hour"))
+
     known = " + ".join(f"int({name} IS NOT NULL)" for name in measures)
-    rows = df.select(
-        *keys,
-        *measures,
-        block_of("date").alias("_block"),
-        time_slot("date", HOUR).alias("_hour"),
+    in_block = Window.partitionBy(*block).orderBy("_hour")
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = rows.select(
+        *block,
+        "_hour",
         F.expr(f"{known} AS _known"),
+        F.row_number().over(in_block).alias("_place"),
+        F.lead("_hour").over(in_block).alias("_next"),
+        *(F.last(name, ignorenulls=True).over(so_far).alias(name) for name in measures),
     )
-    seeds = _block_seeds(rows, keys, measures, span, backward)
-
-    # A seed's `_known` is null, which sorts it before a real row of the same hour.
-    in_block = Window.partitionBy(*keys, "_block").orderBy("_hour", "_known")
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    until = F.coalesce(F.lead("_hour").over(in_block) - 1, F.first("_until").over(so_far))
-    carried = {name: F.last(name, ignorenulls=True).over(so_far) for name in measures}
-    is_added = "_known IS NULL OR _grid_hour > _hour"
+    hours = "explode(sequence(if(_place > 1, _hour, _from), coalesce(_next - 1, _until)))"
     return (
-        stack([rows, seeds])
-        .withColumns({**carried, "_until": until})
-        .where("_until >= _hour")
-        .withColumn("_grid_hour", F.expr("explode(sequence(_hour, _until))"))
+        _block_seeds(rows, keys, measures, span, backward)
+        .join(carried, block, "left")
+        .withColumn("_grid_hour", F.expr(hours))
+        .selectExpr(
+            *keys,
+            "_grid_hour",
+            "_known",
+            "NOT _grid_hour <=> _hour AS is_added",
+            *(
+                f"coalesce(if(_grid_hour >= _hour, {name}, NULL), _seed_{name}) AS {name}"
+                for name in measures
+            ),
+        )
         .select(
             *keys,
             slot_start(F.col("_grid_hour"), HOUR).alias("date"),
-            F.expr(f"{is_added} AS is_added"),
-            F.expr(f"{known} - if({is_added}, 0, _known) AS n_filled"),
+            "is_added",
+            F.expr(f"{known} - if(is_added, 0, _known) AS n_filled"),
             *measures,
         )
     )
@@ -167,11 +174,12 @@ def _block_seeds(
         .selectExpr(
             *keys,
             "_seeded AS _block",
-            f"greatest(_start, _seeded * {BLOCK_HOURS}) AS _hour",
+            f"greatest(_start, _seeded * {BLOCK_HOURS}) AS _from",
             f"least(_end, (_seeded + 1) * {BLOCK_HOURS} - 1) AS _until",
             *(
-                f"coalesce(if(_seeded > _block, _last_{name}, NULL), {name}) AS {name}"
+                f"coalesce(if(_seeded > _block, _last_{name}, NULL), {name}) AS _seed_{name}"
                 for name in measures
             ),
         )
+        .repartition(*keys, "_block")
     )

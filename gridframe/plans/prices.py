@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridframe.functions.clock import DAY, FEATURE_ZONE, require_instant, today
-from gridframe.operators.dedupe import stack
 from gridframe.operators.joins import lookup
 from gridframe.operators.resample import on_the_hour
 from gridframe.schemas import DAY_AHEAD, REAL_TIME, SERIES, TRADING_HUB
@@ -31,7 +30,8 @@ def at_hubs(prices: DataFrame, as_of: datetime | None = None) -> DataFrame:
 
 def at_own_hub(prices: DataFrame, grid_series: DataFrame) -> DataFrame:
     """The prices at the hub that `grid_series` gives each series. Unlisted series have none."""
-    return lookup(at_hubs(prices), _hubs(grid_series), HUB, "left_semi")
+    hubs = grid_series.selectExpr("series_id", "hub AS location")
+    return lookup(at_hubs(prices), hubs, HUB, "left_semi")
 
 
 def price_parts(hub_prices: DataFrame) -> DataFrame:
@@ -84,10 +84,9 @@ def merged_price_curve(prices: DataFrame) -> DataFrame:
 
 def latest_day_ahead_prices(prices: DataFrame, as_of: datetime) -> DataFrame:
     """The hourly prices at all hubs for each series' most recently auctioned day."""
-    day_ahead = at_hubs(prices, as_of).where(IS_DAY_AHEAD).dropna(subset=["location", "market_day"])
-    latest = _latest_auctions(prices, as_of).withColumnRenamed("latest_day", "market_day")
     return (
-        lookup(on_the_hour(day_ahead, "price_time"), latest, [*SERIES, "market_day"], "left_semi")
+        on_the_hour(_latest_auctions(prices, as_of), "price_time")
+        .where("location IS NOT NULL")
         .groupBy(*HUB_HOUR, "market_day")
         .agg(F.expr("min_by(spp, row_id) AS lmp"))
     )
@@ -109,28 +108,18 @@ def price_feed(
         WHEN bool_or({IS_REAL_TIME}) THEN avg(spp) FILTER (WHERE {IS_REAL_TIME})
         WHEN bool_or({is_today}) THEN min_by(spp, row_id) FILTER (WHERE {is_today})
         ELSE min_by(spp, row_id) END AS lmp"""
-    # Stacked rather than joined, so that Spark's size estimate for it stays realistic.
-    hubs = (
-        stack([_hubs(grid_series), _latest_auctions(prices, as_of)])
-        .groupBy(*SERIES)
-        .agg(F.expr("max(location) AS location"), F.expr("max(latest_day) AS latest_day"))
-        .where("location IS NOT NULL")
-    )
-    candidates = at_hubs(prices, as_of).where(f"({is_recent}) OR {IS_DAY_AHEAD}")
+    current = at_hubs(prices, as_of).where(f"({is_recent}) OR ({IS_DAY_AHEAD} AND {is_today})")
+    candidates = current.unionByName(_latest_auctions(prices, as_of))
     return (
-        lookup(on_the_hour(candidates, "price_time"), hubs, HUB)
-        .where(f"{IS_REAL_TIME} OR {is_today} OR market_day = latest_day")
+        on_the_hour(at_own_hub(candidates, grid_series), "price_time")
         .groupBy("series_id", "date", "location")
         .agg(F.expr(lmp))
         .select("series_id", "date", "lmp", "location")
     )
 
 
-def _hubs(grid_series: DataFrame) -> DataFrame:
-    return grid_series.selectExpr("series_id", "hub AS location")
-
-
 def _latest_auctions(prices: DataFrame, as_of: datetime) -> DataFrame:
-    """Each series' greatest day-ahead market day at any hub, as `latest_day`."""
-    day_ahead = at_hubs(prices, as_of).where(IS_DAY_AHEAD)
-    return day_ahead.groupBy(*SERIES).agg(F.expr("max(market_day) AS latest_day"))
+    """The day-ahead hub prices of each series' greatest market day, judged over all its hubs."""
+    day_ahead = at_hubs(prices, as_of).where(f"{IS_DAY_AHEAD} AND market_day IS NOT NULL")
+    latest = day_ahead.groupBy(*SERIES).agg(F.expr("max(market_day) AS market_day"))
+    return lookup(day_ahead, latest, [*SERIES, "market_day"], "left_semi")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridframe.functions.calendar import CALENDAR_TYPES
+from gridframe.functions.clock import require_instant
 from gridframe.operators.dedupe import stack_labelled
 from gridframe.plans.features import BOTH_SIDES, FORECAST, PAST, RUN_INPUTS, SIDE_VALUES, run_batch
 from gridframe.plans.store import (
@@ -19,7 +20,7 @@ from gridframe.plans.store import (
     as_stored,
     replace_from_start,
 )
-from gridframe.schemas import FORECAST_VALUES, HISTORY_VALUES, SERIES_HOUR
+from gridframe.schemas import FORECAST_VALUES, HISTORY_VALUES, PUBLICATION_TIMES, SERIES_HOUR
 from gridframe.session import concurrently, materialize
 from gridframe.sources.days import with_utc_day
 from gridframe.sources.inputs import Inputs
@@ -39,6 +40,20 @@ class Batch:
     days: list[str]
 
 
+def published_since(inputs: Inputs, earliest: datetime) -> Inputs:
+    """The inputs without anything that a raw feed published before `earliest`.
+
+    A run looks for each series' latest auction and newest weather however old they are, and so
+    scans those two archives whole. Cutting the feeds off keeps its cost independent of their age.
+    """
+    recent = {
+        feed: inputs[feed].where(F.col(time) >= require_instant(earliest))
+        for feed, time in PUBLICATION_TIMES.items()
+        if feed in inputs
+    }
+    return {**inputs, **recent}
+
+
 def prepare_batches(
     inputs: Inputs, as_of: datetime, sides: Sequence[str] = BOTH_SIDES
 ) -> dict[str, Batch]:
@@ -91,7 +106,7 @@ def _apply(store: Store, past: Batch, coming: Batch, as_of: datetime) -> None:
         lambda: replace_from_start(store.forecast, coming.rows, coming.days),
     )
     offered = stack_labelled({"history": past.rows, "forecast": coming.rows}, "table_name")
-    store.log.record_refresh(as_of, offered, store.history, store.forecast)
+    store.log.record_refresh(as_of, offered, {"history": store.history, "forecast": store.forecast})
     logger.info("refreshed as of %s: history %s, forecast %s", as_of, past.days, coming.days)
 
 

@@ -1,5 +1,6 @@
 """The run log: for every run, table and series, what was offered and how large the table became."""
 
+from collections.abc import Mapping
 from datetime import datetime
 from zoneinfo import ZoneInfo
 
@@ -26,8 +27,7 @@ LOG_SCHEMA = struct(
 REFRESH = "refresh"
 PREDICT = "predict"
 
-# The version of the history table that the last refresh counted.
-_COUNTED_HISTORY = "counted_history_version"
+_KEYS = ("table_name", "series_id")
 
 
 class RunLog:
@@ -46,40 +46,47 @@ class RunLog:
         return None if number is None else from_micros(number)
 
     def record_refresh(
-        self, as_of: datetime, offered: DataFrame, history: Table, forecast: Table
+        self, as_of: datetime, offered: DataFrame, tables: Mapping[str, Table]
     ) -> None:
-        """Log a refresh that offered these hours (`table_name`, `series_id`, `date`)."""
-        sizes = [self._history_sizes(history), _one_each(forecast.read(), "forecast")]
-        counted = Step(_COUNTED_HISTORY, history.version().number)
-        entries = _entries(as_of, offered, stack(sizes))
-        self.table.append(entries, Step(REFRESH, to_micros(as_of)), counted)
+        """Log a refresh that offered the `tables` these hours (`table_name`, series, `date`)."""
+        sizes = stack(self._sizes(name, table) for name, table in tables.items())
+        counted = [Step(_counted(name), table.version().number) for name, table in tables.items()]
+        entries = _entries(as_of, offered, sizes)
+        self.table.append(entries, Step(REFRESH, to_micros(as_of)), *counted)
 
     def record_predictions(self, as_of: datetime, predictions: DataFrame) -> None:
         """Log that these predictions were saved."""
         offered = predictions.withColumn("table_name", F.lit("predictions"))
-        entries = _entries(as_of, offered, _one_each(predictions, "predictions"))
+        entries = _entries(as_of, offered, _count_each(predictions, "predictions"))
         self.table.append(entries, Step(PREDICT, to_micros(as_of)))
 
-    def _history_sizes(self, history: Table) -> DataFrame:
-        """Counts that add up to each series' history size.
+    def _sizes(self, name: str, table: Table) -> DataFrame:
+        """Counts that add up to each series' size in a table.
 
-        While history has only grown since the last refresh, they are the totals logged then and the
-        rows added since, so a run does not rescan years of data to count it.
+        They are the totals that the last refresh logged, and the rows written and replaced since,
+        so a run does not rescan years of data to count it.
         """
-        counted = self.table.version().steps.get(_COUNTED_HISTORY)
-        added = None if counted is None else history.appended_since(counted)
-        if added is None:
-            return _one_each(history.read(), "history")
+        counted = self.table.version().steps.get(_counted(name))
+        changes = None if counted is None else table.changes_since(counted)
+        if changes is None:
+            return _count_each(table.read(), name)
         last_run = self.last_run()
         logged = self.table.read([today(last_run, "UTC").isoformat()]).where(
-            (F.col("as_of") == last_run) & (F.col("table_name") == "history")
+            (F.col("as_of") == last_run) & (F.col("table_name") == name)
         )
-        totals = logged.select("table_name", "series_id", "total_rows")
-        return totals.unionByName(_one_each(added, "history"))
+        parts = [logged.select(*_KEYS, "total_rows"), _count_each(changes.added, name)]
+        if changes.removed is not None:
+            parts.append(_count_each(changes.removed, name, -1))
+        return stack(parts)
 
 
-def _one_each(rows: DataFrame, table_name: str) -> DataFrame:
-    return rows.selectExpr(f"'{table_name}' AS table_name", "series_id", "1L AS total_rows")
+def _counted(table_name: str) -> str:
+    """The step under which the log notes the version of a table that it last counted."""
+    return f"counted_{table_name}_version"
+
+
+def _count_each(rows: DataFrame, table_name: str, weight: int = 1) -> DataFrame:
+    return rows.selectExpr(f"'{table_name}' AS table_name", "series_id", f"{weight}L AS total_rows")
 
 
 def _entries(as_of: datetime, offered: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -89,13 +96,14 @@ def _entries(as_of: datetime, offered: DataFrame, sizes: DataFrame) -> DataFrame
         "utc_day": F.lit(today(as_of, "UTC")),
     }
     return (
-        stack([offered.select("table_name", "series_id", "date"), sizes])
-        .groupBy("table_name", "series_id")
+        stack([offered.select(*_KEYS, "date"), sizes])
+        .groupBy(*_KEYS)
         .agg(
             F.expr("count(date) AS batch_hours"),
             F.expr("min(date) AS first_date"),
             F.expr("max(date) AS last_date"),
             F.expr("sum(total_rows) AS total_rows"),
         )
+        .where("total_rows > 0")
         .withColumns(run)
     )

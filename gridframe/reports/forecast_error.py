@@ -1,9 +1,12 @@
 """How far the forecasts of load, wind, solar and weather were from what came later."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridframe.functions.clock import DAY, whole_periods
+from gridframe.operators.blocks import by_block
 from gridframe.operators.dedupe import keep_first, latest_vintage, vintages
 from gridframe.operators.joins import lookup
 from gridframe.operators.profile import row_per_column
@@ -50,9 +53,7 @@ def renewable_errors(forecasts: DataFrame, readings: DataFrame) -> DataFrame:
         hourly_renewable_means(readings),
         SERIES_HOUR,
     ).select("*", _lead_days("publish_time", "date"))
-    error = {"error": "{}_forecast_mw - actual_{}_mw"}
-    errors = row_per_column(pairs, [*SERIES, "lead_days"], "resource", ["wind", "solar"], error)
-    return _summarize(errors, "resource")
+    return _summarize(pairs, "resource", ["wind", "solar"], "{0}_forecast_mw - actual_{0}_mw")
 
 
 def weather_errors(responses: DataFrame) -> DataFrame:
@@ -68,9 +69,7 @@ def weather_errors(responses: DataFrame) -> DataFrame:
     ahead = dated_rows(FORECAST_KIND).where("fetched_at <= date")
     forecasts = keep_first(ahead, ["response_id", "date"], ["day_pos", "hour_pos"])
     pairs = lookup(forecasts, observed, SERIES_HOUR).select("*", _lead_days("fetched_at", "date"))
-    error = {"error": "{} - observed.{}"}
-    errors = row_per_column(pairs, [*SERIES, "lead_days"], "measure", WEATHER_MEASURES, error)
-    return _summarize(errors, "measure").drop("bias")
+    return _summarize(pairs, "measure", WEATHER_MEASURES, "{0} - observed.{0}").drop("bias")
 
 
 def stored_forecast_errors(forecast: DataFrame, history: DataFrame) -> DataFrame:
@@ -82,7 +81,7 @@ def stored_forecast_errors(forecast: DataFrame, history: DataFrame) -> DataFrame
     )
     sides = {"forecast": "_forecast.{}", "actual": "_actual.{}"}
     return (
-        row_per_column(pairs, SERIES, "measure", HISTORY_MEASURES, sides)
+        row_per_column(by_block(pairs, SERIES), SERIES, "measure", HISTORY_MEASURES, sides)
         .dropna(subset=list(sides))
         .groupBy(*SERIES, "measure")
         .agg(
@@ -99,9 +98,14 @@ def _lead_days(made: str, target: str) -> Column:
     return whole_periods(made, target, DAY).cast("int").alias("lead_days")
 
 
-def _summarize(errors: DataFrame, label: str) -> DataFrame:
+def _summarize(pairs: DataFrame, label: str, names: Sequence[str], error: str) -> DataFrame:
+    """Statistics of the SQL expression `error`, in which `{0}` stands for each name in turn."""
+    keys = [*SERIES, "lead_days"]
+    errors = pairs.selectExpr(*keys, *(f"{error.format(name)} AS {name}" for name in names))
+    # Gathered while each pair is still one row. A rebalance splits a large series over many tasks.
     return (
-        errors.where("error IS NOT NULL")
+        row_per_column(errors.hint("rebalance", *keys), keys, label, names, {"error": "{}"})
+        .where("error IS NOT NULL")
         .groupBy(*SERIES, label, "lead_days")
         .agg(
             F.expr("count(*) AS n_pairs"),

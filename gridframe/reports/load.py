@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gridframe.functions.calendar import with_calendar
 from gridframe.functions.clock import HOUR, LOCAL_ZONE, local_day, midnight, whole_periods
+from gridframe.operators.blocks import by_block
 from gridframe.operators.dedupe import top_rows
 from gridframe.operators.joins import with_earlier
 from gridframe.operators.profile import row_per_column
@@ -92,7 +93,7 @@ def feature_correlation(history: DataFrame) -> DataFrame:
     # `corr` would raise a division by zero for a constant side, even in a branch that is not taken.
     pearson = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
     return (
-        row_per_column(history, SERIES, "feature", features, pair)
+        row_per_column(by_block(history, SERIES), SERIES, "feature", features, pair)
         .groupBy(*SERIES, "feature")
         .agg(
             F.expr("count(x) AS n_pairs"),

@@ -21,7 +21,8 @@ def daily_table(df: DataFrame, path: str, order: Sequence[str] = SERIES_HOUR) ->
 
 def days_of(df: DataFrame) -> list[str]:
     """The sorted `utc_day` values of `df`. The calendar bounds their number, not the data."""
-    return sorted(row.utc_day.isoformat() for row in df.select("utc_day").distinct().collect())
+    days = df.select("utc_day").distinct().selectExpr("string(utc_day)")
+    return sorted(day for (day,) in days.collect())
 
 
 def days_from(table: Table, first_day: str) -> list[str]:

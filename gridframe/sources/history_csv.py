@@ -9,12 +9,13 @@ from pyspark.sql.types import StructType
 from gridframe.functions.calendar import CALENDAR_TYPES, with_calendar
 from gridframe.functions.clock import FEATURE_ZONE, floor_hour, format_instant
 from gridframe.functions.time_text import parse_instant
-from gridframe.operators.blocks import block_of
+from gridframe.operators.blocks import by_block
 from gridframe.operators.evaluation import with_computed
 from gridframe.schemas import (
     DOUBLE,
     HISTORY_VALUES,
     LOAD_MEASURES,
+    SERIES,
     SERIES_HOUR,
     STRING,
     TIMESTAMP,
@@ -114,7 +115,7 @@ def export_csv(hourly: DataFrame, path: str, values: Sequence[str] = HISTORY_VAL
     """
     date_text = F.concat(format_instant("date", FEATURE_ZONE), F.lit(_FEATURE_ZONE_OFFSET))
     rows = (
-        with_calendar(hourly.repartition("series_id", block_of("date")))
+        with_calendar(by_block(hourly, SERIES))
         .withColumn("date", date_text)
         .selectExpr("series_id", *csv_schema(values).names, *CALENDAR_TYPES)
     )

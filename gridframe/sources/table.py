@@ -14,6 +14,7 @@ Readers follow the newest version file and never see an unfinished write. Nothin
 import json
 import uuid
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
@@ -24,7 +25,7 @@ from pyspark.sql.types import StructType
 from gridframe.schemas import require_schema
 from gridframe.sources.files import Folder
 
-# Options for reading and writing under which every value survives the trip through text.
+# Under these options every value survives the trip through text, but for an empty string in CSV.
 _TEXT_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 FORMAT_OPTIONS = {
     "parquet": {},
@@ -53,6 +54,13 @@ class Step(NamedTuple):
     number: int
 
 
+class Changes(NamedTuple):
+    """The rows written since some version, and those of its rows that were replaced, if any."""
+
+    added: DataFrame
+    removed: DataFrame | None
+
+
 @dataclass(frozen=True)
 class Version:
     """What a table consists of after one update. Version 0 is a table that does not exist yet."""
@@ -138,13 +146,16 @@ class Table:
             folders = [folder for folder in folders if _partition_of(folder) in wanted]
         return self._scan(folders)
 
-    def appended_since(self, number: int) -> DataFrame | None:
-        """The rows added after a version, or `None` if any of its rows have been replaced since."""
+    def changes_since(self, number: int) -> Changes | None:
+        """How the table differs from an earlier version; `None` if that can no longer be told."""
         newest = self.version()
         if newest.number < number:
             return None
         then, now = set(self.version(number).folders), set(newest.folders)
-        return self._scan(sorted(now - then)) if then <= now else None
+        gone = sorted(then - now)
+        if not all(self._folder.has(f"_data/{folder}") for folder in gone):
+            return None
+        return Changes(self._scan(sorted(now - then)), self._scan(gone) if gone else None)
 
     def append(self, df: DataFrame, *steps: Step) -> None:
         """Add rows, creating the table if need be."""
@@ -164,6 +175,14 @@ class Table:
         if base := self._base_for(steps):
             self._publish(base, self._write(df), steps)
 
+    def consolidate(self) -> None:
+        """Rewrite each partition that appends have spread over several folders as one."""
+        spread = Counter(map(_partition_of, self.version().folders))
+        if self.partition is None:
+            self.overwrite(self.read())
+        elif partitions := [partition for partition, count in spread.items() if count > 1]:
+            self.replace(self.read(partitions))
+
     def commit(self, version: Version) -> None:
         """Make a version the one that readers see."""
         self._folder.publish_text(_version_file(version.number), json.dumps(asdict(version)))

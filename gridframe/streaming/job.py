@@ -59,7 +59,9 @@ class StreamJob(ABC):
     def _read_stream(self, inbox: str, name: str) -> DataFrame:
         """An input's rows with NaN as null, and in `arrived_at` the time of their file."""
         reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])
-        rows = reader.parquet(f"{inbox}/{name}", recursiveFileLookup=True)
+        # By default Spark passes over a file that is dated a week before the newest one.
+        reader = reader.options(maxFileAge="36500d", recursiveFileLookup=True)
+        rows = reader.parquet(f"{inbox}/{name}")
         return nan_as_null(rows.selectExpr("*", "_metadata.file_modification_time AS arrived_at"))
 
     def _daily_table(self, name: str, time: str, /, **columns: DataType) -> Table:

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from gridframe.defaults import AS_OF, DAY_AFTER, DELIVERIES
 from gridframe.models.features import fit_scaler
 from gridframe.models.lstm import read_lstm
+from gridframe.operators.blocks import by_block
 from gridframe.plans.store import STARTING_INPUTS
+from gridframe.schemas import SERIES
 from gridframe.session import scratch_folder
 from gridframe.sources.inputs import read_input, read_inputs, read_raw
 from gridframe.sources.stored import read_history
@@ -76,7 +78,8 @@ def stream_predict_load(
 ) -> DataFrame:
     """Load predictions for streaming forecast rows, revised by late and corrected hours."""
     folder, predictor = _folder(spark, out), read_lstm(spark, data_dir)
-    scaler = save(fit_scaler(read_history(spark, data_dir)), f"{folder}/scaler")
+    history = by_block(read_history(spark, data_dir), SERIES)
+    scaler = save(fit_scaler(history), f"{folder}/scaler")
     return _replay(PredictLoad(spark, folder, scaler, predictor), data_dir, deliveries)
 
 

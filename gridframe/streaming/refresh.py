@@ -9,12 +9,15 @@ from gridframe.operators.dedupe import stack_labelled
 from gridframe.plans.refresh import refresh
 from gridframe.plans.renewables import RENEWABLE_DAYS_AHEAD
 from gridframe.plans.store import Store
-from gridframe.schemas import FEED_TIMES, RAW_FEEDS
+from gridframe.schemas import RAW_FEEDS
 from gridframe.sources.inputs import Inputs
 from gridframe.sources.landing import PARQUET_FORMATS, Landing
 from gridframe.sources.table import Step
 from gridframe.streaming.job import StreamJob, cached
 
+# Local yesterday starts up to two UTC days back. A weather forecast covers it for eight days more.
+_DAYS_BACK = {**dict.fromkeys(RAW_FEEDS, 2), "weather_responses": 10}
+
 
 class ContinuousRefresh(StreamJob):
     """Each batch is landed, and followed by a run over the store.
@@ -49,11 +52,10 @@ class ContinuousRefresh(StreamJob):
         return self.store.read()
 
     def _landed_for(self, as_of: datetime) -> Inputs:
-        """The landed days that a run can use. The newest auction or weather may be of any age."""
+        """The landed days that can reach into a run's hours."""
         day = today(as_of, "UTC")
-        near = (day - 2 * DAY, day + RENEWABLE_DAYS_AHEAD * DAY)
         landed = {
-            feed: self.landing.read(feed, near if time == "interval_start_utc" else None)
-            for feed, time in FEED_TIMES.items()
+            feed: self.landing.read(feed, (day - back * DAY, day + RENEWABLE_DAYS_AHEAD * DAY))
+            for feed, back in _DAYS_BACK.items()
         }
         return {**landed, "grid_series": self.grid_series}

@@ -21,7 +21,7 @@ def test_refresh_predict_and_export(spark, small, tmp_path, capsys):
     folders = ["--data", small, "--store", str(tmp_path)]
     with pytest.raises(SystemExit, match="not been refreshed"):
         main(["predict", *folders])
-    main(["refresh", *folders, "--adopt", "--as-of", "2025-11-03T14:30-06:00"])
+    main(["refresh", *folders, "--adopt", "--look-back", "14", "--as-of", "2025-11-03T14:30-06:00"])
     main(["predict", *folders])
     store = Store.at(spark, tmp_path)
     assert not store.predictions.read().isEmpty()

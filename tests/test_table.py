@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from gridframe.schemas import BIGINT, STRING, SchemaError, struct
+from gridframe.sources.files import Folder
 from gridframe.sources.table import Step, Table
 from tests.support import frame, tuples
 
@@ -65,13 +66,28 @@ def test_a_second_writer_of_the_same_version_is_refused(table, rows):
         table.commit(table.version())
 
 
-def test_appended_rows_are_known_only_while_nothing_was_replaced(table, rows):
+def test_changes_are_known_while_the_replaced_files_remain(table, rows, monkeypatch):
     for value in range(5):
-        table.append(rows((value, "a")))
+        table.append(rows((value, "ab"[value % 2])))
         assert table.version().number == value + 1
-    assert tuples(table.appended_since(3), "value") == [(3,), (4,)]
+    added, removed = table.changes_since(3)
+    assert tuples(added, "value") == [(3,), (4,)] and removed is None
+
     table.replace(rows((9, "a")))
-    assert table.appended_since(3) is None
+    added, removed = table.changes_since(3)
+    assert (tuples(added, "value"), tuples(removed, "value")) == ([(3,), (9,)], [(0,), (2,)])
+
+    has = Folder.has
+    monkeypatch.setattr(Folder, "has", lambda self, name: "part=" not in name and has(self, name))
+    assert table.changes_since(3) is None
+
+
+def test_consolidating_leaves_one_folder_per_partition_and_the_same_rows(table, rows):
+    table.append(rows((1, "a"), (2, "b")))
+    table.append(rows((3, "a")))
+    table.consolidate()
+    assert tuples(table.read()) == [(1, "a"), (2, "b"), (3, "a")]
+    assert len(table.data_folders()) == len(table.unused_folders()) == 2
 
 
 def test_schemas_are_checked_on_both_sides(spark, table, rows):
