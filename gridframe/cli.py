@@ -8,22 +8,24 @@ from datetime import datetime
 
 from gridframe.catalog import QUERIES
 from gridframe.functions.clock import DAY, require_instant
-from gridframe.models.lstm import read_lstm
-from gridframe.models.scoring import predict_run
+from gridframe.models.lstm import ModelError, read_lstm
+from gridframe.models.scoring import TooFewRowsError, predict_run
 from gridframe.plans.features import PAST_INPUTS, RUN_INPUTS
 from gridframe.plans.history import backfill
-from gridframe.plans.refresh import REFRESH_INPUTS, catch_up, published_since
-from gridframe.plans.store import Store
-from gridframe.schemas import FORECAST_VALUES, HISTORY_VALUES
+from gridframe.plans.refresh import catch_up
+from gridframe.plans.run_inputs import landed_inputs, published_since
+from gridframe.plans.store import STARTING_INPUTS, Store
+from gridframe.schemas import FORECAST_VALUES, HISTORY_VALUES, RAW_FEEDS, SchemaError
 from gridframe.session import build_session
 from gridframe.sources.history_csv import export_csv
 from gridframe.sources.inputs import read_input, read_inputs
+from gridframe.sources.landing import PARQUET_FORMATS, Landing
 from gridframe.sources.table import Table
 from gridframe.streaming.refresh import ContinuousRefresh
 
 _EXPORTED_VALUES = {"history": HISTORY_VALUES, "forecast": FORECAST_VALUES}
 _FOLDERS = {
-    "data": "folder of input tables, each as <name>.parquet",
+    "data": "folder of input tables, each as <name>.parquet, .csv or .json",
     "store": "folder of the stored tables",
     "inbox": "folder in which each feed's Parquet files arrive, under the feed's name",
     "to": "folder to write to",
@@ -36,7 +38,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gridframe").setLevel(logging.INFO)
-    arguments.run(arguments)
+    try:
+        arguments.run(arguments)
+    except (FileNotFoundError, ModelError, SchemaError, TooFewRowsError) as error:
+        raise SystemExit(f"gridframe: {error}") from error
 
 
 def instant(text: str) -> datetime:
@@ -44,13 +49,28 @@ def instant(text: str) -> datetime:
     return require_instant(datetime.fromisoformat(text))
 
 
+def _land(arguments: argparse.Namespace) -> None:
+    """Land the raw feeds as Parquet, in one folder per day; a day landed before is replaced."""
+    spark = build_session()
+    landing = Landing(spark, arguments.to, PARQUET_FORMATS)
+    landing.land(read_inputs(spark, arguments.data, RAW_FEEDS))
+
+
 def _refresh(arguments: argparse.Namespace) -> None:
     """Update history, forecast and run log from the feeds."""
-    spark = build_session()
-    inputs = read_inputs(spark, arguments.data, REFRESH_INPUTS if arguments.adopt else RUN_INPUTS)
-    if arguments.look_back is not None:
-        inputs = published_since(inputs, min(arguments.as_of) - arguments.look_back * DAY)
-    catch_up(inputs, Store.at(spark, arguments.store), arguments.as_of)
+    spark, instants, look_back = build_session(), arguments.as_of, arguments.look_back
+    if arguments.landing:
+        landing = Landing(spark, arguments.landing, PARQUET_FORMATS)
+        if missing := [feed for feed in RAW_FEEDS if not landing.table(feed).exists()]:
+            raise SystemExit(f"not landed in {arguments.landing}: {', '.join(missing)}")
+        grid_series = read_input(spark, arguments.data, "grid_series")
+        feeds = landed_inputs(landing, grid_series, instants, look_back)
+    else:
+        feeds = read_inputs(spark, arguments.data, RUN_INPUTS)
+        if look_back is not None:
+            feeds = published_since(feeds, min(instants) - look_back * DAY)
+    starting = read_inputs(spark, arguments.data, STARTING_INPUTS if arguments.adopt else ())
+    catch_up({**feeds, **starting}, Store.at(spark, arguments.store), instants)
 
 
 def _predict(arguments: argparse.Namespace) -> None:
@@ -128,11 +148,13 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(f"--{folder}", required=True, help=_FOLDERS[folder])
         return subparser
 
+    command(_land, "data", "to")
     refresh = command(_refresh, "data", "store")
     refresh.add_argument("--as-of", type=instant, nargs="+", required=True, help="run instants")
     refresh.add_argument(
         "--adopt", action="store_true", help="start from stored_history and stored_forecast"
     )
+    refresh.add_argument("--landing", help="read the raw feeds from this folder, made by `land`")
     refresh.add_argument("--look-back", type=int, metavar="DAYS", help="ignore older publications")
     command(_predict, "data", "store")
     command(_backfill, "data", "store")

@@ -31,6 +31,7 @@ from gridframe.plans.refresh import (
     prepare_batches,
     refresh,
 )
+from gridframe.plans.run_inputs import landed_inputs
 from gridframe.plans.store import Store, append_unseen, replace_from_start
 from gridframe.schemas import (
     HISTORY_MEASURES,
@@ -41,6 +42,7 @@ from gridframe.schemas import (
 )
 from gridframe.session import concurrently, scratch_folder
 from gridframe.sources.inputs import Inputs, read_input, read_inputs
+from gridframe.sources.landing import Landing
 from gridframe.sources.stored import read_history
 from gridframe.sources.table import save
 
@@ -96,6 +98,17 @@ def forecast_features(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
     return feature_table(read_inputs(spark, data_dir, FORECAST_INPUTS), as_of, FORECAST)
 
 
+def landed_past_features(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, out: str | None = None
+) -> DataFrame:
+    """Land the feeds as daily CSV and JSON files, and build the past features from those files."""
+    feeds = read_inputs(spark, data_dir, PAST_INPUTS)
+    grid_series = feeds.pop("grid_series")
+    landing = Landing(spark, out or scratch_folder(spark, "landing"))
+    landing.land(feeds)
+    return feature_table(landed_inputs(landing, grid_series, [as_of]), as_of, PAST)
+
+
 def latest_load_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest load publication for every series and interval in the archive."""
     return load.latest_load_vintage(read_input(spark, data_dir, "load_forecasts"))

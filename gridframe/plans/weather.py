@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridframe.functions.clock import LOCAL_ZONE, require_instant, to_micros
 from gridframe.operators.dedupe import keep_first, keep_last
+from gridframe.operators.joins import lookup
 from gridframe.schemas import SERIES_HOUR
 from gridframe.session import materialize
 from gridframe.sources.table import Step, Table
@@ -29,7 +30,7 @@ def newest_responses(responses: DataFrame, as_of: datetime) -> DataFrame:
         & (F.col("fetched_at") <= require_instant(as_of))
     )
     newest = keep_last(fetched, ["series_id", "request_kind"], ["fetched_at", "response_id"])
-    chosen = fetched.join(newest.select("response_id"), "response_id", "left_semi")
+    chosen = lookup(fetched, newest.select("response_id"), ["response_id"], "left_semi")
     return distinct_responses(chosen)
 
 

@@ -25,6 +25,7 @@ from gridframe.schemas import (
 from gridframe.session import concurrently, materialize
 from gridframe.sources.days import daily_table, with_utc_day
 from gridframe.sources.files import Folder
+from gridframe.sources.formats import reader
 from gridframe.sources.inputs import nan_as_null
 from gridframe.sources.table import Table, no_rows, save
 
@@ -111,12 +112,13 @@ def export_csv(hourly: DataFrame, path: str, values: Sequence[str] = HISTORY_VAL
     """Write hourly rows and their calendar as CSV with a header, replacing any earlier export.
 
     `date` is written on the UTC-5 clock, like `2025-03-09 05:00:00-05:00`, and each file holds its
-    series' rows in time order. The returned table's `data_folders` say where the files are.
+    series' rows in time order. Nulls and empty text are both written as empty fields. The returned
+    table's `data_folders` say where the files are.
     """
     date_text = F.concat(format_instant("date", FEATURE_ZONE), F.lit(_FEATURE_ZONE_OFFSET))
     rows = (
         with_calendar(by_block(hourly, SERIES))
-        .withColumn("date", date_text)
+        .withColumns({"date": date_text, "location": F.expr("nullif(location, '')")})
         .selectExpr("series_id", *csv_schema(values).names, *CALENDAR_TYPES)
     )
     table = Table.like(rows, path, order=SERIES_HOUR, file_format="csv")
@@ -141,8 +143,7 @@ def read_series_csv(
     fields = {field.name: field.dataType for field in csv_schema(values)}
     schema = struct(**{**fields, "date": STRING}, **CALENDAR_TYPES)
     if Folder(spark, path).has(""):
-        layout = {"header": True, "enforceSchema": False, "escape": '"', "multiLine": True}
-        rows = spark.read.csv(str(path), schema, mode="FAILFAST", **layout)
+        rows = reader(spark, "csv", schema).load(str(path))
     else:
         rows = no_rows(spark, schema)
     # A multi-line CSV file is never split, so these ids follow its lines even if a task is retried.

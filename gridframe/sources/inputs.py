@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridframe.schemas import DOUBLE, INPUT_SCHEMAS, require_schema
 from gridframe.session import concurrently
+from gridframe.sources.files import Folder
+from gridframe.sources.formats import FILE_FORMATS, reader
 
 # Input tables by name. Jobs that need several take them in this form, wherever they were read from.
 Inputs = Mapping[str, DataFrame]
@@ -25,16 +27,22 @@ def nan_as_null(df: DataFrame) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read `<folder>/<name>.parquet`, a file or a folder of files, exactly as it is stored.
+    """Read `<folder>/<name>.parquet`, `.csv` or `.json`, a file or a folder, as it is stored.
 
-    Spark would fill a missing column with nulls, so the stored schema is checked first.
+    Spark would fill a missing column with nulls, so a Parquet schema is checked first, and a CSV
+    header must name the declared columns in order. In JSON lines, an absent key is a null.
     """
-    path, declared = f"{folder}/{name}.parquet", INPUT_SCHEMAS[name]
-    stored = spark.read.parquet(path)
-    require_schema(stored.schema, declared, name)
-    if stored.schema == declared:
-        return stored
-    return spark.read.schema(declared).parquet(path).select(*declared.names)
+    files, declared = Folder(spark, folder), INPUT_SCHEMAS[name]
+    file_format = next((kind for kind in FILE_FORMATS if files.has(f"{name}.{kind}")), None)
+    if file_format is None:
+        raise FileNotFoundError(f"there is no table {name} in {folder}")
+    path = f"{files.path}/{name}.{file_format}"
+    if file_format == "parquet":
+        stored = spark.read.parquet(path)
+        require_schema(stored.schema, declared, name)
+        if stored.schema == declared:
+            return stored
+    return reader(spark, file_format, declared).load(path).select(*declared.names)
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -24,24 +24,7 @@ from pyspark.sql.types import StructType
 
 from gridframe.schemas import require_schema
 from gridframe.sources.files import Folder
-
-# Under these options every value survives the trip through text, but for an empty string in CSV.
-_TEXT_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-FORMAT_OPTIONS = {
-    "parquet": {},
-    "json": _TEXT_TIMES,
-    "csv": {
-        **_TEXT_TIMES,
-        "header": "true",
-        "enforceSchema": "false",
-        "escape": '"',
-        "multiLine": "true",
-        "lineSep": "\n",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    },
-}
-
+from gridframe.sources.formats import reader, writer
 
 # Up to this many partitions, every task writes its own file in each rather than shuffle its rows.
 _FEW_PARTITIONS = 8
@@ -204,8 +187,7 @@ class Table:
             rows = rows.hint("rebalance", *partition)
         if self.order:
             rows = rows.sortWithinPartitions(*partition, *self.order)
-        writer = rows.write.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
-        writer.partitionBy(*partition).save(f"{self.path}/_data/{write}")
+        writer(rows, self.file_format).partitionBy(*partition).save(f"{self.path}/_data/{write}")
         return self._folders_of(write)
 
     def _publish(self, base: Version, folders: list[str], steps: Sequence[Step]) -> None:
@@ -232,9 +214,8 @@ class Table:
             return no_rows(self.spark, self.schema)
         scan = self._last_scan
         if scan is None or scan[0] != folders:
-            reader = self.spark.read.format(self.file_format).schema(self.schema)
-            reader = reader.options(**FORMAT_OPTIONS[self.file_format], mode="FAILFAST")
-            rows = reader.load(self._paths(folders), basePath=f"{self.path}/_data")
+            files = reader(self.spark, self.file_format, self.schema)
+            rows = files.load(self._paths(folders), basePath=f"{self.path}/_data")
             scan = folders, rows.selectExpr(*(f"`{name}`" for name in self.schema.names))
             self._last_scan = scan
         return scan[1]

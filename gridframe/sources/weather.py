@@ -1,6 +1,6 @@
 """Weather responses: JSON documents of the form `{"days": [{"hours": [...]}]}`."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StructType
 
@@ -8,7 +8,7 @@ from gridframe.functions.clock import LOCAL_ZONE, localize
 from gridframe.functions.time_text import compose_wall_clock
 from gridframe.operators.dedupe import keep_first
 from gridframe.operators.evaluation import with_computed
-from gridframe.schemas import STRING, WEATHER_MEASURES, struct, value_types
+from gridframe.schemas import BIGINT, STRING, WEATHER_MEASURES, struct, value_types
 
 # The two kinds of request: one observed day, and today with the seven days after it.
 OBSERVED_KIND = "yesterday"
@@ -25,6 +25,23 @@ _STRICT_JSON = {
 }
 
 
+def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Responses saved one per file, as rows of `weather_responses`.
+
+    The files lie under `<folder>/series_id=<id>/request_kind=<kind>/`. A response counts as fetched
+    when its file was last written, and its id is a hash of its path.
+    """
+    schema = struct(value=STRING, series_id=BIGINT, request_kind=STRING)
+    files = spark.read.schema(schema).text(str(folder), wholetext=True)
+    return files.selectExpr(
+        "xxhash64(_metadata.file_path) AS response_id",
+        "series_id",
+        "request_kind",
+        "_metadata.file_modification_time AS fetched_at",
+        "value AS body",
+    )
+
+
 def distinct_responses(responses: DataFrame) -> DataFrame:
     """Each response once, however often it was delivered."""
     return keep_first(responses, ["response_id"], ["response_id"])

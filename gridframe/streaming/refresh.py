@@ -1,13 +1,11 @@
 """The whole refresh, run continuously on the five raw feeds."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
-from gridframe.functions.clock import DAY, from_micros, today
+from gridframe.functions.clock import from_micros
 from gridframe.operators.dedupe import stack_labelled
 from gridframe.plans.refresh import refresh
-from gridframe.plans.renewables import RENEWABLE_DAYS_AHEAD
+from gridframe.plans.run_inputs import landed_inputs
 from gridframe.plans.store import Store
 from gridframe.schemas import RAW_FEEDS
 from gridframe.sources.inputs import Inputs
@@ -15,8 +13,8 @@ from gridframe.sources.landing import PARQUET_FORMATS, Landing
 from gridframe.sources.table import Step
 from gridframe.streaming.job import StreamJob, cached
 
-# Local yesterday starts up to two UTC days back. A weather forecast covers it for eight days more.
-_DAYS_BACK = {**dict.fromkeys(RAW_FEEDS, 2), "weather_responses": 10}
+# An older weather forecast, let alone an older auction, ends before a run's first hour.
+_LOOK_BACK_DAYS = 10
 
 
 class ContinuousRefresh(StreamJob):
@@ -46,16 +44,8 @@ class ContinuousRefresh(StreamJob):
             self.landing.add({feed: batch.where(f"feed = '{feed}'") for feed in RAW_FEEDS}, step)
         if micros is not None:
             as_of = from_micros(micros)
-            refresh(self._landed_for(as_of), self.store, as_of)
+            inputs = landed_inputs(self.landing, self.grid_series, [as_of], _LOOK_BACK_DAYS)
+            refresh(inputs, self.store, as_of)
 
     def result(self) -> DataFrame:
         return self.store.read()
-
-    def _landed_for(self, as_of: datetime) -> Inputs:
-        """The landed days that can reach into a run's hours."""
-        day = today(as_of, "UTC")
-        landed = {
-            feed: self.landing.read(feed, (day - back * DAY, day + RENEWABLE_DAYS_AHEAD * DAY))
-            for feed, back in _DAYS_BACK.items()
-        }
-        return {**landed, "grid_series": self.grid_series}

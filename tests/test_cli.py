@@ -10,6 +10,7 @@ from gridframe.catalog import QUERIES
 from gridframe.cli import main
 from gridframe.plans.store import Store
 from gridframe.session import scratch_folder, shared_folder
+from tests.support import assert_same_table
 
 
 @pytest.fixture(autouse=True)
@@ -31,6 +32,19 @@ def test_refresh_predict_and_export(spark, small, tmp_path, capsys):
     assert sum(len(pd.read_csv(file)) for file in files) == store.forecast.read().count()
 
 
+def test_a_run_from_landed_days_equals_one_from_the_whole_tables(spark, small, tmp_path):
+    run = ["refresh", "--data", small, "--as-of", "2025-11-03T05:30Z"]
+    landed = [*run, "--store", f"{tmp_path}/a", "--landing", f"{tmp_path}/in", "--look-back", "10"]
+    with pytest.raises(SystemExit, match="not landed"):
+        main(landed)
+    main(["land", "--data", small, "--to", f"{tmp_path}/in"])
+    main(landed)
+    main([*run, "--store", f"{tmp_path}/b"])
+    found, expected = (Store.at(spark, tmp_path / name).read().toArrow() for name in "ab")
+    assert expected.num_rows > 0
+    assert_same_table(found, expected)
+
+
 def test_a_query_is_written_to_a_new_folder(spark, small, tmp_path):
     target = f"{tmp_path}/result"
     main(["query", "load_feed", "--data", small, "--as-of", "2025-11-03T20:30Z", "--to", target])

@@ -1,5 +1,6 @@
 """Reading inputs, weather JSON, CSV history and landed files. All faulty text here is made up."""
 
+import os
 from datetime import date
 from pathlib import Path
 
@@ -7,12 +8,13 @@ import pytest
 
 from gridframe.schemas import HISTORY_VALUES, REAL_TIME, TRADING_HUB, SchemaError
 from gridframe.sources import history_csv
-from gridframe.sources.inputs import read_input
+from gridframe.sources.formats import writer
+from gridframe.sources.inputs import read_input, read_raw
 from gridframe.sources.landing import Landing
 from gridframe.sources.price_days import scan_price_days
 from gridframe.sources.stored import clean_history
 from gridframe.sources.table import Table
-from gridframe.sources.weather import flatten_weather, parse_responses
+from gridframe.sources.weather import flatten_weather, parse_responses, read_response_files
 from tests.rough_tables import ODD_LOCATIONS
 from tests.support import frame, hour, input_frame, tuples, utc, write_input
 
@@ -30,6 +32,33 @@ def test_narrower_types_and_extra_columns_are_accepted(spark, tmp_path):
     assert tuples(read_input(spark, tmp_path, "grid_series")) == [(7, "h", "c")]
 
 
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_an_input_may_be_text(spark, small, tmp_path, file_format):
+    writer(read_raw(spark, small, "hub_prices"), file_format).save(
+        f"{tmp_path}/hub_prices.{file_format}"
+    )
+    found, expected = (read_input(spark, folder, "hub_prices") for folder in (tmp_path, small))
+    assert tuples(found) == tuples(expected)
+
+
+def test_a_csv_input_with_a_wrong_header_or_no_file_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="grid_series"):
+        read_input(spark, tmp_path, "grid_series")
+    (tmp_path / "grid_series.csv").write_text("series_id,city,hub\n1,c,h\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_input(spark, tmp_path, "grid_series").collect()
+
+
+def test_responses_can_come_one_per_file(spark, tmp_path):
+    path = tmp_path / "series_id=4" / "request_kind=yesterday" / "monday.json"
+    path.parent.mkdir(parents=True)
+    path.write_text(one_day('\n{"datetime":"00:00:00",\n"temp":50}\n'))
+    os.utime(path, (0, hour(2).timestamp()))
+    rows = flatten_weather(read_response_files(spark, tmp_path))
+    found = tuples(rows, "series_id", "request_kind", "fetched_at", "temp")
+    assert found == [(4, "yesterday", hour(2), 50)]
+
+
 def responses(spark, bodies):
     rows = [{"request_kind": "yesterday", "fetched_at": hour(0), "body": body} for body in bodies]
     return input_frame(spark, "weather_responses", rows)
@@ -133,7 +162,7 @@ def test_landed_feeds_read_back_exactly(spark, tmp_path):
     moment = utc("2025-11-02 06:30:00.000001")
     prices = [
         {"price_time": moment, "location": text, "market_day": date(2025, 11, 2), "spp": -0.1}
-        for text in filter(None, ODD_LOCATIONS)
+        for text in ODD_LOCATIONS
     ]
     feeds = {
         "hub_prices": input_frame(spark, "hub_prices", [*prices, {}]),
