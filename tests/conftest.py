@@ -1,6 +1,7 @@
 import pytest
 
 from gridframe.session import build_session
+from tests.boundary_tables import write_boundary_tables
 from tests.rough_tables import write_rough_copy
 from tests.support import sample_folder
 
@@ -53,3 +54,11 @@ def rough(sample, tmp_path_factory):
     folder = tmp_path_factory.mktemp("rough")
     write_rough_copy(sample, folder)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def boundary(tmp_path_factory):
+    """Tables with nearly every row on the edge of some window."""
+    folder = tmp_path_factory.mktemp("boundary")
+    write_boundary_tables(folder)
+    return str(folder)

@@ -56,7 +56,7 @@ def _roughen(name: str, table: pa.Table, chance: random.Random) -> list[dict]:
             row[field.name] = _spoil(field, row[field.name], abs(row[key]) >= 2**62, chance)
     if name.startswith("stored"):
         for n, row in enumerate(row for row in rows[:60] if row["date"]):
-            row["date"] -= timedelta(days=n % 4 * 7000)
+            row["date"] -= timedelta(days=n % 4 * 400 if n else 21_000)
     if name not in _UNIQUE_IDS:
         rows += chance.sample(rows, len(rows) // 25) + [rows[len(rows) // 2]] * (len(rows) // 2)
     chance.shuffle(rows)
