@@ -33,6 +33,8 @@ from gridframe.session import concurrently, materialize
 MAX_CELLS = 8192
 # A cell with more days than this, on either side, is split over several tasks.
 DAYS_PER_TILE = 16384
+# Few enough for equal distances to tie, whatever the order in which their terms were added.
+DISTANCE_DECIMALS = 11
 
 _MIN_DAYS_PER_CELL = 64
 _SAMPLES_PER_CELL = 12
@@ -155,7 +157,7 @@ def _best_in_tile(probes: pa.Table, past: pa.Table, k: int) -> pa.Table:
         probe, match = np.nonzero(is_earlier & (squares <= limit))
         probe += some.start
         hourly = ((curves[probe, hour] - others[match, hour]) ** 2 for hour in range(HOURS))
-        distance = np.sqrt(sum(hourly))
+        distance = np.sqrt(sum(hourly)).round(DISTANCE_DECIMALS)
         order = np.lexsort((match, distance, probe))
         best = order[np.arange(len(probe)) - np.searchsorted(probe, probe) < k]
         found.append((probe[best], match[best], distance[best]))

@@ -6,7 +6,7 @@ WITH days AS (
     GROUP BY ALL HAVING count(temp) = 24),
 pairs AS (
     SELECT f.series_id, f.day AS forecast_day, h.series_id AS match_series_id, h.day AS match_day,
-           list_distance(f.curve, h.curve) AS distance
+           round(list_distance(f.curve, h.curve), 11) AS distance
     FROM days AS f JOIN days AS h ON h.day < f.day
     WHERE h.is_history AND NOT f.is_history)
 SELECT series_id, forecast_day,

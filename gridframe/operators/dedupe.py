@@ -1,8 +1,8 @@
 """Choosing whole rows by an explicit order.
 
 Spark tables have no row order, so "first" and "last" always name their sort columns. Every choice
-is a rank filter, which Spark applies on the map side too: however large a group is, each task sends
-only its own best rows into the shuffle.
+is a rank filter, which Spark applies on the map side too, for ranks up to 1,000: however large a
+group is, each task sends only its own best rows into the shuffle.
 """
 
 from collections.abc import Iterable, Mapping, Sequence

@@ -3,7 +3,7 @@
 from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from gridframe.plans.refresh import refresh
@@ -26,13 +26,13 @@ class _StoppingTable(Table):
 def stop_during_forecast_write(inputs: Inputs, store: Store, as_of: datetime) -> None:
     """Start a run and stop it with history written, the forecast unfinished and nothing logged."""
     store.adopt(inputs)
-    before = store.forecast.version()
     table = store.forecast
+    before = _fingerprint(table)
     stopping = _StoppingTable(table.spark, table.path, table.schema, table.partition, table.order)
     try:
         refresh(inputs, replace(store, forecast=stopping), as_of)
     except _Stopped:
-        if store.forecast.version() != before or store.log.last_run() == as_of:
+        if _fingerprint(table) != before or store.log.last_run() == as_of:
             raise RuntimeError("readers can see part of the stopped run") from None
     else:
         raise ValueError(f"there was no run to stop: the store is current as of {as_of}")
@@ -56,3 +56,8 @@ def store_checksums(store: Store, as_of: datetime) -> DataFrame:
         .withColumn("log_rows", F.coalesce("count", F.lit(0)))
         .drop("count")
     )
+
+
+def _fingerprint(table: Table) -> Row:
+    """The size and a hash of all that a reader of the table sees."""
+    return table.read().selectExpr("count(*)", "bit_xor(xxhash64(*))").first()

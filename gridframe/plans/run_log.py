@@ -50,9 +50,9 @@ class RunLog:
     ) -> None:
         """Log a refresh that offered the `tables` these hours (`table_name`, series, `date`)."""
         sizes = stack(self._sizes(name, table) for name, table in tables.items())
-        counted = [Step(_counted(name), table.version().number) for name, table in tables.items()]
+        counted = {name: table.version().stamp for name, table in tables.items()}
         entries = _entries(as_of, offered, sizes)
-        self.table.append(entries, Step(REFRESH, to_micros(as_of)), *counted)
+        self.table.append(entries, Step(REFRESH, to_micros(as_of)), **counted)
 
     def record_predictions(self, as_of: datetime, predictions: DataFrame) -> None:
         """Log that these predictions were saved."""
@@ -66,8 +66,7 @@ class RunLog:
         They are the totals that the last refresh logged, and the rows written and replaced since,
         so a run does not rescan years of data to count it.
         """
-        counted = self.table.version().steps.get(_counted(name))
-        changes = None if counted is None else table.changes_since(counted)
+        changes = table.changes_since(self.table.version().notes.get(name))
         if changes is None:
             return _count_each(table.read(), name)
         last_run = self.last_run()
@@ -80,11 +79,6 @@ class RunLog:
         return stack(parts)
 
 
-def _counted(table_name: str) -> str:
-    """The step under which the log notes the version of a table that it last counted."""
-    return f"counted_{table_name}_version"
-
-
 def _count_each(rows: DataFrame, table_name: str, weight: int = 1) -> DataFrame:
     return rows.selectExpr(f"'{table_name}' AS table_name", "series_id", f"{weight}L AS total_rows")
 

@@ -46,11 +46,16 @@ class Changes(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """What a table consists of after one update. Version 0 is a table that does not exist yet."""
+    """What a table consists of after one update. Version 0 is a table that does not exist yet.
+
+    `stamp` tells it from every other version, even of a table that was removed and started again.
+    """
 
     number: int = 0
+    stamp: str = ""
     folders: list[str] = field(default_factory=list)
     steps: dict[str, int] = field(default_factory=dict)
+    notes: dict[str, str] = field(default_factory=dict)
     layout: dict = field(default_factory=dict)
 
 
@@ -129,34 +134,37 @@ class Table:
             folders = [folder for folder in folders if _partition_of(folder) in wanted]
         return self._scan(folders)
 
-    def changes_since(self, number: int) -> Changes | None:
-        """How the table differs from an earlier version; `None` if that can no longer be told."""
+    def changes_since(self, stamp: str | None) -> Changes | None:
+        """How the table differs from the version with this stamp; `None` if that cannot be told."""
         newest = self.version()
-        if newest.number < number:
+        number = int(stamp.partition("-")[0]) if stamp else 0
+        earlier = self.version(min(number, newest.number))
+        if earlier.stamp != stamp:
             return None
-        then, now = set(self.version(number).folders), set(newest.folders)
+        then, now = set(earlier.folders), set(newest.folders)
         gone = sorted(then - now)
         if not all(self._folder.has(f"_data/{folder}") for folder in gone):
             return None
         return Changes(self._scan(sorted(now - then)), self._scan(gone) if gone else None)
 
-    def append(self, df: DataFrame, *steps: Step) -> None:
-        """Add rows, creating the table if need be."""
-        if base := self._base_for(steps):
-            self._publish(base, base.folders + self._write(df), steps)
+    def append(self, df: DataFrame, step: Step | None = None, **notes: str) -> None:
+        """Add rows, creating the table if need be. `notes` are kept with the version."""
+        if base := self._base_for(step):
+            self._publish(base, base.folders + self._write(df), step, notes)
 
-    def replace(self, df: DataFrame, partitions: Collection[str] = (), *steps: Step) -> None:
+    def replace(
+        self, df: DataFrame, partitions: Collection[str] = (), step: Step | None = None
+    ) -> None:
         """Replace the partitions that `df` has rows for, and empty any others in `partitions`."""
-        if base := self._base_for(steps):
+        if base := self._base_for(step):
             added = self._write(df, gather=not 0 < len(partitions) <= _FEW_PARTITIONS)
             replaced = {*partitions, *map(_partition_of, added)}
             kept = [folder for folder in base.folders if _partition_of(folder) not in replaced]
-            self._publish(base, kept + added, steps)
+            self._publish(base, kept + added, step, {})
 
-    def overwrite(self, df: DataFrame, *steps: Step) -> None:
-        """Replace all rows."""
-        if base := self._base_for(steps):
-            self._publish(base, self._write(df), steps)
+    def overwrite(self, df: DataFrame, **notes: str) -> None:
+        """Replace all rows. `notes` are kept with the version."""
+        self._publish(self.version(), self._write(df), None, notes)
 
     def consolidate(self) -> None:
         """Rewrite each partition that appends have spread over several folders as one."""
@@ -170,11 +178,11 @@ class Table:
         """Make a version the one that readers see."""
         self._folder.publish_text(_version_file(version.number), json.dumps(asdict(version)))
 
-    def _base_for(self, steps: Sequence[Step]) -> Version | None:
-        """The version that an update builds on, or `None` if the table has taken its steps."""
+    def _base_for(self, step: Step | None) -> Version | None:
+        """The version that an update builds on, or `None` if the table has taken its step."""
         base = self.version()
-        taken = [job in base.steps and base.steps[job] >= number for job, number in steps]
-        return None if taken and all(taken) else base
+        is_taken = step and step.job in base.steps and base.steps[step.job] >= step.number
+        return None if is_taken else base
 
     def _write(self, df: DataFrame, gather: bool = True) -> list[str]:
         """Write rows to new folders, after bringing each partition's rows together if `gather`."""
@@ -190,14 +198,19 @@ class Table:
         writer(rows, self.file_format).partitionBy(*partition).save(f"{self.path}/_data/{write}")
         return self._folders_of(write)
 
-    def _publish(self, base: Version, folders: list[str], steps: Sequence[Step]) -> None:
+    def _publish(
+        self, base: Version, folders: list[str], step: Step | None, notes: dict[str, str]
+    ) -> None:
+        number = base.number + 1
+        steps = base.steps | ({step.job: step.number} if step else {})
         layout = {
             "schema": self.schema.jsonValue(),
             "partition": self.partition,
             "order": self.order,
             "file_format": self.file_format,
         }
-        self.commit(Version(base.number + 1, folders, {**base.steps, **dict(steps)}, layout))
+        stamp = f"{number}-{uuid.uuid4().hex}"
+        self.commit(Version(number, stamp, folders, steps, base.notes | notes, layout))
 
     def _folders_of(self, write: str) -> list[str]:
         if self.partition is None:

@@ -70,16 +70,26 @@ def test_changes_are_known_while_the_replaced_files_remain(table, rows, monkeypa
     for value in range(5):
         table.append(rows((value, "ab"[value % 2])))
         assert table.version().number == value + 1
-    added, removed = table.changes_since(3)
+    third = table.version(3).stamp
+    added, removed = table.changes_since(third)
     assert tuples(added, "value") == [(3,), (4,)] and removed is None
 
     table.replace(rows((9, "a")))
-    added, removed = table.changes_since(3)
+    added, removed = table.changes_since(third)
     assert (tuples(added, "value"), tuples(removed, "value")) == ([(3,), (9,)], [(0,), (2,)])
 
     has = Folder.has
     monkeypatch.setattr(Folder, "has", lambda self, name: "part=" not in name and has(self, name))
-    assert table.changes_since(3) is None
+    assert table.changes_since(third) is None
+
+
+def test_changes_are_not_told_from_another_tables_version(spark, tmp_path, table, rows):
+    other = Table.like(rows(), tmp_path / "other")
+    table.append(rows((1, "a")))
+    for _ in range(2):
+        other.append(rows((2, "a")))
+        assert table.changes_since(other.version().stamp) is None
+    assert table.changes_since(None) is None
 
 
 def test_consolidating_leaves_one_folder_per_partition_and_the_same_rows(table, rows):
