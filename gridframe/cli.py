@@ -8,8 +8,10 @@ from datetime import datetime
 
 from gridframe.catalog import QUERIES
 from gridframe.functions.clock import DAY, require_instant
+from gridframe.models.load_model import LoadModel
 from gridframe.models.lstm import ModelError, read_lstm
-from gridframe.models.scoring import TooFewRowsError, predict_run
+from gridframe.models.scoring_run import TooFewRowsError, predict_run, predict_run_with
+from gridframe.models.trainable import TRAINABLE
 from gridframe.plans.features import PAST_INPUTS, RUN_INPUTS
 from gridframe.plans.history import backfill
 from gridframe.plans.refresh import catch_up
@@ -80,7 +82,22 @@ def _predict(arguments: argparse.Namespace) -> None:
     as_of = store.log.last_run()
     if as_of is None:
         raise SystemExit(f"{arguments.store} has not been refreshed yet")
-    predict_run(store, as_of, read_lstm(spark, arguments.data))
+    if arguments.model:
+        predict_run_with(store, as_of, _model_in(store, arguments.model))
+    else:
+        predict_run(store, as_of, read_lstm(spark, arguments.data))
+
+
+def _train(arguments: argparse.Namespace) -> None:
+    """Train a load model on the store's history, and keep it in the store."""
+    store = Store.at(build_session(), arguments.store)
+    if not store.history.exists():
+        raise SystemExit(f"{arguments.store} has no history to learn from")
+    _model_in(store, arguments.model).fit(store.history.read())
+
+
+def _model_in(store: Store, name: str) -> LoadModel:
+    return TRAINABLE[name](store.history.spark, f"{store.folder}/models/{name}")
 
 
 def _backfill(arguments: argparse.Namespace) -> None:
@@ -156,7 +173,10 @@ def _parser() -> argparse.ArgumentParser:
     )
     refresh.add_argument("--landing", help="read the raw feeds from this folder, made by `land`")
     refresh.add_argument("--look-back", type=int, metavar="DAYS", help="ignore older publications")
-    command(_predict, "data", "store")
+    model = command(_predict, "store").add_mutually_exclusive_group(required=True)
+    model.add_argument("--data", help="use the supplied model in this folder of input tables")
+    model.add_argument("--model", choices=TRAINABLE, help="use a model made by `train`")
+    command(_train, "store").add_argument("model", choices=TRAINABLE)
     command(_backfill, "data", "store")
     stream = command(_stream, "data", "store", "inbox")
     stream.add_argument("--every", help='such as "15 minutes"; without it, stop when caught up')

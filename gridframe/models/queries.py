@@ -17,9 +17,11 @@ from gridframe.models.load_shapes import cluster_shapes
 from gridframe.models.lstm import read_lstm
 from gridframe.models.pooled_model import PooledModel
 from gridframe.models.scoring import Predictor
+from gridframe.models.scoring_run import predict_run
 from gridframe.models.sequence_model import SequenceModel
 from gridframe.models.series_regression import SeriesRegression
 from gridframe.models.smoothing import smoothed_forecast
+from gridframe.models.trainable import TRAINABLE
 from gridframe.models.wind_correction import correct_wind
 from gridframe.operators.blocks import by_block
 from gridframe.plans.refresh import REFRESH_INPUTS, refresh
@@ -71,7 +73,7 @@ def predict_load(
     predictor = predictor or read_lstm(spark, data_dir)
     store = Store.at(spark, _folder(spark, out))
     refresh(read_inputs(spark, data_dir, REFRESH_INPUTS), store, as_of)
-    scoring.predict_run(store, as_of, predictor)
+    predict_run(store, as_of, predictor)
     return store.predictions.read().drop("utc_day")
 
 
@@ -168,12 +170,11 @@ def compare_load_models(
 ) -> DataFrame:
     """Rank the supplied model and the three trained ones on each series' held-out hours."""
     folder, history = _folder(spark, out), materialize(read_history(spark, data_dir))
-    kinds = {"regression": SeriesRegression, "pooled": PooledModel, "sequence": SequenceModel}
-    models = [kind(spark, f"{folder}/{name}") for name, kind in kinds.items()]
+    models = [kind(spark, f"{folder}/{name}") for name, kind in TRAINABLE.items()]
     trained = concurrently(spark, *(partial(model.hold_out, history, holdout) for model in models))
     scaler = features.fit_scaler(by_block(history.where(history.date < holdout), SERIES))
     supplied = scoring.predict(history, scaler, read_lstm(spark, data_dir), keep=[features.TARGET])
-    return rank_models({**dict(zip(kinds, trained)), "supplied": supplied})
+    return rank_models({**dict(zip(TRAINABLE, trained)), "supplied": supplied})
 
 
 def correct_wind_forecast(

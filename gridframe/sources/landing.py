@@ -72,20 +72,28 @@ class Landing:
 
 
 def _summarize_days(rows: DataFrame, feed: str) -> DataFrame:
-    # An id belongs to one series, so counts of ids per series add up.
+    """A feed's manifest, in one scan.
+
+    A day's ids lie close together, so they are counted as bits in words of 64. That is exact, and
+    unlike a distinct count it combines on the map side instead of shuffling every row.
+    """
+    row_id = INPUT_SCHEMAS[feed].names[0]
+    groupings = [["utc_day", "word"], ["utc_day", "series_id"]]
+    per_series = "FILTER (WHERE word IS NULL)"
     return (
-        rows.groupBy("utc_day", "series_id")
+        rows.withColumn("word", F.shiftright(row_id, 6))
+        .groupingSets(groupings, "utc_day", "word", "series_id")
         .agg(
             F.expr("count(*) AS n_rows"),
-            F.expr(f"count(DISTINCT {INPUT_SCHEMAS[feed].names[0]}) AS n_ids"),
+            F.expr(f"bit_or(shiftleft(1L, int({row_id} & 63))) AS ids"),
             F.expr(f"sum({_CHECKED_VALUES[feed]}) AS check_sum"),
         )
         .groupBy("utc_day")
         .agg(
-            F.expr("sum(n_rows) AS n_rows"),
-            F.expr("sum(n_ids) AS n_ids"),
-            F.expr("count(*) AS n_series"),
-            F.expr("coalesce(sum(check_sum), 0D) AS check_sum"),
+            F.expr(f"sum(n_rows) {per_series} AS n_rows"),
+            F.expr("sum(bit_count(ids)) FILTER (WHERE word IS NOT NULL) AS n_ids"),
+            F.expr("count(series_id) AS n_series"),
+            F.expr(f"coalesce(sum(check_sum) {per_series}, 0D) AS check_sum"),
         )
     )
 

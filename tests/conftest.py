@@ -11,7 +11,7 @@ def spark():
     """A session in a zone with half-hour offsets and shifts, on which no result may depend."""
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Australia/Lord_Howe",

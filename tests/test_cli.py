@@ -25,7 +25,10 @@ def test_refresh_predict_and_export(spark, small, tmp_path, capsys):
     main(["refresh", *folders, "--adopt", "--look-back", "14", "--as-of", "2025-11-03T14:30-06:00"])
     main(["predict", *folders])
     store = Store.at(spark, tmp_path)
-    assert not store.predictions.read().isEmpty()
+    n_sequences = store.predictions.read().count()
+    main(["train", "pooled", "--store", str(tmp_path)])
+    main(["predict", "--model", "pooled", "--store", str(tmp_path)])
+    assert 0 < n_sequences < store.predictions.read().count()
 
     main(["export", "forecast", "--store", str(tmp_path), "--to", f"{tmp_path}/csv"])
     files = Path(capsys.readouterr().out.strip()).glob("*.csv")

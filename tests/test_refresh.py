@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from gridframe import equivalent_sql
 from gridframe.defaults import AS_OF, DAY_AFTER, NIGHT_BEFORE
@@ -63,6 +64,21 @@ def test_a_run_stopped_at_any_write_is_finished_by_a_restart(spark, small, input
     assert_same_table(store.log.read().toArrow(), run_sql(first_entries, small))
 
 
+def test_tasks_that_die_halfway_through_a_write_double_nothing(spark, tmp_path):
+    def die_once(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("this task was lost on purpose")
+
+    hours = spark.range(0, 400, 1, 4).selectExpr("id AS series_id", "timestamp_seconds(0) AS date")
+    batch = with_utc_day(hours.mapInArrow(die_once, hours.schema))
+    for rule in (append_unseen, replace_from_start):
+        table = daily_table(batch, tmp_path / rule.__name__, order=())
+        rule(table, batch, ["1970-01-01"])
+        assert tuples(table.read(), "series_id") == [(n,) for n in range(400)]
+
+
 def test_a_repeated_or_earlier_run_writes_nothing(spark, inputs, tmp_path):
     store = Store.at(spark, tmp_path)
     refresh(inputs, store, AS_OF)

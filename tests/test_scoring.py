@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridframe.defaults import AS_OF
-from gridframe.models import features, queries, scoring
+from gridframe.models import features, queries, scoring, scoring_run
 from gridframe.models.lstm import ModelError, lstm_from_tensors, read_lstm
 from gridframe.plans.store import Store, as_stored
 from gridframe.schemas import SchemaError
@@ -105,14 +105,14 @@ def test_a_scoring_run_needs_one_whole_sequence(spark, small, tmp_path):
     store = Store.at(spark, tmp_path)
     rows = input_frame(spark, "stored_forecast", [{"date": hour(n)} for n in range(23)])
     store.forecast.append(as_stored(rows, AS_OF))
-    with pytest.raises(scoring.TooFewRowsError):
-        scoring.predict_run(store, AS_OF, read_lstm(spark, small))
+    with pytest.raises(scoring_run.TooFewRowsError):
+        scoring_run.predict_run(store, AS_OF, read_lstm(spark, small))
     assert not store.predictions.exists()
 
 
 def test_a_saved_scaler_follows_a_growing_or_rewritten_history(spark, tmp_path):
     def temperatures():
-        scaler = scoring.current_scaler(table, f"{tmp_path}/scaler")
+        scaler = scoring_run.current_scaler(table, f"{tmp_path}/scaler")
         return tuples(scaler, "temp_n", "temp_min", "temp_range")
 
     table = Store.at(spark, tmp_path).history
