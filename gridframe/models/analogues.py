@@ -13,7 +13,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gridframe.arrays import to_matrix
@@ -29,7 +29,7 @@ from gridframe.models.curves import (
 from gridframe.operators.dedupe import top_rows
 from gridframe.session import concurrently, materialize
 
-# Bounds the centres, at 1.5 MB, and the table of cell sizes. Both are broadcast.
+# Bounds the centres, at 1.5 MB, and the tables of cell sizes, which are all broadcast.
 MAX_CELLS = 8192
 # A cell with more days than this, on either side, is split over several tasks.
 DAYS_PER_TILE = 16384
@@ -75,7 +75,10 @@ def similar_days(
         spark,
         *(partial(materialize, df.withColumn("cell", own_cell("curve"))) for df in (past, coming)),
     )
-    near = materialize(top_rows(_search(coming, past, k), _FORECAST_DAY, _NEAREST_FIRST, k))
+    cells = materialize(
+        past.groupBy("cell").agg(_n_parts().alias("n_shards"), F.min("day").alias("first_day"))
+    )
+    near = materialize(top_rows(_search(coming, past, cells, k), _FORECAST_DAY, _NEAREST_FIRST, k))
     radii = near.where(F.col("position") == k).select(*_FORECAST_DAY, "distance")
     radius = F.coalesce(F.col("distance") * reach, F.lit(math.inf))
     reaching = materialize(
@@ -83,7 +86,8 @@ def similar_days(
             *_FORECAST_DAY, "curve", _cells_within(centres)("curve", "cell", radius).alias("cells")
         )
     )
-    farther = _search(reaching.withColumn("cell", F.explode("cells")).drop("cells"), past, k)
+    probes = reaching.withColumn("cell", F.explode("cells")).drop("cells")
+    farther = _search(probes, past, cells, k)
     matches = top_rows(near.drop("position").unionByName(farther), _FORECAST_DAY, _NEAREST_FIRST, k)
     return matches.select(*_FORECAST_DAY, "position", "match_series_id", "match_day", "distance")
 
@@ -123,26 +127,32 @@ def _cells_within(shared_centres: Broadcast) -> Callable:
     return cells_within
 
 
-def _search(probes: DataFrame, past: DataFrame, k: int) -> DataFrame:
-    """For each forecast day and `cell` in `probes`, its best `k` matches in every tile there."""
+def _search(probes: DataFrame, past: DataFrame, cells: DataFrame, k: int) -> DataFrame:
+    """For each forecast day and `cell` in `probes`, its best `k` matches in every tile there.
 
-    def parts(days: DataFrame, name: str) -> DataFrame:
-        return days.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {DAYS_PER_TILE})) AS {name}"))
+    A large cell's history days are split into shards and its probes into lanes. A tile is one lane
+    with one shard, and is all that a task holds at a time.
+    """
 
-    def tiled(days: DataFrame, day: str, own: str, other: str):
+    def tiled(days: DataFrame, day: str, own: str, other: str) -> GroupedData:
         return (
-            days.join(F.broadcast(tiling), "cell")
+            days.join(F.broadcast(lanes), "cell")
             .withColumn(own, F.expr(f"pmod(hash(series_id, {day}), n_{own}s)"))
             .withColumn(other, F.expr(f"explode(sequence(0, n_{other}s - 1))"))
             .groupBy("cell", "lane", "shard")
         )
 
-    tiling = materialize(parts(probes, "n_lanes").join(parts(past, "n_shards"), "cell"))
-    probe_tiles = tiled(probes, "forecast_day", "lane", "shard")
+    useful = probes.join(F.broadcast(cells), "cell").where("forecast_day > first_day")
+    lanes = materialize(useful.groupBy("cell", "n_shards").agg(_n_parts().alias("n_lanes")))
+    probe_tiles = tiled(useful.drop("n_shards"), "forecast_day", "lane", "shard")
     tiles = probe_tiles.cogroup(tiled(past, "day", "shard", "lane"))
     return tiles.applyInArrow(lambda left, right: _best_in_tile(left, right, k), _MATCH_SCHEMA)
 
 
+def _n_parts() -> Column:
+    return F.expr(f"int(ceil(count(*) / {DAYS_PER_TILE}))")
+
+
 def _best_in_tile(probes: pa.Table, past: pa.Table, k: int) -> pa.Table:
     """Each probe's `k` nearest earlier days, shortlisted by matrix product and then measured."""
     past = past.sort_by([("series_id", "ascending"), ("day", "ascending")])

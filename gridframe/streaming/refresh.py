@@ -1,10 +1,12 @@
 """The whole refresh, run continuously on the five raw feeds."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from gridframe.functions.clock import from_micros
+from gridframe.functions.clock import DAY, from_micros
 from gridframe.operators.dedupe import stack_labelled
-from gridframe.plans.refresh import refresh
+from gridframe.plans.refresh import catch_up
 from gridframe.plans.run_inputs import landed_inputs
 from gridframe.plans.store import Store
 from gridframe.schemas import RAW_FEEDS
@@ -22,7 +24,8 @@ class ContinuousRefresh(StreamJob):
 
     A run is as of the batch's newest publication, so the clock is the data's and a repeated batch
     repeats the same run. A row dated after its own file arrived does not move that clock. Rows that
-    come too late to advance it are landed, and count from the next run on.
+    come too late to advance it are landed, and count from the next run on. A run reaches back only
+    to yesterday, so after a longer pause one is first made for each day missed.
     """
 
     inputs = RAW_FEEDS
@@ -43,9 +46,14 @@ class ContinuousRefresh(StreamJob):
             (micros,) = batch.selectExpr(newest).first()
             self.landing.add({feed: batch.where(f"feed = '{feed}'") for feed in RAW_FEEDS}, step)
         if micros is not None:
-            as_of = from_micros(micros)
-            inputs = landed_inputs(self.landing, self.grid_series, [as_of], _LOOK_BACK_DAYS)
-            refresh(inputs, self.store, as_of)
+            instants = _runs_until(from_micros(micros), self.store.log.last_run())
+            inputs = landed_inputs(self.landing, self.grid_series, instants, _LOOK_BACK_DAYS)
+            catch_up(inputs, self.store, instants)
 
     def result(self) -> DataFrame:
         return self.store.read()
+
+
+def _runs_until(as_of: datetime, last_run: datetime | None) -> list[datetime]:
+    days_missed = 0 if last_run is None else (as_of - last_run) // DAY
+    return [*(last_run + days * DAY for days in range(1, days_missed + 1)), as_of]

@@ -5,6 +5,9 @@ from tests.boundary_tables import write_boundary_tables
 from tests.rough_tables import write_rough_copy
 from tests.support import sample_folder
 
+# The jobs are too short for the JVM's optimizing compiler to pay off.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -13,6 +16,7 @@ def spark():
         {
             "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": QUICK_START,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Australia/Lord_Howe",
             "spark.ui.showConsoleProgress": "false",
@@ -44,15 +48,10 @@ def small():
 
 
 @pytest.fixture(scope="session")
-def sample():
-    return sample_folder("sf0.01")
-
-
-@pytest.fixture(scope="session")
-def rough(sample, tmp_path_factory):
+def rough(tmp_path_factory):
     """The sample tables with far more wrong with them than usual."""
     folder = tmp_path_factory.mktemp("rough")
-    write_rough_copy(sample, folder)
+    write_rough_copy(sample_folder("sf0.01"), folder)
     return str(folder)
 
 

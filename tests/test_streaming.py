@@ -1,7 +1,7 @@
 """Streaming jobs after each batch, with late rows, and when they stop between two writes."""
 
 from datetime import timedelta
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pytest
@@ -151,7 +151,9 @@ def test_the_continuous_refresh_equals_batch_runs_at_the_same_instants(spark, sm
     streamed = queries.stream_refresh_tables(spark, small, ends=[AS_OF], out=f"{tmp_path}/stream")
     log = Store.at(spark, tmp_path / "stream").log.read()
     instants = [as_of for (as_of,) in tuples(log.select("as_of").distinct())]
-    assert len(instants) == 2 and AS_OF - timedelta(hours=1) < instants[0] <= AS_OF
+    assert AS_OF - timedelta(hours=1) < instants[0] <= AS_OF
+    assert instants[-1] - instants[0] > timedelta(days=2)
+    assert all(later - earlier <= timedelta(days=1) for earlier, later in pairwise(instants))
 
     store = Store.at(spark, tmp_path / "batch")
     catch_up(read_inputs(spark, small, REFRESH_INPUTS), store, instants)
