@@ -44,7 +44,7 @@ class StreamJob(ABC):
         """Process the Parquet files that arrive under `<inbox>/<input name>`.
 
         The query runs a batch `every` so often, such as "5 minutes". Without that, it processes
-        what has arrived and stops.
+        what has arrived and stops. A column that a file lacks reads as null.
         """
         streams = {name: self._read_stream(inbox, name) for name in self.inputs}
         trigger = {"processingTime": every} if every else {"availableNow": True}

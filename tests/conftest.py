@@ -5,9 +5,6 @@ from tests.boundary_tables import write_boundary_tables
 from tests.rough_tables import write_rough_copy
 from tests.support import sample_folder
 
-# The jobs are too short for the JVM's optimizing compiler to pay off.
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -16,7 +13,6 @@ def spark():
         {
             "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": QUICK_START,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Australia/Lord_Howe",
             "spark.ui.showConsoleProgress": "false",

@@ -63,6 +63,20 @@ def test_no_filter_repeats_a_json_parse(spark, small, explain):
     assert "from_json" in plan and not re.search("Filter .*from_json", plan)
 
 
+@pytest.mark.parametrize(
+    ("name", "column"),
+    [
+        ("score_history", "temp"),
+        ("fill_history_gaps", "temp"),
+        ("steepest_net_load_ramps", "system_total"),
+    ],
+)
+def test_branches_share_one_scan_of_the_measures(spark, small, settings, explain, name, column):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", explain(QUERIES[name](spark, small)))
+    assert sum(column in scan for scan in scans) == 1
+
+
 def test_a_hot_key_is_split_even_between_two_aggregations(spark, settings, explain):
     settings(
         {
