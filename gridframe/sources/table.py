@@ -122,9 +122,11 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced or unfinished writes. Ask only while no job writes the table."""
-        writes = self._folder.names("_data")
-        written = {folder for write in writes for folder in self._folders_of(write)}
-        return self._paths(sorted(written - set(self.version().folders)))
+        live = set(self.version().folders)
+        in_use = {folder.partition("/")[0] for folder in live}
+        replaced = {folder for write in in_use for folder in self._folders_of(write)} - live
+        abandoned = set(self._folder.names("_data")) - in_use
+        return self._paths(sorted(replaced | abandoned))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or those of some partitions. Later updates do not change the result."""

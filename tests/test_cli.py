@@ -1,16 +1,19 @@
 """The command line, from an empty store to an export."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from gridframe.catalog import QUERIES
 from gridframe.cli import main
 from gridframe.plans.store import Store
+from gridframe.schemas import RAW_FEEDS
 from gridframe.session import scratch_folder, shared_folder
-from tests.support import assert_same_table
+from tests.support import assert_same_table, tuples
 
 
 @pytest.fixture(autouse=True)
@@ -48,6 +51,25 @@ def test_a_run_from_landed_days_equals_one_from_the_whole_tables(spark, small, t
     assert_same_table(found, expected)
 
 
+def test_backfill_stream_and_consolidate_share_one_store(spark, small, tmp_path, capsys):
+    for feed in RAW_FEEDS:
+        (tmp_path / "inbox" / feed).mkdir(parents=True)
+        shutil.copy(f"{small}/{feed}.parquet", tmp_path / "inbox" / feed)
+    store = Store.at(spark, tmp_path / "store")
+    folders = ["--data", small, "--store", store.folder]
+    main(["backfill", *folders])
+    main(["stream", *folders, "--inbox", f"{tmp_path}/inbox"])
+    assert store.log.last_run() is not None
+
+    store.history.append(store.history.read().withColumn("series_id", -F.col("series_id")))
+    hours = tuples(store.history.read(), "series_id", "date")
+    earlier_writes = set(map(str, Path(store.history.path, "_data").iterdir()))
+    main(["consolidate", "--table", store.history.path])
+    main(["unused", "--table", store.history.path])
+    assert set(capsys.readouterr().out.splitlines()) == earlier_writes
+    assert tuples(store.history.read(), "series_id", "date") == hours == sorted(set(hours))
+
+
 def test_a_query_is_written_to_a_new_folder(spark, small, tmp_path):
     target = f"{tmp_path}/result"
     main(["query", "load_feed", "--data", small, "--as-of", "2025-11-03T20:30Z", "--to", target])

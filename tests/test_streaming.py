@@ -1,5 +1,6 @@
 """Streaming jobs after each batch, with late rows, and when they stop between two writes."""
 
+import os
 from datetime import timedelta
 from itertools import count, pairwise
 
@@ -62,6 +63,23 @@ def test_a_revision_replaces_a_reading_and_can_remove_its_hour(spark, tmp_path,
     assert tuples(deliver(job, revisions, stop="readings"), *columns) == [(hour(0), 2, 30)]
 
 
+def test_a_running_stream_takes_files_however_old_they_are(spark, tmp_path):
+    job = HourlyRenewables(spark, tmp_path)
+    (name,) = job.inputs
+    inbox = tmp_path / "inbox"
+    (inbox / name).mkdir(parents=True)
+    query = job.start(str(inbox), every="1 second")
+    try:
+        for n, written_at in enumerate([hour(0), hour(-24 * 400)]):
+            write_input(tmp_path / "download", name, [reading(n)])
+            os.utime(tmp_path / "download" / f"{name}.parquet", (0, written_at.timestamp()))
+            (tmp_path / "download").rename(inbox / name / str(n))
+            query.processAllAvailable()
+            assert job.result().count() == n + 1
+    finally:
+        query.stop()
+
+
 def test_a_repeated_batch_does_not_count_its_prices_twice(spark, tmp_path, deliver):
     def price(market, spp):
         times = {"price_time": hour(0), "publish_time": hour(0)}

@@ -41,7 +41,16 @@ def test_a_table_can_be_rewritten_from_itself_while_readers_keep_their_version(t
     table.overwrite(before.selectExpr("value + 1 AS value", "'b' AS part"))
     assert (tuples(before), tuples(table.read())) == ([(1, "a")], [(2, "b")])
     (unused,) = table.unused_folders()
-    assert unused.endswith("part=a") and list(Path(unused).glob("*.parquet"))
+    assert list(Path(unused).glob("part=a/*.parquet"))
+
+
+def test_replaced_partitions_and_killed_writes_are_unused(table, rows):
+    table.append(rows((1, "a"), (2, "b")))
+    replaced = table.data_folders()[0]
+    table.replace(rows((3, "a")))
+    killed = Path(table.path) / "_data" / "write=killed"
+    (killed / "_temporary").mkdir(parents=True)
+    assert set(table.unused_folders()) == {replaced, str(killed)}
 
 
 def test_a_failed_write_changes_nothing(spark, table, rows):
