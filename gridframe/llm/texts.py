@@ -68,6 +68,12 @@ class Texts:
         starts, ends = edges[::2].copy(), edges[1::2].copy()
         return Words(starts, ends, np.searchsorted(starts, self.bounds))
 
+    def strings(self, starts: np.ndarray, ends: np.ndarray) -> pa.StringArray:
+        """The text in each range of bytes."""
+        offsets = bounds_of(ends - starts).astype(np.int32)
+        data = self.bytes[ranges(starts, ends - starts)]
+        return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data))
+
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of every byte in each range, read eight bytes at a time."""
         eights = np.ndarray(len(self.raw) + 1, "<u8", self.raw + bytes(8), strides=(1,))
