@@ -4,14 +4,30 @@ They return compact reports: counts and digests in place of texts, spans and tok
 operators leave a fifth of the documents out of training, and mark these as `held_out`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridframe.llm import language_id, line_dedup, secret_scan
+from gridframe.llm import (
+    decontamination,
+    language_id,
+    line_dedup,
+    packing,
+    pii,
+    ppm,
+    quality,
+    secret_scan,
+    simhash,
+    text_scoring,
+    tokenization,
+    toxicity,
+)
 from gridframe.llm.tables import with_verdicts
 
+SEQUENCE_TOKENS = 1024
+END_OF_DOCUMENT_ID = 2
+
 _FOLDS = 5
 
 
@@ -29,7 +45,71 @@ def held_out(fold: int) -> Column:
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in every document: known shapes, and other strings of high entropy."""
     found = secret_scan.scan_secrets(read_table(spark, data_dir, "documents"))
-    return _span_report(found, [shape.kind for shape in secret_scan.SHAPES])
+    kinds = [shape.kind for shape in secret_scan.SHAPES]
+    return _span_report(found, kinds, lambda span: span["entropy"].isNull())
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Well-formed personal identifiers in every document, and others that their contexts reveal."""
+    found = pii.extract_personal_data(read_table(spark, data_dir, "documents")).documents
+    return _span_report(found, [kind.name for kind in pii.KINDS], lambda span: span["is_seed"])
+
+
+def score_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a PPM byte model, beside a word-count baseline."""
+    docs = read_table(spark, data_dir, "documents")
+    training = docs.where(~held_out(1))
+    unigrams, train_tokens = text_scoring.train_unigrams(training)
+    scores = text_scoring.score_texts(docs, {"words": unigrams, "ppm": ppm.train_ppm(training)})
+    return scores.select(
+        "doc_id",
+        held_out(1),
+        F.col("words.n").alias("n_tokens"),
+        "words.n_known",
+        F.lit(train_tokens).cast("long").alias("train_tokens"),
+        F.col("words.log10_p").alias("base_score"),
+        F.col("ppm.log10_p").alias("score"),
+        F.expr("-ppm.log10_p * log2(10) / ppm.n").alias("bits_per_byte"),
+    )
+
+
+def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document passes quality rules that provably keep most good ones per language."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    failed_rules = F.array_join("failed_rules", ",").alias("failed_rules")
+    judged = quality.judge_quality(docs, labels).documents
+    return judged.select("doc_id", *counts, "base_failed", "kept", failed_rules)
+
+
+def find_benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in passages of `benchmark`, and of which items."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return decontamination.find_overlaps(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(items, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, by its nearest labelled examples."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model = toxicity.fit_toxicity(docs, labels.where(~held_out(0)))
+    evidence = F.transform(
+        "evidence", lambda near: F.format_string("%d:%d:%.3f", near.doc_id, near.toxic, near.cosine)
+    )
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        held_out(0),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.array_join(evidence, ",").alias("evidence"),
+    )
 
 
 def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,11 +134,34 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return guesses.select("doc_id", held_out(0), "lang_pred", "score")
 
 
-def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
-    """Counts and a digest of the spans of `base_kinds`, and all spans as `kind:start:end`."""
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint, and the smallest id in its group of near copies."""
+    groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    fingerprint = F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint")
+    return groups.select("doc_id", fingerprint, "component_id")
+
+
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in training sequences of 1,024 tokens."""
+    return packing_manifest(read_table(spark, data_dir, "documents"))
+
+
+def packing_manifest(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """Tokenize and pack `docs`, with a checksum of each piece's ids in place of the ids."""
+    tokenizer_file = tokenizer_file or tokenization.default_tokenizer_file()
+    pieces = tokenization.tokenize_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
+    checked = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.pack_pieces(checked, SEQUENCE_TOKENS)
+
+
+def _span_report(
+    found: DataFrame, kinds: Sequence[str], is_base: Callable[[Column], Column]
+) -> DataFrame:
+    """Counts and a digest of the spans that fixed patterns found, and all as `kind:start:end`."""
+    base = F.filter("spans", is_base)
 
-    def of_kind(*kinds: str) -> Column:
-        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long")
 
     def listed(spans: Column) -> Column:
         labels = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
@@ -66,7 +169,7 @@ def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
 
     return found.select(
         "doc_id",
-        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
-        F.sha2(listed(of_kind(*base_kinds)), 256).alias("base_sha256"),
+        *(count(kind).alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(base), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
