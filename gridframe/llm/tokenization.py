@@ -1,22 +1,23 @@
 """Turning documents into pieces of token ids that each fit one training sequence."""
 
-import json
 import os
-from collections.abc import Iterator
+import string
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from gridframe.llm.texts import Texts, bounds_of, chunks, owners, ranges
 
 ID_TYPE = np.dtype("<u4")
 
-_CHUNK_BYTES = 2 << 20
-_CACHE_BYTES = 96 << 20
-_CACHE_ENTRY_BYTES = 150
+_CHUNK_BYTES = 4 << 20
+_CACHE_BYTES = 32 << 20
+_LETTERS = set(string.ascii_letters.encode())
 # The bytes with which a Unicode white-space character can start in UTF-8.
 _SPACE_LEADS = {*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3}
 _PIECE_COLUMNS = {"doc_id": "long", "piece": "int", "start": "long", "length": "long"}
@@ -56,58 +57,74 @@ class _WordEncoder:
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._word_leads = _word_leads(json.loads(vocabulary))
-        self._end = np.array([end_id], ID_TYPE).tobytes()
-        self._cache: dict[str, bytes] = {}
-        self._cached_bytes = 0
+        self._end = _id_runs(np.array([end_id], ID_TYPE), [1])
+        self._forget()
 
     def encode(self, texts: Texts) -> tuple[pa.Buffer, np.ndarray]:
         """All texts' ids in one buffer, and how many each text has."""
-        cut = np.zeros(len(texts.raw) + 1, bool)
-        cut[:-2] = (texts.bytes[:-1] == ord(" ")) & texts.marks(self._word_leads)[1:]
-        cut[texts.bounds] = cut[texts.bounds[1:] - 1] = True
-        edges = np.flatnonzero(cut).astype(np.int32)
+        if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
+            self._forget()
+        cuts = _safe_cuts(texts, self._tokenizer)
+        cuts[texts.bounds] = cuts[texts.bounds[1:] - 1] = True
+        edges = np.flatnonzero(cuts).astype(np.int32)
         buffers = pa.py_buffer(edges), pa.py_buffer(texts.raw)
-        words = pa.StringArray.from_buffers(len(edges) - 1, *buffers).dictionary_encode()
+        places = self._learn(pa.StringArray.from_buffers(len(edges) - 1, *buffers))
 
         # Each text's closing newline is a word of its own, which stands for the end token.
         first_words = np.searchsorted(edges, texts.bounds)
-        indices = words.indices.to_numpy().copy()
-        indices[first_words[1:] - 1] = len(words.dictionary)
-        distinct = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids = pa.array([*distinct, self._end], pa.large_binary()).take(indices)
-        _, offsets, data = ids.buffers()
-        return data, np.diff(np.frombuffer(offsets, np.int64)[first_words]) // ID_TYPE.itemsize
-
-    def _ids_of(self, words: list[str]) -> list[bytes]:
-        if self._cached_bytes > _CACHE_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        if new := [word for word in words if word not in self._cache]:
+        places[first_words[1:] - 1] = len(self._ids)
+        _, offsets, data = pa.concat_arrays([self._ids, self._end]).take(places).buffers()
+        return data, np.diff(np.frombuffer(offsets, np.int32)[first_words]) // ID_TYPE.itemsize
+
+    def _learn(self, words: pa.StringArray) -> np.ndarray:
+        """Encode the words that are new, and return each word's place among the known ones."""
+        n_known = len(self._words)
+        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
+        if new := coded.dictionary[n_known:].to_numpy(zero_copy_only=False).tolist():
             encoded = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            raw = np.array(encoded.ids, ID_TYPE).tobytes()
             counts = np.bincount(np.array(encoded.word_ids, np.intp), minlength=len(new))
-            edges = (ID_TYPE.itemsize * bounds_of(counts)).tolist()
-            self._cache.update(zip(new, [raw[a:b] for a, b in zip(edges, edges[1:])]))
-            self._cached_bytes += _CACHE_ENTRY_BYTES * len(new) + 2 * len(raw)
-        return list(map(self._cache.get, words))
+            new_ids = _id_runs(np.array(encoded.ids, ID_TYPE), counts)
+            self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids, new_ids])
+        return coded.indices[n_known:].to_numpy().copy()
 
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
-def _word_leads(config: dict) -> bytes:
-    """Marks the bytes that, after a space, start a word whose ids do not depend on its neighbours.
 
-    The byte-level pre-tokenizer always splits before a space that precedes other than white space.
-    Of any other kind of tokenizer that is not known, so it gets whole texts.
+def _safe_cuts(texts: Texts, tokenizer: Tokenizer) -> np.ndarray:
+    """Marks the bytes before which a text can be cut without changing its ids.
+
+    The byte-level pre-tokenizer always splits where letters end, before the last white space ahead
+    of other text, and after it unless it is a space. Any other kind of tokenizer gets whole texts.
     """
-    splitter, added = config["pre_tokenizer"] or {}, config["added_tokens"]
-    splits_at_spaces = (
-        config["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not any(" " in token["content"] or token["rstrip"] for token in added)
-    )
-    unsafe = _SPACE_LEADS | {token["content"].encode()[0] for token in added}
-    return bytes(splits_at_spaces and byte not in unsafe for byte in range(256))
+    cuts = np.zeros(len(texts.raw) + 1, bool)
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    reserved = set("".join(token.content for token in added).encode())
+    if (
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and reserved.isdisjoint(b" \n")
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+    ):
+
+        def among(values: set[int]) -> np.ndarray:
+            return texts.marks(bytes(byte in values for byte in range(256)))
+
+        cuts[1:-1] = among(_LETTERS)[:-1] & among(set(range(0x80)) - _LETTERS - reserved)[1:]
+        text_follows = ~among(_SPACE_LEADS | {token.content.encode()[0] for token in added})[1:]
+        last_newline = (texts.bytes[:-1] == ord("\n")) & text_follows
+        cuts[:-2] |= (texts.bytes[:-1] == ord(" ")) & text_follows | last_newline
+        cuts[1:-1] |= last_newline
+    return cuts
+
+
+def _id_runs(ids: np.ndarray | pa.Buffer, counts: Sequence[int]) -> pa.BinaryArray:
+    """Consecutive runs of `counts` ids, each as one binary value."""
+    offsets = (ID_TYPE.itemsize * bounds_of(counts)).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.binary(), len(counts), buffers)
 
 
 def _pieces(doc_ids: pa.Array, ids: pa.Buffer, counts: np.ndarray, capacity: int) -> pa.RecordBatch:
@@ -115,7 +132,5 @@ def _pieces(doc_ids: pa.Array, ids: pa.Buffer, counts: np.ndarray, capacity: int
     doc, piece = owners(n_pieces), ranges(0, n_pieces)
     end = counts[doc] - capacity * (n_pieces[doc] - 1 - piece)
     length = np.minimum(end, capacity)
-    offsets = pa.py_buffer((ID_TYPE.itemsize * bounds_of(length)).astype(np.int32))
-    cut_ids = pa.Array.from_buffers(pa.binary(), len(piece), [None, offsets, ids])
-    columns = [doc_ids.take(doc), piece.astype(np.int32), end - length, length, cut_ids]
-    return pa.record_batch(columns, [*_PIECE_COLUMNS, "ids"])
+    columns = [doc_ids.take(doc), piece.astype(np.int32), end - length, length]
+    return pa.record_batch([*columns, _id_runs(ids, length)], [*_PIECE_COLUMNS, "ids"])
