@@ -61,7 +61,7 @@ CHARACTER_CLASSES = (
 ALLOW_LIST = (
     r"^[A-Z]?[a-z/_+-]++$",
     r"^[A-Z/_+-]++$",
-    r"^(?:[A-Z]?[a-z]{3,}+|[0-9]{1,4}+(?![0-9])|[/_-])++$",
+    r"^(?:[A-Za-z][a-z]{2,}+|[0-9]{1,4}+(?![0-9])|[/_-])++$",
     r"^[0-9/_+-]++$",
     r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
     r"^sha(?:1|256|384|512)-",
