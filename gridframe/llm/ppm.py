@@ -45,7 +45,7 @@ def train_ppm(docs: DataFrame, order: int = 4) -> TextModel:
     trie = staged(_with_estimates(_trie_counts(count_keys(docs, cut), order)), "ppm-trie")
     key = (F.shiftleft("context", _SYMBOL_BITS) + F.col("symbol")).alias("key")
     seen = trie.where(F.col("depth") == order).select(key, "n", "log10_p")
-    return TextModel(cut, seen, partial(_look_up, trie=trie, order=order))
+    return TextModel(cut, seen, partial(_look_up, seen=seen, trie=trie, order=order))
 
 
 def _symbols_in_context(texts: Texts, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -110,23 +110,21 @@ def _with_estimates(counts: DataFrame) -> DataFrame:
     )
 
 
-def _look_up(keys: DataFrame, trie: DataFrame, order: int) -> DataFrame:
+def _look_up(keys: DataFrame, seen: DataFrame, trie: DataFrame, order: int) -> DataFrame:
+    """A key that training has seen needs no escape, so only the others walk the trie."""
+    unseen = keys.select("key").distinct().join(seen, "key", "left_anti")
+    escaped = staged(_after_escapes(unseen, trie, order), "ppm-unseen-keys")
+    known = seen.select("key", "log10_p", F.lit(True).alias("known"))
+    return keys.join(known.unionByName(escaped.withColumn("known", F.lit(False))), "key")
+
+
+def _after_escapes(keys: DataFrame, trie: DataFrame, order: int) -> DataFrame:
     """Start from the uniform probability; add each seen context's escape and each entry's gain."""
     escapes = trie.where("first").select("depth", "context", F.lit(_ESCAPE), "escape")
     terms = trie.select(*_ENTRY, F.col("gain").alias("term")).union(escapes)
-    steps = _paths(keys.select("key").distinct(), order).withColumn(
-        "symbol", F.explode(F.array("symbol", F.lit(_ESCAPE)))
-    )
+    steps = _paths(keys, order).withColumn("symbol", F.explode(F.array("symbol", F.lit(_ESCAPE))))
     shallow = F.col("depth") <= _SHALLOW_DEPTH
     near_root = steps.where(shallow).join(F.broadcast(terms.where(shallow)), _ENTRY, "left")
     deeper = steps.where(~shallow).join(terms.where(~shallow), _ENTRY)
-    in_full_context = (F.col("depth") == order) & (F.col("symbol") != _ESCAPE)
-    probabilities = (
-        near_root.unionByName(deeper)
-        .groupBy("key")
-        .agg(
-            (F.coalesce(F.sum("term"), F.lit(0.0)) - math.log10(_SYMBOLS)).alias("log10_p"),
-            F.bool_or(in_full_context & F.col("term").isNotNull()).alias("known"),
-        )
-    )
-    return keys.join(staged(probabilities, "ppm-rare-keys"), "key")
+    log10_p = F.coalesce(F.sum("term"), F.lit(0.0)) - math.log10(_SYMBOLS)
+    return near_root.unionByName(deeper).groupBy("key").agg(log10_p.alias("log10_p"))
