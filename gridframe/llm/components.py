@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridframe.llm.tables import staged
+from gridframe.operators.joins import lookup
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -11,7 +12,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     `links` has two columns, the ends of a link in either order. The number of passes grows with
     the logarithm of a component's size. No step gathers a node's neighbours: they are reduced to
-    their minimum on the map side. Each pass ends in a table, which cuts the lineage.
+    their minimum on the map side, and joined back so that a hot node can be split. Each pass ends
+    in a table, which cuts the lineage.
     """
     ends = F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root")
     edges = staged(links.select(*ends).where("node != root").distinct(), "links")
@@ -23,7 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each node's larger neighbours to its smallest one."""
     lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
-    moved = edges.join(lowest.withColumnRenamed("node", "root"), "root", "left")
+    moved = lookup(edges, lowest.withColumnRenamed("node", "root"), ["root"], "left")
     return moved.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
@@ -31,7 +33,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node, and its other smaller neighbours, to its smallest neighbour."""
     lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
     node = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(lowest, "node").select(node, "lowest").toDF("node", "root").distinct()
+    return lookup(edges, lowest, ["node"]).select(node, "lowest").toDF("node", "root").distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

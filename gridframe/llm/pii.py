@@ -19,6 +19,7 @@ from gridframe.llm.columns import in_reading_order
 from gridframe.llm.pii_mentions import KINDS, TRIGGER, find_mentions
 from gridframe.llm.tables import staged, staged_with_row_ids
 from gridframe.llm.texts import map_texts
+from gridframe.operators.joins import lookup
 
 # `instance` is a hash of the identifier, so that the graph does not hold the values.
 _MENTIONS = (
@@ -94,7 +95,7 @@ def _bootstrap(
     edges = staged(edges.distinct(), "pattern-graph")
     sizes = edges.groupBy("pattern").agg(F.count("*").alias("n_instances"))
     can_be_trusted = _lower_bound(F.col("n_instances"), F.col("n_instances")) >= min_confidence
-    edges = staged(edges.join(sizes.where(can_be_trusted), "pattern"), "supported-graph")
+    edges = staged(lookup(edges, sizes.where(can_be_trusted), ["pattern"]), "supported-graph")
 
     candidates = edges.where(~F.col("is_seed"))
     votes = seed_votes = edges.where("is_seed").withColumns(

@@ -10,6 +10,7 @@ from gridframe.llm.components import connected_components
 from gridframe.llm.hamming_join import hamming_links
 from gridframe.llm.tables import join_side, staged, text_hash, with_verdicts
 from gridframe.llm.texts import NOT_BLANK, Texts, bounds_of, map_texts, owners, ranges
+from gridframe.operators.joins import lookup
 
 _SEED = 42
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
@@ -52,7 +53,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
         .agg(F.min("first").alias("leader"), F.sum("n").alias("group_rows"))
         .where(F.col("group_rows") > 1)
     )
-    grouped = members.join(groups, "root").select("fingerprint", "leader", "group_rows")
+    grouped = lookup(members, groups, ["root"]).select("fingerprint", "leader", "group_rows")
     leader = F.coalesce("leader", own)
     return rows.join(join_side(grouped, "groups"), "fingerprint", "left").select(
         *rows.columns,
