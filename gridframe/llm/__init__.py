@@ -4,6 +4,7 @@ Every operator takes `docs`, a DataFrame with a bigint `doc_id` and a string `te
 docstring says otherwise:
 
 - a null text counts as empty, and a text of any length is read whole;
+- bytes that are not valid UTF-8 count as U+FFFD wherever characters matter;
 - `doc_id` may be null or repeated, and every input row gets its own result;
 - other columns are ignored or passed through untouched, whatever their names;
 - an empty table gives an empty result with the usual columns.

@@ -1,4 +1,4 @@
-"""Column expressions over arrays that stay linear, or nearly so, in very long documents."""
+"""Column expressions that stay linear, or nearly so, in very long documents."""
 
 from collections.abc import Callable, Sequence
 
@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def valid_text() -> Column:
+    """`text` with U+FFFD for bytes that are not UTF-8, which Spark stores but Python refuses."""
+    return F.make_valid_utf8("text").alias("text")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` computed once even where `body` uses it inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

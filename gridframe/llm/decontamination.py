@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridframe.llm.columns import let, run_edges
+from gridframe.llm.columns import let, run_edges, valid_text
 from gridframe.llm.tables import join_side, staged, staged_with_row_ids, text_hash, with_verdicts
 from gridframe.llm.texts import (
     ALPHANUMERIC,
@@ -64,7 +64,7 @@ def find_overlaps(
         return (bitmap.value[bit >> 3] >> (bit & 7) & 1).astype(bool)
 
     scanned = map_texts(
-        docs.select("doc_id", text_hash(), "text"),
+        docs.select("doc_id", text_hash(), valid_text()),
         lambda texts: _winnow_texts(texts, widths, gram_words, may_be_tested),
         _WINNOWED,
     )
@@ -152,7 +152,7 @@ def _winnow_texts(
 def _test_fingerprints(benchmark: DataFrame, window_words: int, gram_words: int) -> DataFrame:
     """Each item's fingerprints, for the longest window that fits in it."""
     widths = range(1, window_words + 1)
-    items = benchmark.select("item_id", "text")
+    items = benchmark.select("item_id", valid_text())
     return (
         map_texts(items, lambda texts: _winnow_texts(texts, widths, gram_words), _WINNOWED)
         .select("item_id", "n_words", F.inline("fingerprints"))

@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridframe.llm.columns import valid_text
 from gridframe.llm.texts import Texts, chunk_slices, chunks, mix, owners
 
 UNDETERMINED = "und"
@@ -123,7 +124,7 @@ def learn_languages(
 
     learned = (
         examples.where(F.col("lang").isNotNull())
-        .select("lang", "text")
+        .select("lang", valid_text())
         .mapInArrow(bundle, "lang string, dimension long, total long")
         .groupBy("lang", "dimension")
         .agg(F.sum("total").alias("total"))
@@ -182,7 +183,7 @@ def _guess(spark: SparkSession, model: LanguageModel) -> Column:
         columns = [pa.array(names).take(best), scores]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
 
-    return guess("text")
+    return guess(valid_text())
 
 
 def _unit_rows(vectors: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from gridframe.llm.columns import in_reading_order
+from gridframe.llm.columns import in_reading_order, valid_text
 from gridframe.llm.pii_mentions import KINDS, TRIGGER, find_mentions
 from gridframe.llm.tables import staged, staged_with_row_ids
 from gridframe.llm.texts import map_texts
@@ -55,7 +55,7 @@ def extract_personal_data(
     has no spans, and a text of any length is read whole. Null ids and repeated rows come back as
     they are, other columns are ignored, and no rows give no rows.
     """
-    scanned = map_texts(docs.select("doc_id", "text"), _scan, _MENTIONS)
+    scanned = map_texts(docs.select("doc_id", valid_text()), _scan, _MENTIONS)
     scanned = staged_with_row_ids(scanned, "mentions")
     mentions = scanned.select("row", F.inline("mentions"))
     patterns, discovered = _bootstrap(mentions, min_confidence, max_iterations)

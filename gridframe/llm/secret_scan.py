@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridframe.llm.columns import in_reading_order, let, running
+from gridframe.llm.columns import in_reading_order, let, running, valid_text
 
 
 class Shape(NamedTuple):
@@ -87,7 +87,7 @@ def scan_secrets(
     A null or empty text has no spans, and a text of any length is scanned whole. Null ids and
     repeated rows come back as they are, other columns are ignored, and no rows give no rows.
     """
-    text = F.coalesce("text", F.lit(""))
+    text = F.coalesce(valid_text(), F.lit(""))
     lengths = [shape.min_chars for shape in shapes if shape.one_word] + [c.window for c in classes]
 
     def find(long_words: Column) -> Column:

@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridframe.llm.columns import valid_text
 from gridframe.llm.texts import ALPHANUMERIC, Texts, chunks, mix
 
 _STEM_BYTES = 5
@@ -57,7 +58,7 @@ def learn_vocabulary(docs: DataFrame, examples: DataFrame, max_terms: int) -> Vo
             totals[-1] += len(chunk)
         yield pa.record_batch({"term": np.flatnonzero(totals), "n": totals[totals > 0]})
 
-    partial = docs.select("text").mapInArrow(count, "term long, n long")
+    partial = docs.select(valid_text()).mapInArrow(count, "term long, n long")
     terms, counts = partial.groupBy("term").agg(F.sum("n")).toArrow().columns
     smoothed = np.ones(len(hashes) + 1)
     smoothed[terms.to_numpy()] += counts.to_numpy()
@@ -105,7 +106,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pd.Index:
     g = 2 * (apart - log_likelihood(n_0 + n_1, sizes[0] + sizes[1]))
     shares = n_0 / sizes[0], n_1 / sizes[1]
     chosen = (
-        examples.select("text", "label")
+        examples.select(valid_text(), "label")
         .mapInArrow(_class_counts, "hash long, n_0 long, n_1 long")
         .groupBy("hash")
         .agg(F.sum(n_0).alias("n_0"), F.sum(n_1).alias("n_1"))

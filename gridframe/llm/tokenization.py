@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from gridframe.llm.columns import valid_text
 from gridframe.llm.texts import Texts, bounds_of, chunks, owners, ranges
 
 ID_TYPE = np.dtype("<u4")
@@ -46,7 +47,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
             yield _pieces(chunk["doc_id"], *encoder.encode(Texts(chunk["text"])), capacity)
 
     schema = ", ".join(f"{name} {kind}" for name, kind in _PIECE_COLUMNS.items())
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
+    texts = docs.select(docs["doc_id"].cast("long"), valid_text())
     return texts.mapInArrow(tokenize, f"{schema}, ids binary")
 
 

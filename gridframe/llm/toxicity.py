@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridframe.llm.block_max import BlockMaxIndex
+from gridframe.llm.columns import valid_text
 from gridframe.llm.tables import join_side, staged, text_hash
 from gridframe.llm.texts import lists_by_row, map_texts, owners
 from gridframe.llm.tfidf import Vocabulary, learn_vocabulary
@@ -77,7 +78,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     no rows.
     """
     log_odds = sum(weight * vote for weight, vote in zip(model.curve, _votes()))
-    found = _with_evidence(docs.select("doc_id", "text"), model)
+    found = _with_evidence(docs.select("doc_id", valid_text()), model)
     return found.select("doc_id", (1 / (1 + F.exp(-log_odds))).alias("score"), "evidence")
 
 
@@ -88,7 +89,7 @@ def _sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> D
     # Thinning to about twice the sample first keeps the top-k that follows small.
     place = F.pmod(F.xxhash64("doc_id"), F.lit(max(known.count(), 1)))
     chosen = known.where(place < 2 * max_examples).orderBy(place, "doc_id").limit(max_examples)
-    texts = docs.select("doc_id", "text").join(join_side(chosen, "sampled-labels"), "doc_id")
+    texts = docs.select("doc_id", valid_text()).join(join_side(chosen, "sampled-labels"), "doc_id")
     examples = (
         texts.groupBy("doc_id", "label")
         .agg(F.min_by("text", F.xxhash64("text")).alias("text"))
