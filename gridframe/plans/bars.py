@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridframe.functions.clock import FEATURE_ZONE, as_utc, floor_hour, format_instant
+from gridframe.functions.clock import FEATURE_ZONE, HOUR, as_utc, floor_hour, format_instant
 from gridframe.functions.time_text import parse_instant, parse_wall_clock
 from gridframe.operators.dedupe import stack
 from gridframe.operators.evaluation import with_computed
@@ -75,7 +75,10 @@ def regular_price_series(
     prices = fill_hourly(hours, ["ticker"], ["price"], grid).select(
         "ticker", format_instant("date", "UTC").alias("date"), "price"
     )
-    unfilled = prices.selectExpr("ticker", "bigint(price IS NULL) AS n_null_prices")
+    # One known price fills a ticker's whole grid, so the fill need not be run to count the gaps.
+    n_hours = (grid[1] - grid[0]) // HOUR + 1
+    n_null_prices = F.expr(f"if(count(price) = 0, {n_hours}L, 0L) AS n_null_prices")
+    unfilled = hours.where("date IS NOT NULL").groupBy("ticker").agg(n_null_prices)
     counts = ("n_unreadable", "n_crowded_hours", "n_null_prices")
     faults = (
         stack([suspect, unfilled])

@@ -25,6 +25,8 @@ from gridframe.sources.weather import distinct_responses, hour_elements, parse_r
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
 
+_COPIES_PER_PART = 65_536
+
 
 def classify_rows(rows: DataFrame, feed: str, grid_series: DataFrame) -> DataFrame:
     """Add to a flat feed's rows their `status`, and in `n_rows` how many rows each stands for.
@@ -72,7 +74,7 @@ def validate_feeds(inputs: Inputs, folder: str) -> DataFrame:
     """Check the four flat feeds, and count their rows per `feed`, series and `status`.
 
     Each feed is written to a table `<folder>/<feed>` with two partitions: `accepted`, the rows that
-    are `ok`, and `quarantined`, all others with their status.
+    are `ok`, and `quarantined`, all others with their status, one for each rejected row.
     """
 
     def check(feed: str) -> DataFrame:
@@ -81,6 +83,7 @@ def validate_feeds(inputs: Inputs, folder: str) -> DataFrame:
         )
         table = Table.like(rows, f"{folder}/{feed}", partition="verdict")
         table.replace(rows, [ACCEPTED, QUARANTINED])
+        table.replace(_unfolded(table.read([QUARANTINED])), [QUARANTINED])
         return table.read().selectExpr(*SERIES, "status", "n_rows", f"{FEED_TIMES[feed]} AS time")
 
     spark = inputs["grid_series"].sparkSession
@@ -96,6 +99,14 @@ def validate_feeds(inputs: Inputs, folder: str) -> DataFrame:
     )
 
 
+def _unfolded(rows: DataFrame) -> DataFrame:
+    """Each row `n_rows` times over. Very many copies of one row are made in several tasks."""
+    parts = F.expr(f"explode(sequence(n_rows, 1L, -{_COPIES_PER_PART}L))")
+    copies = F.expr(f"explode(array_repeat(1L, int(least(_left, {_COPIES_PER_PART}))))")
+    spread = rows.withColumn("_left", parts).repartition("row_id", "_left")
+    return spread.withColumn("n_rows", copies).drop("_left")
+
+
 def inspect_responses(responses: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Each weather response's `status` and counts of its days, hours and faulty hours.
 
