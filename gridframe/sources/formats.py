@@ -1,7 +1,7 @@
 """The file formats, with the options under which every value survives being written and read."""
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 _CSV = {
     "timeZone": "UTC",
@@ -30,6 +30,9 @@ FILE_FORMATS = tuple(_READ_OPTIONS)
 def reader(spark: SparkSession, file_format: str, schema: StructType) -> DataFrameReader:
     """A reader that fails on a bad value or a wrong CSV header. Times without an offset are UTC."""
     options = _READ_OPTIONS[file_format]
+    if file_format == "csv" and StringType() not in (field.dataType for field in schema):
+        # Only text can hold a line break. Without any, several tasks can share a large file.
+        options = {**options, "multiLine": False, "columnPruning": False}
     return spark.read.format(file_format).schema(schema).options(mode="FAILFAST", **options)
 
 
