@@ -4,24 +4,25 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timezone
 
 from gridframe.catalog import QUERIES
-from gridframe.functions.clock import DAY, require_instant
+from gridframe.functions.clock import require_instant
 from gridframe.models.load_model import LoadModel
 from gridframe.models.lstm import ModelError, read_lstm
 from gridframe.models.scoring_run import TooFewRowsError, predict_run, predict_run_with
 from gridframe.models.trainable import TRAINABLE
+from gridframe.plans.adoption import adopt_csv_tables, land_weather_files
 from gridframe.plans.features import PAST_INPUTS, RUN_INPUTS
 from gridframe.plans.history import backfill
 from gridframe.plans.refresh import catch_up
-from gridframe.plans.run_inputs import landed_inputs, published_since
+from gridframe.plans.run_inputs import refresh_from_landing
 from gridframe.plans.store import STARTING_INPUTS, Store
-from gridframe.schemas import FORECAST_VALUES, HISTORY_VALUES, RAW_FEEDS, SchemaError
+from gridframe.schemas import FLAT_FEEDS, FORECAST_VALUES, HISTORY_VALUES, RAW_FEEDS, SchemaError
 from gridframe.session import build_session
 from gridframe.sources.history_csv import export_csv
 from gridframe.sources.inputs import read_input, read_inputs
-from gridframe.sources.landing import PARQUET_FORMATS, Landing
+from gridframe.sources.landing import RunLanding
 from gridframe.sources.table import Table
 from gridframe.streaming.refresh import ContinuousRefresh
 
@@ -30,6 +31,7 @@ _FOLDERS = {
     "data": "folder of input tables, each as <name>.parquet, .csv or .json",
     "store": "folder of the stored tables",
     "inbox": "folder in which each feed's Parquet files arrive, under the feed's name",
+    "csv": "folder of 25-column files, as <history or forecast>/series_id=<id>/<any name>",
     "to": "folder to write to",
     "table": "folder of one stored table",
 }
@@ -54,25 +56,31 @@ def instant(text: str) -> datetime:
 def _land(arguments: argparse.Namespace) -> None:
     """Land the raw feeds as Parquet, in one folder per day; a day landed before is replaced."""
     spark = build_session()
-    landing = Landing(spark, arguments.to, PARQUET_FORMATS)
-    landing.land(read_inputs(spark, arguments.data, RAW_FEEDS))
+    landing, feeds = RunLanding(spark, arguments.to), RAW_FEEDS
+    if arguments.weather_files:
+        land_weather_files(landing, arguments.weather_files)
+        feeds = FLAT_FEEDS
+    landing.land(read_inputs(spark, arguments.data, feeds))
+
+
+def _adopt(arguments: argparse.Namespace) -> None:
+    """Start a store from every series' history and forecast CSV files."""
+    adopt_csv_tables(Store.at(build_session(), arguments.store), arguments.csv)
 
 
 def _refresh(arguments: argparse.Namespace) -> None:
     """Update history, forecast and run log from the feeds."""
-    spark, instants, look_back = build_session(), arguments.as_of, arguments.look_back
+    spark = build_session()
+    store, starting = Store.at(spark, arguments.store), STARTING_INPUTS if arguments.adopt else ()
     if arguments.landing:
-        landing = Landing(spark, arguments.landing, PARQUET_FORMATS)
+        landing = RunLanding(spark, arguments.landing)
         if missing := [feed for feed in RAW_FEEDS if not landing.table(feed).exists()]:
             raise SystemExit(f"not landed in {arguments.landing}: {', '.join(missing)}")
-        grid_series = read_input(spark, arguments.data, "grid_series")
-        feeds = landed_inputs(landing, grid_series, instants, look_back)
+        others = read_inputs(spark, arguments.data, ["grid_series", *starting])
+        refresh_from_landing(landing, others, store, arguments.as_of)
     else:
-        feeds = read_inputs(spark, arguments.data, RUN_INPUTS)
-        if look_back is not None:
-            feeds = published_since(feeds, min(instants) - look_back * DAY)
-    starting = read_inputs(spark, arguments.data, STARTING_INPUTS if arguments.adopt else ())
-    catch_up({**feeds, **starting}, Store.at(spark, arguments.store), instants)
+        inputs = read_inputs(spark, arguments.data, [*RUN_INPUTS, *starting])
+        catch_up(inputs, store, arguments.as_of)
 
 
 def _predict(arguments: argparse.Namespace) -> None:
@@ -111,8 +119,10 @@ def _stream(arguments: argparse.Namespace) -> None:
     """Refresh the store whenever feed files arrive."""
     spark = build_session()
     grid_series = read_input(spark, arguments.data, "grid_series")
-    job = ContinuousRefresh(spark, arguments.store, grid_series)
-    job.start(arguments.inbox, arguments.every).awaitTermination()
+    job = ContinuousRefresh(
+        spark, arguments.store, grid_series, lambda: arguments.as_of or datetime.now(timezone.utc)
+    )
+    job.start(arguments.inbox, arguments.every, arguments.max_batch_bytes).awaitTermination()
 
 
 def _export(arguments: argparse.Namespace) -> None:
@@ -165,14 +175,15 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(f"--{folder}", required=True, help=_FOLDERS[folder])
         return subparser
 
-    command(_land, "data", "to")
+    land = command(_land, "data", "to")
+    land.add_argument("--weather-files", help="take weather from this folder, one response a file")
+    command(_adopt, "csv", "store")
     refresh = command(_refresh, "data", "store")
     refresh.add_argument("--as-of", type=instant, nargs="+", required=True, help="run instants")
     refresh.add_argument(
         "--adopt", action="store_true", help="start from stored_history and stored_forecast"
     )
     refresh.add_argument("--landing", help="read the raw feeds from this folder, made by `land`")
-    refresh.add_argument("--look-back", type=int, metavar="DAYS", help="ignore older publications")
     model = command(_predict, "store").add_mutually_exclusive_group(required=True)
     model.add_argument("--data", help="use the supplied model in this folder of input tables")
     model.add_argument("--model", choices=TRAINABLE, help="use a model made by `train`")
@@ -180,6 +191,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_backfill, "data", "store")
     stream = command(_stream, "data", "store", "inbox")
     stream.add_argument("--every", help='such as "15 minutes"; without it, stop when caught up')
+    stream.add_argument("--as-of", type=instant, help="run as of this instant instead of now")
+    stream.add_argument("--max-batch-bytes", type=int, help="take a backlog in parts of this size")
     command(_export, "store", "to").add_argument("which", choices=_EXPORTED_VALUES)
     command(_consolidate, "table")
     command(_unused, "table")

@@ -4,6 +4,7 @@ An *instant* is a `timestamp`; a *wall clock* is a `timestamp_ntz`. Every zone i
 nothing here depends on the session's time zone or on the current time.
 """
 
+from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta, timezone
 from zoneinfo import ZoneInfo
 
@@ -44,18 +45,38 @@ def today(as_of: datetime, zone: str) -> date:
     return require_instant(as_of).astimezone(ZoneInfo(zone)).date()
 
 
-def day_window(instant: str, as_of: datetime, back: int, ahead: int, zone: str) -> Column:
-    """True from the local midnight `back` days before today until the one `ahead` days after.
+def days_between(first: date, last: date) -> list[date]:
+    """Every date from `first` through `last`."""
+    return [first + n * DAY for n in range((last - first).days + 1)]
 
-    The start is included and the end is not. Both are literals, so the filter reaches the scan.
-    """
-    start, end = (
-        datetime.combine(today(as_of, zone) + days * DAY, time(), ZoneInfo(zone))
-        for days in (-back, ahead)
-    )
+
+def window_bounds(as_of: datetime, back: int, ahead: int, zone: str) -> tuple[datetime, datetime]:
+    """The local midnight `back` days before today, and the one `ahead` days after."""
+    start, end = (today(as_of, zone) + days * DAY for days in (-back, ahead))
+    return tuple(datetime.combine(day, time(), ZoneInfo(zone)) for day in (start, end))
+
+
+def within(instant: str, start: datetime, end: datetime) -> Column:
+    """True from `start` until just before `end`. Both are literals, so this reaches the scan."""
     return (F.col(instant) >= start) & (F.col(instant) < end)
 
 
+def day_window(instant: str, as_of: datetime, back: int, ahead: int, zone: str) -> Column:
+    """True `within` the `window_bounds`."""
+    return within(instant, *window_bounds(as_of, back, ahead, zone))
+
+
+def on_utc_days(instant: str, days: Sequence[date]) -> Column:
+    """True on some sorted UTC days, as a balanced tree of ranges that reaches the scan."""
+    if not days:
+        return F.lit(False)
+    if days[-1] - days[0] < len(days) * DAY:
+        first, last = (datetime.combine(day, time(), timezone.utc) for day in (days[0], days[-1]))
+        return within(instant, first, last + DAY)
+    half = len(days) // 2
+    return on_utc_days(instant, days[:half]) | on_utc_days(instant, days[half:])
+
+
 def time_slot(instant: Column | str, width: timedelta) -> Column:
     """The number, counted from 1970, of the slot that holds an instant. Slots are whole seconds."""
     return F.floor(F.unix_seconds(instant) / width.total_seconds())

@@ -6,7 +6,8 @@ trims both.
 """
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +17,11 @@ from gridframe.functions.clock import floor_hour, require_instant
 from gridframe.operators.dedupe import keep_first, stack_labelled
 from gridframe.operators.joins import align
 from gridframe.plans.load import load_feed
-from gridframe.plans.prices import price_feed
+from gridframe.plans.prices import auction_days, price_feed
 from gridframe.plans.renewables import renewable_actuals, renewable_forecast
-from gridframe.plans.weather import weather_feed
+from gridframe.plans.weather import fetch_days, weather_feed
 from gridframe.schemas import FORECAST_VALUES, HISTORY_VALUES, SERIES, SERIES_HOUR
+from gridframe.session import concurrently
 from gridframe.sources.inputs import Inputs
 from gridframe.sources.weather import FORECAST_KIND
 
@@ -34,6 +36,24 @@ FORECAST_INPUTS = (*_SHARED_INPUTS, "wind_solar_forecasts")
 RUN_INPUTS = (*_SHARED_INPUTS, "wind_solar_readings", "wind_solar_forecasts")
 
 
+class LatestDays(NamedTuple):
+    """The days that hold the series' latest `auctions` and newest weather `fetches` for a run."""
+
+    auctions: list[date]
+    fetches: list[date]
+
+
+def find_latest_days(inputs: Inputs, instants: Sequence[datetime]) -> dict[datetime, LatestDays]:
+    """The `LatestDays` of several runs, from one pass over the key columns of each archive."""
+    prices, responses = inputs["hub_prices"], inputs["weather_responses"]
+    auctions, fetches = concurrently(
+        prices.sparkSession,
+        lambda: auction_days(prices, instants),
+        lambda: fetch_days(responses, instants),
+    )
+    return dict(zip(instants, map(LatestDays, auctions, fetches)))
+
+
 def split_at(df: DataFrame, as_of: datetime, sides: Sequence[str] = BOTH_SIDES) -> DataFrame:
     """Keep the rows on the given sides of `as_of`, named in `side`. `as_of` itself is past."""
     is_past = F.col("date") <= require_instant(as_of)
@@ -45,15 +65,19 @@ def split_at(df: DataFrame, as_of: datetime, sides: Sequence[str] = BOTH_SIDES)
 
 
 def hourly_feeds(
-    inputs: Inputs, as_of: datetime, sides: Sequence[str] = BOTH_SIDES
+    inputs: Inputs,
+    as_of: datetime,
+    sides: Sequence[str] = BOTH_SIDES,
+    latest: LatestDays | None = None,
 ) -> dict[str, DataFrame]:
     """A run's `load`, `price`, `renewables` and `weather`, split into sides and then floored.
 
     Load and weather can hold an hour several times; their `arrival` column orders such rows.
     """
+    latest = latest or find_latest_days(inputs, [as_of])[as_of]
     load = load_feed(inputs["load_forecasts"], as_of)
-    price = price_feed(inputs["hub_prices"], inputs["grid_series"], as_of)
-    weather = weather_feed(inputs["weather_responses"], as_of)
+    price = price_feed(inputs["hub_prices"], inputs["grid_series"], as_of, days=latest.auctions)
+    weather = weather_feed(inputs["weather_responses"], as_of, days=latest.fetches)
     renewables = {}
     if PAST in sides:
         renewables[PAST] = renewable_actuals(inputs["wind_solar_readings"], as_of)
@@ -72,18 +96,25 @@ def hourly_feeds(
     }
 
 
-def feature_table(inputs: Inputs, as_of: datetime, side: str) -> DataFrame:
+def feature_table(
+    inputs: Inputs, as_of: datetime, side: str, latest: LatestDays | None = None
+) -> DataFrame:
     """One side's feeds joined on series and hour, with calendar features.
 
     An hour that any feed lacks is lost, so the day-ahead price ends the forecast. An hour that load
     or weather repeats gives a row for each combination.
     """
-    feeds = hourly_feeds(inputs, as_of, [side]).values()
+    feeds = hourly_feeds(inputs, as_of, [side], latest).values()
     joined = align((feed.drop("side", "arrival") for feed in feeds), SERIES)
     return with_calendar(joined.selectExpr(*SERIES_HOUR, *SIDE_VALUES[side]))
 
 
-def run_batch(inputs: Inputs, as_of: datetime, sides: Sequence[str] = BOTH_SIDES) -> DataFrame:
+def run_batch(
+    inputs: Inputs,
+    as_of: datetime,
+    sides: Sequence[str] = BOTH_SIDES,
+    latest: LatestDays | None = None,
+) -> DataFrame:
     """What a run offers the stored tables: one row per `side`, series and hour.
 
     Of an hour's several rows, the past takes the first and the forecast the last. They are chosen
@@ -91,7 +122,7 @@ def run_batch(inputs: Inputs, as_of: datetime, sides: Sequence[str] = BOTH_SIDES
     """
     keys = [*SERIES, "side"]
     order = [F.expr(f"if(side = '{PAST}', arrival, NULL)"), F.desc("arrival")]
-    feeds = hourly_feeds(inputs, as_of, sides)
+    feeds = hourly_feeds(inputs, as_of, sides, latest)
     for name in ("load", "weather"):
         feeds[name] = keep_first(feeds[name], [*keys, "date"], order).drop("arrival")
     values = dict.fromkeys(name for side in sides for name in SIDE_VALUES[side])

@@ -5,20 +5,25 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridframe.functions.clock import LOCAL_ZONE, day_window
+from gridframe.functions.clock import LOCAL_ZONE, window_bounds, within
 from gridframe.operators.dedupe import latest_vintage, vintages
 from gridframe.schemas import LOAD_MEASURES, SERIES_INTERVAL
 
 LOAD_DAYS_AHEAD = 5
 
 
+def load_window(as_of: datetime, zone: str = LOCAL_ZONE) -> tuple[datetime, datetime]:
+    """The start and end of the intervals whose load a run takes."""
+    return window_bounds(as_of, 1, LOAD_DAYS_AHEAD, zone)
+
+
 def load_feed(load_forecasts: DataFrame, as_of: datetime, zone: str = LOCAL_ZONE) -> DataFrame:
     """Each series' load as known at `as_of`, from local yesterday through four days after today.
 
     `date` is the interval's start. An interval whose newest publication is incomplete is dropped.
     Even for past hours this is the last forecast, not metered load.
     """
-    window = day_window("interval_start_utc", as_of, 1, LOAD_DAYS_AHEAD, zone)
+    window = within("interval_start_utc", *load_window(as_of, zone))
     return (
         latest_vintage(load_forecasts.where(window), as_of)
         .dropna(subset=LOAD_MEASURES)

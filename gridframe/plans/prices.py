@@ -6,13 +6,15 @@ unknown. Both markets are reduced in one aggregation, so choosing between them n
 shuffle.
 """
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridframe.functions.clock import DAY, FEATURE_ZONE, require_instant, today
+from gridframe.functions.clock import DAY, FEATURE_ZONE, days_between, require_instant, today
 from gridframe.operators.joins import lookup
+from gridframe.operators.latest import latest_days
 from gridframe.operators.resample import on_the_hour
 from gridframe.schemas import DAY_AHEAD, REAL_TIME, SERIES, TRADING_HUB
 
@@ -82,10 +84,24 @@ def merged_price_curve(prices: DataFrame) -> DataFrame:
     return hourly_prices(prices).select(*HUB_HOUR, "source", "lmp", "n_rows")
 
 
+def auction_days(prices: DataFrame, instants: Sequence[datetime]) -> list[list[date]]:
+    """For each instant, the market days that are some series' latest auction, however old."""
+    auctions = at_hubs(prices).where(IS_DAY_AHEAD)
+    return latest_days(auctions, SERIES, F.col("market_day"), "publish_time", instants)
+
+
+def real_time_days(as_of: datetime, days_back: int = 1) -> list[date]:
+    """The market days whose real-time prices a run takes."""
+    day = today(as_of, FEATURE_ZONE)
+    return days_between(day - days_back * DAY, day)
+
+
 def latest_day_ahead_prices(prices: DataFrame, as_of: datetime) -> DataFrame:
     """The hourly prices at all hubs for each series' most recently auctioned day."""
+    auctions = _auctions(prices, as_of, *auction_days(prices, [as_of]))
+    latest = lookup(auctions, _latest_auction(auctions), SERIES).where("market_day = latest_day")
     return (
-        on_the_hour(_latest_auctions(prices, as_of), "price_time")
+        on_the_hour(latest, "price_time")
         .where("location IS NOT NULL")
         .groupBy(*HUB_HOUR, "market_day")
         .agg(F.expr("min_by(spp, row_id) AS lmp"))
@@ -93,33 +109,45 @@ def latest_day_ahead_prices(prices: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def price_feed(
-    prices: DataFrame, grid_series: DataFrame, as_of: datetime, days_back: int = 1
+    prices: DataFrame,
+    grid_series: DataFrame,
+    as_of: datetime,
+    days_back: int = 1,
+    days: Sequence[date] | None = None,
 ) -> DataFrame:
     """Each series' hourly price at its own hub, as known at `as_of`.
 
     An hour takes the real-time price of today or the `days_back` days before, else today's
-    day-ahead price, else that of the latest auction. Missing real-time days are no error.
+    day-ahead price, else that of the latest auction. Missing real-time days are no error. Prices
+    are read in one scan of those days. `days` are the `auction_days`, if the caller has them.
     """
+    days = auction_days(prices, [as_of])[0] if days is None else days
     day = today(as_of, FEATURE_ZONE)
-    recent_days = f"DATE '{day - days_back * DAY}' AND DATE '{day}'"
-    is_recent = f"{IS_REAL_TIME} AND market_day BETWEEN {recent_days}"
     is_today = f"market_day = DATE '{day}'"
     lmp = f"""CASE
         WHEN bool_or({IS_REAL_TIME}) THEN avg(spp) FILTER (WHERE {IS_REAL_TIME})
         WHEN bool_or({is_today}) THEN min_by(spp, row_id) FILTER (WHERE {is_today})
         ELSE min_by(spp, row_id) END AS lmp"""
-    current = at_hubs(prices, as_of).where(f"({is_recent}) OR ({IS_DAY_AHEAD} AND {is_today})")
-    candidates = current.unionByName(_latest_auctions(prices, as_of))
+    candidates = at_hubs(prices, as_of).where(
+        (F.expr(IS_REAL_TIME) & F.col("market_day").isin(real_time_days(as_of, days_back)))
+        | (F.expr(IS_DAY_AHEAD) & F.col("market_day").isin(day, *days))
+    )
+    hubs = grid_series.selectExpr("series_id", "hub AS location").join(
+        _latest_auction(_auctions(prices, as_of, days)), list(SERIES), "left"
+    )
     return (
-        on_the_hour(at_own_hub(candidates, grid_series), "price_time")
+        on_the_hour(lookup(candidates, hubs, HUB), "price_time")
+        .where(f"{IS_REAL_TIME} OR {is_today} OR market_day = latest_day")
         .groupBy("series_id", "date", "location")
         .agg(F.expr(lmp))
         .select("series_id", "date", "lmp", "location")
     )
 
 
-def _latest_auctions(prices: DataFrame, as_of: datetime) -> DataFrame:
-    """The day-ahead hub prices of each series' greatest market day, judged over all its hubs."""
-    day_ahead = at_hubs(prices, as_of).where(f"{IS_DAY_AHEAD} AND market_day IS NOT NULL")
-    latest = day_ahead.groupBy(*SERIES).agg(F.expr("max(market_day) AS market_day"))
-    return lookup(day_ahead, latest, [*SERIES, "market_day"], "left_semi")
+def _auctions(prices: DataFrame, as_of: datetime, days: Sequence[date]) -> DataFrame:
+    return at_hubs(prices, as_of).where(F.expr(IS_DAY_AHEAD) & F.col("market_day").isin(list(days)))
+
+
+def _latest_auction(auctions: DataFrame) -> DataFrame:
+    """Each series' greatest market day, judged over all its hubs."""
+    return auctions.groupBy(*SERIES).agg(F.expr("max(market_day) AS latest_day"))

@@ -42,7 +42,7 @@ from gridframe.schemas import (
 )
 from gridframe.session import concurrently, scratch_folder
 from gridframe.sources.inputs import Inputs, read_input, read_inputs
-from gridframe.sources.landing import Landing
+from gridframe.sources.landing import TEXT_FORMATS, RunLanding
 from gridframe.sources.stored import read_history
 from gridframe.sources.table import save
 
@@ -104,9 +104,10 @@ def landed_past_features(
     """Land the feeds as daily CSV and JSON files, and build the past features from those files."""
     feeds = read_inputs(spark, data_dir, PAST_INPUTS)
     grid_series = feeds.pop("grid_series")
-    landing = Landing(spark, out or scratch_folder(spark, "landing"))
+    landing = RunLanding(spark, out or scratch_folder(spark, "landing"), TEXT_FORMATS)
     landing.land(feeds)
-    return feature_table(landed_inputs(landing, grid_series, [as_of]), as_of, PAST)
+    landed, latest, _ = landed_inputs(landing, [as_of], [PAST])
+    return feature_table({**landed, "grid_series": grid_series}, as_of, PAST, latest[as_of])
 
 
 def latest_load_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,9 +237,11 @@ def resume_stopped_refresh(
     out = out or scratch_folder(spark, "store")
     inputs = read_inputs(spark, data_dir, REFRESH_INPUTS)
     recovery.stop_during_forecast_write(inputs, Store.at(spark, out), as_of)
-    reopened = Store.at(spark, out)
-    catch_up(inputs, reopened, [as_of, as_of])
-    return recovery.store_checksums(reopened, as_of)
+    restarted = refresh(inputs, Store.at(spark, out), as_of)
+    repeated = refresh(inputs, Store.at(spark, out), as_of)
+    if repeated or not restarted:
+        raise RuntimeError("the restart must finish the run, and the repeat must find it finished")
+    return recovery.store_checksums(Store.at(spark, out), as_of)
 
 
 def backfill_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -1,9 +1,9 @@
 """The main run: from raw feeds to an updated history, an updated forecast and a log entry."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,17 @@ from pyspark.sql import functions as F
 
 from gridframe.functions.calendar import CALENDAR_TYPES
 from gridframe.operators.dedupe import stack_labelled
-from gridframe.plans.features import BOTH_SIDES, FORECAST, PAST, RUN_INPUTS, SIDE_VALUES, run_batch
+from gridframe.plans.features import (
+    BOTH_SIDES,
+    FORECAST,
+    PAST,
+    RUN_INPUTS,
+    SIDE_VALUES,
+    LatestDays,
+    find_latest_days,
+    run_batch,
+)
+from gridframe.plans.prices import real_time_days
 from gridframe.plans.store import (
     STARTING_INPUTS,
     Store,
@@ -40,10 +50,13 @@ class Batch:
 
 
 def prepare_batches(
-    inputs: Inputs, as_of: datetime, sides: Sequence[str] = BOTH_SIDES
+    inputs: Inputs,
+    as_of: datetime,
+    sides: Sequence[str] = BOTH_SIDES,
+    latest: LatestDays | None = None,
 ) -> dict[str, Batch]:
     """Compute a run's batch for each side, in one pass over the feeds."""
-    offered = materialize(run_batch(inputs, as_of, sides))
+    offered = materialize(run_batch(inputs, as_of, sides, latest))
     side_days = with_utc_day(offered).select("side", "utc_day").distinct().collect()
 
     def batch(side: str) -> Batch:
@@ -66,32 +79,66 @@ def refresh(inputs: Inputs, store: Store, as_of: datetime) -> bool:
 
 
 def catch_up(inputs: Inputs, store: Store, instants: Iterable[datetime]) -> list[datetime]:
-    """Make, in time order, those runs of a schedule that are still due, and return their instants.
+    """Make, in time order, those runs of a schedule that are still due; return their instants."""
+    return list(make_runs(inputs, store, instants))
+
+
+def make_runs(
+    inputs: Inputs,
+    store: Store,
+    instants: Iterable[datetime],
+    trigger: str | None = None,
+    latest: Mapping[datetime, LatestDays] | None = None,
+    skipped: Mapping[date, str] | None = None,
+) -> Iterator[datetime]:
+    """Make the runs of a schedule that are still due, yielding each instant when its run is done.
 
     Each run sees only what was published by its instant. What a run offers does not depend on the
-    store, so the batches of a few runs are prepared side by side.
+    store, so the batches of a few runs are prepared side by side, before any of them writes.
+
+    `trigger` names the arrival that calls for the runs. A new one makes the last instant due even
+    if the store has had a run as of it, and one that was logged before calls for nothing. `latest`
+    saves the search for the runs' days. `skipped` says why days of real-time prices are missing
+    from `inputs`, which each run that needed one of them records.
     """
-    last_run = store.log.last_run()
-    due = [as_of for as_of in sorted(set(instants)) if last_run is None or as_of > last_run]
+    due = _due(store, sorted(set(instants)), trigger)
     if not due:
-        logger.info("nothing to do: the store is current as of %s", last_run)
+        logger.info("nothing to do: the store is current as of %s", store.log.last_run())
+        return
+    latest = latest or find_latest_days(inputs, due)
     for first in range(0, len(due), _RUNS_PREPARED_AT_ONCE):
         runs = due[first : first + _RUNS_PREPARED_AT_ONCE]
-        preparations = [partial(prepare_batches, inputs, as_of) for as_of in runs]
+        preparations = [partial(prepare_batches, inputs, run, latest=latest[run]) for run in runs]
         _, *prepared = concurrently(store.history.spark, lambda: store.adopt(inputs), *preparations)
         for as_of, batches in zip(runs, prepared):
-            _apply(store, batches[PAST], batches[FORECAST], as_of)
-    return due
+            missed = {day: skipped[day] for day in real_time_days(as_of) if day in (skipped or {})}
+            store.log.record_skipped_days(as_of, missed)
+            _apply(store, batches, as_of, trigger if as_of == due[-1] else None)
+            yield as_of
 
 
-def _apply(store: Store, past: Batch, coming: Batch, as_of: datetime) -> None:
+def _due(store: Store, schedule: list[datetime], trigger: str | None) -> list[datetime]:
+    last_run = store.log.last_run()
+    later = [as_of for as_of in schedule if last_run is None or as_of > last_run]
+    if trigger is None:
+        return later
+    if trigger == store.log.last_trigger():
+        return []
+    return later or [as_of for as_of in schedule if as_of == last_run]
+
+
+def _apply(
+    store: Store, batches: Mapping[str, Batch], as_of: datetime, trigger: str | None
+) -> None:
+    past, coming = batches[PAST], batches[FORECAST]
     concurrently(
         store.history.spark,
         lambda: append_unseen(store.history, past.rows, past.days),
         lambda: replace_from_start(store.forecast, coming.rows, coming.days),
     )
     offered = stack_labelled({"history": past.rows, "forecast": coming.rows}, "table_name")
-    store.log.record_refresh(as_of, offered, {"history": store.history, "forecast": store.forecast})
+    tables = {"history": store.history, "forecast": store.forecast}
+    store.log.record_refresh(as_of, offered, tables, trigger)
     logger.info("refreshed as of %s: history %s, forecast %s", as_of, past.days, coming.days)
 
 

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from gridframe.functions.clock import FEATURE_ZONE, day_window
+from gridframe.functions.clock import FEATURE_ZONE, window_bounds, within
 from gridframe.operators.dedupe import latest_vintage, opening_vintage, published
 from gridframe.operators.resample import hourly_mean, on_the_hour
 from gridframe.schemas import ACTUAL_RENEWABLES, FORECAST_RENEWABLES, SERIES, SERIES_HOUR
@@ -12,6 +12,18 @@ from gridframe.schemas import ACTUAL_RENEWABLES, FORECAST_RENEWABLES, SERIES, SE
 RENEWABLE_DAYS_AHEAD = 8
 
 
+def actuals_window(as_of: datetime) -> tuple[datetime, datetime]:
+    """The start and end of the intervals whose readings a run takes."""
+    return window_bounds(as_of, 1, 1, FEATURE_ZONE)
+
+
+def forecast_window(
+    as_of: datetime, days_ahead: int = RENEWABLE_DAYS_AHEAD
+) -> tuple[datetime, datetime]:
+    """The start and end of the intervals whose forecasts a run takes."""
+    return window_bounds(as_of, 0, days_ahead, FEATURE_ZONE)
+
+
 def average_readings(newest_readings: DataFrame) -> DataFrame:
     """Hourly means of readings that are already one per interval, with the counts behind them."""
     means = hourly_mean(newest_readings, SERIES, "interval_start_utc", ACTUAL_RENEWABLES)
@@ -25,7 +37,7 @@ def hourly_renewable_means(readings: DataFrame, as_of: datetime | None = None) -
 
 def renewable_actuals(readings: DataFrame, as_of: datetime) -> DataFrame:
     """Yesterday's and today's hourly wind and solar output, for hours that have both."""
-    recent = readings.where(day_window("interval_start_utc", as_of, 1, 1, FEATURE_ZONE))
+    recent = readings.where(within("interval_start_utc", *actuals_window(as_of)))
     return (
         hourly_renewable_means(recent, as_of)
         .dropna(subset=ACTUAL_RENEWABLES)
@@ -40,7 +52,7 @@ def renewable_forecast(
 
     An hour is represented by its earliest interval, and is dropped if that row is incomplete.
     """
-    coming = forecasts.where(day_window("interval_start_utc", as_of, 0, days_ahead, FEATURE_ZONE))
+    coming = forecasts.where(within("interval_start_utc", *forecast_window(as_of, days_ahead)))
     return (
         opening_vintage(on_the_hour(published(coming, as_of), "interval_start_utc"))
         .dropna(subset=FORECAST_RENEWABLES)

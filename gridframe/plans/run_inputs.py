@@ -1,49 +1,89 @@
-"""Narrowing years of archived feeds to what a run needs.
+"""Runs over years of landed feeds, which read values only from the day folders that they need.
 
-Load, wind and solar are only ever read for a few days around the run. But a run looks for each
-series' latest auction and newest weather however old they are, and so scans those two archives
-whole, unless it is told how far to look back.
+A series' latest auction and newest weather count however old they are. A pass over the key columns
+of those two feeds finds their days, so that nothing has to be cut off by age.
 """
 
-from collections.abc import Collection
-from datetime import datetime
+from collections.abc import Collection, Iterable, Sequence
+from datetime import date, datetime, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from gridframe.functions.clock import DAY, require_instant, today
-from gridframe.plans.renewables import RENEWABLE_DAYS_AHEAD
-from gridframe.schemas import PUBLICATION_TIMES, RAW_FEEDS
+from gridframe.functions.clock import FEATURE_ZONE, days_between, today
+from gridframe.plans.features import BOTH_SIDES, FORECAST, PAST, LatestDays, find_latest_days
+from gridframe.plans.load import load_window
+from gridframe.plans.prices import real_time_days
+from gridframe.plans.refresh import make_runs
+from gridframe.plans.renewables import actuals_window, forecast_window
+from gridframe.plans.store import Store
 from gridframe.sources.inputs import Inputs
-from gridframe.sources.landing import Landing
+from gridframe.sources.landing import REAL_TIME_PRICES, RunLanding
+from gridframe.sources.price_days import readable_days
 
-# Local yesterday starts up to two UTC days before a run.
-_WINDOW_DAYS_BACK = 2
-_SEARCHED_FEEDS = ("hub_prices", "weather_responses")
 
+class LandedInputs(NamedTuple):
+    """The `feeds` for some runs, their `latest` days, and why any real-time day was `skipped`."""
 
-def published_since(inputs: Inputs, earliest: datetime) -> Inputs:
-    """The inputs without anything that a raw feed published before `earliest`."""
-    recent = {
-        feed: inputs[feed].where(F.col(time) >= require_instant(earliest))
-        for feed, time in PUBLICATION_TIMES.items()
-        if feed in inputs
-    }
-    return {**inputs, **recent}
+    feeds: Inputs
+    latest: dict[datetime, LatestDays]
+    skipped: dict[date, str]
 
 
 def landed_inputs(
-    landing: Landing,
-    grid_series: DataFrame,
-    instants: Collection[datetime],
-    look_back_days: int | None = None,
-) -> Inputs:
-    """The inputs for runs at `instants`, opening only the landed days that those runs can use."""
-    first, last = (today(as_of, "UTC") for as_of in (min(instants), max(instants)))
-
-    def read(feed: str) -> DataFrame:
-        back = look_back_days if feed in _SEARCHED_FEEDS else _WINDOW_DAYS_BACK
-        days = None if back is None else (first - back * DAY, last + RENEWABLE_DAYS_AHEAD * DAY)
-        return landing.read(feed, days)
-
-    return {**{feed: read(feed) for feed in RAW_FEEDS}, "grid_series": grid_series}
+    landing: RunLanding, instants: Sequence[datetime], sides: Collection[str] = BOTH_SIDES
+) -> LandedInputs:
+    """What runs at `instants` need of the landed feeds.
+
+    A day of real-time prices that is absent or has an unreadable file is left out whole, and
+    day-ahead prices stand in for it. Any other unreadable file that a run needs is an error.
+    """
+    fetched = landing.days("weather_responses", until=today(max(instants), "UTC"))
+    archives = {
+        "hub_prices": landing.read("hub_prices"),
+        "weather_responses": landing.read("weather_responses", fetched),
+    }
+    latest = find_latest_days(archives, instants)
+    needs = [_needed_days(as_of, latest[as_of], sides) for as_of in instants]
+    days = {name: sorted({day for need in needs for day in need[name]}) for name in needs[0]}
+
+    real_time, skipped = readable_days(
+        landing.spark,
+        days.pop(REAL_TIME_PRICES),
+        landing.days(REAL_TIME_PRICES),
+        lambda day: landing.read(REAL_TIME_PRICES, [day]),
+    )
+    feeds = {name: landing.read(name, own) for name, own in days.items()}
+    for prices in real_time:
+        feeds["hub_prices"] = feeds["hub_prices"].unionByName(prices)
+    return LandedInputs(feeds, latest, skipped)
+
+
+def refresh_from_landing(
+    landing: RunLanding,
+    others: Inputs,
+    store: Store,
+    instants: Iterable[datetime],
+    trigger: str | None = None,
+) -> list[datetime]:
+    """`make_runs` with the raw feeds from `landing`, and all other inputs from `others`."""
+    feeds, latest, skipped = landed_inputs(landing, sorted(set(instants)))
+    return list(make_runs({**others, **feeds}, store, latest.keys(), trigger, latest, skipped))
+
+
+def _needed_days(
+    as_of: datetime, latest: LatestDays, sides: Collection[str]
+) -> dict[str, list[date]]:
+    load_start, load_end = load_window(as_of)
+    if FORECAST not in sides:
+        load_end = as_of + timedelta.resolution
+    return {
+        "load_forecasts": _utc_days(load_start if PAST in sides else as_of, load_end),
+        "wind_solar_readings": _utc_days(*actuals_window(as_of)) if PAST in sides else [],
+        "wind_solar_forecasts": _utc_days(*forecast_window(as_of)) if FORECAST in sides else [],
+        "weather_responses": latest.fetches,
+        "hub_prices": [*latest.auctions, today(as_of, FEATURE_ZONE)],
+        REAL_TIME_PRICES: real_time_days(as_of),
+    }
+
+
+def _utc_days(start: datetime, end: datetime) -> list[date]:
+    return days_between(today(start, "UTC"), today(end - timedelta.resolution, "UTC"))

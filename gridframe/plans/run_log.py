@@ -1,7 +1,7 @@
 """The run log: for every run, table and series, what was offered and how large the table became."""
 
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import date, datetime
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,42 +23,72 @@ LOG_SCHEMA = struct(
     logged_at=STRING,
     utc_day=DATE,
 )
+SKIPPED_DAYS_SCHEMA = struct(as_of=TIMESTAMP, market_day=DATE, reason=STRING)
 
-REFRESH = "refresh"
-PREDICT = "predict"
-
+_REFRESH = "refresh"
 _KEYS = ("table_name", "series_id")
 
 
 class RunLog:
-    """An append-only table. A job logs last of all, so its entry also marks the run as complete."""
+    """An append-only table. A job logs last of all, so its entry also marks the run as complete.
+
+    A second table, `skipped_days`, lists the days of real-time prices that runs went without.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, LOG_SCHEMA, "utc_day")
+    def __init__(self, spark: SparkSession, folder: str):
+        self.table = Table(spark, f"{folder}/run_log", LOG_SCHEMA, "utc_day")
+        self.skipped_days = Table(spark, f"{folder}/skipped_price_days", SKIPPED_DAYS_SCHEMA)
 
     def read(self) -> DataFrame:
         """All entries."""
         return self.table.read().drop("utc_day")
 
-    def last_run(self, job: str = REFRESH) -> datetime | None:
-        """The instant of the job's last complete run."""
-        number = self.table.version().steps.get(job)
+    def last_run(self) -> datetime | None:
+        """The instant of the last complete refresh."""
+        number = self.table.version().steps.get(_REFRESH)
         return None if number is None else from_micros(number)
 
+    def last_trigger(self) -> str | None:
+        """The last arrival whose runs are complete."""
+        return self.table.version().notes.get("trigger")
+
     def record_refresh(
-        self, as_of: datetime, offered: DataFrame, tables: Mapping[str, Table]
+        self,
+        as_of: datetime,
+        offered: DataFrame,
+        tables: Mapping[str, Table],
+        trigger: str | None = None,
     ) -> None:
-        """Log a refresh that offered the `tables` these hours (`table_name`, series, `date`)."""
+        """Log a refresh that offered the `tables` these hours (`table_name`, series, `date`).
+
+        An instant is logged once, and again only for a `trigger` that made its run repeat.
+        """
         sizes = stack(self._sizes(name, table) for name, table in tables.items())
-        counted = {name: table.version().stamp for name, table in tables.items()}
-        entries = _entries(as_of, offered, sizes)
-        self.table.append(entries, Step(REFRESH, to_micros(as_of)), **counted)
+        notes = {name: table.version().stamp for name, table in tables.items()}
+        notes["before_refresh"] = self.table.version().stamp
+        if trigger is not None:
+            notes["trigger"] = trigger
+        is_repeat = trigger is not None and as_of == self.last_run()
+        step = None if is_repeat else Step(_REFRESH, to_micros(as_of))
+        self.table.append(_entries(as_of, offered, sizes), step, **notes)
+
+    def record_skipped_days(self, as_of: datetime, reasons: Mapping[date, str]) -> None:
+        """Record, once per instant, why a run had to go without some days of real-time prices."""
+        if reasons:
+            spark = self.table.spark
+            rows = [F.struct(*map(F.lit, (as_of, *skipped))) for skipped in reasons.items()]
+            entries = spark.range(0, 1, 1, 1).select(F.inline(F.array(*rows)))
+            step = Step(_REFRESH, to_micros(as_of))
+            self.skipped_days.append(entries.toDF(*SKIPPED_DAYS_SCHEMA.names), step)
 
     def record_predictions(self, as_of: datetime, predictions: DataFrame) -> None:
-        """Log that these predictions were saved."""
-        offered = predictions.withColumn("table_name", F.lit("predictions"))
-        entries = _entries(as_of, offered, _count_each(predictions, "predictions"))
-        self.table.append(entries, Step(PREDICT, to_micros(as_of)))
+        """Log that these predictions were saved, unless the last save logged was just the same."""
+        content = "bit_xor(xxhash64(series_id, date, float(predicted_coast)))"
+        saved = f"{to_micros(as_of)}:{predictions.selectExpr(content).first()[0]}"
+        if self.table.version().notes.get("predictions") != saved:
+            offered = predictions.withColumn("table_name", F.lit("predictions"))
+            entries = _entries(as_of, offered, _count_each(predictions, "predictions"))
+            self.table.append(entries, predictions=saved)
 
     def _sizes(self, name: str, table: Table) -> DataFrame:
         """Counts that add up to each series' size in a table.
@@ -66,13 +96,12 @@ class RunLog:
         They are the totals that the last refresh logged, and the rows written and replaced since,
         so a run does not rescan years of data to count it.
         """
-        changes = table.changes_since(self.table.version().notes.get(name))
-        if changes is None:
+        notes = self.table.version().notes
+        changes = table.changes_since(notes.get(name))
+        entries = self.table.changes_since(notes.get("before_refresh"))
+        if changes is None or entries is None or entries.removed is not None:
             return _count_each(table.read(), name)
-        last_run = self.last_run()
-        logged = self.table.read([today(last_run, "UTC").isoformat()]).where(
-            (F.col("as_of") == last_run) & (F.col("table_name") == name)
-        )
+        logged = entries.added.where(F.col("table_name") == name)
         parts = [logged.select(*_KEYS, "total_rows"), _count_each(changes.added, name)]
         if changes.removed is not None:
             parts.append(_count_each(changes.removed, name, -1))

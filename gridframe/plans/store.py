@@ -57,7 +57,7 @@ class Store:
             history=daily("history", _stored_schema(HISTORY_VALUES)),
             forecast=daily("forecast", _stored_schema(FORECAST_VALUES)),
             predictions=daily("predictions", predictions.add("utc_day", DATE)),
-            log=RunLog(spark, f"{folder}/run_log"),
+            log=RunLog(spark, folder),
         )
 
     def adopt(self, inputs: Inputs) -> None:

@@ -1,37 +1,42 @@
 """The weather feed: choosing among the responses fetched for each series."""
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridframe.functions.clock import LOCAL_ZONE, require_instant, to_micros
+from gridframe.functions.clock import LOCAL_ZONE, on_utc_days, require_instant, to_micros, utc_day
 from gridframe.operators.dedupe import keep_first, keep_last
-from gridframe.operators.joins import lookup
+from gridframe.operators.latest import latest_days
 from gridframe.schemas import SERIES_HOUR
 from gridframe.session import materialize
 from gridframe.sources.table import Step, Table
-from gridframe.sources.weather import (
-    FORECAST_KIND,
-    OBSERVED_KIND,
-    distinct_responses,
-    flatten,
-    parse_responses,
-)
+from gridframe.sources.weather import FORECAST_KIND, OBSERVED_KIND, flatten, parse_responses
 
+_REQUEST = ("series_id", "request_kind")
+_IS_USED = f"request_kind IN ('{OBSERVED_KIND}', '{FORECAST_KIND}')"
 
-def newest_responses(responses: DataFrame, as_of: datetime) -> DataFrame:
+
+def fetch_days(responses: DataFrame, instants: Sequence[datetime]) -> list[list[date]]:
+    """For each instant, the UTC days on which some series' newest response came, however old."""
+    used = responses.where(_IS_USED)
+    return latest_days(used, _REQUEST, utc_day("fetched_at"), "fetched_at", instants)
+
+
+def newest_responses(
+    responses: DataFrame, as_of: datetime, days: Sequence[date] | None = None
+) -> DataFrame:
     """Each series' newest observation and newest forecast, as fetched by `as_of`.
 
-    The choice is made without the bodies, which are by far the bulk of the feed.
+    The bodies are by far the bulk of the feed. They are read only for the `fetch_days`, which the
+    caller may pass as `days`, and each task sends only its own newest into the shuffle.
     """
-    fetched = responses.where(
-        F.col("request_kind").isin(OBSERVED_KIND, FORECAST_KIND)
-        & (F.col("fetched_at") <= require_instant(as_of))
+    days = fetch_days(responses, [as_of])[0] if days is None else days
+    fetched = responses.where(_IS_USED).where(
+        on_utc_days("fetched_at", days) & (F.col("fetched_at") <= require_instant(as_of))
     )
-    newest = keep_last(fetched, ["series_id", "request_kind"], ["fetched_at", "response_id"])
-    chosen = lookup(fetched, newest.select("response_id"), ["response_id"], "left_semi")
-    return distinct_responses(chosen)
+    return keep_last(fetched, _REQUEST, ["fetched_at", "response_id"])
 
 
 def weather_feed(
@@ -39,13 +44,14 @@ def weather_feed(
     as_of: datetime,
     zone: str = LOCAL_ZONE,
     quarantine_path: str | None = None,
+    days: Sequence[date] | None = None,
 ) -> DataFrame:
     """The hourly rows of the newest responses; rows that share a `date` all stay.
 
     A malformed response gives no rows, and no older one stands in for it. With `quarantine_path`,
     such responses are added to the table there, once per run.
     """
-    parsed = parse_responses(newest_responses(responses, as_of))
+    parsed = parse_responses(newest_responses(responses, as_of, days))
     if quarantine_path is not None:
         parsed = materialize(parsed.withColumn("body", F.expr("if(document IS NULL, body, NULL)")))
         malformed = parsed.where("document IS NULL").drop("document")

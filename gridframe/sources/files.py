@@ -2,7 +2,17 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The `path` of every file that Spark has listed for a scan, even the empty ones."""
+    spark = scan.sparkSession
+    jvm = spark.sparkContext._jvm
+    # The listing stays in the JVM, which holds it anyway.
+    paths = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    rows = spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(rows.toDF(), spark).toDF("path")
 
 
 class Folder:

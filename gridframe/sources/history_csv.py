@@ -1,7 +1,10 @@
 """Hourly tables as CSV text: a strict, line-by-line import and a lossless export."""
 
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,6 +15,7 @@ from gridframe.functions.time_text import parse_instant
 from gridframe.operators.blocks import by_block
 from gridframe.operators.evaluation import with_computed
 from gridframe.schemas import (
+    BIGINT,
     DOUBLE,
     HISTORY_VALUES,
     LOAD_MEASURES,
@@ -19,6 +23,7 @@ from gridframe.schemas import (
     SERIES_HOUR,
     STRING,
     TIMESTAMP,
+    SchemaError,
     struct,
     value_types,
 )
@@ -30,6 +35,8 @@ from gridframe.sources.inputs import nan_as_null
 from gridframe.sources.table import Table, no_rows, save
 
 _FEATURE_ZONE_OFFSET = "-05:00"
+# How Spark names a file whose header it refuses.
+_REFUSED_FILE = re.compile(r"CSV file: (\S+)")
 
 # Possessive quantifiers keep matching linear and free of recursion, however long a line is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
@@ -108,6 +115,16 @@ def import_lines(
     return parsed.drop("line_text")
 
 
+def as_csv_records(hourly: DataFrame, values: Sequence[str] = HISTORY_VALUES) -> DataFrame:
+    """`series_id` and the 25 fields of a record, with `date` as text on the UTC-5 clock."""
+    date_text = F.concat(format_instant("date", FEATURE_ZONE), F.lit(_FEATURE_ZONE_OFFSET))
+    return (
+        with_calendar(hourly)
+        .withColumns({"date": date_text, "location": F.expr("nullif(location, '')")})
+        .selectExpr("series_id", *csv_schema(values).names, *CALENDAR_TYPES)
+    )
+
+
 def export_csv(hourly: DataFrame, path: str, values: Sequence[str] = HISTORY_VALUES) -> Table:
     """Write hourly rows and their calendar as CSV with a header, replacing any earlier export.
 
@@ -115,12 +132,7 @@ def export_csv(hourly: DataFrame, path: str, values: Sequence[str] = HISTORY_VAL
     series' rows in time order. Nulls and empty text are both written as empty fields. The returned
     table's `data_folders` say where the files are.
     """
-    date_text = F.concat(format_instant("date", FEATURE_ZONE), F.lit(_FEATURE_ZONE_OFFSET))
-    rows = (
-        with_calendar(by_block(hourly, SERIES))
-        .withColumns({"date": date_text, "location": F.expr("nullif(location, '')")})
-        .selectExpr("series_id", *csv_schema(values).names, *CALENDAR_TYPES)
-    )
+    rows = as_csv_records(by_block(hourly, SERIES), values)
     table = Table.like(rows, path, order=SERIES_HOUR, file_format="csv")
     table.overwrite(rows)
     return table
@@ -132,24 +144,40 @@ def read_export(table: Table) -> DataFrame:
     return table.read().withColumns({"date": parse_instant(written), "date_text": written})
 
 
-def read_series_csv(
-    spark: SparkSession, path: str, series_id: int, values: Sequence[str] = HISTORY_VALUES
+def read_series_files(
+    spark: SparkSession, folder: str, values: Sequence[str] = HISTORY_VALUES
 ) -> DataFrame:
-    """One series' CSV file, in the form of `stored_history` or `stored_forecast`.
+    """All series' CSV files in one scan, in the form of `stored_history` or `stored_forecast`.
 
-    The file has a header and the 25 columns of an export without `series_id`. An unreadable date
-    becomes null, any other bad value fails the job, and a missing file gives no rows.
+    Each series has one file under `<folder>/series_id=<id>/`, with a header and the 25 columns of
+    an export without `series_id`. An unreadable date becomes null and stays in `date_text`. Any
+    other bad value fails the job, as does a header that lacks a column. No folder gives no rows.
     """
     fields = {field.name: field.dataType for field in csv_schema(values)}
-    schema = struct(**{**fields, "date": STRING}, **CALENDAR_TYPES)
-    if Folder(spark, path).has(""):
-        rows = reader(spark, "csv", schema).load(str(path))
+    columns = {**fields, "date": STRING, **CALENDAR_TYPES}
+    schema = struct(**columns, series_id=BIGINT)
+    if Folder(spark, folder).names():
+        rows = reader(spark, "csv", schema).load(str(folder))
     else:
         rows = no_rows(spark, schema)
     # A multi-line CSV file is never split, so these ids follow its lines even if a task is retried.
-    return nan_as_null(rows).select(
+    records = nan_as_null(rows.withColumn("location", F.expr("nullif(location, '')"))).select(
         F.monotonically_increasing_id().alias("row_id"),
-        F.lit(series_id).cast("bigint").alias("series_id"),
+        "series_id",
         parse_instant(F.col("date")).alias("date"),
         *values,
+        F.col("date").alias("date_text"),
     )
+    try:
+        return materialize(records)
+    except Py4JJavaError as error:
+        if refused := _REFUSED_FILE.search(str(error)):
+            _require_header(spark, unquote(refused[1]), list(columns))
+        raise
+
+
+def _require_header(spark: SparkSession, path: str, columns: Sequence[str]) -> None:
+    """Name the columns that a file's header lacks, which Spark's own error does not."""
+    header = spark.read.csv(path, header=True).columns
+    if missing := [name for name in columns if name not in header]:
+        raise SchemaError(f"{path}: the header lacks {', '.join(missing)}") from None

@@ -1,16 +1,16 @@
-"""The landing zone: every raw feed as files, in one folder per feed and UTC day."""
+"""The landing zone: every raw feed as files, in one folder per feed and day."""
 
 from collections.abc import Iterable, Mapping
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from gridframe.functions.clock import utc_day
 from gridframe.operators.dedupe import stack_labelled
-from gridframe.schemas import FEED_TIMES, FLAT_FEEDS, INPUT_SCHEMAS, RAW_FEEDS, STRING
+from gridframe.schemas import FEED_TIMES, FLAT_FEEDS, INPUT_SCHEMAS, RAW_FEEDS, REAL_TIME, STRING
 from gridframe.session import concurrently
 from gridframe.sources.inputs import Inputs, nan_as_null
 from gridframe.sources.table import Step, Table
@@ -20,6 +20,7 @@ PARQUET_FORMATS = dict.fromkeys(RAW_FEEDS, "parquet")
 
 # The folder for rows without a time.
 UNKNOWN_DAY = "unknown"
+REAL_TIME_PRICES = "real_time_prices"
 
 # What the manifest adds up for each feed, to show that values survive as well as rows.
 _CHECKED_VALUES = {
@@ -32,63 +33,106 @@ _CHECKED_VALUES = {
 
 
 class Landing:
-    """The landed feeds under `folder`, each in the file format that `formats` gives it."""
+    """The landed feeds under `folder` by UTC day, each in the format that `formats` gives it."""
 
-    def __init__(self, spark: SparkSession, folder: str, formats: Mapping[str, str] = TEXT_FORMATS):
+    partition = "utc_day"
+
+    def __init__(
+        self, spark: SparkSession, folder: str, formats: Mapping[str, str] = PARQUET_FORMATS
+    ):
         self.spark = spark
         self.folder = folder
         self.formats = formats
 
-    def table(self, feed: str) -> Table:
+    def table(self, name: str) -> Table:
         """The table of one feed."""
-        schema = StructType([*INPUT_SCHEMAS[feed], StructField("utc_day", STRING)])
-        path = f"{self.folder}/{feed}"
-        return Table(self.spark, path, schema, "utc_day", file_format=self.formats[feed])
+        feed = self._feed_in(name)
+        schema = StructType([*INPUT_SCHEMAS[feed], StructField(self.partition, STRING)])
+        path = f"{self.folder}/{name}"
+        return Table(self.spark, path, schema, self.partition, file_format=self.formats[feed])
 
     def land(self, feeds: Inputs) -> None:
         """Land whole days: each day that a feed has rows for replaces the day landed before."""
-        writes = (partial(self.table(name).replace, _by_day(feeds[name], name)) for name in feeds)
+        writes = (partial(table.replace, rows) for table, rows in self._by_day(feeds))
         concurrently(self.spark, *writes)
 
     def add(self, feeds: Inputs, step: Step) -> None:
         """Add newly arrived rows to their days, once per step."""
-        writes = (
-            partial(self.table(name).append, _by_day(feeds[name], name), step) for name in feeds
-        )
+        writes = (partial(table.append, rows, step) for table, rows in self._by_day(feeds))
         concurrently(self.spark, *writes)
 
-    def read(self, feed: str, days: tuple[date, date] | None = None) -> DataFrame:
-        """A feed with NaN as null: all of it, or the UTC days in a range, both ends included."""
-        table = self.table(feed)
-        if days is None:
-            return nan_as_null(table.read())
-        first, last = (day.isoformat() for day in days)
-        return nan_as_null(table.read([day for day in table.partitions() if first <= day <= last]))
+    def days(self, name: str, until: date = date.max) -> list[date]:
+        """The sorted days that are landed, up to and including `until`."""
+        known = (day for day in self.table(name).partitions() if day <= until.isoformat())
+        return [date.fromisoformat(day) for day in known]
+
+    def read(self, name: str, days: Iterable[date] | None = None) -> DataFrame:
+        """A feed with NaN as null: all of it, or only the folders of some days."""
+        partitions = None if days is None else [day.isoformat() for day in days]
+        return nan_as_null(self.table(name).read(partitions))
 
     def manifest(self, feeds: Iterable[str] = RAW_FEEDS) -> DataFrame:
         """What the files hold, per feed and day: rows, distinct ids and series, and a check sum."""
-        days = {feed: _summarize_days(self.read(feed), feed) for feed in feeds}
+        days = {
+            name: _summarize_days(self.read(name), self._feed_in(name), self.partition)
+            for name in feeds
+        }
         return stack_labelled(days, "feed").selectExpr("feed", "* EXCEPT (feed)")
 
+    def _by_day(self, feeds: Inputs) -> list[tuple[Table, DataFrame]]:
+        return [
+            (self.table(name), rows.withColumn(self.partition, _folder_name(self._day(name))))
+            for name, rows in feeds.items()
+        ]
+
+    def _day(self, name: str) -> Column:
+        return utc_day(FEED_TIMES[name])
+
+    def _feed_in(self, name: str) -> str:
+        return name
+
+
+class RunLanding(Landing):
+    """A landing laid out for runs, which ask for prices by market and market day.
+
+    Prices go by `market_day`. Those of the real-time market have a table of their own,
+    `REAL_TIME_PRICES`, so that a run can do without a damaged day of them.
+    """
+
+    partition = "day_folder"
+
+    def _by_day(self, feeds: Inputs) -> list[tuple[Table, DataFrame]]:
+        if "hub_prices" in feeds:
+            prices, is_real_time = feeds["hub_prices"], F.col("market").eqNullSafe(REAL_TIME)
+            markets = {REAL_TIME_PRICES: is_real_time, "hub_prices": ~is_real_time}
+            feeds = {**feeds, **{name: prices.where(rule) for name, rule in markets.items()}}
+        return super()._by_day(feeds)
+
+    def _day(self, name: str) -> Column:
+        return F.col("market_day") if self._feed_in(name) == "hub_prices" else super()._day(name)
+
+    def _feed_in(self, name: str) -> str:
+        return "hub_prices" if name == REAL_TIME_PRICES else name
+
 
-def _summarize_days(rows: DataFrame, feed: str) -> DataFrame:
+def _summarize_days(rows: DataFrame, feed: str, day: str) -> DataFrame:
     """A feed's manifest, in one scan.
 
     A day's ids lie close together, so they are counted as bits in words of 64. That is exact, and
     unlike a distinct count it combines on the map side instead of shuffling every row.
     """
     row_id = INPUT_SCHEMAS[feed].names[0]
-    groupings = [["utc_day", "word"], ["utc_day", "series_id"]]
+    groupings = [[day, "word"], [day, "series_id"]]
     per_series = "FILTER (WHERE word IS NULL)"
     return (
         rows.withColumn("word", F.shiftright(row_id, 6))
-        .groupingSets(groupings, "utc_day", "word", "series_id")
+        .groupingSets(groupings, day, "word", "series_id")
         .agg(
             F.expr("count(*) AS n_rows"),
             F.expr(f"bit_or(shiftleft(1L, int({row_id} & 63))) AS ids"),
             F.expr(f"sum({_CHECKED_VALUES[feed]}) AS check_sum"),
         )
-        .groupBy("utc_day")
+        .groupBy(day)
         .agg(
             F.expr(f"sum(n_rows) {per_series} AS n_rows"),
             F.expr("sum(bit_count(ids)) FILTER (WHERE word IS NOT NULL) AS n_ids"),
@@ -98,6 +142,5 @@ def _summarize_days(rows: DataFrame, feed: str) -> DataFrame:
     )
 
 
-def _by_day(rows: DataFrame, feed: str) -> DataFrame:
-    day = utc_day(FEED_TIMES[feed]).cast("string")
-    return rows.withColumn("utc_day", F.coalesce(day, F.lit(UNKNOWN_DAY)))
+def _folder_name(day: Column) -> Column:
+    return F.coalesce(day.cast("string"), F.lit(UNKNOWN_DAY))

@@ -1,6 +1,7 @@
 """Real-time price downloads kept as one Parquet folder per market day, any of which may be bad."""
 
 import logging
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -9,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridframe.functions.clock import DAY
+from gridframe.functions.clock import DAY, days_between
 from gridframe.operators.dedupe import stack
 from gridframe.operators.resample import hourly_mean
 from gridframe.schemas import INPUT_SCHEMAS, TRADING_HUB
@@ -33,32 +34,45 @@ class PriceDays:
 
 
 def scan_price_days(spark: SparkSession, folder: str, today: date, days_back: int = 1) -> PriceDays:
-    """Average trading-hub prices per hour, over `<folder>/market_day=<day>` for the last days.
+    """Average trading-hub prices per hour, over the last `readable_days` under `folder`."""
+    schema, landed = INPUT_SCHEMAS["hub_prices"], set(Folder(spark, folder).names())
 
-    A day that is absent, or has any unreadable file, is skipped whole and logged. Spark's
+    def read(day: date) -> DataFrame:
+        prices = spark.read.schema(schema).parquet(f"{folder}/market_day={day}")
+        return _hourly(prices.withColumn("market_day", F.lit(day)))
+
+    days = days_between(today - days_back * DAY, today)
+    present = [day for day in days if f"market_day={day}" in landed]
+    frames, skipped = readable_days(spark, days, present, read)
+    return PriceDays(stack(frames or [_hourly(no_rows(spark, schema))]), skipped)
+
+
+def readable_days(
+    spark: SparkSession,
+    days: Sequence[date],
+    landed: Collection[date],
+    read: Callable[[date], DataFrame],
+) -> tuple[list[DataFrame], dict[date, str]]:
+    """What `read` gives for each of `days`, already computed, and why any day was skipped.
+
+    A day that is not `landed`, or has any unreadable file, is skipped whole and logged. Spark's
     `ignoreCorruptFiles` would keep half a day without saying so, so each day is its own job, and
     the jobs run side by side. Any other failure, such as lost executors, is raised.
     """
-    days = [today - back * DAY for back in range(days_back, -1, -1)]
-    landed = set(Folder(spark, folder).names())
-    present = [day for day in days if f"market_day={day}" in landed]
-    outcomes = concurrently(spark, *(partial(_read_day, spark, folder, day) for day in present))
+    present = [day for day in days if day in landed]
+    outcomes = concurrently(spark, *(partial(_computed, read(day)) for day in present))
     by_day = {**dict.fromkeys(days, "absent"), **dict(zip(present, outcomes))}
 
     skipped = {day: outcome for day, outcome in by_day.items() if isinstance(outcome, str)}
     for day, reason in skipped.items():
         logger.warning("skipped the real-time prices of %s: %s", day, reason)
-    frames = [outcome for day, outcome in by_day.items() if day not in skipped]
-    if not frames:
-        frames = [_hourly(no_rows(spark, INPUT_SCHEMAS["hub_prices"]))]
-    return PriceDays(stack(frames), skipped)
+    return [outcome for day, outcome in by_day.items() if day not in skipped], skipped
 
 
-def _read_day(spark: SparkSession, folder: str, day: date) -> DataFrame | str:
-    """One day's hourly prices, or why the day cannot be read."""
-    prices = spark.read.schema(INPUT_SCHEMAS["hub_prices"]).parquet(f"{folder}/market_day={day}")
+def _computed(rows: DataFrame) -> DataFrame | str:
+    """The rows, or why their files cannot be read."""
     try:
-        return materialize(_hourly(prices.withColumn("market_day", F.lit(day))))
+        return materialize(rows)
     except Py4JJavaError as error:
         causes = [line for line in str(error).splitlines() if _UNREADABLE_FILE in line]
         if not causes:

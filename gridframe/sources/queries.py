@@ -11,7 +11,7 @@ from gridframe.schemas import FORECAST_VALUES, HISTORY_VALUES, RAW_FEEDS, SERIES
 from gridframe.session import scratch_folder
 from gridframe.sources import history_csv, weather
 from gridframe.sources.inputs import read_input, read_inputs
-from gridframe.sources.landing import Landing
+from gridframe.sources.landing import TEXT_FORMATS, Landing
 from gridframe.sources.stored import read_forecast, read_history
 
 
@@ -47,6 +47,6 @@ def export_forecast_csv(spark: SparkSession, data_dir: str, out: str | None = No
 
 def land_feeds(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Land the raw feeds as daily CSV and JSON files, and return a manifest of what reads back."""
-    landing = Landing(spark, out or scratch_folder(spark, "landing"))
+    landing = Landing(spark, out or scratch_folder(spark, "landing"), TEXT_FORMATS)
     landing.land(read_inputs(spark, data_dir, RAW_FEEDS))
     return landing.manifest()

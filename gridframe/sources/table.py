@@ -15,7 +15,7 @@ import json
 import uuid
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
@@ -81,6 +81,7 @@ class Table:
         self.order = list(order)
         self.file_format = file_format
         self._folder = Folder(spark, path)
+        self._last_number = 0
         self._last_scan: tuple[list[str], DataFrame] | None = None
 
     @classmethod
@@ -103,6 +104,8 @@ class Table:
 
     def version(self, number: int | None = None) -> Version:
         """The newest version, or the one with this number."""
+        if number is None:
+            number = self._last_number = _newest_number(self._folder, self._last_number)
         version = _read_version(self._folder, number)
         if version.layout:
             require_schema(StructType.fromJson(version.layout["schema"]), self.schema, self.path)
@@ -168,13 +171,15 @@ class Table:
         """Replace all rows. `notes` are kept with the version."""
         self._publish(self.version(), self._write(df), None, notes)
 
-    def consolidate(self) -> None:
-        """Rewrite each partition that appends have spread over several folders as one."""
+    def consolidate(
+        self, max_folders: int = 1, tidy: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        """Rewrite, through `tidy`, each partition that is spread over more than `max_folders`."""
         spread = Counter(map(_partition_of, self.version().folders))
         if self.partition is None:
-            self.overwrite(self.read())
-        elif partitions := [partition for partition, count in spread.items() if count > 1]:
-            self.replace(self.read(partitions))
+            self.overwrite(tidy(self.read()))
+        elif partitions := [name for name, count in spread.items() if count > max_folders]:
+            self.replace(tidy(self.read(partitions)), partitions)
 
     def commit(self, version: Version) -> None:
         """Make a version the one that readers see."""
@@ -262,9 +267,11 @@ def _read_version(folder: Folder, number: int | None = None) -> Version:
     return Version(**json.loads(folder.read_text(_version_file(number)))) if number else Version()
 
 
-def _newest_number(folder: Folder) -> int:
-    """Versions are numbered without holes, so a few probes find the last of any number of them."""
-    beyond = 1
-    while folder.has(_version_file(beyond)):
-        beyond *= 2
-    return bisect_left(range(1, beyond), True, key=lambda n: not folder.has(_version_file(n)))
+def _newest_number(folder: Folder, last_seen: int = 0) -> int:
+    """Versions are numbered without holes, so a few probes from any known one find the last."""
+    known = last_seen if last_seen and folder.has(_version_file(last_seen)) else 0
+    stride = 1
+    while folder.has(_version_file(known + stride)):
+        stride *= 2
+    newer = range(known + 1, known + stride)
+    return known + bisect_left(newer, True, key=lambda n: not folder.has(_version_file(n)))

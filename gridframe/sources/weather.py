@@ -1,6 +1,6 @@
 """Weather responses: JSON documents of the form `{"days": [{"hours": [...]}]}`."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StructType
 
@@ -8,7 +8,7 @@ from gridframe.functions.clock import LOCAL_ZONE, localize
 from gridframe.functions.time_text import compose_wall_clock
 from gridframe.operators.dedupe import keep_first
 from gridframe.operators.evaluation import with_computed
-from gridframe.schemas import BIGINT, STRING, WEATHER_MEASURES, struct, value_types
+from gridframe.schemas import STRING, WEATHER_MEASURES, struct, value_types
 
 # The two kinds of request: one observed day, and today with the seven days after it.
 OBSERVED_KIND = "yesterday"
@@ -25,23 +25,6 @@ _STRICT_JSON = {
 }
 
 
-def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Responses saved one per file, as rows of `weather_responses`.
-
-    The files lie under `<folder>/series_id=<id>/request_kind=<kind>/`. A response counts as fetched
-    when its file was last written, and its id is a hash of its path.
-    """
-    schema = struct(value=STRING, series_id=BIGINT, request_kind=STRING)
-    files = spark.read.schema(schema).text(str(folder), wholetext=True)
-    return files.selectExpr(
-        "xxhash64(_metadata.file_path) AS response_id",
-        "series_id",
-        "request_kind",
-        "_metadata.file_modification_time AS fetched_at",
-        "value AS body",
-    )
-
-
 def distinct_responses(responses: DataFrame) -> DataFrame:
     """Each response once, however often it was delivered."""
     return keep_first(responses, ["response_id"], ["response_id"])
@@ -51,9 +34,9 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     """Add `document`, the typed body, which is null unless the body is a well-formed JSON object.
 
     Spark's parser ignores whatever follows the first JSON value, so the body is parsed inside an
-    envelope whose last field is only reached if nothing trails it. A body that fits the schema is
-    parsed once. One that does not is checked for syntax and read level by level, so that a value
-    of the wrong type becomes null without disturbing its neighbours.
+    envelope whose last field must be reached. Trailing members could still pass for the envelope's
+    own, but not also inside an array. A body that does not fit the schema is checked for syntax and
+    read level by level, so that a value of the wrong type becomes null and spares its neighbours.
     """
     body = F.col("body")
     envelope = F.concat(F.lit('{"body":'), body, F.lit(',"closed":true}'))
@@ -62,7 +45,10 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     syntax = _from_json(envelope, struct(**verdict))
     is_object = body.rlike(r"\A\s*\{") & syntax["closed"] & syntax["mismatch"].isNull()
     fits = F.expr("_typed.closed AND _typed.mismatch IS NULL")
-    document = F.when(fits, F.col("_typed.body")).when(is_object, _level_by_level(body))
+    is_one_value = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    document = F.when(
+        is_one_value, F.when(fits, F.col("_typed.body")).when(is_object, _level_by_level(body))
+    )
     return (
         responses.transform(with_computed, "_typed", typed)
         .transform(with_computed, "document", document)

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current while the feeds arrive.
 
 Grid feeds are revised days later, so no row is ever too late and no watermark could expire state.
-Rather than let a state store grow for ever, each job keeps its state in tables partitioned by day,
-and a micro-batch reads and rewrites only the days that it touches.
+Rather than let a state store grow for ever, each job keeps its state in tables partitioned by day.
+A micro-batch appends only the rows that it changes, and readers take each key's current row.
 """

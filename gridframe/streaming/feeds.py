@@ -1,6 +1,10 @@
 """Streaming jobs that keep a single feed's hourly table, or a pair of feeds, current."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridframe.operators.dedupe import latest_vintage, opening_vintage, published, stack_labelled
 from gridframe.operators.joins import align
@@ -23,18 +27,22 @@ from gridframe.schemas import (
     WEATHER_MEASURES,
     value_types,
 )
-from gridframe.sources.days import with_utc_day
+from gridframe.session import concurrently
+from gridframe.sources.days import days_of, with_utc_day
 from gridframe.sources.inputs import Inputs
 from gridframe.sources.table import Step, Table
 from gridframe.sources.weather import RESPONSE_COLUMNS, hour_elements, parse_responses, with_instant
-from gridframe.streaming.job import StreamJob, cached, fold_into
+from gridframe.streaming.job import StreamJob, cached
+from gridframe.streaming.tables import UPSERT_TYPES, FoldedTable, UpsertedTable
+
+_ISSUE_TYPES = {"interval_start_utc": TIMESTAMP, "publish_time": TIMESTAMP, "row_id": BIGINT}
 
 
 class HourlyRenewables(StreamJob):
     """Hourly wind and solar means, for the hours that have both.
 
     A revision replaces a reading rather than adding to it, so the job keeps each interval's newest
-    reading, and averages the days that changed afresh.
+    reading, and averages the hours that changed afresh.
     """
 
     inputs = ("wind_solar_readings",)
@@ -42,18 +50,17 @@ class HourlyRenewables(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         measures = value_types(ACTUAL_RENEWABLES)
-        self.readings = self._daily_table(
-            "readings", "interval_start_utc", publish_time=TIMESTAMP, row_id=BIGINT, **measures
-        )
-        self.hourly = self._daily_table("hourly", "date", n_intervals=BIGINT, **measures)
+        readings = self._daily_table("readings", "date", **_ISSUE_TYPES, **measures)
+        hourly = self._daily_table("hourly", "date", n_intervals=BIGINT, **measures, **UPSERT_TYPES)
+        self.readings = FoldedTable(readings, latest_vintage)
+        self.hourly = UpsertedTable(hourly, SERIES_HOUR)
 
     def select(self, streams: Inputs) -> DataFrame:
-        return published(streams["wind_solar_readings"])
+        return on_the_hour(published(streams["wind_solar_readings"]), "interval_start_utc")
 
     def merge(self, batch: DataFrame, step: Step) -> None:
-        days = fold_into(self.readings, batch, latest_vintage, step, "interval_start_utc")
-        means = average_readings(self.readings.read(days)).dropna(subset=ACTUAL_RENEWABLES)
-        self.hourly.replace(with_utc_day(means), days, step)
+        means = average_readings(_changed_hours(self.readings, batch, step))
+        self.hourly.add(_deleting_incomplete(means, ACTUAL_RENEWABLES), step)
 
     def result(self) -> DataFrame:
         return self.hourly.read().drop("utc_day")
@@ -70,7 +77,7 @@ class PriceCurve(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, grid_series: DataFrame):
         super().__init__(spark, folder)
         self.grid_series = grid_series
-        self.prices = self._daily_table(
+        prices = self._daily_table(
             "prices",
             "date",
             location=STRING,
@@ -84,13 +91,13 @@ class PriceCurve(StreamJob):
             day_ahead_id=BIGINT,
             day_ahead=DOUBLE,
         )
+        self.prices = FoldedTable(prices, lambda rows: settle_prices(total_prices(rows)))
 
     def select(self, streams: Inputs) -> DataFrame:
         return streams["hub_prices"]
 
     def merge(self, batch: DataFrame, step: Step) -> None:
-        parts = price_parts(at_own_hub(batch, self.grid_series))
-        fold_into(self.prices, parts, lambda rows: settle_prices(total_prices(rows)), step)
+        self.prices.add(price_parts(at_own_hub(batch, self.grid_series)), step)
 
     def result(self) -> DataFrame:
         return self.prices.read().select(*SERIES_HOUR, "location", "source", "lmp", "n_rows")
@@ -103,7 +110,7 @@ class WeatherHours(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.hours = self._daily_table(
+        hours = self._daily_table(
             "hours",
             "date",
             response_id=BIGINT,
@@ -113,6 +120,7 @@ class WeatherHours(StreamJob):
             day_pos=INT,
             hour_pos=INT,
         )
+        self.hours = FoldedTable(hours, newest_weather)
         self.quarantine = Table(spark, f"{folder}/quarantine", INPUT_SCHEMAS["weather_responses"])
 
     def select(self, streams: Inputs) -> DataFrame:
@@ -127,7 +135,7 @@ class WeatherHours(StreamJob):
 
     def merge(self, batch: DataFrame, step: Step) -> None:
         with cached(batch):
-            fold_into(self.hours, on_the_hour(batch), newest_weather, step)
+            self.hours.add(on_the_hour(batch), step)
             self.quarantine.append(batch.where("is_malformed"), step)
 
     def result(self) -> DataFrame:
@@ -145,34 +153,39 @@ class AlignedForecasts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         measures = value_types([*LOAD_MEASURES, *FORECAST_RENEWABLES])
-        self.sides = self._daily_table(
-            "sides",
-            "date",
-            feed=STRING,
-            interval_start_utc=TIMESTAMP,
-            publish_time=TIMESTAMP,
-            row_id=BIGINT,
-            **measures,
-        )
-        self.aligned = self._daily_table(
-            "aligned", "date", **measures, load_published=TIMESTAMP, renewables_published=TIMESTAMP
-        )
+        sides = self._daily_table("sides", "date", feed=STRING, **_ISSUE_TYPES, **measures)
+        times = {"load_published": TIMESTAMP, "renewables_published": TIMESTAMP}
+        aligned = self._daily_table("aligned", "date", **measures, **times, **UPSERT_TYPES)
+        self.sides = FoldedTable(sides, partial(opening_vintage, keys=[*SERIES, "feed"]))
+        self.aligned = UpsertedTable(aligned, SERIES_HOUR)
 
     def select(self, streams: Inputs) -> DataFrame:
         feeds = {"load": streams["load_forecasts"], "renewables": streams["wind_solar_forecasts"]}
         return on_the_hour(published(stack_labelled(feeds, "feed")), "interval_start_utc")
 
     def merge(self, batch: DataFrame, step: Step) -> None:
-        keys = [*SERIES, "feed"]
-        days = fold_into(self.sides, batch, lambda rows: opening_vintage(rows, keys), step)
-        best = self.sides.read(days)
+        best = _changed_hours(self.sides, batch, step)
         sides = [
-            best.where(f"feed = '{feed}'")
-            .dropna(subset=measures)
-            .selectExpr(*SERIES_HOUR, *measures, f"publish_time AS {feed}_published")
+            best.where(f"feed = '{feed}'").selectExpr(
+                *SERIES_HOUR, *measures, f"publish_time AS {feed}_published"
+            )
             for feed, measures in (("load", LOAD_MEASURES), ("renewables", FORECAST_RENEWABLES))
         ]
-        self.aligned.replace(with_utc_day(align(sides, SERIES)), days, step)
+        pairs = align(sides, SERIES)
+        self.aligned.add(_deleting_incomplete(pairs, [*LOAD_MEASURES, *FORECAST_RENEWABLES]), step)
 
     def result(self) -> DataFrame:
         return self.aligned.read().drop("utc_day")
+
+
+def _changed_hours(table: FoldedTable, batch: DataFrame, step: Step) -> DataFrame:
+    """Add a batch to a table, and return the current rows of just the hours that it touches."""
+    _, days = concurrently(
+        batch.sparkSession, lambda: table.add(batch, step), lambda: days_of(with_utc_day(batch))
+    )
+    return table.read(days, only=batch.select(*SERIES_HOUR))
+
+
+def _deleting_incomplete(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    incomplete = " OR ".join(f"{name} IS NULL OR isnan({name})" for name in measures)
+    return rows.withColumn("is_deleted", F.expr(incomplete))

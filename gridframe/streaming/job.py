@@ -1,19 +1,27 @@
 """What all streaming jobs share: their file sources, their tables, and taking each batch once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
-from gridframe.operators.dedupe import stack
-from gridframe.schemas import BIGINT, DATE, INPUT_SCHEMAS, TIMESTAMP, struct
-from gridframe.sources.days import days_of, with_utc_day
+from gridframe.schemas import BIGINT, DATE, DOUBLE, INPUT_SCHEMAS, STRING, TIMESTAMP, struct
 from gridframe.sources.inputs import Inputs, nan_as_null
 from gridframe.sources.table import Step, Table
 
+# Spark fills a column that a file lacks with its default. These values, which no feed holds, tell
+# such a column from one that is null, without a look at each file's footer.
+_LACKING = {
+    BIGINT: "-9223372036854775801L",
+    DOUBLE: "-1.2345678912345E308D",
+    STRING: "'<column missing from file>'",
+    DATE: "DATE '9876-05-04'",
+    TIMESTAMP: "TIMESTAMP '9876-05-04 03:02:01.012345Z'",
+}
+
 
 class StreamJob(ABC):
     """A job whose tables and checkpoint live together under `folder`.
@@ -40,13 +48,16 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The table that the job keeps current."""
 
-    def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, inbox: str, every: str | None = None, max_batch_bytes: int | None = None
+    ) -> StreamingQuery:
         """Process the Parquet files that arrive under `<inbox>/<input name>`.
 
         The query runs a batch `every` so often, such as "5 minutes". Without that, it processes
-        what has arrived and stops. A column that a file lacks reads as null.
+        what has arrived and stops. `max_batch_bytes`, per input, cuts a backlog into several
+        batches. A file that lacks a column which the job uses stops the query, naming both.
         """
-        streams = {name: self._read_stream(inbox, name) for name in self.inputs}
+        streams = {name: self._read_stream(inbox, name, max_batch_bytes) for name in self.inputs}
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.select(streams)
@@ -56,13 +67,20 @@ class StreamJob(ABC):
             .start()
         )
 
-    def _read_stream(self, inbox: str, name: str) -> DataFrame:
-        """An input's rows with NaN as null, and in `arrived_at` the time of their file."""
-        reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])
+    def _read_stream(self, inbox: str, name: str, max_batch_bytes: int | None) -> DataFrame:
+        """An input's rows with NaN as null."""
+        schema, columns = StructType(), []
+        for field in INPUT_SCHEMAS[name]:
+            lacking = _LACKING[field.dataType]
+            fault = f"raise_error(concat(_metadata.file_path, ': column {field.name} is missing'))"
+            schema.add(field.name, field.dataType, metadata={"EXISTS_DEFAULT": lacking})
+            columns.append(f"if({field.name} = {lacking}, {fault}, {field.name}) AS {field.name}")
         # By default Spark passes over a file that is dated a week before the newest one.
-        reader = reader.options(maxFileAge="36500d", recursiveFileLookup=True)
-        rows = reader.parquet(f"{inbox}/{name}")
-        return nan_as_null(rows.selectExpr("*", "_metadata.file_modification_time AS arrived_at"))
+        reader = self.spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
+        if max_batch_bytes is not None:
+            reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
+        rows = reader.schema(schema).parquet(f"{inbox}/{name}")
+        return nan_as_null(rows.selectExpr(*columns))
 
     def _daily_table(self, name: str, time: str, /, **columns: DataType) -> Table:
         """One of the job's tables, with `series_id`, a `time` column, `columns` and `utc_day`."""
@@ -70,19 +88,6 @@ class StreamJob(ABC):
         return Table(self.spark, f"{self.folder}/{name}", schema, "utc_day", ["series_id", time])
 
 
-def fold_into(
-    table: Table,
-    batch: DataFrame,
-    combine: Callable[[DataFrame], DataFrame],
-    step: Step,
-    time: str = "date",
-) -> list[str]:
-    """Replace the days that `batch` touches by `combine` of their rows and its; return the days."""
-    days = days_of(with_utc_day(batch, time))
-    table.replace(with_utc_day(combine(stack([batch, table.read(days)])), time), days, step)
-    return days
-
-
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
     """Keep a batch that is costly to parse for as long as several writes read it."""

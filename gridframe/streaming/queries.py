@@ -9,12 +9,12 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridframe.defaults import AS_OF, DAY_AFTER, DELIVERIES
+from gridframe.defaults import DAILY_SCHEDULE, DELIVERIES
 from gridframe.models.features import fit_scaler
 from gridframe.models.lstm import read_lstm
 from gridframe.operators.blocks import by_block
-from gridframe.plans.store import STARTING_INPUTS
-from gridframe.schemas import SERIES
+from gridframe.plans.store import STARTING_INPUTS, Store
+from gridframe.schemas import RAW_FEEDS, SERIES
 from gridframe.session import scratch_folder
 from gridframe.sources.inputs import read_input, read_inputs, read_raw
 from gridframe.sources.stored import read_history
@@ -22,7 +22,7 @@ from gridframe.sources.table import save
 from gridframe.streaming.feeds import AlignedForecasts, HourlyRenewables, PriceCurve, WeatherHours
 from gridframe.streaming.job import StreamJob
 from gridframe.streaming.refresh import ContinuousRefresh
-from gridframe.streaming.replay import by_arrival, by_publication, replay
+from gridframe.streaming.replay import by_arrival, by_publication, deliver, replay
 from gridframe.streaming.scoring import PredictLoad
 from gridframe.streaming.sessions import ReportingSessions
 from gridframe.streaming.stored import AppendHistory, ReplaceForecast
@@ -97,17 +97,25 @@ def stream_reporting_sessions(
 def stream_refresh_tables(
     spark: SparkSession,
     data_dir: str,
-    ends: Sequence[datetime] = (AS_OF, DAY_AFTER),
+    schedule: Sequence[datetime] = DAILY_SCHEDULE[1:],
     out: str | None = None,
 ) -> DataFrame:
     """History and forecast after all five feeds have streamed in, with a run after each delivery.
 
-    The deliveries hold what was published up to each of `ends`, and then the rest.
+    A delivery holds what was published up to an instant of `schedule`, and the clock shows that
+    instant when it arrives. The last one also brings all that was published later.
     """
-    job = ContinuousRefresh(spark, _folder(spark, out), read_input(spark, data_dir, "grid_series"))
-    job.store.adopt(read_inputs(spark, data_dir, STARTING_INPUTS))
-    tables = {feed: read_raw(spark, data_dir, feed) for feed in job.inputs}
-    return replay(job, {feed: by_publication(table, feed, ends) for feed, table in tables.items()})
+    folder, grid_series = _folder(spark, out), read_input(spark, data_dir, "grid_series")
+    store, instants = Store.at(spark, folder), sorted(schedule)
+    store.adopt(read_inputs(spark, data_dir, STARTING_INPUTS))
+    tables = {
+        feed: by_publication(read_raw(spark, data_dir, feed), feed, instants[:-1])
+        for feed in RAW_FEEDS
+    }
+    for number in deliver(spark, folder, tables):
+        job = ContinuousRefresh(spark, folder, grid_series, lambda now=instants[number]: now)
+        job.start(f"{folder}/inbox").awaitTermination()
+    return store.read()
 
 
 def _replay(job: StreamJob, data_dir: str, deliveries: int) -> DataFrame:

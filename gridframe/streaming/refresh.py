@@ -1,59 +1,83 @@
 """The whole refresh, run continuously on the five raw feeds."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridframe.functions.clock import DAY, from_micros
+from gridframe.functions.clock import DAY, require_instant
 from gridframe.operators.dedupe import stack_labelled
-from gridframe.plans.refresh import catch_up
-from gridframe.plans.run_inputs import landed_inputs
+from gridframe.plans.run_inputs import refresh_from_landing
 from gridframe.plans.store import Store
-from gridframe.schemas import RAW_FEEDS
+from gridframe.schemas import BIGINT, RAW_FEEDS, SERIES, STRING, TIMESTAMP, struct
+from gridframe.session import concurrently
 from gridframe.sources.inputs import Inputs
-from gridframe.sources.landing import PARQUET_FORMATS, Landing
-from gridframe.sources.table import Step
+from gridframe.sources.landing import RunLanding
+from gridframe.sources.table import Step, Table
 from gridframe.streaming.job import StreamJob, cached
 
-# An older weather forecast, let alone an older auction, ends before a run's first hour.
-_LOOK_BACK_DAYS = 10
+_EARLY_ROWS = struct(
+    as_of=TIMESTAMP, feed=STRING, series_id=BIGINT, n_rows=BIGINT, last_published=TIMESTAMP
+)
 
 
 class ContinuousRefresh(StreamJob):
-    """Each batch is landed, and followed by a run over the store.
+    """Each batch is landed, and followed by a run over the store as of what `clock` then shows.
 
-    A run is as of the batch's newest publication, so the clock is the data's and a repeated batch
-    repeats the same run. A row dated after its own file arrived does not move that clock. Rows that
-    come too late to advance it are landed, and count from the next run on. A run reaches back only
-    to yesterday, so after a longer pause one is first made for each day missed.
+    Neither the data nor the files' times move the clock. If it has not advanced, the last run is
+    made again, so a late feed still completes its hours. Rows published after the clock's instant
+    are counted in `early_rows`, and take effect once it reaches them. A run reaches back only to
+    yesterday, so after a longer pause one is first made for each day missed.
     """
 
     inputs = RAW_FEEDS
 
-    def __init__(self, spark: SparkSession, folder: str, grid_series: DataFrame):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        grid_series: DataFrame,
+        clock: Callable[[], datetime],
+    ):
         super().__init__(spark, folder)
         self.grid_series = grid_series
+        self.clock = clock
         self.store = Store.at(spark, folder)
-        self.landing = Landing(spark, f"{folder}/landing", PARQUET_FORMATS)
+        self.landing = RunLanding(spark, f"{folder}/landing")
+        self.early_rows = Table(spark, f"{folder}/early_rows", _EARLY_ROWS)
 
     def select(self, streams: Inputs) -> DataFrame:
         return stack_labelled(streams, "feed")
 
     def merge(self, batch: DataFrame, step: Step) -> None:
-        known_at = "coalesce(publish_time, fetched_at)"
+        instants = _runs_until(require_instant(self.clock()), self.store.log.last_run())
         with cached(batch):
-            newest = f"unix_micros(max({known_at}) FILTER (WHERE {known_at} <= arrived_at))"
-            (micros,) = batch.selectExpr(newest).first()
-            self.landing.add({feed: batch.where(f"feed = '{feed}'") for feed in RAW_FEEDS}, step)
-        if micros is not None:
-            instants = _runs_until(from_micros(micros), self.store.log.last_run())
-            inputs = landed_inputs(self.landing, self.grid_series, instants, _LOOK_BACK_DAYS)
-            catch_up(inputs, self.store, instants)
+            feeds = {feed: batch.where(f"feed = '{feed}'") for feed in RAW_FEEDS}
+            concurrently(
+                self.spark,
+                lambda: self.landing.add(feeds, step),
+                lambda: self.early_rows.append(_published_after(batch, instants[-1]), step),
+            )
+        others = {"grid_series": self.grid_series}
+        refresh_from_landing(self.landing, others, self.store, instants, f"batch {step.number}")
 
     def result(self) -> DataFrame:
         return self.store.read()
 
 
-def _runs_until(as_of: datetime, last_run: datetime | None) -> list[datetime]:
-    days_missed = 0 if last_run is None else (as_of - last_run) // DAY
-    return [*(last_run + days * DAY for days in range(1, days_missed + 1)), as_of]
+def _runs_until(now: datetime, last_run: datetime | None) -> list[datetime]:
+    if last_run is None:
+        return [now]
+    missed = (last_run + days * DAY for days in range(1, (now - last_run) // DAY + 1))
+    return [*missed, max(now, last_run)]
+
+
+def _published_after(batch: DataFrame, as_of: datetime) -> DataFrame:
+    published = F.coalesce("publish_time", "fetched_at")
+    return (
+        batch.where(published > as_of)
+        .groupBy("feed", *SERIES)
+        .agg(F.count("*").alias("n_rows"), F.max(published).alias("last_published"))
+        .withColumn("as_of", F.lit(as_of))
+    )

@@ -1,10 +1,10 @@
 """Replaying archived tables through a streaming job, to rebuild its tables or to check it."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridframe.schemas import PUBLICATION_TIMES
@@ -31,22 +31,29 @@ def replay(job: StreamJob, tables: Mapping[str, DataFrame]) -> DataFrame:
 
     The stream is stopped after each delivery, and resumes from its checkpoint for the next.
     """
-    folder = Folder(job.spark, job.folder)
+    for _ in deliver(job.spark, job.folder, tables):
+        job.start(f"{job.folder}/inbox").awaitTermination()
+    return job.result()
+
+
+def deliver(spark: SparkSession, path: str, tables: Mapping[str, DataFrame]) -> Iterator[int]:
+    """Put each `delivery` of `tables` into `<path>/inbox`, yielding its number before the next."""
+    folder = Folder(spark, path)
 
     def prepare(name: str) -> list[str]:
         tables[name].write.partitionBy("delivery").parquet(f"{folder.path}/pending/{name}")
         folder.make(f"inbox/{name}")
         return [entry for entry in folder.names(f"pending/{name}") if entry.startswith("delivery=")]
 
-    prepared = concurrently(job.spark, *(partial(prepare, name) for name in tables))
+    prepared = concurrently(spark, *(partial(prepare, name) for name in tables))
     pending = dict(zip(tables, prepared))
     deliveries = {delivery for of_table in pending.values() for delivery in of_table}
-    for delivery in sorted(deliveries, key=lambda entry: int(entry.partition("=")[2])):
+    for number in sorted(int(entry.partition("=")[2]) for entry in deliveries):
+        delivery = f"delivery={number}"
         for name in tables:
             if delivery in pending[name]:
                 folder.move(f"pending/{name}/{delivery}", f"inbox/{name}/{delivery}")
-        job.start(f"{folder.path}/inbox").awaitTermination()
-    return job.result()
+        yield number
 
 
 def _with_delivery(table: DataFrame, order: Column, ends: Sequence) -> DataFrame:

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from gridframe.models.features import SEQUENCE_LENGTH
 from gridframe.models.scoring import Predictor, predict
 from gridframe.operators.dedupe import keep_last, stack
+from gridframe.operators.joins import lookup
 from gridframe.operators.resample import on_the_hour
 from gridframe.schemas import BIGINT, DOUBLE, FORECAST_VALUES, SERIES, SERIES_HOUR, value_types
-from gridframe.session import materialize
+from gridframe.session import concurrently, materialize
 from gridframe.sources.days import days_from, days_of, with_utc_day
 from gridframe.sources.inputs import Inputs
 from gridframe.sources.table import Step
-from gridframe.streaming.job import StreamJob, fold_into
+from gridframe.streaming.job import StreamJob
+from gridframe.streaming.tables import UPSERT_TYPES, FoldedTable, UpsertedTable
 
 _SERIES_DAY = [*SERIES, "utc_day"]
 _USUAL_LEAD_IN = timedelta(days=7)
@@ -34,36 +36,39 @@ class PredictLoad(StreamJob):
         super().__init__(spark, folder)
         self.scaler = scaler
         self.predictor = predictor
-        self.rows = self._daily_table("rows", "date", row_id=BIGINT, **value_types(FORECAST_VALUES))
-        self.predictions = self._daily_table("predictions", "date", predicted_coast=DOUBLE)
+        rows = self._daily_table("rows", "date", row_id=BIGINT, **value_types(FORECAST_VALUES))
+        scored = self._daily_table("predictions", "date", predicted_coast=DOUBLE, **UPSERT_TYPES)
+        self.rows = FoldedTable(rows, partial(keep_last, keys=SERIES_HOUR, order=["row_id"]))
+        self.predictions = UpsertedTable(scored, SERIES_HOUR)
 
     def select(self, streams: Inputs) -> DataFrame:
         return with_utc_day(on_the_hour(streams["stored_forecast"]))
 
     def merge(self, batch: DataFrame, step: Step) -> None:
-        last_written = partial(keep_last, keys=SERIES_HOUR, order=["row_id"])
-        changed_days = fold_into(self.rows, batch, last_written, step)
+        _, changed_days = concurrently(
+            self.spark, lambda: self.rows.add(batch, step), lambda: days_of(batch)
+        )
         if not changed_days:
             return
         needed = self._needed_days(batch, date.fromisoformat(changed_days[0]))
-        days, stale = days_of(needed), needed.where("is_stale")
-        rows = self.rows.read(days).join(needed, _SERIES_DAY, "left_semi")
+        rows = self.rows.read(days_of(needed), only=needed.select(_SERIES_DAY))
         scored = with_utc_day(predict(rows, self.scaler, self.predictor))
-        fresh = scored.join(stale, _SERIES_DAY, "left_semi")
-        unchanged = self.predictions.read(days).join(stale, _SERIES_DAY, "left_anti")
-        self.predictions.replace(stack([fresh, unchanged]), days, step)
+        self.predictions.add(scored.join(needed.where("is_stale"), _SERIES_DAY, "left_semi"), step)
 
     def result(self) -> DataFrame:
         return self.predictions.read().drop("utc_day")
 
     def _needed_days(self, batch: DataFrame, first_changed: date) -> DataFrame:
-        """`_days_to_score`, counting older days only if some series finds no lead-in nearby."""
-        nearby = days_from(self.rows, (first_changed - _USUAL_LEAD_IN).isoformat())
-        needed = materialize(_days_to_score(self.rows.read(nearby), batch))
+        """`_days_to_score`, counting older days only for the series without a lead-in nearby."""
+        nearby = days_from(self.rows.table, (first_changed - _USUAL_LEAD_IN).isoformat())
+        needed = materialize(_days_to_score(self.rows.read(nearby, batch.select(*SERIES)), batch))
         short = needed.where(f"is_stale AND rows_before < {SEQUENCE_LENGTH - 1}")
-        if nearby == self.rows.partitions() or short.isEmpty():
+        short = short.select(*SERIES).distinct()
+        if nearby == self.rows.table.partitions() or short.isEmpty():
             return needed
-        return materialize(_days_to_score(self.rows.read(), batch))
+        their_batch = lookup(batch, short, SERIES, "left_semi")
+        recounted = _days_to_score(self.rows.read(only=short), their_batch)
+        return materialize(needed.join(short, list(SERIES), "left_anti").unionByName(recounted))
 
 
 def _days_to_score(rows: DataFrame, batch: DataFrame) -> DataFrame:

@@ -3,15 +3,20 @@
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridframe.operators.chains import as_spans, chain_spans, cut_at_blocks
-from gridframe.operators.dedupe import stack
+from gridframe.operators.dedupe import stack, stack_labelled
+from gridframe.operators.joins import lookup
 from gridframe.schemas import ACTUAL_RENEWABLES, BIGINT, SERIES, SERIES_INTERVAL, TIMESTAMP
 from gridframe.session import materialize
 from gridframe.sources.days import days_from, days_of, with_utc_day
 from gridframe.sources.inputs import Inputs
 from gridframe.sources.table import Step
 from gridframe.streaming.job import StreamJob
+from gridframe.streaming.tables import UPSERT_TYPES, UpsertedTable
+
+_SESSION = (*SERIES, "last_time")
 
 
 class ReportingSessions(StreamJob):
@@ -27,9 +32,10 @@ class ReportingSessions(StreamJob):
         super().__init__(spark, folder)
         self.gap = gap
         self.times = self._daily_table("times", "interval_start_utc")
-        self.sessions = self._daily_table(
-            "sessions", "first_time", last_time=TIMESTAMP, n_intervals=BIGINT
+        sessions = self._daily_table(
+            "sessions", "first_time", last_time=TIMESTAMP, n_intervals=BIGINT, **UPSERT_TYPES
         )
+        self.sessions = UpsertedTable(sessions, _SESSION, "last_time")
 
     def select(self, streams: Inputs) -> DataFrame:
         reported = streams["wind_solar_readings"].dropna(how="all", subset=ACTUAL_RENEWABLES)
@@ -39,19 +45,32 @@ class ReportingSessions(StreamJob):
         days = days_of(batch)
         if not days:
             return
-        unseen = materialize(
-            batch.select(*SERIES_INTERVAL)
-            .distinct()
-            .join(self.times.read(days), list(SERIES_INTERVAL), "left_anti")
-        )
+        seen = lookup(self.times.read(days), batch.select(*SERIES).distinct(), SERIES, "left_semi")
+        reported = batch.select(*SERIES_INTERVAL).distinct()
+        unseen = materialize(reported.join(seen, list(SERIES_INTERVAL), "left_anti"))
         earliest_end = datetime.fromisoformat(days[0]) - self.gap
-        reachable = days_from(self.sessions, earliest_end.date().isoformat())
-        open_spans = cut_at_blocks(self.sessions.read(reachable))
-        spans = [as_spans(unseen, "interval_start_utc"), open_spans]
-        sessions = chain_spans(stack(spans), SERIES, self.gap)
+        reachable = days_from(self.sessions.table, earliest_end.date().isoformat())
+        before = self.sessions.read(reachable, only=unseen.select(*SERIES))
+        spans = [as_spans(unseen, "interval_start_utc"), cut_at_blocks(before)]
+        after = chain_spans(stack(spans), SERIES, self.gap)
         # The times are recorded last, so that a repeated batch still finds them unseen.
-        self.sessions.replace(with_utc_day(sessions, "last_time"), reachable, step)
+        self.sessions.add(_changes(before, after), step)
         self.times.append(with_utc_day(unseen, "interval_start_utc"), step)
 
     def result(self) -> DataFrame:
         return self.sessions.read().drop("utc_day")
+
+
+def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The sessions that are new or have grown, and as deleted those that now end elsewhere."""
+    return (
+        stack_labelled({"before": before, "after": after}, "origin")
+        .groupBy(*_SESSION)
+        .agg(
+            F.expr("min(first_time) AS first_time"),
+            F.expr("max(n_intervals) AS n_intervals"),
+            F.expr("every(origin = 'before') AS is_deleted"),
+            F.expr("count(*) = 1 OR min(n_intervals) < max(n_intervals) AS is_changed"),
+        )
+        .where("is_changed")
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridframe.functions.clock import HOUR, utc_day
 from gridframe.operators.blocks import with_later_minimum
-from gridframe.operators.dedupe import keep_first, keep_last, published, stack
+from gridframe.operators.dedupe import keep_first, keep_last, published, stack, stack_labelled
 from gridframe.operators.joins import lookup
 from gridframe.plans.store import append_unseen
 from gridframe.schemas import (
@@ -25,6 +25,7 @@ from gridframe.sources.history_csv import bad_lines, parse_lines
 from gridframe.sources.inputs import Inputs
 from gridframe.sources.table import Step, Table
 from gridframe.streaming.job import StreamJob, cached
+from gridframe.streaming.tables import UPSERT_TYPES, UpsertedTable
 
 
 class AppendHistory(StreamJob):
@@ -66,7 +67,7 @@ class ReplaceForecast(StreamJob):
 
     A publication holds until the earliest start of any later one. That limit only ever moves
     earlier, so a replaced row never comes back, and the job need keep only the surviving rows and
-    the publications' starts.
+    the publications' starts. A batch writes its own survivors, and deletes the rows it cuts off.
     """
 
     inputs = ("load_forecasts",)
@@ -74,9 +75,9 @@ class ReplaceForecast(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.starts = self._daily_table("starts", "publish_time", date=TIMESTAMP)
-        self.forecast = self._daily_table(
-            "forecast", "date", publish_time=TIMESTAMP, **value_types(LOAD_MEASURES), row_id=BIGINT
-        )
+        columns = {"publish_time": TIMESTAMP, **value_types(LOAD_MEASURES), "row_id": BIGINT}
+        forecast = self._daily_table("forecast", "date", **columns, **UPSERT_TYPES)
+        self.forecast = UpsertedTable(forecast, SERIES_HOUR)
 
     def select(self, streams: Inputs) -> DataFrame:
         complete = published(streams["load_forecasts"]).dropna(subset=LOAD_MEASURES)
@@ -87,19 +88,23 @@ class ReplaceForecast(StreamJob):
         first_day, first_published = batch.select(*first_days).first()
         if first_day is None:
             return
-        affected = days_from(self.forecast, first_day)
-        rows = stack([batch, self.forecast.read(affected)])
-        rivals = self.starts.read(days_from(self.starts, first_published))
+        series = batch.select(*SERIES).distinct()
+        stored = self.forecast.read(days_from(self.forecast.table, first_day), only=series)
+        rows = stack_labelled({"batch": batch, "table": stored}, "origin")
+        later_starts = self.starts.read(days_from(self.starts, first_published))
+        rivals = lookup(later_starts, series, SERIES, "left_semi")
         limits = with_later_minimum(
             _starts(stack([rows, rivals])), SERIES, "publish_time", "date", "holds_until", HOUR
         )
-        holding = lookup(rows, limits.drop("date"), [*SERIES, "publish_time"]).where(
-            "holds_until IS NULL OR date < holds_until"
+        newest = keep_last(rows, SERIES_HOUR, ["publish_time", "row_id", "origin"])
+        changes = (
+            lookup(newest, limits.drop("date"), [*SERIES, "publish_time"])
+            .withColumn("is_deleted", F.expr("coalesce(date >= holds_until, false)"))
+            .where("is_deleted OR origin = 'batch'")
         )
-        survivors = with_utc_day(keep_last(holding, SERIES_HOUR, ["row_id"]))
         concurrently(
             self.spark,
-            lambda: self.forecast.replace(survivors, affected, step),
+            lambda: self.forecast.add(changes, step),
             lambda: self.starts.append(with_utc_day(_starts(batch), "publish_time"), step),
         )
 

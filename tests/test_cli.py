@@ -11,9 +11,14 @@ from pyspark.sql import functions as F
 from gridframe.catalog import QUERIES
 from gridframe.cli import main
 from gridframe.plans.store import Store
-from gridframe.schemas import RAW_FEEDS
+from gridframe.schemas import FORECAST_VALUES, RAW_FEEDS
 from gridframe.session import scratch_folder, shared_folder
-from tests.support import assert_same_table, tuples
+from gridframe.sources.formats import writer
+from gridframe.sources.history_csv import as_csv_records
+from gridframe.sources.inputs import read_input
+from gridframe.sources.stored import read_forecast, read_history
+from gridframe.sources.weather_files import response_file_name
+from tests.support import assert_same_table, hour, tuples
 
 
 @pytest.fixture(autouse=True)
@@ -25,7 +30,7 @@ def test_refresh_predict_and_export(spark, small, tmp_path, capsys):
     folders = ["--data", small, "--store", str(tmp_path)]
     with pytest.raises(SystemExit, match="not been refreshed"):
         main(["predict", *folders])
-    main(["refresh", *folders, "--adopt", "--look-back", "14", "--as-of", "2025-11-03T14:30-06:00"])
+    main(["refresh", *folders, "--adopt", "--as-of", "2025-11-03T14:30-06:00"])
     main(["predict", *folders])
     store = Store.at(spark, tmp_path)
     n_sequences = store.predictions.read().count()
@@ -40,7 +45,7 @@ def test_refresh_predict_and_export(spark, small, tmp_path, capsys):
 
 def test_a_run_from_landed_days_equals_one_from_the_whole_tables(spark, small, tmp_path):
     run = ["refresh", "--data", small, "--as-of", "2025-11-03T05:30Z"]
-    landed = [*run, "--store", f"{tmp_path}/a", "--landing", f"{tmp_path}/in", "--look-back", "10"]
+    landed = [*run, "--store", f"{tmp_path}/a", "--landing", f"{tmp_path}/in"]
     with pytest.raises(SystemExit, match="not landed"):
         main(landed)
     main(["land", "--data", small, "--to", f"{tmp_path}/in"])
@@ -51,6 +56,23 @@ def test_a_run_from_landed_days_equals_one_from_the_whole_tables(spark, small, t
     assert_same_table(found, expected)
 
 
+def test_a_run_can_start_from_adopted_csv_tables_and_weather_files(spark, small, tmp_path):
+    history = as_csv_records(read_history(spark, small))
+    forecast = as_csv_records(read_forecast(spark, small), FORECAST_VALUES)
+    for name, records in {"history": history, "forecast": forecast}.items():
+        writer(records.coalesce(1), "csv").partitionBy("series_id").save(f"{tmp_path}/csv/{name}")
+    (weather := tmp_path / "weather").mkdir()
+    for *named, body in tuples(read_input(spark, small, "weather_responses")):
+        (weather / response_file_name(*named)).write_text(body or "")
+
+    store, landing = ["--store", f"{tmp_path}/store"], f"{tmp_path}/in"
+    main(["adopt", "--csv", f"{tmp_path}/csv", *store])
+    main(["land", "--data", small, "--weather-files", str(weather), "--to", landing])
+    main(["refresh", "--data", small, "--landing", landing, *store, "--as-of", "2025-11-03T20:30Z"])
+    found = Store.at(spark, store[1]).read().drop("written_as_of")
+    assert_same_table(found.toArrow(), QUERIES["refresh_tables"](spark, small).toArrow())
+
+
 def test_backfill_stream_and_consolidate_share_one_store(spark, small, tmp_path, capsys):
     for feed in RAW_FEEDS:
         (tmp_path / "inbox" / feed).mkdir(parents=True)
@@ -58,8 +80,8 @@ def test_backfill_stream_and_consolidate_share_one_store(spark, small, tmp_path,
     store = Store.at(spark, tmp_path / "store")
     folders = ["--data", small, "--store", store.folder]
     main(["backfill", *folders])
-    main(["stream", *folders, "--inbox", f"{tmp_path}/inbox"])
-    assert store.log.last_run() is not None
+    main(["stream", *folders, "--inbox", f"{tmp_path}/inbox", "--as-of", "2025-11-03T20:30Z"])
+    assert store.log.last_run() == hour(20.5)
 
     store.history.append(store.history.read().withColumn("series_id", -F.col("series_id")))
     hours = tuples(store.history.read(), "series_id", "date")

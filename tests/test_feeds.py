@@ -84,9 +84,10 @@ def test_the_latest_auction_is_judged_over_all_hubs(spark):
 
 def test_a_malformed_response_is_set_aside_and_no_older_one_stands_in(spark, tmp_path):
     body = json.dumps({"days": [{"datetime": "2025-11-03", "hours": [{"datetime": "00:00:00"}]}]})
-    # The last two bodies are made-up faults.
+    # The last three bodies are made-up faults.
     rows = [("next7days", 1, body), ("yesterday", 1, body)]
-    rows += [("yesterday", 2, "{"), ("other", 3, "{}")]
+    faulty = body + ',"address":"x"'
+    rows += [("yesterday", 2, faulty), ("other", 3, "{}"), ("other", 4, "{")]
     raw = input_frame(
         spark,
         "weather_responses",
@@ -94,11 +95,12 @@ def test_a_malformed_response_is_set_aside_and_no_older_one_stands_in(spark, tmp
     )
     feed = weather_feed(raw, AS_OF, quarantine_path=tmp_path / "feed")
     assert tuples(feed, "request_kind", "date") == [("next7days", hour(6))]
-    assert tuples(Table.open(spark, tmp_path / "feed").read(), "body") == [("{",)]
+    assert tuples(Table.open(spark, tmp_path / "feed").read(), "body") == [(faulty,)]
 
     validate_responses(raw, tmp_path / "all")
     rejected = Table.open(spark, tmp_path / "all").read()
-    assert tuples(rejected, "status", "body") == [("empty", "{}"), ("malformed", "{")]
+    expected = [("empty", "{}"), ("malformed", "{"), ("malformed", faulty)]
+    assert tuples(rejected, "status", "body") == expected
 
 
 def test_validation_accounts_for_every_row(spark, tmp_path):
@@ -117,7 +119,8 @@ def test_validation_accounts_for_every_row(spark, tmp_path):
         (5, "unlisted", 1),
         (6, "no_time", 1),
         (7, "missing_value", 1),
-        (9, "repeat", 2),
+        (9, "repeat", 1),
+        (9, "repeat", 1),
     ]
 
 

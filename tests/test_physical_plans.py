@@ -7,7 +7,7 @@ import pytest
 from gridframe.catalog import QUERIES
 from gridframe.operators.joins import lookup
 
-# Queries that are a single plan, with nothing written or fetched on the way.
+# Queries that are a single plan, with nothing written and at most some days fetched on the way.
 SINGLE_PLAN = """
     load_feed price_feed renewable_actuals renewable_forecast past_features forecast_features
     latest_load_vintage hourly_renewable_means latest_day_ahead_prices merged_price_curve
@@ -48,6 +48,20 @@ def test_a_runs_window_reaches_the_scan(spark, small, explain, name):
     assert "LessThanOrEqual(publish_time" in pushed
 
 
+def test_a_run_reads_prices_and_bodies_of_some_days_only_and_shuffles_bodies_once(
+    spark, small, settings, explain
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = explain(QUERIES["past_features"](spark, small), "formatted")
+    scans = re.findall(r"PushedFilters: (.*)\nReadSchema: (.*)", plan)
+    (bodies,) = (pushed for pushed, columns in scans if "body:" in columns)
+    assert "GreaterThanOrEqual(fetched_at" in bodies and "LessThan(fetched_at" in bodies
+    prices = [pushed for pushed, columns in scans if "market_day:" in columns]
+    assert prices and all(re.search(r"(In|EqualTo)\(market_day", pushed) for pushed in prices)
+    assert sum("spp:" in columns for _, columns in scans) == 1
+    assert len(re.findall(r"\) Exchange\nInput .*body#", plan)) == 1
+
+
 def test_a_report_reads_only_its_own_columns(spark, small, explain):
     plan = explain(QUERIES["load_profile"](spark, small), "formatted")
     assert "struct<row_id:bigint,series_id:bigint,date:timestamp,coast:double>" in plan

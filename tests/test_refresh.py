@@ -1,12 +1,14 @@
 """The store's merge rules, and runs that are repeated, stopped or out of order."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark import TaskContext
 
 from gridframe import equivalent_sql
 from gridframe.defaults import AS_OF, DAY_AFTER, NIGHT_BEFORE
+from gridframe.plans import queries
 from gridframe.plans.history import backfill
 from gridframe.plans.refresh import REFRESH_INPUTS, refresh
 from gridframe.plans.store import Store, append_unseen, replace_from_start
@@ -64,6 +66,20 @@ def test_a_run_stopped_at_any_write_is_finished_by_a_restart(spark, small, input
     assert_same_table(store.log.read().toArrow(), run_sql(first_entries, small))
 
 
+def test_the_drill_restarts_and_then_repeats_the_run_on_newly_opened_stores(spark, small):
+    calls = []
+
+    def recorded(inputs, store, as_of):
+        calls.append((store, store.log.last_run()))
+        return refresh(inputs, store, as_of)
+
+    with patch.object(queries, "refresh", recorded):
+        checksums = queries.resume_stopped_refresh(spark, small)
+    (restarted, before_restart), (repeated, before_repeat) = calls
+    assert restarted is not repeated and (before_restart, before_repeat) == (None, AS_OF)
+    assert set(tuples(checksums, "log_rows")) == {(1,)}
+
+
 def test_tasks_that_die_halfway_through_a_write_double_nothing(spark, tmp_path):
     def die_once(batches):
         for batch in batches:

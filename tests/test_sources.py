@@ -1,6 +1,5 @@
 """Reading inputs, weather JSON, CSV history and landed files. All faulty text here is made up."""
 
-import os
 from datetime import date
 from pathlib import Path
 
@@ -10,11 +9,12 @@ from gridframe.schemas import HISTORY_VALUES, REAL_TIME, TRADING_HUB, SchemaErro
 from gridframe.sources import history_csv
 from gridframe.sources.formats import writer
 from gridframe.sources.inputs import read_input, read_raw
-from gridframe.sources.landing import Landing
+from gridframe.sources.landing import TEXT_FORMATS, Landing
 from gridframe.sources.price_days import scan_price_days
 from gridframe.sources.stored import clean_history
 from gridframe.sources.table import Table
-from gridframe.sources.weather import flatten_weather, parse_responses, read_response_files
+from gridframe.sources.weather import flatten_weather, parse_responses
+from gridframe.sources.weather_files import read_response_files
 from tests.rough_tables import ODD_LOCATIONS
 from tests.support import frame, hour, input_frame, tuples, utc, write_input
 
@@ -49,11 +49,19 @@ def test_a_csv_input_with_a_wrong_header_or_no_file_is_an_error(spark, tmp_path)
         read_input(spark, tmp_path, "grid_series").collect()
 
 
+def test_a_csv_input_without_text_is_read_by_several_tasks(spark, small, settings, tmp_path):
+    name = "load_forecasts"
+    writer(read_raw(spark, small, name).coalesce(1), "csv").save(f"{tmp_path}/{name}.csv")
+    settings({"spark.sql.files.maxPartitionBytes": "20k"})
+    found = read_input(spark, tmp_path, name)
+    assert found.selectExpr("spark_partition_id()").distinct().count() > 1
+    assert tuples(found) == tuples(read_input(spark, small, name))
+
+
 def test_responses_can_come_one_per_file(spark, tmp_path):
-    path = tmp_path / "series_id=4" / "request_kind=yesterday" / "monday.json"
+    path = tmp_path / "monday" / "4_2025-11-03T020000Z_1_yesterday.json"
     path.parent.mkdir(parents=True)
     path.write_text(one_day('\n{"datetime":"00:00:00",\n"temp":50}\n'))
-    os.utime(path, (0, hour(2).timestamp()))
     rows = flatten_weather(read_response_files(spark, tmp_path))
     found = tuples(rows, "series_id", "request_kind", "fetched_at", "temp")
     assert found == [(4, "yesterday", hour(2), 50)]
@@ -72,6 +80,8 @@ def test_only_a_whole_json_object_is_well_formed(spark):
     good = one_day('{"datetime":"01:00:00"}')
     bad = [None, "", "null", "5", "text", f"[{good}]"]
     bad += [good[:-1], good + "}", good + good, good + ","]
+    bad += [good + ',"stations":{}', good + ',"address":"x"', good + ',"closed":true} junk']
+    bad += [good + "]", good + "] junk"]
     bad += [good.replace('"', "'"), one_day('{"temp":NaN}'), one_day('{"temp":1..2}')]
     fine = [good, f"\n {good}\n", "{}", '{"days":5}', one_day("5"), one_day('{"temp":"x"}')]
     parsed = parse_responses(responses(spark, bad + fine)).where("document IS NOT NULL")
@@ -148,13 +158,14 @@ def test_exported_files_have_a_header_and_rows_in_time_order(spark, tmp_path):
 
 
 def test_a_single_series_file_becomes_stored_history(spark, tmp_path):
-    path = tmp_path / "past.csv"
-    assert history_csv.read_series_csv(spark, path, 9).isEmpty()
+    assert history_csv.read_series_files(spark, tmp_path).isEmpty()
+    path = tmp_path / "series_id=9" / "history.csv"
+    path.parent.mkdir()
     calendar = "year,month,day,dayofweek,hour,is_weekend,hour_sin"
     texts = [line(coast="10"), line(coast="11"), line(when="soon")]
     header = f"{','.join(history_csv.csv_schema().names)},{calendar}"
     path.write_text("\r\n".join([header, *(f"{text},2025,3,9,6,5,1,0.96" for text in texts)]))
-    stored = clean_history(history_csv.read_series_csv(spark, path, 9))
+    stored = clean_history(history_csv.read_series_files(spark, tmp_path))
     assert tuples(stored, "series_id", "date", "coast") == [(9, utc("2025-03-09 10:00"), 10)]
 
 
@@ -168,7 +179,7 @@ def test_landed_feeds_read_back_exactly(spark, tmp_path):
         "hub_prices": input_frame(spark, "hub_prices", [*prices, {}]),
         "weather_responses": responses(spark, [None, "", '{\n "é": "\\""\r\n}']),
     }
-    landing = Landing(spark, tmp_path)
+    landing = Landing(spark, tmp_path, TEXT_FORMATS)
     landing.land(feeds)
     for name, feed in feeds.items():
         assert tuples(landing.read(name).drop("utc_day")) == tuples(feed)
@@ -179,7 +190,7 @@ def test_landing_again_replaces_a_day_and_readers_can_choose_days(spark, tmp_pat
         rows = [{"interval_start_utc": time, "coast": coast} for time, coast in rows]
         landing.land({"load_forecasts": input_frame(spark, "load_forecasts", rows)})
 
-    landing = Landing(spark, tmp_path)
+    landing = Landing(spark, tmp_path, TEXT_FORMATS)
     land((hour(-1), 1), (hour(0), 2), (hour(24), 3), (None, 4))
     land((hour(5), 5))
     assert tuples(landing.read("load_forecasts"), "coast") == [(1,), (3,), (4,), (5,)]

@@ -1,23 +1,25 @@
 """Streaming jobs after each batch, with late rows, and when they stop between two writes."""
 
 import os
-from datetime import timedelta
-from itertools import count, pairwise
+from datetime import date, timedelta
+from itertools import count
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from gridframe.defaults import AS_OF
+from gridframe.defaults import AS_OF, DAILY_SCHEDULE
 from gridframe.models.features import fit_scaler
 from gridframe.models.scoring import predict
-from gridframe.plans.refresh import REFRESH_INPUTS, catch_up
+from gridframe.plans.refresh import REFRESH_INPUTS, catch_up, refresh
 from gridframe.plans.store import Store
 from gridframe.schemas import DAY_AHEAD, FORECAST_VALUES, RAW_FEEDS, REAL_TIME, TRADING_HUB
 from gridframe.sources.inputs import read_inputs
 from gridframe.sources.stored import clean_forecast
-from gridframe.streaming import queries
+from gridframe.streaming import queries, tables
 from gridframe.streaming.feeds import AlignedForecasts, HourlyRenewables, PriceCurve, WeatherHours
 from gridframe.streaming.refresh import ContinuousRefresh
 from gridframe.streaming.scoring import PredictLoad
@@ -31,8 +33,8 @@ def deliver(tmp_path):
     """Hand a job rows for its inputs and run it. A first try dies after writing table `stop`."""
     numbers = count()
 
-    def run(job, *tables, stop=None):
-        for name, rows in zip(job.inputs, tables, strict=True):
+    def run(job, *inputs, stop=None):
+        for name, rows in zip(job.inputs, inputs, strict=True):
             write_input(tmp_path / "inbox" / name / str(next(numbers)), name, rows)
         if stop:
             with stopping_at(stop, after=True), pytest.raises(StreamingQueryException):
@@ -101,10 +103,12 @@ def test_a_malformed_response_is_quarantined_once_and_removes_nothing(spark, tmp
     job = WeatherHours(spark, tmp_path)
     body = '{"days":[{"datetime":"2025-11-03","hours":[{"datetime":"00:30:00","temp":%d}]}]}'
     deliver(job, [response(5, body % 50)])
-    # The second body is cut short on purpose.
-    last = deliver(job, [response(4, body % 40), response(6, body[:20])], stop="quarantine")
+    # These bodies are cut short, or run on, on purpose.
+    faulty = [body[:20], body % 60 + ',"stations":{}']
+    late = [response(4, body % 40), *(response(6, text) for text in faulty)]
+    last = deliver(job, late, stop="quarantine")
     assert tuples(last, "date", "temp") == [(hour(6), 50)]
-    assert tuples(job.quarantine.read(), "body") == [(body[:20],)]
+    assert tuples(job.quarantine.read(), "body") == [(text,) for text in faulty]
 
 
 def test_either_forecast_may_come_first_and_a_newer_gap_undoes_the_pair(spark, tmp_path, deliver):
@@ -165,13 +169,88 @@ def test_late_rows_revise_every_sequence_that_they_fall_in(spark, tmp_path, deli
     assert_same_table(found.toArrow(), predict(whole, scaler, predictor).toArrow())
 
 
-def test_the_continuous_refresh_equals_batch_runs_at_the_same_instants(spark, small, tmp_path):
-    streamed = queries.stream_refresh_tables(spark, small, ends=[AS_OF], out=f"{tmp_path}/stream")
+def hub_price(at, published=0, market=REAL_TIME, **values):
+    place = {"location": "H", "location_type": TRADING_HUB, "market": market}
+    return {"price_time": hour(at), "publish_time": hour(published), "spp": 1, **place, **values}
+
+
+def weather(at, fetched=0):
+    hours = f'[{{"datetime":"{at - 6:02}:00:00","temp":50}}]'
+    body = f'{{"days":[{{"datetime":"2025-11-03","hours":{hours}}}]}}'
+    return {"request_kind": "next7days", "fetched_at": hour(fetched), "body": body}
+
+
+def hubs(spark):
+    return input_frame(spark, "grid_series", [{"series_id": n, "hub": "H"} for n in (1, 2)])
+
+
+def predicting(spark, folder):
+    scaler = fit_scaler(input_frame(spark, "stored_history", []))
+    return PredictLoad(spark, folder, scaler, lambda sequences: sequences[:, 0, 0])
+
+
+ROW_AT = {
+    "wind_solar_readings": reading,
+    "hub_prices": hub_price,
+    "weather_responses": weather,
+    "load_forecasts": load,
+    "wind_solar_forecasts": lambda *when: issued(*when, wind_forecast_mw=1, solar_forecast_mw=1),
+    "stored_forecast": lambda at, _: {"date": hour(at)},
+}
+JOBS = {
+    "renewables": HourlyRenewables,
+    "prices": lambda spark, folder: PriceCurve(spark, folder, hubs(spark)),
+    "weather": WeatherHours,
+    "aligned": AlignedForecasts,
+    "forecast": ReplaceForecast,
+    "predictions": predicting,
+    "sessions": lambda spark, folder: ReportingSessions(spark, folder, timedelta(hours=1)),
+}
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_one_late_row_rewrites_nothing_and_writes_few_rows(spark, tmp_path, deliver, name):
+    job = JOBS[name](spark, tmp_path / "job")
+    places = [(series, at) for series in (1, 2) for at in range(6, 30) if at != 27]
+    early = [[{**ROW_AT[feed](at, 0), "series_id": n} for n, at in places] for feed in job.inputs]
+    before = tuples(deliver(job, *early))
+    files = set(Path(job.folder).rglob("*.parquet"))
+
+    after = tuples(deliver(job, *([ROW_AT[feed](27, 1)] for feed in job.inputs)))
+    new_files = set(Path(job.folder).rglob("*.parquet")) - files
+    written = [n for new in new_files for n in pq.ParquetFile(new).read()["series_id"].to_pylist()]
+    assert set(written) == {1} and len(written) <= 4
+    assert after != before
+    assert [row for row in after if row[0] == 2] == [row for row in before if row[0] == 2]
+
+
+def test_a_backlog_is_taken_in_parts_and_compacted_to_current_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_APPENDS", 2)
+    job = HourlyRenewables(spark, tmp_path)
+    for n, wind in enumerate([1.0, 2.0, None]):
+        rows = [reading(0, n, wind), reading(1, n, n), reading(30, n, wind)]
+        write_input(tmp_path / "inbox" / job.inputs[0] / str(n), job.inputs[0], rows)
+    job.start(f"{tmp_path}/inbox", max_batch_bytes=1).awaitTermination()
+    assert job.hourly.table.version().steps == {"stream": 2}
+    for rows in (job.result(), job.hourly.table.read()):
+        assert tuples(rows, "date", "actual_wind_mw") == [(hour(1), 2)]
+
+
+@pytest.mark.parametrize("column", ["publish_time", "spp", "row_id", "location"])
+def test_a_file_that_lacks_a_column_stops_the_stream(spark, tmp_path, column):
+    inbox = tmp_path / "inbox" / "hub_prices"
+    write_input(inbox, "hub_prices", [hub_price(0)])
+    whole = pq.read_table(inbox / "hub_prices.parquet")
+    pq.write_table(whole.drop_columns(column), inbox / "short.parquet")
+    with pytest.raises(StreamingQueryException, match=f"short.parquet: column {column} is missing"):
+        PriceCurve(spark, tmp_path, hubs(spark)).start(str(inbox.parent)).awaitTermination()
+
+
+def test_the_continuous_refresh_equals_batch_runs_and_makes_up_missed_days(spark, small, tmp_path):
+    instants = list(DAILY_SCHEDULE[1:])
+    streamed = queries.stream_refresh_tables(spark, small, instants[::2], f"{tmp_path}/stream")
     log = Store.at(spark, tmp_path / "stream").log.read()
-    instants = [as_of for (as_of,) in tuples(log.select("as_of").distinct())]
-    assert AS_OF - timedelta(hours=1) < instants[0] <= AS_OF
-    assert instants[-1] - instants[0] > timedelta(days=2)
-    assert all(later - earlier <= timedelta(days=1) for earlier, later in pairwise(instants))
+    assert [as_of for (as_of,) in tuples(log.select("as_of").distinct())] == instants
 
     store = Store.at(spark, tmp_path / "batch")
     catch_up(read_inputs(spark, small, REFRESH_INPUTS), store, instants)
@@ -180,7 +259,36 @@ def test_the_continuous_refresh_equals_batch_runs_at_the_same_instants(spark, sm
     assert_same_table(log.toArrow(), store.log.read().toArrow())
 
 
-def test_a_row_from_the_future_does_not_move_the_refresh_clock(spark, tmp_path, deliver):
-    job = ContinuousRefresh(spark, tmp_path, input_frame(spark, "grid_series", [{"hub": "H"}]))
-    deliver(job, [load(0, 3), load(0, 24 * 365 * 500)], *[[]] * (len(RAW_FEEDS) - 1))
-    assert job.store.log.last_run() == hour(3)
+def test_a_late_feed_completes_its_hour_however_old_and_each_batch_is_logged_once(
+    spark, tmp_path, deliver
+):
+    month_ago = {"published": -720, "market": DAY_AHEAD, "market_day": date(2025, 10, 4)}
+    first = [[load(18), load(19)], [hub_price(18, **month_ago)], [reading(18), reading(19)], [], []]
+    second = [[], [], [], [], [weather(18, fetched=-720)]]
+    job = ContinuousRefresh(spark, tmp_path, hubs(spark), lambda: AS_OF)
+    assert deliver(job, *first).isEmpty()
+    found = deliver(job, *second, stop="run_log")
+    assert tuples(found, "table_name", "date") == [("history", hour(18))]
+    assert tuples(job.store.log.read(), "as_of", "total_rows") == [(AS_OF, 1)]
+
+    inputs = {name: input_frame(spark, name, a + b) for name, a, b in zip(RAW_FEEDS, first, second)}
+    store = Store.at(spark, tmp_path / "batch")
+    refresh({**inputs, "grid_series": hubs(spark)}, store, AS_OF)
+    assert_same_table(found.toArrow(), store.read().toArrow())
+
+    deliver(job, [load(19, 1)], [], [], [], [])
+    assert tuples(job.store.log.read(), "as_of", "total_rows") == [(AS_OF, 1)] * 2
+
+
+def test_neither_a_stray_timestamp_nor_a_files_time_moves_the_clock(spark, tmp_path):
+    for n, rows in enumerate([[load(0, 3), load(0, 24 * 365)], [load(0, 4)]]):
+        for feed in RAW_FEEDS:
+            folder = tmp_path / "inbox" / feed / str(n)
+            write_input(folder, feed, rows if feed == "load_forecasts" else [])
+            os.utime(folder / f"{feed}.parquet", (1, 1))
+        job = ContinuousRefresh(spark, tmp_path, hubs(spark), lambda now=hour(3 + n): now)
+        job.start(f"{tmp_path}/inbox").awaitTermination()
+        assert job.store.log.last_run() == hour(3 + n)
+        assert job.store.log.table.version().number == n + 1
+    early = [(hour(3), "load_forecasts", 1, 1, hour(24 * 365))]
+    assert tuples(job.early_rows.read()) == early
