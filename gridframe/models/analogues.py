@@ -1,14 +1,15 @@
-"""For each forecast day, the earlier days with the closest temperature curve, found exactly.
+"""For each forecast day, the earlier days with the closest temperature curve.
 
-History days are divided into *cells*, each the curves nearest to one centre. A forecast day first
-searches its own cell, which gives a radius that its true neighbours cannot lie beyond. It then
-searches only the other cells that reach into that radius. Most pairs of days are never compared,
-and a comparison never becomes a row: tasks compare in NumPy and emit each day's best few.
+History days are divided into *cells*, each the curves nearest to one centre, and a forecast day
+searches only some of them. Most pairs of days are never compared, and a comparison never becomes a
+row: tasks compare in NumPy and emit each day's best few.
+
+`likely_similar_days` makes small cells and searches the nearest few, so that its work grows about
+in proportion to the data. `similar_days` is exact, at a cost that grows much faster.
 """
 
 import math
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,8 @@ DAYS_PER_TILE = 16384
 DISTANCE_DECIMALS = 11
 
 _MIN_DAYS_PER_CELL = 64
+_DAYS_PER_SMALL_CELL = 16
+_TRIAL_DAYS = 128
 _SAMPLES_PER_CELL = 12
 _SAMPLE_PASSES = 5
 # Allows for the rounding error of `squared_distances`, relative to a curve's squared length.
@@ -45,61 +48,140 @@ _ROUNDING = 1e-12
 _FORECAST_DAY = ["series_id", "forecast_day"]
 _NEAREST_FIRST = ["distance", "match_series_id", "match_day"]
 _MATCH_SCHEMA = (
-    "series_id bigint, forecast_day date, match_series_id bigint, match_day date, distance double"
+    "series_id bigint, forecast_day date, match_series_id bigint, match_day date, distance double,"
+    " cell int"
 )
 
 
+def likely_similar_days(
+    forecast: DataFrame, history: DataFrame, k: int, measure: str = "temp", recall: float = 0.97
+) -> DataFrame:
+    """`k` earlier history days for each whole forecast day, of which about `recall` are nearest.
+
+    How many cells that takes depends on the data, and is measured on 128 forecast days whose true
+    neighbours are found first. Only cells with an earlier day are searched, and at least `k` of
+    them, so every day gets `k` matches or all there are.
+    """
+    past, coming = _curves(forecast, history, k, measure)
+    centres = _choose_centres(past, past.count() // _DAYS_PER_SMALL_CELL)
+    past, cells = _in_cells(past, centres)
+    first_days = np.full(len(centres.value), np.datetime64("NaT", "D"))
+    for row in cells.collect():
+        first_days[row.cell] = row.first_day
+
+    def cell_distances(curves: pa.Array, days: pa.Array) -> np.ndarray:
+        has_earlier = first_days < days.to_numpy(zero_copy_only=False)[:, None]
+        squares = squared_distances(to_matrix(curves, HOURS), centres.value)
+        return np.where(has_earlier, squares, np.inf)
+
+    n_probes = min(max(_probes_for(recall, coming, past, k, cell_distances), k), len(first_days))
+
+    @F.arrow_udf("array<int>")
+    def nearest_cells(curves: pa.Array, days: pa.Array) -> pa.Array:
+        found = []
+        for some in slices(len(curves), len(first_days)):
+            squares = cell_distances(curves[some], days[some])
+            farthest = np.partition(squares, n_probes - 1, axis=1)[:, n_probes - 1, None]
+            found.append(_marked_cells((squares <= farthest) & np.isfinite(squares)))
+        return pa.chunked_array(found, pa.list_(pa.int32())).combine_chunks()
+
+    probing = materialize(coming.withColumn("cells", nearest_cells("curve", "forecast_day")))
+    probes = probing.withColumn("cell", F.explode("cells")).drop("cells")
+    return _best(_search(probes, past, cells, k), k)
+
+
 def similar_days(
     forecast: DataFrame, history: DataFrame, k: int, measure: str = "temp", reach: float = 1.0
 ) -> DataFrame:
     """The `k` earlier history days, of any series, nearest to each whole forecast day.
 
-    A `reach` below 1 searches only that share of the radius in other cells. It is faster, and each
-    match is then at most `1 / reach` times as far as the true one.
+    A day first searches its own cell, which gives a radius that its true neighbours cannot lie
+    beyond, and then the other cells that reach into that radius. A `reach` below 1 searches only
+    that share of it; each match is then at most `1 / reach` times as far as the true one.
     """
-    spark = history.sparkSession
+    past, coming = _curves(forecast, history, k, measure)
+    n_days = past.count()
+    centres = _choose_centres(past, min(2 * math.isqrt(n_days), n_days // _MIN_DAYS_PER_CELL))
+    past, cells = _in_cells(past, centres)
+    coming = _with_own_cell(coming, centres)
+    near = materialize(top_rows(_search(coming, past, cells, k), _FORECAST_DAY, _NEAREST_FIRST, k))
+    radii = near.where(F.col("position") == k).select(*_FORECAST_DAY, "distance")
+    radius = F.coalesce(F.col("distance") * reach, F.lit(math.inf))
+    reaching = materialize(
+        coming.join(radii, _FORECAST_DAY, "left").select(
+            *_FORECAST_DAY, "curve", _cells_within(centres)("curve", "cell", radius).alias("cells")
+        )
+    )
+    probes = reaching.withColumn("cell", F.explode("cells")).drop("cells")
+    return _best(near.drop("position").unionByName(_search(probes, past, cells, k)), k)
+
+
+def _curves(forecast: DataFrame, history: DataFrame, k: int, measure: str) -> list[DataFrame]:
+    """The history days that can be a match, and the forecast days."""
     # Of the series that share a curve on a day, only the first `k` can ever be a match.
     candidates = top_rows(whole_days(history, measure), ["curve", "day"], ["series_id"], k)
-    past, coming = concurrently(
-        spark,
+    return concurrently(
+        history.sparkSession,
         lambda: materialize(candidates.drop("position")),
         lambda: materialize(whole_days(forecast, measure).withColumnRenamed("day", "forecast_day")),
     )
-    centres = spark.sparkContext.broadcast(_choose_centres(past))
 
+
+def _choose_centres(past: DataFrame, wanted: int) -> Broadcast:
+    """Up to `wanted` centres, and at most `MAX_CELLS`, settled on a sample of the days."""
+    centres, n_cells = np.zeros((1, HOURS)), min(wanted, MAX_CELLS)
+    if n_cells > 1:
+        sample = sample_curves(past, n_cells * _SAMPLES_PER_CELL)
+        centres = np.unique(settle_centres(sample, sample[:n_cells], _SAMPLE_PASSES), axis=0)
+    return past.sparkSession.sparkContext.broadcast(centres)
+
+
+def _with_own_cell(days: DataFrame, centres: Broadcast) -> DataFrame:
     @F.arrow_udf("int")
     def own_cell(curves: pa.Array) -> pa.Array:
         return pa.array(nearest_centre(to_matrix(curves, HOURS), centres.value))
 
-    past, coming = concurrently(
-        spark,
-        *(partial(materialize, df.withColumn("cell", own_cell("curve"))) for df in (past, coming)),
-    )
-    cells = materialize(
-        past.groupBy("cell").agg(_n_parts().alias("n_shards"), F.min("day").alias("first_day"))
-    )
-    near = materialize(top_rows(_search(coming, past, cells, k), _FORECAST_DAY, _NEAREST_FIRST, k))
-    radii = near.where(F.col("position") == k).select(*_FORECAST_DAY, "distance")
-    radius = F.coalesce(F.col("distance") * reach, F.lit(math.inf))
-    reaching = materialize(
-        coming.join(radii, _FORECAST_DAY, "left").select(
-            *_FORECAST_DAY, "curve", _cells_within(centres)("curve", "cell", radius).alias("cells")
-        )
-    )
-    probes = reaching.withColumn("cell", F.explode("cells")).drop("cells")
-    farther = _search(probes, past, cells, k)
-    matches = top_rows(near.drop("position").unionByName(farther), _FORECAST_DAY, _NEAREST_FIRST, k)
-    return matches.select(*_FORECAST_DAY, "position", "match_series_id", "match_day", "distance")
+    return materialize(days.withColumn("cell", own_cell("curve")))
 
 
-def _choose_centres(past: DataFrame) -> np.ndarray:
-    """Centres for about twice the square root of the number of days. They affect only the speed."""
-    n_days = past.count()
-    n_cells = min(2 * math.isqrt(n_days), n_days // _MIN_DAYS_PER_CELL, MAX_CELLS)
-    if n_cells < 2:
-        return np.zeros((1, HOURS))
-    sample = sample_curves(past, n_cells * _SAMPLES_PER_CELL)
-    return np.unique(settle_centres(sample, sample[:n_cells], _SAMPLE_PASSES), axis=0)
+def _in_cells(past: DataFrame, centres: Broadcast) -> tuple[DataFrame, DataFrame]:
+    """The history days with their `cell`, and each cell's `n_shards` and `first_day`."""
+    past = _with_own_cell(past, centres)
+    cells = past.groupBy("cell").agg(_n_parts().alias("n_shards"), F.min("day").alias("first_day"))
+    return past, materialize(cells)
+
+
+def _probes_for(
+    recall: float, coming: DataFrame, past: DataFrame, k: int, cell_distances: Callable
+) -> int:
+    """How many of their nearest cells hold `recall` of some forecast days' true neighbours."""
+    trials = coming.orderBy(F.xxhash64(*_FORECAST_DAY)).limit(_TRIAL_DAYS).toArrow()
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _best_in_tile(trials, pa.table(batch), k).to_batches()
+
+    matches = past.mapInArrow(scan, _MATCH_SCHEMA)
+    true = top_rows(matches, _FORECAST_DAY, _NEAREST_FIRST, k).collect()
+    if not true:
+        return 1
+    trial_days = zip(*(trials[name].to_pylist() for name in _FORECAST_DAY))
+    number = {day: n for n, day in enumerate(trial_days)}
+    squares = cell_distances(*(trials[name].combine_chunks() for name in ("curve", "forecast_day")))
+    ranks = squares.argsort(axis=1).argsort(axis=1)
+    needed = [ranks[number[row.series_id, row.forecast_day], row.cell] + 1 for row in true]
+    return int(np.quantile(needed, recall, method="higher"))
+
+
+def _best(matches: DataFrame, k: int) -> DataFrame:
+    best = top_rows(matches, _FORECAST_DAY, _NEAREST_FIRST, k)
+    return best.select(*_FORECAST_DAY, "position", "match_series_id", "match_day", "distance")
+
+
+def _marked_cells(marks: np.ndarray) -> pa.ListArray:
+    """For each row of a matrix of days and cells, the cells that are marked."""
+    offsets = np.append(0, marks.sum(axis=1).cumsum()).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, marks.nonzero()[1].astype(np.int32))
 
 
 def _cells_within(shared_centres: Broadcast) -> Callable:
@@ -120,8 +202,7 @@ def _cells_within(shared_centres: Broadcast) -> Callable:
             apart = np.sqrt(squared_distances(centres[own[some, 0]], centres) + slack)
             is_within = excess <= 2 * apart * radius[some] + slack
             np.put_along_axis(is_within, own[some], False, axis=1)
-            offsets = np.append(0, is_within.sum(axis=1).cumsum()).astype(np.int32)
-            found.append(pa.ListArray.from_arrays(offsets, is_within.nonzero()[1].astype(np.int32)))
+            found.append(_marked_cells(is_within))
         return pa.chunked_array(found, pa.list_(pa.int32())).combine_chunks()
 
     return cells_within
@@ -179,6 +260,7 @@ def _best_in_tile(probes: pa.Table, past: pa.Table, k: int) -> pa.Table:
             "match_series_id": past["series_id"].take(match),
             "match_day": past["day"].take(match),
             "distance": distance,
+            "cell": past["cell"].take(match),
         }
     )
 

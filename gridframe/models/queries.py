@@ -4,14 +4,16 @@ Those that save a model write under `out`, or under a new scratch folder if none
 that score use the model in `model_tensors` unless they are given another `predictor`.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridframe.defaults import AS_OF, LOAD_HOLDOUT_START, WIND_HOLDOUT_START
+from gridframe.defaults import AS_OF, DAILY_SCHEDULE, LOAD_HOLDOUT_START, WIND_HOLDOUT_START
 from gridframe.models import features, scoring
-from gridframe.models.analogues import similar_days
+from gridframe.models.analogues import likely_similar_days, similar_days
+from gridframe.models.backtest import backtest_predictions
 from gridframe.models.load_model import rank_models
 from gridframe.models.load_shapes import cluster_shapes
 from gridframe.models.lstm import read_lstm
@@ -77,6 +79,20 @@ def predict_load(
     return store.predictions.read().drop("utc_day")
 
 
+def backtest_load_predictions(
+    spark: SparkSession,
+    data_dir: str,
+    schedule: Sequence[datetime] = DAILY_SCHEDULE,
+    predictor: Predictor | None = None,
+    out: str | None = None,
+) -> DataFrame:
+    """Each day's predicted load, beside the load published then and the load stored later."""
+    predictor = predictor or read_lstm(spark, data_dir)
+    inputs = read_inputs(spark, data_dir, REFRESH_INPUTS)
+    store = Store.at(spark, _folder(spark, out))
+    return backtest_predictions(inputs, store, schedule, predictor).predictions
+
+
 def score_history(
     spark: SparkSession, data_dir: str, predictor: Predictor | None = None
 ) -> DataFrame:
@@ -112,9 +128,15 @@ def feature_importance(
     return scoring.feature_importance(forecast, _scaler(spark, data_dir), predictor)
 
 
-def similar_weather_days(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """For every forecast day, the earlier days of any series with the closest temperatures."""
-    return similar_days(read_forecast(spark, data_dir), read_history(spark, data_dir), k)
+def similar_weather_days(
+    spark: SparkSession, data_dir: str, k: int = 5, exact: bool = False
+) -> DataFrame:
+    """For every forecast day, the earlier days of any series with the closest temperatures.
+
+    Unless the search is `exact`, a few matches in a hundred are close but not the closest.
+    """
+    search = similar_days if exact else likely_similar_days
+    return search(read_forecast(spark, data_dir), read_history(spark, data_dir), k)
 
 
 def cluster_load_shapes(

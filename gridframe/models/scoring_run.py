@@ -12,6 +12,7 @@ from gridframe.models.load_model import LoadModel
 from gridframe.models.scoring import Predictor, predict
 from gridframe.plans.store import Store
 from gridframe.schemas import SERIES
+from gridframe.session import materialize
 from gridframe.sources.days import days_from, with_utc_day
 from gridframe.sources.table import Table
 
@@ -19,7 +20,7 @@ logger = logging.getLogger(__name__)
 
 
 class TooFewRowsError(ValueError):
-    """No series has enough forecast rows for a single sequence."""
+    """No series has enough rows for a single prediction."""
 
 
 def predict_run(store: Store, as_of: datetime, predictor: Predictor) -> None:
@@ -27,7 +28,7 @@ def predict_run(store: Store, as_of: datetime, predictor: Predictor) -> None:
 
     The predictions table is left as it is if no series has a whole sequence.
     """
-    forecast = _new_forecast(store, as_of)
+    forecast = run_forecast(store, as_of)
     if forecast.groupBy(*SERIES).count().where(F.col("count") >= SEQUENCE_LENGTH).isEmpty():
         raise TooFewRowsError(f"no series has {SEQUENCE_LENGTH} forecast rows as of {as_of}")
     scaler = current_scaler(store.history, f"{store.folder}/history_scaler")
@@ -36,7 +37,10 @@ def predict_run(store: Store, as_of: datetime, predictor: Predictor) -> None:
 
 def predict_run_with(store: Store, as_of: datetime, model: LoadModel) -> None:
     """Like `predict_run`, but with a trained model, which brings its own scaling."""
-    _save(store, as_of, model.predict(_new_forecast(store, as_of)))
+    predictions = materialize(model.predict(run_forecast(store, as_of)))
+    if predictions.isEmpty():
+        raise TooFewRowsError(f"the model predicts none of the forecast rows as of {as_of}")
+    _save(store, as_of, predictions)
 
 
 def current_scaler(history: Table, path: str) -> DataFrame:
@@ -58,7 +62,8 @@ def current_scaler(history: Table, path: str) -> DataFrame:
     return table.read()
 
 
-def _new_forecast(store: Store, as_of: datetime) -> DataFrame:
+def run_forecast(store: Store, as_of: datetime) -> DataFrame:
+    """The stored forecast rows that the run at `as_of` wrote."""
     coming_days = days_from(store.forecast, today(as_of, "UTC").isoformat())
     return store.forecast.read(coming_days).where(F.col("written_as_of") == as_of)
 

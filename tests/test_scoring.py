@@ -1,16 +1,20 @@
 """Scoring with the supplied model, against the same steps written plainly."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from gridframe.defaults import AS_OF
+from gridframe.defaults import AS_OF, DAILY_SCHEDULE
 from gridframe.models import features, queries, scoring, scoring_run
 from gridframe.models.lstm import ModelError, lstm_from_tensors, read_lstm
+from gridframe.plans.refresh import REFRESH_INPUTS, refresh
 from gridframe.plans.store import Store, as_stored
 from gridframe.schemas import SchemaError
-from gridframe.sources.inputs import read_input
+from gridframe.sources.inputs import read_input, read_inputs
+from gridframe.sources.table import Table
 from gridframe.streaming.queries import stream_predict_load
 from tests.plain_scoring import (
     FEATURES,
@@ -110,6 +114,51 @@ def test_a_scoring_run_needs_one_whole_sequence(spark, small, tmp_path):
     assert not store.predictions.exists()
 
 
+def test_every_save_is_logged_and_an_empty_result_saves_nothing(spark, tmp_path):
+    def model(n_rows):
+        one = F.lit(1.0).alias("predicted_coast")
+        return SimpleNamespace(predict=lambda rows: rows.select("*", one).limit(n_rows))
+
+    store = Store.at(spark, tmp_path)
+    rows = input_frame(spark, "stored_forecast", [{"date": hour(n)} for n in range(21, 26)])
+    store.forecast.append(as_stored(rows, AS_OF))
+    for n_rows in (2, 3, 3):
+        scoring_run.predict_run_with(store, AS_OF, model(n_rows))
+    with pytest.raises(scoring_run.TooFewRowsError):
+        scoring_run.predict_run_with(store, AS_OF, model(0))
+    assert store.predictions.read().count() == 3
+    assert tuples(store.log.read(), "total_rows") == [(2,), (3,)]
+
+
+def test_a_backtest_equals_plain_scoring_after_each_run(spark, small, tmp_path):
+    def plain(table):
+        rows = table.read().toArrow().to_pandas()
+        return rows.assign(date=rows.date.dt.tz_convert(None))
+
+    schedule, keys = [hour(-2000), *DAILY_SCHEDULE[1:]], ["series_id", "date"]
+    store, runs = Store.at(spark, tmp_path / "plain"), []
+    for as_of in schedule[1:]:
+        refresh(read_inputs(spark, small, REFRESH_INPUTS), store, as_of)
+        forecast, history = plain(store.forecast), plain(store.history)
+        written = forecast[forecast.written_as_of == as_of]
+        if written.series_id.value_counts().max() >= 24:
+            scored = predictions(written, history, small)
+            runs.append(scored.assign(as_of=as_of.replace(tzinfo=None)))
+    expected = pd.concat(runs).rename(columns={"coast": "published_coast"})
+    expected = expected.merge(history[keys].assign(later_coast=history.coast), "left", keys)
+
+    found = queries.backtest_load_predictions(spark, small, schedule, out=f"{tmp_path}/backtest")
+    assert_same_table(found.toArrow(), as_table(expected[found.columns]))
+    known = expected.dropna()
+    errors = known[["predicted_coast", "published_coast"]].sub(known.later_coast, axis=0)
+    report = Table.open(spark, tmp_path / "backtest" / "backtest_errors").read()
+    for name, losses in {"mse": errors**2, "mae": errors.abs()}.items():
+        means = losses.groupby(known.series_id).mean().reset_index()
+        assert len(means) > 0
+        reported = tuples(report, "series_id", f"predicted_{name}", f"published_{name}")
+        np.testing.assert_allclose(reported, means)
+
+
 def test_a_saved_scaler_follows_a_growing_or_rewritten_history(spark, tmp_path):
     def temperatures():
         scaler = scoring_run.current_scaler(table, f"{tmp_path}/scaler")
