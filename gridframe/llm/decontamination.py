@@ -59,7 +59,7 @@ def find_overlaps(
     widths = [row.width for row in tests.select("width").distinct().collect()]
     bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(tests, filter_bytes))
 
-    def may_be_tested(fingerprints: np.ndarray) -> np.ndarray:
+    def may_be_tested(fingerprints: np.ndarray, *_: np.ndarray) -> np.ndarray:
         bit = fingerprints % (8 * filter_bytes)
         return (bitmap.value[bit >> 3] >> (bit & 7) & 1).astype(bool)
 
@@ -127,14 +127,15 @@ def _winnow_texts(
     some: pa.Array,
     widths: Iterable[int],
     gram_words: int,
-    wanted: Callable[[np.ndarray], np.ndarray] | None = None,
+    wanted: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray],
 ) -> tuple[np.ndarray, pa.Array]:
+    """The `_WINNOWED` columns. `wanted` chooses by fingerprint, width and words in the text."""
     texts = Texts(some, lower_ascii=True)
     words = texts.words(ALPHANUMERIC)
     hashes, rows = texts.hashes(words.starts, words.ends), words.rows()
     by_width = (winnow(hashes, rows, width, gram_words) for width in widths)
     found = np.hstack([np.empty((4, 0), np.int64), *by_width])
-    found = found[:, wanted(found[0])] if wanted else found
+    found = found[:, wanted(found[0], found[1], words.counts()[rows[found[2]]])]
     fingerprints, width, firsts, counts = found[:, np.argsort(found[2])]
 
     covered = ranges(firsts, counts)
@@ -151,13 +152,16 @@ def _winnow_texts(
 
 def _test_fingerprints(benchmark: DataFrame, window_words: int, gram_words: int) -> DataFrame:
     """Each item's fingerprints, for the longest window that fits in it."""
-    widths = range(1, window_words + 1)
-    items = benchmark.select("item_id", valid_text())
-    return (
-        map_texts(items, lambda texts: _winnow_texts(texts, widths, gram_words), _WINNOWED)
-        .select("item_id", "n_words", F.inline("fingerprints"))
-        .where(F.col("width") == F.least("n_words", F.lit(window_words)))
+
+    def is_longest(_: np.ndarray, widths: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+        return widths == np.minimum(n_words, window_words)
+
+    winnowed = map_texts(
+        benchmark.select("item_id", valid_text()),
+        lambda texts: _winnow_texts(texts, range(1, window_words + 1), gram_words, is_longest),
+        _WINNOWED,
     )
+    return winnowed.select("item_id", F.inline("fingerprints"))
 
 
 def _bitmap(tests: DataFrame, n_bytes: int) -> np.ndarray:
