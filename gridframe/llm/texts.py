@@ -11,7 +11,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _CHUNK_BYTES = 1 << 19
-_CHUNK_ROWS = 512
+# A shorter text counts as this long, which bounds a chunk's rows as well.
+_MIN_TEXT_BYTES = 1024
 _ALL_BYTES = bytes(range(256))
 
 # For `bytes.translate`: 1 for each byte that can be part of a word.
@@ -131,7 +132,7 @@ def lists_by_row(values: pa.Array | np.ndarray, rows: np.ndarray, n_rows: int) -
 def chunk_slices(texts: pa.Array, chunk_bytes: int = _CHUNK_BYTES) -> Iterator[slice]:
     """Runs of whole texts of about `chunk_bytes`, so that work arrays stay small."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    chunk = bounds_of(np.maximum(sizes, chunk_bytes // _CHUNK_ROWS))[:-1] // chunk_bytes
+    chunk = bounds_of(np.maximum(sizes, _MIN_TEXT_BYTES))[:-1] // chunk_bytes
     firsts = np.flatnonzero(np.diff(chunk, prepend=-1)).tolist()
     return map(slice, firsts, [*firsts[1:], len(texts)])
 
@@ -142,6 +143,8 @@ def chunks(
     """Batches with a `text` column, cut by `chunk_slices`."""
     for batch in batches:
         yield from (batch[part] for part in chunk_slices(batch["text"], chunk_bytes))
+        # Workers outlive their tasks, and Arrow would keep their largest buffers for good.
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(docs: DataFrame, compute: Callable[[pa.Array], Sequence], added: str) -> DataFrame:

@@ -18,6 +18,8 @@ ID_TYPE = np.dtype("<u4")
 
 _CHUNK_BYTES = 4 << 20
 _CACHE_BYTES = 32 << 20
+# The tokenizer takes about a kilobyte for each word of a call.
+_WORDS_PER_CALL = 2000
 _LETTERS = set(string.ascii_letters.encode())
 # The bytes with which a Unicode white-space character can start in UTF-8.
 _SPACE_LEADS = {*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3}
@@ -81,13 +83,18 @@ class _WordEncoder:
         """Encode the words that are new, and return each word's place among the known ones."""
         n_known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        if new := coded.dictionary[n_known:].to_numpy(zero_copy_only=False).tolist():
-            encoded = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            counts = np.bincount(np.array(encoded.word_ids, np.intp), minlength=len(new))
-            new_ids = _id_runs(np.array(encoded.ids, ID_TYPE), counts)
-            self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids, new_ids])
+        self._words = coded.dictionary
+        firsts = range(n_known, len(self._words), _WORDS_PER_CALL)
+        new_ids = [self._ids_of(self._words.slice(first, _WORDS_PER_CALL)) for first in firsts]
+        self._ids = pa.concat_arrays([self._ids, *new_ids])
         return coded.indices[n_known:].to_numpy().copy()
 
+    def _ids_of(self, words: pa.StringArray) -> pa.BinaryArray:
+        listed = words.to_numpy(zero_copy_only=False).tolist()
+        encoded = self._tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)
+        counts = np.bincount(np.array(encoded.word_ids, np.intp), minlength=len(words))
+        return _id_runs(np.array(encoded.ids, ID_TYPE), counts)
+
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
