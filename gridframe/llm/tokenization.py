@@ -1,12 +1,15 @@
 """Turning documents into pieces of token ids that each fit one training sequence."""
 
+import itertools
 import os
+import re
 import string
 from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
@@ -23,6 +26,7 @@ _WORDS_PER_CALL = 2000
 _LETTERS = set(string.ascii_letters.encode())
 # The bytes with which a Unicode white-space character can start in UTF-8.
 _SPACE_LEADS = {*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3}
+_ORDINARY_WORD = r"^ [^\p{Z}\p{C}]+$"
 _PIECE_COLUMNS = {"doc_id": "long", "piece": "int", "start": "long", "length": "long"}
 
 
@@ -44,6 +48,8 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = _WordEncoder(shared.value, end_id)
         for chunk in chunks(batches, _CHUNK_BYTES):
             yield _pieces(chunk["doc_id"], *encoder.encode(Texts(chunk["text"])), capacity)
@@ -60,6 +66,11 @@ class _WordEncoder:
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._cuts_words = _splits_like_byte_level(self._tokenizer)
+        # A byte-level token is spelled with one character for each of its bytes.
+        spellings = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(spellings.values()) + 1, np.int64)
+        self._token_bytes[list(spellings.values())] = list(map(len, spellings))
         self._end = _id_runs(np.array([end_id], ID_TYPE), [1])
         self._forget()
 
@@ -67,7 +78,10 @@ class _WordEncoder:
         """All texts' ids in one buffer, and how many each text has."""
         if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
             self._forget()
-        cuts = _safe_cuts(texts, self._tokenizer)
+        cuts = np.zeros(len(texts.raw) + 1, bool)
+        if self._cuts_words:
+            added = self._tokenizer.get_added_tokens_decoder().values()
+            cuts[:-1] = _safe_cuts(texts, [token.content for token in added])
         cuts[texts.bounds] = cuts[texts.bounds[1:] - 1] = True
         edges = np.flatnonzero(cuts).astype(np.int32)
         buffers = pa.py_buffer(edges), pa.py_buffer(texts.raw)
@@ -90,41 +104,55 @@ class _WordEncoder:
         return coded.indices[n_known:].to_numpy().copy()
 
     def _ids_of(self, words: pa.StringArray) -> pa.BinaryArray:
-        listed = words.to_numpy(zero_copy_only=False).tolist()
-        encoded = self._tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoded.word_ids, np.intp), minlength=len(words))
-        return _id_runs(np.array(encoded.ids, ID_TYPE), counts)
+        """Ordinary words go as one text, which is twice as fast, and are parted by their bytes."""
+        is_ordinary = pc.and_(pc.match_substring_regex(words, _ORDINARY_WORD), self._cuts_words)
+        ordinary, others = words.filter(is_ordinary), words.filter(pc.invert(is_ordinary))
+        texts = ["".join(ordinary.to_numpy(zero_copy_only=False)), *others.to_pylist()]
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        joined, *apart = (encoding.ids for encoding in encoded)
+        ids = np.fromiter(itertools.chain(joined, *apart), ID_TYPE)
+
+        token_bounds = bounds_of(self._token_bytes[ids[: len(joined)]])
+        word_bounds = bounds_of(pc.binary_length(ordinary).to_numpy())
+        counts = [*np.diff(np.searchsorted(token_bounds, word_bounds)).tolist(), *map(len, apart)]
+        order = np.argsort(~is_ordinary.to_numpy(zero_copy_only=False), kind="stable")
+        return _id_runs(ids, counts).take(np.argsort(order))
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
 
-def _safe_cuts(texts: Texts, tokenizer: Tokenizer) -> np.ndarray:
-    """Marks the bytes before which a text can be cut without changing its ids.
-
-    The byte-level pre-tokenizer always splits where letters end, before the last white space ahead
-    of other text, and after it unless it is a space. Any other kind of tokenizer gets whole texts.
-    """
-    cuts = np.zeros(len(texts.raw) + 1, bool)
+def _splits_like_byte_level(tokenizer: Tokenizer) -> bool:
+    """Whether `_safe_cuts` holds for a tokenizer. Any other kind is given whole texts."""
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    reserved = set("".join(token.content for token in added).encode())
-    if (
+    return (
         tokenizer.normalizer is None
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and reserved.isdisjoint(b" \n")
+        and all(tokenizer.token_to_id(char) is not None for char in ByteLevel.alphabet())
+        and all(re.fullmatch("[!-~]+", token.content) for token in added)
         and not any(token.lstrip or token.rstrip or token.single_word for token in added)
-    ):
+    )
+
+
+def _safe_cuts(texts: Texts, added_tokens: Sequence[str]) -> np.ndarray:
+    """Marks the bytes before which a text can be cut without changing its ids.
+
+    The byte-level pre-tokenizer always splits where letters end, before the last white space ahead
+    of other text, and after it unless it is a space. Added tokens must not be cut.
+    """
 
-        def among(values: set[int]) -> np.ndarray:
-            return texts.marks(bytes(byte in values for byte in range(256)))
+    def among(values: set[int]) -> np.ndarray:
+        return texts.marks(bytes(byte in values for byte in range(256)))
 
-        cuts[1:-1] = among(_LETTERS)[:-1] & among(set(range(0x80)) - _LETTERS - reserved)[1:]
-        text_follows = ~among(_SPACE_LEADS | {token.content.encode()[0] for token in added})[1:]
-        last_newline = (texts.bytes[:-1] == ord("\n")) & text_follows
-        cuts[:-2] |= (texts.bytes[:-1] == ord(" ")) & text_follows | last_newline
-        cuts[1:-1] |= last_newline
+    cuts = np.zeros(len(texts.raw), bool)
+    after_letters = set(range(0x80)) - _LETTERS - set("".join(added_tokens).encode())
+    cuts[1:] = among(_LETTERS)[:-1] & among(after_letters)[1:]
+    text_follows = ~among(_SPACE_LEADS | {ord(token[0]) for token in added_tokens})[1:]
+    last_newline = (texts.bytes[:-1] == ord("\n")) & text_follows
+    cuts[:-1] |= (texts.bytes[:-1] == ord(" ")) & text_follows | last_newline
+    cuts[1:] |= last_newline
     return cuts
 
 
