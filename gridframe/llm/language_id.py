@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridframe.llm.columns import valid_text
-from gridframe.llm.texts import Texts, chunk_slices, chunks, mix, owners
+from gridframe.llm.texts import Texts, chunk_slices, map_chunks, mix, owners
 
 UNDETERMINED = "und"
 
@@ -110,9 +110,9 @@ def learn_languages(
     """
     dimensions = encoder.dimensions
 
-    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def bundle(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = defaultdict(lambda: np.zeros(dimensions, np.int64))
-        for chunk in chunks(batches):
+        for chunk in chunks:
             profiles = np.rint(encoder.profiles(chunk["text"]) * _FIXED_POINT).astype(np.int32)
             for language, profile in zip(chunk["lang"].to_pylist(), profiles):
                 sums[language] += profile
@@ -122,10 +122,9 @@ def learn_languages(
             columns = [pa.repeat(language, len(used)), used, total[used]]
             yield pa.record_batch(columns, ["lang", "dimension", "total"])
 
+    labelled = examples.where(F.col("lang").isNotNull()).select("lang", valid_text())
     learned = (
-        examples.where(F.col("lang").isNotNull())
-        .select("lang", valid_text())
-        .mapInArrow(bundle, "lang string, dimension long, total long")
+        map_chunks(labelled, bundle, "lang string, dimension long, total long")
         .groupBy("lang", "dimension")
         .agg(F.sum("total").alias("total"))
         .groupBy("lang")

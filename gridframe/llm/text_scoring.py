@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridframe.llm.tables import staged, staged_with_row_ids
-from gridframe.llm.texts import Texts, chunks, map_texts
+from gridframe.llm.texts import Texts, map_chunks, map_texts
 
 # The keys of some texts, and where each text's keys start, followed by their total. Every text has
 # at least one key, which marks its end.
@@ -41,9 +41,9 @@ class TextModel(NamedTuple):
 def count_keys(docs: DataFrame, cut: KeyCutter) -> DataFrame:
     """Every `key` of all texts with its count `n`. Tasks add up counts before the shuffle."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = np.empty(0, np.int64), np.empty(0, np.int64)
-        for chunk in chunks(batches, _COUNT_CHUNK_BYTES):
+        for chunk in chunks:
             more = np.unique(cut(Texts(chunk["text"], lower_ascii=True))[0], return_counts=True)
             if len(keys) > _HELD_KEYS:
                 yield pa.record_batch({"key": keys, "n": counts})
@@ -52,7 +52,7 @@ def count_keys(docs: DataFrame, cut: KeyCutter) -> DataFrame:
                 keys, counts = _added(np.append(keys, more[0]), np.append(counts, more[1]))
         yield pa.record_batch({"key": keys, "n": counts})
 
-    partial = docs.select("text").mapInArrow(count, "key long, n long")
+    partial = map_chunks(docs.select("text"), count, "key long, n long", _COUNT_CHUNK_BYTES)
     return partial.groupBy("key").agg(F.sum("n").alias("n"))
 
 

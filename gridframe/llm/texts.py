@@ -1,6 +1,6 @@
 """Cutting Arrow batches of text into hashed words with NumPy, a bounded chunk at a time."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8_000_000
 _CHUNK_BYTES = 1 << 19
 # A shorter text counts as this long, which bounds a chunk's rows as well.
 _MIN_TEXT_BYTES = 1024
@@ -137,14 +139,27 @@ def chunk_slices(texts: pa.Array, chunk_bytes: int = _CHUNK_BYTES) -> Iterator[s
     return map(slice, firsts, [*firsts[1:], len(texts)])
 
 
-def chunks(
-    batches: Iterable[pa.RecordBatch], chunk_bytes: int = _CHUNK_BYTES
-) -> Iterator[pa.RecordBatch]:
-    """Batches with a `text` column, cut by `chunk_slices`."""
-    for batch in batches:
-        yield from (batch[part] for part in chunk_slices(batch["text"], chunk_bytes))
-        # Workers outlive their tasks, and Arrow would keep their largest buffers for good.
-        pa.default_memory_pool().release_unused()
+def map_chunks(
+    docs: DataFrame,
+    task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+    chunk_bytes: int = _CHUNK_BYTES,
+) -> DataFrame:
+    """`mapInArrow` over rows with a `text`, in batches cut by `chunk_slices`.
+
+    Unless the session has chosen a limit for Arrow batches, this lowers Spark's, since the JVM and
+    the Python workers each keep several buffers of that size outside the heap.
+    """
+    if docs.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (batch[part] for part in chunk_slices(batch["text"], chunk_bytes))
+            # Workers outlive their tasks, and Arrow would keep their largest buffers for good.
+            pa.default_memory_pool().release_unused()
+
+    return docs.mapInArrow(lambda batches: task(chunks(batches)), schema)
 
 
 def map_texts(docs: DataFrame, compute: Callable[[pa.Array], Sequence], added: str) -> DataFrame:
@@ -152,12 +167,12 @@ def map_texts(docs: DataFrame, compute: Callable[[pa.Array], Sequence], added: s
     carried, declared = docs.drop("text").schema, StructType.fromDDL(added)
     names, types = carried.names + declared.names, to_arrow_schema(declared).types
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
+    def run(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
             made = [
                 values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
                 for values, kind in zip(compute(chunk["text"]), types, strict=True)
             ]
             yield pa.record_batch(chunk.drop_columns("text").columns + made, names)
 
-    return docs.mapInArrow(run, StructType(carried.fields + declared.fields))
+    return map_chunks(docs, run, StructType(carried.fields + declared.fields))

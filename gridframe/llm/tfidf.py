@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridframe.llm.columns import valid_text
-from gridframe.llm.texts import ALPHANUMERIC, Texts, chunks, mix
+from gridframe.llm.texts import ALPHANUMERIC, Texts, map_chunks, mix
 
+_COUNT_CHUNK_BYTES = 2 << 20
 _STEM_BYTES = 5
 # A term must have this G statistic, which chance gives about one term in 100,000, and be this many
 # times as frequent in one class as in the other.
@@ -50,15 +51,15 @@ def learn_vocabulary(docs: DataFrame, examples: DataFrame, max_terms: int) -> Vo
     hashes = _telling_terms(examples, max_terms)
     shared = docs.sparkSession.sparkContext.broadcast(hashes)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The last place counts the documents themselves.
         totals = np.zeros(len(shared.value) + 1, np.int64)
-        for chunk in chunks(batches):
+        for chunk in chunks:
             np.add.at(totals, _term_counts(chunk["text"], shared.value).terms, 1)
             totals[-1] += len(chunk)
         yield pa.record_batch({"term": np.flatnonzero(totals), "n": totals[totals > 0]})
 
-    partial = docs.select(valid_text()).mapInArrow(count, "term long, n long")
+    partial = map_chunks(docs.select(valid_text()), count, "term long, n long")
     terms, counts = partial.groupBy("term").agg(F.sum("n")).toArrow().columns
     smoothed = np.ones(len(hashes) + 1)
     smoothed[terms.to_numpy()] += counts.to_numpy()
@@ -82,9 +83,9 @@ def _term_counts(texts: pa.Array, known: pd.Index) -> Vectors:
     return Vectors(*np.divmod(cells, max(len(known), 1)), counts)
 
 
-def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _class_counts(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each term, the number of texts with the label 0 and with the label 1 that hold it."""
-    for chunk in chunks(batches, 2 << 20):
+    for chunk in chunks:
         rows, hashes = _terms(chunk["text"])
         terms, distinct = pd.factorize(hashes)
         terms, rows = np.divmod(pd.unique(terms * len(chunk) + rows), len(chunk))
@@ -105,9 +106,9 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pd.Index:
     apart = log_likelihood(n_0, sizes[0]) + log_likelihood(n_1, sizes[1])
     g = 2 * (apart - log_likelihood(n_0 + n_1, sizes[0] + sizes[1]))
     shares = n_0 / sizes[0], n_1 / sizes[1]
+    labelled = examples.select(valid_text(), "label")
     chosen = (
-        examples.select(valid_text(), "label")
-        .mapInArrow(_class_counts, "hash long, n_0 long, n_1 long")
+        map_chunks(labelled, _class_counts, "hash long, n_0 long, n_1 long", _COUNT_CHUNK_BYTES)
         .groupBy("hash")
         .agg(F.sum(n_0).alias("n_0"), F.sum(n_1).alias("n_1"))
         .where((g >= _MIN_G) & (F.greatest(*shares) >= _MIN_RATIO * F.least(*shares)))

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from gridframe.llm.columns import valid_text
-from gridframe.llm.texts import Texts, bounds_of, chunks, owners, ranges
+from gridframe.llm.texts import Texts, bounds_of, map_chunks, owners, ranges
 
 ID_TYPE = np.dtype("<u4")
 
@@ -47,16 +47,16 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
     vocabulary = Path(tokenizer_file).read_text(encoding="utf-8")
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tokenize(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A task has one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = _WordEncoder(shared.value, end_id)
-        for chunk in chunks(batches, _CHUNK_BYTES):
+        for chunk in chunks:
             yield _pieces(chunk["doc_id"], *encoder.encode(Texts(chunk["text"])), capacity)
 
     schema = ", ".join(f"{name} {kind}" for name, kind in _PIECE_COLUMNS.items())
     texts = docs.select(docs["doc_id"].cast("long"), valid_text())
-    return texts.mapInArrow(tokenize, f"{schema}, ids binary")
+    return map_chunks(texts, tokenize, f"{schema}, ids binary", _CHUNK_BYTES)
 
 
 class _WordEncoder:
