@@ -1,5 +1,6 @@
 """Turning documents into pieces of token ids that each fit one training sequence."""
 
+import codecs
 import itertools
 import os
 import re
@@ -12,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from gridframe.llm.columns import valid_text
@@ -19,14 +21,22 @@ from gridframe.llm.texts import Texts, bounds_of, map_chunks, owners, ranges
 
 ID_TYPE = np.dtype("<u4")
 
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 2 << 20
 _CACHE_BYTES = 32 << 20
+_CACHE_SLOTS = 1 << 22
 # The tokenizer takes about a kilobyte for each word of a call.
-_WORDS_PER_CALL = 2000
+_WORDS_PER_CALL = 4000
+_WORDS_PER_STRING = 32
 _LETTERS = set(string.ascii_letters.encode())
 # The bytes with which a Unicode white-space character can start in UTF-8.
 _SPACE_LEADS = {*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3}
-_ORDINARY_WORD = r"^ [^\p{Z}\p{C}]+$"
+# Latin, Greek and Cyrillic letters, on which all recent versions of Unicode agree.
+_PLAIN_WORD = r"^ ?[^\P{L}\x{530}-\x{10FFFF}]+$"
+# A byte-level vocabulary spells a visible byte as itself, and the others in order from U+0100.
+_HIDDEN = sorted(set(range(256)) - set(map(ord, ByteLevel.alphabet())))
+_SPELLING = "".join(chr(256 + _HIDDEN.index(b) if b in _HIDDEN else b) for b in range(256))
+# No UTF-8 text holds this byte, so no merge does.
+_DIVIDER = 0xFF
 _PIECE_COLUMNS = {"doc_id": "long", "piece": "int", "start": "long", "length": "long"}
 
 
@@ -67,10 +77,7 @@ class _WordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cuts_words = _splits_like_byte_level(self._tokenizer)
-        # A byte-level token is spelled with one character for each of its bytes.
-        spellings = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(spellings.values()) + 1, np.int64)
-        self._token_bytes[list(spellings.values())] = list(map(len, spellings))
+        self._merger = Tokenizer(self._tokenizer.model)
         self._end = _id_runs(np.array([end_id], ID_TYPE), [1])
         self._forget()
 
@@ -94,44 +101,74 @@ class _WordEncoder:
         return data, np.diff(np.frombuffer(offsets, np.int32)[first_words]) // ID_TYPE.itemsize
 
     def _learn(self, words: pa.StringArray) -> np.ndarray:
-        """Encode the words that are new, and return each word's place among the known ones."""
-        n_known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = coded.dictionary
-        firsts = range(n_known, len(self._words), _WORDS_PER_CALL)
-        new_ids = [self._ids_of(self._words.slice(first, _WORDS_PER_CALL)) for first in firsts]
+        """Encode the words that are new, and return each word's place among the known ones.
+
+        A hash only suggests the place. A word whose slot another has taken is encoded again.
+        """
+        coded = words.dictionary_encode()
+        distinct, spelled = coded.dictionary, Texts(coded.dictionary)
+        hashes = spelled.hashes(spelled.bounds[:-1], spelled.bounds[1:])
+        slots = hashes.view(np.int64) & _CACHE_SLOTS - 1
+        places = self._places[slots]
+        is_new = pc.not_equal(self._words.take(places), distinct).to_numpy(zero_copy_only=False)
+        new = distinct.filter(is_new)
+        places[is_new] = self._places[slots[is_new]] = len(self._words) + np.arange(len(new))
+
+        firsts = range(0, len(new), _WORDS_PER_CALL)
+        new_ids = [self._ids_of(new.slice(first, _WORDS_PER_CALL)) for first in firsts]
+        self._words = pa.concat_arrays([self._words, new])
         self._ids = pa.concat_arrays([self._ids, *new_ids])
-        return coded.indices[n_known:].to_numpy().copy()
+        return places[coded.indices.to_numpy()]
 
     def _ids_of(self, words: pa.StringArray) -> pa.BinaryArray:
-        """Ordinary words go as one text, which is twice as fast, and are parted by their bytes."""
-        is_ordinary = pc.and_(pc.match_substring_regex(words, _ORDINARY_WORD), self._cuts_words)
-        ordinary, others = words.filter(is_ordinary), words.filter(pc.invert(is_ordinary))
-        texts = ["".join(ordinary.to_numpy(zero_copy_only=False)), *others.to_pylist()]
-        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        joined, *apart = (encoding.ids for encoding in encoded)
-        ids = np.fromiter(itertools.chain(joined, *apart), ID_TYPE)
-
-        token_bounds = bounds_of(self._token_bytes[ids[: len(joined)]])
-        word_bounds = bounds_of(pc.binary_length(ordinary).to_numpy())
-        counts = [*np.diff(np.searchsorted(token_bounds, word_bounds)).tolist(), *map(len, apart)]
-        order = np.argsort(~is_ordinary.to_numpy(zero_copy_only=False), kind="stable")
-        return _id_runs(ids, counts).take(np.argsort(order))
+        """Plain words need no more splitting, so they go straight to the tokenizer's model."""
+        is_plain = pc.and_(pc.match_substring_regex(words, _PLAIN_WORD), self._cuts_words)
+        others = _encoded(self._tokenizer, words.filter(pc.invert(is_plain)).to_pylist())
+        runs = pa.concat_arrays([self._merged(words.filter(is_plain)), _id_runs(*others)])
+        order = np.argsort(~is_plain.to_numpy(zero_copy_only=False), kind="stable")
+        return runs.take(np.argsort(order))
+
+    def _merged(self, words: pa.StringArray) -> pa.BinaryArray:
+        """The model's ids for each word. It gets many in a string, with a divider after each."""
+        if not len(words):
+            return pa.array([], pa.binary())
+        texts = Texts(words)
+        spelled, _ = codecs.charmap_decode(
+            texts.raw.replace(b"\n", bytes([_DIVIDER])), "strict", _SPELLING
+        )
+        edges = [*texts.bounds[:-1:_WORDS_PER_STRING].tolist(), len(spelled)]
+        ids, _ = _encoded(self._merger, [spelled[a:b] for a, b in itertools.pairwise(edges)])
+        divides = ids == self._merger.token_to_id(_SPELLING[_DIVIDER])
+        return _id_runs(ids[~divides], np.diff(np.flatnonzero(divides), prepend=-1) - 1)
 
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        """Keep just the empty word, at which all slots point."""
+        self._words, self._ids = pa.array([""]), pa.array([b""])
+        self._places = np.zeros(_CACHE_SLOTS, np.int32)
+
+
+def _encoded(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, list[int]]:
+    """All texts' ids in one array, and how many each text has."""
+    runs = [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    return np.fromiter(itertools.chain.from_iterable(runs), ID_TYPE), list(map(len, runs))
 
 
 def _splits_like_byte_level(tokenizer: Tokenizer) -> bool:
-    """Whether `_safe_cuts` holds for a tokenizer. Any other kind is given whole texts."""
+    """Whether `_safe_cuts` and the divider hold for a tokenizer. Any other is given whole texts."""
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    model = tokenizer.model
     return (
         tokenizer.normalizer is None
+        and isinstance(model, BPE)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+        and not (model.dropout or model.ignore_merges)
+        and "".join(tokenizer.get_vocab()).count(_SPELLING[_DIVIDER]) == 1
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
         and all(tokenizer.token_to_id(char) is not None for char in ByteLevel.alphabet())
         and all(re.fullmatch("[!-~]+", token.content) for token in added)
+        and not any(token.content.isalpha() for token in added)
         and not any(token.lstrip or token.rstrip or token.single_word for token in added)
     )
 
