@@ -11,14 +11,16 @@ from gridframe.llm.length_patterns import Layout, plan_layouts
 from gridframe.llm.tables import staged
 
 _SLOT_COLUMNS = ("slot_length", "first_rank", "end_rank", "first_sequence", "first_offset", "each")
+_MIN_BUCKETS = 512
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, buckets: int = 512) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, bucket_rows: int = 1_000_000) -> DataFrame:
     """`pieces` with a `sequence_id` and a gapless `offset` each; `length` is a piece's size.
 
     Spark counts the lengths, `plan_layouts` turns that histogram into numbered places, and the
-    n-th piece of a length takes its n-th place. Pieces are numbered in `buckets` parts per length,
-    so a very common length is no hot key. The result does not depend on the input's partitioning.
+    n-th piece of a length takes its n-th place. A length's pieces are numbered in buckets of up to
+    about `bucket_rows`, so no task grows with the corpus even if all pieces are equally long. The
+    result does not depend on the input's partitioning.
 
     Every row gets a place of its own, repeated rows and null ids included, and pieces of equal
     length are ordered by a hash of the row. A length that is null or outside 1 to `capacity` is an
@@ -28,6 +30,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, buckets: int = 512) -> DataFra
     whole = F.struct("*").alias("piece")
     rows = pieces.drop("sequence_id", "offset").select("length", whole)
     rows = staged(rows.withColumn("order", F.xxhash64("piece")), "pieces")
+    buckets = max(_MIN_BUCKETS, -(-rows.count() // bucket_rows))
     rows = rows.withColumn("bucket", F.pmod("order", F.lit(buckets)))
 
     counts = staged(rows.groupBy("length", "bucket").count(), "length-counts")

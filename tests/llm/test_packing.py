@@ -16,7 +16,7 @@ from gridframe.llm import queries
 from gridframe.llm.length_patterns import fit_repeats, full_patterns, plan_layouts
 from gridframe.llm.packing import assemble_sequences, pack_pieces
 from gridframe.llm.tokenization import default_tokenizer_file, tokenize_pieces
-from tests.llm.corpus import documents
+from tests.llm.corpus import documents, plan_of
 from tests.support import frame, in_order, tuples
 
 
@@ -103,3 +103,10 @@ def test_many_tiny_and_repeated_pieces_share_sequences(spark):
 def test_a_piece_that_cannot_be_placed_is_an_error(spark, length):
     with pytest.raises(ValueError, match="1 pieces"):
         pack_pieces(frame(spark, "length long", [(8,), (length,)]), 8)
+
+
+def test_more_pieces_are_numbered_in_more_buckets(spark):
+    pieces = spark.range(6000).selectExpr("id AS doc_id", "if(id % 3 = 0, 8L, 4L) AS length")
+    packed = pack_pieces(pieces, 16, bucket_rows=3)
+    assert ", 2000)" in plan_of(packed)
+    assert sequence_lengths(packed, 16) == [16] * 2000
