@@ -185,6 +185,21 @@ def test_landed_feeds_read_back_exactly(spark, tmp_path):
         assert tuples(landing.read(name).drop("utc_day")) == tuples(feed)
 
 
+def one_day_of_prices(spark, n_rows):
+    price = {"price_time": hour(1), "location": "two\nlines", "market_day": date(2025, 11, 3)}
+    row = input_frame(spark, "hub_prices", [price]).drop("row_id")
+    return spark.range(0, n_rows, 1, 1).toDF("row_id").crossJoin(row)
+
+
+def test_a_large_day_of_landed_prices_is_read_by_several_tasks(spark, settings, tmp_path):
+    landing = Landing(spark, tmp_path, TEXT_FORMATS)
+    landing.land({"hub_prices": one_day_of_prices(spark, 250_000)})
+    settings({"spark.sql.files.maxPartitionBytes": "1m"})
+    tasks = landing.read("hub_prices").selectExpr("spark_partition_id() AS task")
+    sizes = [size for (size,) in tuples(tasks.groupBy("task").count(), "count")]
+    assert sum(sizes) == 250_000 and max(sizes) <= 200_000
+
+
 def test_landing_again_replaces_a_day_and_readers_can_choose_days(spark, tmp_path):
     def land(*rows):
         rows = [{"interval_start_utc": time, "coast": coast} for time, coast in rows]
