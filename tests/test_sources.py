@@ -1,5 +1,6 @@
 """Reading inputs, weather JSON, CSV history and landed files. All faulty text here is made up."""
 
+import gzip
 from datetime import date
 from pathlib import Path
 
@@ -200,6 +201,27 @@ def test_a_large_day_of_landed_prices_is_read_by_several_tasks(spark, settings,
     assert sum(sizes) == 250_000 and max(sizes) <= 200_000
 
 
+def test_landed_text_takes_a_fraction_of_its_plain_size(spark, tmp_path):
+    feeds = {
+        "hub_prices": one_day_of_prices(spark, 1000),
+        "weather_responses": responses(spark, ['{"days": []}'] * 100),
+    }
+    Landing(spark, tmp_path, TEXT_FORMATS).land(feeds)
+    for name, start in {"hub_prices": b"row_id,", "weather_responses": b'{"response_id"'}.items():
+        (file,) = (tmp_path / name).rglob("part-*")
+        text = gzip.decompress(file.read_bytes())
+        assert text.startswith(start) and file.stat().st_size < len(text) / 4
+
+
+def test_days_landed_as_plain_text_are_read_beside_compressed_ones(spark, tmp_path):
+    landing, prices = Landing(spark, tmp_path, TEXT_FORMATS), one_day_of_prices(spark, 2)
+    earlier = prices.selectExpr("*", "'2025-11-02' AS utc_day")
+    plain = Table.like(earlier, tmp_path / "hub_prices", partition="utc_day", file_format="csv")
+    plain.append(earlier)
+    landing.land({"hub_prices": prices})
+    assert tuples(landing.read("hub_prices").drop("utc_day")) == tuples(prices.union(prices))
+
+
 def test_landing_again_replaces_a_day_and_readers_can_choose_days(spark, tmp_path):
     def land(*rows):
         rows = [{"interval_start_utc": time, "coast": coast} for time, coast in rows]
