@@ -18,6 +18,7 @@ from gridframe.plans.refresh import REFRESH_INPUTS, catch_up, refresh
 from gridframe.plans.store import Store
 from gridframe.schemas import DAY_AHEAD, FORECAST_VALUES, RAW_FEEDS, REAL_TIME, TRADING_HUB
 from gridframe.sources.inputs import read_inputs
+from gridframe.sources.landing import REAL_TIME_PRICES
 from gridframe.sources.stored import clean_forecast
 from gridframe.streaming import queries, tables
 from gridframe.streaming.feeds import AlignedForecasts, HourlyRenewables, PriceCurve, WeatherHours
@@ -292,3 +293,30 @@ def test_neither_a_stray_timestamp_nor_a_files_time_moves_the_clock(spark, tmp_p
         assert job.store.log.table.version().number == n + 1
     early = [(hour(3), "load_forecasts", 1, 1, hour(24 * 365))]
     assert tuples(job.early_rows.read()) == early
+
+
+def test_a_batch_of_all_feeds_is_read_once_and_never_cached(spark, tmp_path, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("a backlog need not fit in the cache")
+
+    for feed in RAW_FEEDS:
+        row = {**ROW_AT[feed](18, 0), "market_day": date(2025, 11, 3)}
+        write_input(tmp_path / "inbox" / feed, feed, [row])
+    monkeypatch.setattr(type(spark.range(0)), "persist", refuse)
+    job, before = ContinuousRefresh(spark, tmp_path, hubs(spark), lambda: AS_OF), spark.conf.getAll
+    query = job.start(f"{tmp_path}/inbox")
+    query.awaitTermination()
+    assert sum(progress["numInputRows"] for progress in query.recentProgress) == len(RAW_FEEDS)
+    assert tuples(job.result(), "table_name", "date") == [("history", hour(18))]
+    assert spark.conf.getAll == before
+
+
+def test_a_batch_that_stops_between_two_feeds_lands_and_counts_each_row_once(
+    spark, tmp_path, deliver
+):
+    job = ContinuousRefresh(spark, tmp_path, hubs(spark), lambda: hour(3))
+    deliver(job, *([ROW_AT[feed](6, 4)] for feed in RAW_FEEDS), stop="wind_solar_readings")
+    landed = job.landing.manifest([*RAW_FEEDS, REAL_TIME_PRICES])
+    assert tuples(landed, "n_rows") == [(1,)] * len(RAW_FEEDS)
+    early = tuples(job.early_rows.read(), "feed", "n_rows")
+    assert early == [(feed, 1) for feed in sorted(RAW_FEEDS)]
