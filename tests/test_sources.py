@@ -222,6 +222,16 @@ def test_days_landed_as_plain_text_are_read_beside_compressed_ones(spark, tmp_pa
     assert tuples(landing.read("hub_prices").drop("utc_day")) == tuples(prices.union(prices))
 
 
+def test_a_large_day_is_written_by_several_tasks(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("gridframe.sources.days.ROWS_PER_TASK", 1000)
+    landing, prices = Landing(spark, tmp_path), one_day_of_prices(spark, 10_000)
+    landing.land({"hub_prices": prices})
+    landed = landing.read("hub_prices").drop("utc_day")
+    files = landed.selectExpr("input_file_name() AS file").groupBy("file").count()
+    assert max(tuples(files, "count")) < (1500,)
+    assert tuples(landed) == tuples(prices)
+
+
 def test_landing_again_replaces_a_day_and_readers_can_choose_days(spark, tmp_path):
     def land(*rows):
         rows = [{"interval_start_utc": time, "coast": coast} for time, coast in rows]
