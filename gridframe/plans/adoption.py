@@ -12,7 +12,7 @@ from gridframe.plans.store import Store
 from gridframe.plans.weather import fetch_days, newest_responses, weather_feed
 from gridframe.reports.validation import validate_responses
 from gridframe.schemas import FORECAST_VALUES, HISTORY_VALUES, SERIES_HOUR
-from gridframe.session import concurrently
+from gridframe.session import concurrently, reading_small_files, scratch_folder
 from gridframe.sources.files import Folder
 from gridframe.sources.history_csv import read_series_files
 from gridframe.sources.landing import Landing
@@ -32,20 +32,29 @@ def adopt_csv_tables(store: Store, folder: str) -> DataFrame:
     spark = store.history.spark
     if not {"history", "forecast"} & set(Folder(spark, folder).names()):
         raise FileNotFoundError(f"there is neither a history nor a forecast folder in {folder}")
-    history, forecast = concurrently(
-        spark,
-        lambda: read_series_files(spark, f"{folder}/history", HISTORY_VALUES),
-        lambda: read_series_files(spark, f"{folder}/forecast", FORECAST_VALUES),
-    )
+    with reading_small_files(spark):
+        history, forecast = concurrently(
+            spark,
+            lambda: read_series_files(spark, f"{folder}/history", HISTORY_VALUES),
+            lambda: read_series_files(spark, f"{folder}/forecast", FORECAST_VALUES),
+        )
     records = stack_labelled({"history": history, "forecast": forecast}, "table_name")
-    concurrently(
+    # A stored hour of a new table has one record unless it has more. Only the other counts are
+    # kept, and while they are few, joining them does not shuffle the tables.
+    tables = {"history": store.history, "forecast": store.forecast}
+    is_new = F.col("table_name").isin([name for name in tables if not tables[name].exists()])
+    usual = F.when(is_new, 1).otherwise(0)
+    keys = ["table_name", *SERIES_HOUR]
+    counts = on_the_hour(records).groupBy(keys).count().where(F.col("count") != usual)
+    unusual, *_ = concurrently(
         spark,
+        lambda: save(counts, scratch_folder(spark, "record-counts")),
         lambda: store.adopt({"stored_history": history, "stored_forecast": forecast}),
         lambda: save(records.where("date IS NULL"), f"{store.folder}/undated_records"),
     )
-    keys = ["table_name", *SERIES_HOUR]
-    counts = on_the_hour(records).groupBy(keys).agg(F.count("*").alias("n_records"))
-    return counts.join(store.read().drop("written_as_of"), keys, "right").fillna({"n_records": 0})
+    stored = store.read().drop("written_as_of")
+    n_records = F.coalesce("count", usual).alias("n_records")
+    return stored.join(unusual, keys, "left").select(*keys, n_records, *stored.drop(*keys).columns)
 
 
 def land_weather_files(landing: Landing, folder: str) -> DataFrame:

@@ -103,6 +103,31 @@ def test_adopting_keeps_the_first_history_and_the_last_forecast_record(spark, tm
     assert found == [("forecast", 7, "soon", 2), ("history", 7, "soon", 2)]
 
 
+def test_adopting_many_small_files_takes_few_tasks_and_leaves_the_settings(spark, tmp_path):
+    context, before = spark.sparkContext, spark.conf.getAll
+    n_series, tracker = 100 * context.defaultParallelism, context.statusTracker()
+    for series in range(n_series):
+        write_series(tmp_path, "history", series, {"date": "2025-11-02 19:00:00-05:00"})
+    earlier = set(tracker.getJobIdsForGroup())
+    adopted = adopt_csv_tables(Store.at(spark, tmp_path), tmp_path / "files")
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) <= n_series / 10
+    assert tuples(adopted, "series_id", "n_records") == [(n, 1) for n in range(n_series)]
+    assert spark.conf.getAll == before
+
+
+def test_a_stored_hour_that_later_files_lack_has_no_records(spark, tmp_path):
+    store, record = Store.at(spark, tmp_path), {"date": "2025-11-02 19:00:00-05:00"}
+    for series in (1, 2):
+        write_series(tmp_path / "first", "history", series, record)
+    write_series(tmp_path / "second", "history", 2, record)
+    adopt_csv_tables(store, tmp_path / "first" / "files")
+    again = adopt_csv_tables(store, tmp_path / "second" / "files")
+    found = tuples(again, "table_name", "series_id", "n_records")
+    assert found == [("history", 1, 0), ("history", 2, 1)]
+
+
 def test_a_header_that_lacks_a_column_is_named_and_nothing_is_adopted(spark, tmp_path):
     write_series(tmp_path, "history", 1, {"date": "2025-11-02 19:00:00-05:00"})
     write_series(tmp_path, "forecast", 2, {"date": "2025-11-02 19:00:00-05:00"}, without="dew")
