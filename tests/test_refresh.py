@@ -1,20 +1,34 @@
 """The store's merge rules, and runs that are repeated, stopped or out of order."""
 
+import json
+from datetime import date
 from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from gridframe import equivalent_sql
 from gridframe.defaults import AS_OF, DAY_AFTER, NIGHT_BEFORE
 from gridframe.plans import queries
+from gridframe.plans.features import run_batch
 from gridframe.plans.history import backfill
 from gridframe.plans.refresh import REFRESH_INPUTS, refresh
 from gridframe.plans.store import Store, append_unseen, replace_from_start
+from gridframe.schemas import DAY_AHEAD, TRADING_HUB
 from gridframe.sources.days import daily_table, days_of, with_utc_day
 from gridframe.sources.inputs import read_inputs
-from tests.support import Stopped, assert_same_table, frame, hour, run_sql, stopping_at, tuples
+from tests.support import (
+    Stopped,
+    assert_same_table,
+    frame,
+    hour,
+    input_frame,
+    run_sql,
+    stopping_at,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -117,3 +131,35 @@ def test_a_repeated_backfill_doubles_nothing_and_the_log_recounts(spark, inputs,
     logged = store.log.read().where("table_name = 'history' AND logged_at LIKE '2025-11-04%'")
     sizes = store.history.read().groupBy("series_id").count()
     assert tuples(logged, "series_id", "total_rows") == tuples(sizes)
+
+
+def test_a_run_keeps_each_series_last_priced_hour_and_does_no_work_on_later_ones(spark):
+    def issued(**values):
+        places = [(series, hour(at)) for series in (1, 2) for at in (30, 54.75, 55)]
+        row = {"publish_time": hour(0), **values}
+        return [{**row, "series_id": n, "interval_start_utc": at} for n, at in places]
+
+    # Made-up weather for hours 30, 54 and 55, on the local clock.
+    times = {"2025-11-04": ["00:00:00"], "2025-11-05": ["00:30:00", "01:00:00"]}
+    days = [{"datetime": day, "hours": [{"datetime": at} for at in times[day]]} for day in times]
+    body = json.dumps({"days": days})
+    response = {"request_kind": "next7days", "fetched_at": hour(0), "body": body}
+    price = {"location": "HUB", "location_type": TRADING_HUB, "market": DAY_AHEAD}
+    price |= {"market_day": date(2025, 11, 4), "publish_time": hour(0)}
+    rows = {
+        "grid_series": [{"series_id": n, "hub": "HUB"} for n in (1, 2)],
+        "hub_prices": [
+            {**price, "series_id": n, "price_time": hour(at)} for n, at in [(1, 30), (2, 54.25)]
+        ],
+        "load_forecasts": issued(coast=1, system_total=1),
+        "wind_solar_forecasts": issued(wind_forecast_mw=1, solar_forecast_mw=1),
+        "wind_solar_readings": [],
+        "weather_responses": [{**response, "series_id": n} for n in (1, 2)],
+    }
+    feeds = {name: input_frame(spark, name, own) for name, own in rows.items()}
+    is_priced = F.col("interval_start_utc") < hour(55)
+    for name, value in [("load_forecasts", "coast"), ("wind_solar_forecasts", "wind_forecast_mw")]:
+        guarded = F.when(is_priced, F.col(value)).otherwise(F.raise_error("no price for this hour"))
+        feeds[name] = feeds[name].localCheckpoint().withColumn(value, guarded)
+    found = tuples(run_batch(feeds, AS_OF).localCheckpoint(), "series_id", "date")
+    assert found == [(1, hour(30)), (2, hour(54))]
