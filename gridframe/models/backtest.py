@@ -14,6 +14,7 @@ from gridframe.models.scoring_run import current_scaler, run_forecast
 from gridframe.plans.refresh import make_runs
 from gridframe.plans.store import Store
 from gridframe.schemas import BIGINT, DOUBLE, SERIES, SERIES_HOUR, TIMESTAMP, struct
+from gridframe.session import materialize
 from gridframe.sources.days import days_from
 from gridframe.sources.inputs import Inputs
 from gridframe.sources.table import Table, save
@@ -54,7 +55,7 @@ def backtest_predictions(
     later_days = days_from(store.history, today(min(schedule), "UTC").isoformat())
     later = store.history.read(later_days).selectExpr(*SERIES_HOUR, f"{TARGET} AS later_coast")
     joined = kept.read().join(later, list(SERIES_HOUR), "left")
-    predictions = joined.select(*_PREDICTIONS.names, "later_coast")
+    predictions = materialize(joined.select(*_PREDICTIONS.names, "later_coast"))
     return Backtest(predictions, save(_errors(predictions), f"{store.folder}/backtest_errors"))
 
 

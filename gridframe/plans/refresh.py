@@ -18,7 +18,7 @@ from gridframe.plans.features import (
     RUN_INPUTS,
     SIDE_VALUES,
     LatestDays,
-    find_latest_days,
+    outline_runs,
     run_batch,
 )
 from gridframe.plans.prices import real_time_days
@@ -105,7 +105,7 @@ def make_runs(
     if not due:
         logger.info("nothing to do: the store is current as of %s", store.log.last_run())
         return
-    latest = latest or find_latest_days(inputs, due)
+    latest = latest or outline_runs(inputs, due)
     for first in range(0, len(due), _RUNS_PREPARED_AT_ONCE):
         runs = due[first : first + _RUNS_PREPARED_AT_ONCE]
         preparations = [partial(prepare_batches, inputs, run, latest=latest[run]) for run in runs]

@@ -8,8 +8,8 @@ import pytest
 from gridframe.plans.bars import BadBarsError, regular_price_series
 from gridframe.plans.features import split_at
 from gridframe.plans.history import compact
-from gridframe.plans.load import load_feed
-from gridframe.plans.prices import price_feed
+from gridframe.plans.load import load_feed, load_window
+from gridframe.plans.prices import auction_days, last_priced_hour, price_feed, price_outline
 from gridframe.plans.renewables import renewable_actuals, renewable_forecast
 from gridframe.plans.weather import weather_feed
 from gridframe.reports.validation import validate_feeds, validate_responses
@@ -103,6 +103,34 @@ def test_a_malformed_response_is_set_aside_and_no_older_one_stands_in(spark, tmp
     assert tuples(rejected, "status", "body") == expected
 
 
+def test_the_price_outline_stands_in_for_late_copied_and_incomplete_prices(spark):
+    def price(day, at, published=0, **others):
+        row = {"location": "HUB", "location_type": TRADING_HUB, "market": DAY_AHEAD, "spp": at}
+        times = {"price_time": hour(at), "publish_time": hour(published)}
+        return {**row, **times, "market_day": date(2025, 11, day), **others}
+
+    rows = [
+        *[price(4, 30, row_id=99)] * 2,
+        price(4, 31, published=22),
+        price(4, 5000),
+        price(5, 55, published=40, location=None),
+        price(4, 32, series_id=2),
+        price(5, 0, published=40, series_id=2, price_time=None),
+        price(4, 60, published=41, series_id=2, market=REAL_TIME),
+        *(price(6, 80, **{name: None}) for name in ("market", "market_day", "publish_time")),
+        price(6, 80, location_type=None),
+    ]
+    prices, instants = input_frame(spark, "hub_prices", rows), [AS_OF, hour(44.5)]
+    hubs = input_frame(spark, "grid_series", [{"series_id": n, "hub": "HUB"} for n in (1, 2)])
+    outline, auctions = price_outline(prices, instants), auction_days(prices, instants)
+    assert auction_days(outline, instants) == auctions
+    for as_of, days, last in zip(instants, auctions, [hour(32), hour(60)]):
+        found = tuples(price_feed(prices, hubs, as_of, days=days, outline=outline))
+        assert found and found == tuples(price_feed(prices, hubs, as_of, days=days))
+        assert last_priced_hour(outline, as_of, days, load_window(as_of)[1]) == last
+    assert price_outline(prices.limit(0), instants).isEmpty()
+
+
 def test_validation_accounts_for_every_row(spark, tmp_path):
     good = {"interval_start_utc": hour(0), "publish_time": hour(0), "coast": 1, "system_total": 1}
     rows = [good, *[{**good, "row_id": 9}] * 3, {**good, "series_id": 2}, {"coast": 1}]

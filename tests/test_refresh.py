@@ -14,7 +14,7 @@ from gridframe.defaults import AS_OF, DAY_AFTER, NIGHT_BEFORE
 from gridframe.plans import queries
 from gridframe.plans.features import run_batch
 from gridframe.plans.history import backfill
-from gridframe.plans.refresh import REFRESH_INPUTS, refresh
+from gridframe.plans.refresh import REFRESH_INPUTS, catch_up, refresh
 from gridframe.plans.store import Store, append_unseen, replace_from_start
 from gridframe.schemas import DAY_AHEAD, TRADING_HUB
 from gridframe.sources.days import daily_table, days_of, with_utc_day
@@ -22,6 +22,7 @@ from gridframe.sources.inputs import read_inputs
 from tests.support import (
     Stopped,
     assert_same_table,
+    counting_reads,
     frame,
     hour,
     input_frame,
@@ -118,6 +119,12 @@ def test_a_repeated_or_earlier_run_writes_nothing(spark, inputs, tmp_path):
     assert set(Path(tmp_path).rglob("*")) == files
 
 
+def test_runs_share_one_scan_of_the_prices_and_make_one_each(spark, inputs, tmp_path):
+    prices, n_read = counting_reads(inputs["hub_prices"])
+    catch_up({**inputs, "hub_prices": prices}, Store.at(spark, tmp_path), [AS_OF, DAY_AFTER])
+    assert n_read.value == 3 * inputs["hub_prices"].count()
+
+
 def test_a_repeated_backfill_doubles_nothing_and_the_log_recounts(spark, inputs, tmp_path):
     store = Store.at(spark, tmp_path)
     backfill(inputs, store.history)

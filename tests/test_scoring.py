@@ -149,6 +149,7 @@ def test_a_backtest_equals_plain_scoring_after_each_run(spark, small, tmp_path):
 
     found = queries.backtest_load_predictions(spark, small, schedule, out=f"{tmp_path}/backtest")
     assert_same_table(found.toArrow(), as_table(expected[found.columns]))
+    assert not found.inputFiles(), "the result repeats the join that the error report has made"
     known = expected.dropna()
     errors = known[["predicted_coast", "published_coast"]].sub(known.later_coast, axis=0)
     report = Table.open(spark, tmp_path / "backtest" / "backtest_errors").read()
