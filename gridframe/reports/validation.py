@@ -1,8 +1,10 @@
 """Row-by-row checks of the raw feeds, which set bad rows aside and count the faults."""
 
+import math
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridframe.functions.clock import LOCAL_ZONE, is_ambiguous, is_skipped
@@ -17,7 +19,7 @@ from gridframe.schemas import (
     WEATHER_MEASURES,
     require_schema,
 )
-from gridframe.session import concurrently, materialize
+from gridframe.session import concurrently, materialize, writing_unsorted
 from gridframe.sources.inputs import Inputs
 from gridframe.sources.table import Table, save
 from gridframe.sources.weather import distinct_responses, hour_elements, parse_responses
@@ -26,48 +28,49 @@ ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
 
 _COPIES_PER_PART = 65_536
+# A task sorts about this many rows, which take some tens of MB.
+_ROWS_PER_TASK = 250_000
+# Issues are counted in buckets. A bucket is crowded if it has this many rows more than the mean.
+_BUCKETS = 4096
+_CROWD = 50_000
 
 
 def classify_rows(rows: DataFrame, feed: str, grid_series: DataFrame) -> DataFrame:
-    """Add to a flat feed's rows their `status`, and in `n_rows` how many rows each stands for.
+    """Add to each row of a flat feed its `status`, and an `n_rows` of 1.
 
     The status is the first that applies of:
 
-    - `repeat`: a further copy of a row. A row's copies are identical, so one row stands for all;
+    - `repeat`: a further copy of a row;
     - `no_time`: the time or the publication time is missing;
     - `unlisted`: the series is not in `grid_series`;
     - `superseded`: a later row reissues the same publication of the same interval;
     - `missing_value`: a measure is missing;
     - `ok`.
 
-    The surviving rows are found by aggregation and matched by `row_id`, so neither the copies of a
-    row nor the reissues of an interval ever meet in one task.
+    An *issue* is one publication of one interval. It holds both the copies and the reissues of a
+    row, so one sort by issue finds them all. Crowded issues, which this call first looks for in the
+    key columns, are folded by aggregation instead, so that their rows never meet in one task.
     """
     schema, time = INPUT_SCHEMAS[feed], FEED_TIMES[feed]
     require_schema(rows.schema, schema, feed)
     issue = [*SERIES, time, "publish_time"]
     if feed == "hub_prices":
         issue += ["location", "market"]
-    last_issues = rows.groupBy(*issue).agg(F.expr("max(row_id) AS row_id"))
+    n_tasks, is_crowded = _size_up(rows, issue)
     listed = grid_series.selectExpr("series_id", "true AS _listed")
+    rows = lookup(rows.select(*schema.names), listed, SERIES, "left")
+    marked = _mark_by_sorting(rows.where(~is_crowded), issue, n_tasks).unionByName(
+        _mark_by_folding(rows.where(is_crowded), issue)
+    )
     incomplete = " OR ".join(f"{item.name} IS NULL" for item in schema if item.dataType == DOUBLE)
-    one_copy = [F.expr(f"first({name}) AS {name}") for name in [*schema.names[1:], "_listed"]]
     status = f"""CASE
+        WHEN _repeat THEN 'repeat'
         WHEN {time} IS NULL OR publish_time IS NULL THEN 'no_time'
         WHEN _listed IS NULL THEN 'unlisted'
-        WHEN _last IS NULL THEN 'superseded'
+        WHEN NOT _last THEN 'superseded'
         WHEN {incomplete} THEN 'missing_value'
-        ELSE 'ok' END"""
-    return (
-        lookup(rows, listed, SERIES, "left")
-        .groupBy("row_id")
-        .agg(F.expr("count(*) - 1 AS _repeats"), *one_copy)
-        .join(last_issues.selectExpr("row_id", "true AS _last"), "row_id", "left")
-        .selectExpr(
-            *schema.names, f"stack(2, {status}, 1L, 'repeat', _repeats) AS (status, n_rows)"
-        )
-        .where("n_rows > 0")
-    )
+        ELSE 'ok' END AS status"""
+    return marked.selectExpr(*schema.names, status, "1L AS n_rows")
 
 
 def validate_feeds(inputs: Inputs, folder: str) -> DataFrame:
@@ -83,11 +86,11 @@ def validate_feeds(inputs: Inputs, folder: str) -> DataFrame:
         )
         table = Table.like(rows, f"{folder}/{feed}", partition="verdict")
         table.replace(rows, [ACCEPTED, QUARANTINED])
-        table.replace(_unfolded(table.read([QUARANTINED])), [QUARANTINED])
         return table.read().selectExpr(*SERIES, "status", "n_rows", f"{FEED_TIMES[feed]} AS time")
 
     spark = inputs["grid_series"].sparkSession
-    checked = concurrently(spark, *(partial(check, feed) for feed in FLAT_FEEDS))
+    with writing_unsorted(spark, n_partitions=2):
+        checked = concurrently(spark, *(partial(check, feed) for feed in FLAT_FEEDS))
     return (
         stack_labelled(dict(zip(FLAT_FEEDS, checked)), "feed")
         .groupBy("feed", *SERIES, "status")
@@ -99,6 +102,47 @@ def validate_feeds(inputs: Inputs, folder: str) -> DataFrame:
     )
 
 
+def _size_up(rows: DataFrame, issue: Sequence[str]) -> tuple[int, Column]:
+    """How many tasks should sort a feed, and which of its rows are to be folded instead.
+
+    Those are the rows of crowded buckets, and of buckets where a row has no id: all such rows count
+    as copies of each other, whatever their issue.
+    """
+    bucket = F.pmod(F.xxhash64(*issue), F.lit(_BUCKETS))
+    sizes = rows.groupBy(bucket).agg(F.count("*"), F.count("row_id")).collect()
+    total = sum(n_rows for _, n_rows, _ in sizes)
+    limit = total / _BUCKETS + _CROWD
+    crowded = [number for number, n_rows, n_ids in sizes if n_rows > limit or n_ids < n_rows]
+    return max(math.ceil(total / _ROWS_PER_TASK), 1), bucket.isin(crowded)
+
+
+def _mark_by_sorting(rows: DataFrame, issue: Sequence[str], n_tasks: int) -> DataFrame:
+    """Add whether a row is a `_repeat`, and if not, whether it is the `_last` of its issue."""
+    newest_first = Window.partitionBy(*issue).orderBy(F.desc("row_id"))
+    return (
+        rows.repartition(n_tasks, *issue)
+        .withColumn("_before", F.lag("row_id").over(newest_first))
+        .selectExpr(*rows.columns, "_before IS NULL AS _last", "_before <=> row_id AS _repeat")
+    )
+
+
+def _mark_by_folding(rows: DataFrame, issue: Sequence[str]) -> DataFrame:
+    """The marks of `_mark_by_sorting`, from aggregations that combine rows on the map side."""
+    last_issues = rows.groupBy(*issue).agg(F.expr("max(row_id) AS row_id"))
+    one_copy = [F.first(name).alias(name) for name in rows.columns if name != "row_id"]
+    folded = (
+        rows.groupBy("row_id")
+        .agg(F.expr("count(*) - 1 AS _repeats"), *one_copy)
+        .join(last_issues.selectExpr("row_id", "true AS _last"), "row_id", "left")
+        .selectExpr(
+            *rows.columns,
+            "_last IS NOT NULL AS _last",
+            "stack(2, false, 1L, true, _repeats) AS (_repeat, n_rows)",
+        )
+    )
+    return _unfolded(folded.where("n_rows > 0")).drop("n_rows")
+
+
 def _unfolded(rows: DataFrame) -> DataFrame:
     """Each row `n_rows` times over. Very many copies of one row are made in several tasks."""
     parts = F.expr(f"explode(sequence(n_rows, 1L, -{_COPIES_PER_PART}L))")

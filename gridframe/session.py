@@ -56,6 +56,24 @@ def reading_small_files(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+@contextmanager
+def writing_unsorted(spark: SparkSession, n_partitions: int) -> Iterator[None]:
+    """Let a task write to a few table partitions at once, unless the session has its own limit.
+
+    By default a task holds and sorts all its rows, so as to write one partition after the other.
+    """
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    is_unset = spark.conf.get(name, None) is None
+    try:
+        if is_unset:
+            # Spark goes back to sorting as soon as a task reaches the limit.
+            spark.conf.set(name, n_partitions + 1)
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share, as named by `spark.checkpoint.dir`.
 
