@@ -7,13 +7,15 @@ from urllib.parse import urlparse
 
 import pytest
 
-from gridframe.defaults import AS_OF
+from gridframe import equivalent_sql
+from gridframe.defaults import AS_OF, DAY_AFTER, NIGHT_BEFORE
 from gridframe.functions.calendar import CALENDAR_TYPES
 from gridframe.plans import queries
 from gridframe.plans.adoption import adopt_csv_tables, ingest_weather_files
 from gridframe.plans.features import RUN_INPUTS
-from gridframe.plans.refresh import refresh
-from gridframe.plans.run_inputs import refresh_from_landing
+from gridframe.plans.prices import IS_DAY_AHEAD
+from gridframe.plans.refresh import REFRESH_INPUTS, refresh
+from gridframe.plans.run_inputs import landed_inputs, refresh_from_landing
 from gridframe.plans.store import Store
 from gridframe.schemas import FORECAST_VALUES, HISTORY_VALUES, RAW_FEEDS, REAL_TIME, SchemaError
 from gridframe.sources.history_csv import csv_schema
@@ -21,7 +23,7 @@ from gridframe.sources.inputs import read_inputs
 from gridframe.sources.landing import REAL_TIME_PRICES, RunLanding
 from gridframe.sources.table import Table
 from gridframe.sources.weather_files import read_response_files, response_file_name
-from tests.support import assert_same_table, hour, tuples
+from tests.support import assert_same_table, hour, run_sql, tuples
 
 
 @pytest.fixture
@@ -62,6 +64,33 @@ def test_any_other_damaged_file_fails_the_run_before_it_writes(landed):
     assert not Path(store.folder).exists()
 
 
+def test_a_run_opens_no_folder_after_the_last_hour_that_it_can_store(spark, small, landed):
+    _, landing, store = landed
+    damage(landing, "wind_solar_readings", date(2025, 11, 4))
+    for name in ("load_forecasts", "wind_solar_forecasts"):
+        damage(landing, name, date(2025, 11, 6))
+    refresh_from_landing(landing, read_inputs(spark, small, REFRESH_INPUTS), store, [AS_OF])
+    expected = run_sql(equivalent_sql.statement("refresh_tables"), small)
+    assert_same_table(store.read().drop("written_as_of").toArrow(), expected)
+
+
+def test_looking_for_auctions_reads_no_real_time_day(landed, capsys):
+    _, landing, _ = landed
+    prices = landed_inputs(landing, [AS_OF]).feeds["hub_prices"]
+    for rows, n_real_time_days in [(prices, 2), (prices.where(IS_DAY_AHEAD), 0)]:
+        rows.explain()
+        assert capsys.readouterr().out.count("Scan ExistingRDD") == n_real_time_days
+
+
+def test_landed_runs_lose_no_hour_of_feeds_with_nulls_and_copies(spark, rough, tmp_path):
+    inputs, landing = read_inputs(spark, rough, RUN_INPUTS), RunLanding(spark, tmp_path / "in")
+    landing.land({feed: inputs[feed] for feed in RAW_FEEDS})
+    store = Store.at(spark, tmp_path / "store")
+    refresh_from_landing(landing, inputs, store, [NIGHT_BEFORE, AS_OF, DAY_AFTER])
+    expected = run_sql(equivalent_sql.statement("replay_refresh_runs"), rough)
+    assert_same_table(store.read().toArrow(), expected)
+
+
 def test_past_features_read_values_only_from_the_folders_they_need(spark, small, tmp_path):
     features = queries.landed_past_features(spark, small, out=str(tmp_path))
     days = {}
